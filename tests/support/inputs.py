@@ -59,8 +59,8 @@ class Inbox:
 
 
 def cut_between_copies(rows: list, parts: int) -> Iterator[list]:
-    """Cut ordered rows into batches at the worst places: each cut separates two copies of a row."""
-    places = [i for i in range(1, len(rows)) if rows[i] == rows[i - 1] and (i == 1 or rows[i] != rows[i - 2])]
+    """Cut ordered rows into batches at the worst places: between two copies of a row, if there are any."""
+    places = [i for i in range(2, len(rows)) if rows[i] == rows[i - 1] != rows[i - 2]] or range(len(rows))
     cuts = [places[len(places) * part // parts] for part in range(1, parts)]
     return (rows[start:end] for start, end in pairwise([0, *cuts, len(rows)]))
 

@@ -62,7 +62,7 @@ def learn_thresholds(feed: DataFrame, percent: int = 95, min_trained: int = 10)
     """
     in_time = PER_SITE.balanced_on(feed)
     pairs = in_time.reusable(paired_polls(feed, in_time).select("site", *FEED_ORDER, "difference"))
-    pairs = materialize(scan(pairs, in_time, turn=row_index()))
+    pairs = materialize(scan(pairs, in_time.without_copies(), turn=row_index()))
     halves = (
         pairs.groupBy("site")
         .agg(F.expr("count(*) div 2 AS trained"))

@@ -11,9 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.sensors import AVERAGED_READINGS, SENSOR_TOPIC, THRESHOLD_TOPIC, temperature
+from tickloom.analytics.sensors import AVERAGED_READINGS, SENSOR_TOPIC, THRESHOLD_TOPIC, with_reading
 from tickloom.functions.clock import MINUTE, longer_than, micros, period_start, seconds_between
-from tickloom.functions.documents import string_member, with_document
+from tickloom.functions.documents import string_member
 from tickloom.functions.numbers import array_mean, array_tail, finite, floor_div, is_finite, json_number
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import last_row
@@ -26,8 +26,8 @@ COHERENT = "Temperature data is coherent!"
 
 MESSAGE_SIDE, POLL_SIDE = range(2)
 FEED_ORDER = ("ts", "side", "event_id")
-PER_SITE = Ordering(("site",), FEED_ORDER)
-ALL_SITES = Ordering((), FEED_ORDER)
+PER_SITE = Ordering(("site",), FEED_ORDER, copies=True)
+ALL_SITES = Ordering((), FEED_ORDER, copies=True)
 
 _IS_POLL = f"side = {POLL_SIDE}"
 
@@ -41,23 +41,16 @@ def merge_feeds(messages: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def feed_events(
-    feed: DataFrame, sensor_topic: str = SENSOR_TOPIC, threshold_topic: str | None = THRESHOLD_TOPIC, *extra: Column
+    feed: DataFrame, sensor_topic: str = SENSOR_TOPIC, threshold_topic: str | None = THRESHOLD_TOPIC, **members: Column
 ) -> DataFrame:
-    """The feed's distinct polls, readings and thresholds, with ``observed``, ``reading`` and ``threshold``."""
+    """The feed's polls, readings and thresholds, with ``observed``, ``reading`` and ``threshold``."""
     topic = F.col("topic")
     relevant = feed.where(F.expr(_IS_POLL) | topic.isin(sensor_topic, threshold_topic))
+    threshold = F.when(topic == threshold_topic, json_number("payload"))
     return (
-        with_document(relevant, F.when(topic == sensor_topic, F.col("payload")), "document")
-        .select(
-            "site",
-            *FEED_ORDER,
-            "observed",
-            temperature().alias("reading"),
-            F.when(topic == threshold_topic, json_number("payload")).alias("threshold"),
-            *extra,
-        )
+        with_reading(relevant, F.when(topic == sensor_topic, F.col("payload")), **members)
+        .select("site", *FEED_ORDER, "observed", "reading", threshold.alias("threshold"), *members)
         .where(f"{_IS_POLL} OR reading IS NOT NULL OR threshold IS NOT NULL")
-        .distinct()
     )
 
 
@@ -87,8 +80,7 @@ def check_events(
 
 def check_polls(feed: DataFrame, ordering: Ordering = PER_SITE, length: int = AVERAGED_READINGS) -> DataFrame:
     """The verdict on every poll of a stored feed. ``ALL_SITES`` treats all sites as one."""
-    ordering = ordering.balanced_on(feed)
-    return check_events(ordering.reusable(feed_events(feed)), ordering, length)
+    return check_events(feed_events(feed), ordering.balanced_on(feed), length)
 
 
 def alarm_episodes(feed: DataFrame) -> DataFrame:
@@ -98,7 +90,7 @@ def alarm_episodes(feed: DataFrame) -> DataFrame:
     checks = checks.selectExpr("site", "ts", f"{POLL_SIDE} AS side", "poll_id AS event_id", "alarm", "difference")
     # A run of alarms and the check that clears it have the same number of passed checks before them.
     return (
-        scan(ordering.reusable(checks), ordering, passed=running_sum(F.expr("int(NOT alarm)")))
+        scan(ordering.reusable(checks), ordering.without_copies(), passed=running_sum(F.expr("int(NOT alarm)")))
         .groupBy("site", F.expr("passed - int(NOT alarm)"))
         .agg(
             F.expr("min(struct(ts, event_id)) AS first"),
@@ -113,10 +105,8 @@ def alarm_episodes(feed: DataFrame) -> DataFrame:
 
 def paired_polls(feed: DataFrame, ordering: Ordering = PER_SITE, length: int = AVERAGED_READINGS) -> DataFrame:
     """The polls that have both a temperature and ``recent`` readings, with ``average`` and ``difference``."""
-    ordering = ordering.balanced_on(feed)
-    events = ordering.reusable(feed_events(feed, threshold_topic=None))
     return (
-        scan(events, ordering, recent=trailing("reading", length))
+        scan(feed_events(feed, threshold_topic=None), ordering.balanced_on(feed), recent=trailing("reading", length))
         .where("observed IS NOT NULL AND size(recent) > 0")
         .select("site", *FEED_ORDER, "observed", "recent", array_mean("recent").alias("average"))
         .withColumn("difference", F.expr("abs(average - observed)"))
@@ -139,11 +129,10 @@ def threshold_backtest(
 
 def stale_averages(feed: DataFrame, max_age: timedelta = 3 * MINUTE) -> DataFrame:
     """The polls whose site had no reading within ``max_age`` before them."""
-    ordering = PER_SITE.balanced_on(feed)
-    events = ordering.reusable(feed_events(feed, threshold_topic=None))
+    events = feed_events(feed, threshold_topic=None)
     age = seconds_between("last_reading_at", "ts")
     return (
-        scan(events, ordering, last_reading_at=latest(F.expr("if(reading IS NULL, NULL, ts)")))
+        scan(events, PER_SITE.balanced_on(feed), last_reading_at=latest(F.expr("if(reading IS NULL, NULL, ts)")))
         .where(_IS_POLL)
         .where(F.isnull("last_reading_at") | longer_than("last_reading_at", "ts", max_age))
         .select(F.col("event_id").alias("poll_id"), "site", "ts", "last_reading_at", age.alias("age_seconds"))
@@ -154,10 +143,9 @@ def sensor_deviation(feed: DataFrame) -> DataFrame:
     """Per sensor, the errors of its readings against the temperature and threshold then in force."""
     # Here the readings do the looking up, so they go last among the events of an instant.
     feed = feed.withColumn("side", F.when(F.col("topic") == SENSOR_TOPIC, POLL_SIDE + 1).otherwise(F.col("side")))
-    ordering = PER_SITE.balanced_on(feed)
-    events = feed_events(feed, SENSOR_TOPIC, THRESHOLD_TOPIC, string_member("document", "$.sensor").alias("sensor"))
+    events = feed_events(feed, sensor=string_member("sensor"))
     return (
-        scan(ordering.reusable(events), ordering, trusted=latest("observed"), in_force=latest("threshold"))
+        scan(events, PER_SITE.balanced_on(feed), trusted=latest("observed"), in_force=latest("threshold"))
         .selectExpr("site", "sensor", "reading - trusted AS error", "zeroifnull(in_force) AS k")
         .where("error IS NOT NULL")
         .groupBy("site", "sensor")
@@ -174,7 +162,7 @@ def sensor_deviation(feed: DataFrame) -> DataFrame:
 def threshold_asof(feed: DataFrame) -> DataFrame:
     """For every poll, the threshold ``k`` in force at its site and the message it was ``set_by``."""
     relevant = feed.where(F.expr(_IS_POLL) | (F.col("topic") == THRESHOLD_TOPIC))
-    events = relevant.select("site", *FEED_ORDER, json_number("payload").alias("k")).distinct()
+    events = relevant.select("site", *FEED_ORDER, json_number("payload").alias("k"))
     update = F.expr("if(k IS NULL, NULL, struct(k, event_id))")
     return (
         scan(events, PER_SITE.balanced_on(relevant), in_force=latest(update))

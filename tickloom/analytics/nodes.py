@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import period_no, period_start, seconds_between
 from tickloom.functions.numbers import tail_quantiles
 from tickloom.operators.admission import CAPACITY, admit, seat_at, timeline_ordering, with_seats
-from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, Sweep
+from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, PER_NODE, Sweep
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import last_row
 from tickloom.operators.running import next_row, previous_row, row_index, running_sum, scan
 from tickloom.operators.ticks import closing_tick
 
-PER_NODE = Ordering(NODE, BEAT_ORDER)
-
 _PARENT_CHANGED = "before IS NOT NULL AND NOT parent <=> before.parent"
 
 
@@ -31,7 +29,7 @@ def latest_parent(heartbeats: DataFrame) -> DataFrame:
 
 def parent_changes(heartbeats: DataFrame, ordering: Ordering = PER_NODE) -> DataFrame:
     """Each heartbeat with its ``previous_parent`` and ``kind``: registered, updated or unchanged."""
-    beats = scan(heartbeats.select(*BEAT).distinct(), ordering.balanced_on(heartbeats), before=previous_row("parent"))
+    beats = scan(heartbeats.select(*BEAT), ordering, before=previous_row("parent"))
     kind = f"CASE WHEN before IS NULL THEN 'registered' WHEN {_PARENT_CHANGED} THEN 'updated' ELSE 'unchanged' END"
     return beats.selectExpr("beat_id", *NODE, "ts", "parent", "before.parent AS previous_parent", f"{kind} AS kind")
 
@@ -39,10 +37,10 @@ def parent_changes(heartbeats: DataFrame, ordering: Ordering = PER_NODE) -> Data
 def parent_spells(runs: DataFrame, ordering: Ordering = PER_NODE) -> DataFrame:
     """The longest runs of heartbeats with one parent, numbered ``spell_no`` from 1 per node.
 
-    A row of ``runs`` stands for ``beats`` consecutive heartbeats, the first of which it describes.
+    A distinct row of ``runs`` stands for ``beats`` consecutive heartbeats, the first of which it describes.
     Only the rows that open a spell or end the node's history take part in the second pass.
     """
-    ordering = ordering.balanced_on(runs)
+    ordering = ordering.without_copies().balanced_on(runs)
     edges = (
         scan(runs, ordering, before=previous_row("parent"), after=next_row("ts"), through=running_sum("beats"))
         .withColumn("opens", F.expr(f"before IS NULL OR {_PARENT_CHANGED}"))
@@ -93,12 +91,7 @@ def outage_episodes(heartbeats: DataFrame, sweep: Sweep = Sweep()) -> DataFrame:
 
 def availability(heartbeats: DataFrame, sweep: Sweep = Sweep()) -> DataFrame:
     """Every node's share of live ticks, its outages and its parent updates."""
-    beats = scan(
-        heartbeats.select(*BEAT).distinct(),
-        PER_NODE.balanced_on(heartbeats),
-        before=previous_row("parent"),
-        after=next_row("ts"),
-    )
+    beats = scan(heartbeats.select(*BEAT), PER_NODE, before=previous_row("parent"), after=next_row("ts"))
     last_tick = F.coalesce(period_no("after.ts", sweep.period), F.lit(closing_tick(heartbeats, sweep.period)))
     return (
         beats.withColumn("covered", last_tick - period_no("ts", sweep.period))
@@ -117,9 +110,8 @@ def availability(heartbeats: DataFrame, sweep: Sweep = Sweep()) -> DataFrame:
 
 def gap_quantiles(heartbeats: DataFrame) -> DataFrame:
     """Per gateway, the longest and the approximate typical gaps between a node's heartbeats, in seconds."""
-    beats = heartbeats.select(*NODE, *BEAT_ORDER).distinct()
     return (
-        scan(beats, PER_NODE.balanced_on(heartbeats), before=previous_row("ts"))
+        scan(heartbeats.select(*NODE, *BEAT_ORDER), PER_NODE, before=previous_row("ts"))
         .where("before IS NOT NULL")
         .withColumn("gap", seconds_between("before.ts", "ts"))
         .groupBy("gateway")
@@ -129,14 +121,14 @@ def gap_quantiles(heartbeats: DataFrame) -> DataFrame:
 
 def admissions(heartbeats: DataFrame, capacity: int = CAPACITY, sweep: Sweep = Sweep()) -> DataFrame:
     """What a registry of ``capacity`` slots per gateway does with each heartbeat."""
-    beats = heartbeats.select(*NODE, *BEAT_ORDER).distinct()
+    beats = heartbeats.select(*NODE, *BEAT_ORDER)
     decided = admit(beats, timeline_ordering(heartbeats), capacity, sweep)
     return decided.select("beat_id", *NODE, "outcome", "slot", "evicted")
 
 
 def capacity_report(heartbeats: DataFrame, capacities: Sequence[int] = (10, 20, 50), sweep: Sweep = Sweep()) -> DataFrame:
     """Per gateway, what a registry of each capacity would reject and evict."""
-    beats = heartbeats.select(*NODE, *BEAT_ORDER).distinct()
+    beats = heartbeats.select(*NODE, *BEAT_ORDER)
     per_capacity = [
         F.struct(
             F.lit(capacity).alias("capacity"),

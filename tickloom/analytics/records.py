@@ -18,19 +18,19 @@ WINDOW_SIZE = 10
 GLOBAL_KEY = "sum"
 
 LOG_ORDER = ("ts", "partition_no", "offset_no")
-WHOLE_LOG = Ordering((), LOG_ORDER)
-PER_KEY = Ordering(("record_key",), LOG_ORDER)
+WHOLE_LOG = Ordering((), LOG_ORDER, copies=True)
+PER_KEY = Ordering(("record_key",), LOG_ORDER, copies=True)
 
 
 def amounts(records: DataFrame, *kept: str) -> DataFrame:
-    """One row per record: its place in the log, the ``kept`` columns and the decoded ``amount``."""
-    return records.select(*kept, *LOG_ORDER, decode_int32("record_value").alias("amount")).distinct()
+    """Each row's place in the log, its ``kept`` columns and its decoded ``amount``."""
+    return records.select(*kept, *LOG_ORDER, decode_int32("record_value").alias("amount"))
 
 
 def decoded(records: DataFrame) -> DataFrame:
     """One row per record, with the ``status`` and ``amount`` of its value in place of the bytes."""
     rows = amounts(records.withColumn("status", value_status("record_value")), "record_key", "status")
-    return rows.select("partition_no", "offset_no", "ts", "record_key", "status", "amount")
+    return rows.select("partition_no", "offset_no", "ts", "record_key", "status", "amount").distinct()
 
 
 def completed_sums(windows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def reconcile(records: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
 
     The pending records are among a key's last ``size``, so totals and that short tail are enough.
     """
-    rows = amounts(records, "record_key", "aborted")
+    rows = amounts(records, "record_key", "aborted").distinct()
     totals = rows.groupBy("record_key").agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(amount IS NULL) AS unreadable"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, period_no, period_start
-from tickloom.functions.documents import member, string_member, with_document
+from tickloom.functions.documents import member, string_member, with_members
 from tickloom.functions.numbers import array_mean, decimal_number, json_number
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import next_row, row_index, scan, trailing
@@ -24,55 +24,50 @@ SHARED_THRESHOLD_TOPIC = "threshold/all"
 AVERAGED_READINGS = 10
 
 MESSAGE_ORDER = ("ts", "msg_id")
-PER_SITE = Ordering(("site",), MESSAGE_ORDER)
-SINGLE_FEED = Ordering((), MESSAGE_ORDER)
+PER_SITE = Ordering(("site",), MESSAGE_ORDER, copies=True)
+SINGLE_FEED = Ordering((), MESSAGE_ORDER, copies=True)
 
-_TEMPERATURE = "$.fields.temperature"
+_TEMPERATURE = "fields.temperature"
 
 
-def temperature(document: str = "document") -> Column:
-    """The reading in a parsed payload, or null."""
-    return decimal_number(member(document, _TEMPERATURE, "string"))
+def with_reading(df: DataFrame, payload: Column, **members: Column) -> DataFrame:
+    """Add the ``reading`` in each payload, or null, and any further ``members`` of its JSON."""
+    parsed = with_members(df, payload, reading=member(_TEMPERATURE, "string"), **members)
+    return parsed.withColumn("reading", decimal_number("reading"))
 
 
-def _fields(value_type: str) -> Column:
-    return member("document", "$.fields", f"map<string, {value_type}>")
-
-
-def _sensor_documents(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
-    return with_document(messages.where(F.col("topic") == topic), F.col("payload"), "document")
+def on_topic(messages: DataFrame, topic: str) -> DataFrame:
+    """The messages whose topic is exactly ``topic``, of a table or a stream."""
+    return messages.where(F.col("topic") == topic)
 
 
 def classify_payloads(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
     """The sensor messages, copies included, with ``sensor``, ``reading`` and the ``kind`` of payload."""
-    value = member("document", _TEMPERATURE)
-    kind = (
-        F.when(F.isnotnull("reading"), "reading")
-        .when(F.isnull("document"), "not_json")
-        .when(_fields("variant").isNull(), "no_fields")
-        .when(value.isNull(), "no_temperature")
-        .when(F.is_variant_null(value), "null_temperature")
-        .otherwise("not_numeric")
+    why_not = (
+        F.when(member(_TEMPERATURE, "string").isNotNull(), "not_numeric")
+        .when(member(_TEMPERATURE).isNotNull(), "null_temperature")
+        .when(member("fields", "struct<temperature: string>").isNotNull(), "no_temperature")
+        .otherwise("no_fields")
     )
-    found = {"sensor": string_member("document", "$.sensor"), "reading": temperature()}
-    return _sensor_documents(messages, topic).withColumns(found).withColumn("kind", kind).drop("document")
+    found = with_reading(on_topic(messages, topic), F.col("payload"), sensor=string_member("sensor"), kind=why_not)
+    return found.withColumn("kind", F.expr("if(reading IS NULL, coalesce(kind, 'not_json'), 'reading')"))
 
 
 def readings(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
-    """One row per reading: ``msg_id``, ``site``, ``ts`` and ``reading``."""
-    found = _sensor_documents(messages, topic).select("msg_id", "site", "ts", temperature().alias("reading"))
-    return found.where("reading IS NOT NULL").distinct()
+    """The readings, copies included: ``msg_id``, ``site``, ``ts`` and ``reading``."""
+    found = with_reading(on_topic(messages, topic), F.col("payload"))
+    return found.select("msg_id", "site", "ts", "reading").where("reading IS NOT NULL")
 
 
 def thresholds(messages: DataFrame, topic: str = THRESHOLD_TOPIC) -> DataFrame:
-    """One row per threshold: ``msg_id``, ``site``, ``ts`` and ``k``."""
-    found = messages.where(F.col("topic") == topic).select("msg_id", "site", "ts", json_number("payload").alias("k"))
-    return found.where("k IS NOT NULL").distinct()
+    """The thresholds, copies included: ``msg_id``, ``site``, ``ts`` and ``k``."""
+    found = on_topic(messages, topic).select("msg_id", "site", "ts", json_number("payload").alias("k"))
+    return found.where("k IS NOT NULL")
 
 
 def threshold_history(messages: DataFrame, topic: str = THRESHOLD_TOPIC) -> DataFrame:
     """The thresholds, each ``valid_until`` its site's next."""
-    ordering = PER_SITE.balanced_on(messages.where(F.col("topic") == topic))
+    ordering = PER_SITE.balanced_on(on_topic(messages, topic))
     chained = scan(thresholds(messages, topic), ordering, following=next_row("ts"))
     return chained.selectExpr("msg_id", "site", "ts", "k", "following.ts AS valid_until")
 
@@ -85,9 +80,10 @@ def payload_audit(messages: DataFrame) -> DataFrame:
 
 def field_spreads(messages: DataFrame) -> DataFrame:
     """The range of every numeric member of ``fields`` per site and UTC hour."""
+    fields = F.map_entries(member("fields", "map<string, string>"))
     return (
-        _sensor_documents(messages)
-        .select("msg_id", "site", "ts", F.map_entries(_fields("string")).alias("fields"))
+        with_members(on_topic(messages, SENSOR_TOPIC), F.col("payload"), fields=fields)
+        .select("msg_id", "site", "ts", "fields")
         .distinct()
         .select("site", floor_time("ts", HOUR).alias("hour_start"), F.inline("fields").alias("field_name", "text"))
         .withColumn("number", decimal_number("text"))
@@ -111,8 +107,7 @@ def moving_average(messages: DataFrame, length: int = AVERAGED_READINGS) -> Data
 def single_feed_moving_average(messages: DataFrame, length: int = AVERAGED_READINGS) -> DataFrame:
     """The moving average of all sites' readings taken as one feed, with their ``reading_no`` from 1."""
     ordering = SINGLE_FEED.balanced_on(messages)
-    found = ordering.reusable(readings(messages).drop("site"))
-    feed = scan(found, ordering, index=row_index(), recent=trailing("reading", length))
+    feed = scan(readings(messages).drop("site"), ordering, index=row_index(), recent=trailing("reading", length))
     return feed.select("msg_id", F.expr("index + 1 AS reading_no"), array_mean("recent").alias("average"))
 
 
@@ -120,6 +115,7 @@ def smoothed_levels(messages: DataFrame, steps: int = 10, period: timedelta = MI
     """A gap-free curve per site: each period's mean ``level``, held through silence, and ``smoothed``."""
     levels = (
         readings(messages)
+        .distinct()
         .groupBy("site", period_no("ts", period).alias("heard_in"))
         .agg(F.count("*").alias("heard"), F.avg("reading").alias("level"))
     )

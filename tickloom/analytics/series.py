@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import finite, is_finite
 from tickloom.operators import settling, smoothing
 from tickloom.operators.ordering import Ordering
-from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND
+from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND, Convergence
 
-ALONG_SERIES = Ordering(("series_id",), ("pos",))
+ALONG_SERIES = Ordering(("series_id",), ("pos",), copies=True)
 
 
-def points(rows: DataFrame) -> DataFrame:
-    """The distinct rows with a finite value."""
-    return rows.where(is_finite("kelvin")).distinct()
+def usable(rows: DataFrame) -> DataFrame:
+    """The rows with a finite value."""
+    return rows.where(is_finite("kelvin"))
 
 
 def unusable(rows: DataFrame) -> DataFrame:
@@ -42,12 +42,18 @@ def spread(rows: DataFrame, allowed_spread: float = ALLOWED_SPREAD) -> DataFrame
     )
 
 
+def converge(
+    rows: DataFrame, max_rounds: int, steps_per_round: int = STEPS_PER_ROUND, allowed_spread: float = ALLOWED_SPREAD
+) -> Convergence:
+    """Smooth every series until it is flat, or for at most ``max_rounds``."""
+    return smoothing.smooth_until(usable(rows), "kelvin", ALONG_SERIES, max_rounds, steps_per_round, allowed_spread)
+
+
 def smoothed(rows: DataFrame, steps: int) -> DataFrame:
     """The points, each with its ``smoothed`` value after ``steps`` steps."""
-    ordering = ALONG_SERIES.balanced_on(rows)
     if steps == 1:
-        return smoothing.smooth_once(points(rows), "kelvin", ordering)
-    return smoothing.smooth(points(rows), "kelvin", ordering, steps)
+        return smoothing.smooth_once(usable(rows), "kelvin", ALONG_SERIES)
+    return smoothing.smooth(usable(rows), "kelvin", ALONG_SERIES, steps)
 
 
 def outliers(rows: DataFrame, steps: int = 10, threshold: float = 3.0) -> DataFrame:
@@ -57,5 +63,4 @@ def outliers(rows: DataFrame, steps: int = 10, threshold: float = 3.0) -> DataFr
 
 def outlook(rows: DataFrame, steps_per_round: int = STEPS_PER_ROUND, allowed_spread: float = ALLOWED_SPREAD) -> DataFrame:
     """The value at which each series settles, and about how many rounds of smoothing make it flat."""
-    ordering = ALONG_SERIES.balanced_on(rows)
-    return settling.settling_outlook(points(rows), "kelvin", ordering, steps_per_round, allowed_spread)
+    return settling.settling_outlook(usable(rows), "kelvin", ALONG_SERIES, steps_per_round, allowed_spread)

@@ -3,9 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PARSED = "_parsed"
 
-def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the JSON document in ``text`` as a variant column, null unless all of it is valid JSON.
+
+def computed_once(df: DataFrame, only_if: Column | None = None, **columns: Column) -> DataFrame:
+    """Add costly columns, null unless ``only_if`` holds.
+
+    They go through a generator, because Spark would copy plain columns into every filter on them.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(row if only_if is None else F.when(only_if, row))))
+
+
+def with_members(df: DataFrame, text: Column, **columns: Column) -> DataFrame:
+    """Add columns built with :func:`member` from a JSON text; all are null unless the whole text is valid.
 
     Of a repeated key the last counts. Spark offers that only as a session setting, which this
     function therefore switches on.
@@ -14,19 +25,16 @@ def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
     # Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     # first item of an array whose second must be the text's own hash.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    # Going through a generator keeps later filters from repeating the parse.
-    parsed = df.select("*", F.explode(F.array(sealed)).alias("_sealed"))
-    return parsed.withColumn(name, F.when(intact, member("_sealed", "$[0]"))).drop("_sealed")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = F.try_variant_get(_PARSED, "$[1]", "bigint") == seal
+    return computed_once(computed_once(df, **{_PARSED: parsed}), only_if=intact, **columns).drop(_PARSED)
 
 
-def member(document: Column | str, path: str, as_type: str = "variant") -> Column:
-    """The member at ``path``; null if it is absent or not of that type."""
-    return F.try_variant_get(document, path, as_type)
+def member(path: str, as_type: str = "variant") -> Column:
+    """The member at a dotted path; null if it is absent or cannot be read as that type."""
+    return F.try_variant_get(_PARSED, f"$[0].{path}", as_type)
 
 
-def string_member(document: Column | str, path: str) -> Column:
-    """The member at ``path`` if it is a JSON string; else null."""
-    is_string = F.schema_of_variant(member(document, path)) == "STRING"
-    return F.when(is_string, member(document, path, "string"))
+def string_member(path: str) -> Column:
+    """The member at a dotted path if it is a JSON string; else null."""
+    return F.when(F.schema_of_variant(member(path)) == "STRING", member(path, "string"))

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tickloom.analytics import series
-from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND, smooth_until
+from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND
 from tickloom.sinks.journal import Journal, Snapshot
 from tickloom.sources.tables import read_table
 
@@ -23,8 +23,7 @@ def smooth_until_converged(
     ``unconverged``, and the rows ``set_aside`` for lack of a finite value.
     """
     rows = read_table(spark, points, "series_points")
-    ordering = series.ALONG_SERIES.balanced_on(rows)
-    outcome = smooth_until(series.points(rows), "kelvin", ordering, max_rounds, steps_per_round, allowed_spread)
+    outcome = series.converge(rows, max_rounds, steps_per_round, allowed_spread)
     return Journal(spark, output).publish(
         rounds=outcome.rounds,
         points=outcome.points,

@@ -21,7 +21,7 @@ from tickloom.operators.grouped import schema_with, sorted_groups, with_group_st
 from tickloom.operators.liveness import BEAT_ORDER, NODE, Sweep
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import top_rows
-from tickloom.operators.running import Running, latest, scan
+from tickloom.operators.running import Running, latest, previous_row, scan
 
 CAPACITY = 10
 
@@ -30,13 +30,14 @@ _CHANGE, _HEARTBEAT = range(2)
 
 def timeline_ordering(beats: DataFrame, rows: int | None = None) -> Ordering:
     """The order of a node's heartbeats and slot changes, balanced on the heartbeats."""
-    return Ordering(NODE, (*BEAT_ORDER, "_side")).balanced_on(beats.withColumn("_side", F.lit(_HEARTBEAT)), rows)
+    ordering = Ordering(NODE, (*BEAT_ORDER, "_side"), copies=True)
+    return ordering.balanced_on(beats.withColumn("_side", F.lit(_HEARTBEAT)), rows)
 
 
 def admit(
     beats: DataFrame, ordering: Ordering, capacity: int = CAPACITY, sweep: Sweep = Sweep(), **extra: Running
 ) -> DataFrame:
-    """Add to each distinct heartbeat its ``outcome``, its ``slot`` and the node it ``evicted``.
+    """Each distinct heartbeat with its ``outcome``, its ``slot`` and the node it ``evicted``.
 
     The outcome is ``known``, ``registered``, ``replaced`` or ``rejected``. To continue from a
     stored registry, include each occupant's last heartbeat with its slot in a column ``held_slot``.
@@ -69,31 +70,33 @@ def with_seats(
     """Add :func:`seat_at` for several capacities in one pass, and any ``extra`` running columns."""
     if min(capacities) < 1:
         raise ValueError("A registry has at least one slot")
-    admissions = _admissions(_contenders(beats, max(capacities), sweep), capacities)
+    beats = beats.withColumn("_side", F.lit(_HEARTBEAT))
+    admissions = _admissions(_contenders(beats, ordering, max(capacities), sweep), capacities)
     winner_and_loser = "array(struct(node, slot, evicted), struct(evicted AS node, NULL AS slot, NULL AS evicted))"
     changes = (
         admissions.selectExpr("gateway", *BEAT_ORDER, "_capacity", f"inline({winner_and_loser})")
         .where("node IS NOT NULL")
         .selectExpr(*NODE, *BEAT_ORDER, "_capacity", "struct(slot, beat_id, evicted) AS _seat", f"{_CHANGE} AS _side")
     )
-    timeline = beats.withColumn("_side", F.lit(_HEARTBEAT)).unionByName(changes, allowMissingColumns=True)
+    timeline = beats.unionByName(changes, allowMissingColumns=True)
     seats = {f"_seat_{size}": latest(F.expr(f"if(_capacity = {size}, _seat, NULL)")) for size in capacities}
     return scan(timeline, ordering, **seats, **extra).where(f"_side = {_HEARTBEAT}").drop("_side", "_seat", "_capacity")
 
 
-def _contenders(beats: DataFrame, capacity: int, sweep: Sweep) -> DataFrame:
+def _contenders(beats: DataFrame, ordering: Ordering, capacity: int, sweep: Sweep) -> DataFrame:
     """The first senders of each gateway and period, each with the tick at which it next ``dies``."""
     if "held_slot" not in beats.columns:
         beats = beats.withColumn("held_slot", F.lit(None).cast("int"))
     backwards = Window.partitionBy(*NODE).orderBy(F.desc("period"), "held_slot")
     heard_in_time = F.lag("period").over(backwards) < sweep.death()
+    periods = beats.select(*NODE, *ordering.order, "held_slot", period_no("ts", sweep.period).alias("period"))
     contacts = (
-        beats.groupBy(*NODE, "held_slot", period_no("ts", sweep.period).alias("period"))
-        .agg(F.min(F.struct(*BEAT_ORDER)).alias("_first"))
+        scan(periods, ordering, before=previous_row("period", "held_slot"))
+        .where("NOT before <=> struct(period, held_slot)")
         .withColumn("dies", F.when(heard_in_time, None).otherwise(sweep.death()))
         .withColumn("dies", F.min("dies").over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
         # Stored occupants go before everyone else and in slot order, which hands their slots back.
-        .selectExpr(*NODE, "held_slot", "if(held_slot IS NULL, period, NULL) AS period", "_first.*", "dies")
+        .selectExpr(*NODE, "held_slot", "if(held_slot IS NULL, period, NULL) AS period", *BEAT_ORDER, "dies")
     )
     return top_rows(contacts, capacity, BEAT_ORDER, by=("gateway", "period"))
 

@@ -1,19 +1,20 @@
 """Periodic sweeps over heartbeats: who is alive at each tick, and for how long the rest were silent."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, period_no, period_start
-from tickloom.operators.ranking import last_row
+from tickloom.operators.ordering import Ordering
+from tickloom.operators.running import next_row, scan
 from tickloom.operators.ticks import each_number
 
 NODE = ("gateway", "node")
 BEAT_ORDER = ("ts", "beat_id")
 BEAT = (*NODE, *BEAT_ORDER, "parent")
+PER_NODE = Ordering(NODE, BEAT_ORDER, copies=True)
 
 
 @dataclass(frozen=True)
@@ -31,19 +32,18 @@ class Sweep:
         if self.period <= timedelta(0) or self.max_missed < 1:
             raise ValueError("A sweep needs a positive period and must allow at least one miss")
 
-    def spans(self, beats: DataFrame, by: Sequence[str] = NODE) -> DataFrame:
+    def spans(self, beats: DataFrame, ordering: Ordering = PER_NODE) -> DataFrame:
         """Each key's last heartbeat of each ``period``, which is all that a sweep can see of it.
 
-        It stands for the key at the ticks after ``period`` through ``next_period``, the next in
-        which the key was heard; ``next_ts`` is the first heartbeat there. However often a node
-        reports, the window sees only one row per period of it.
+        It stands for the key at the ticks after ``period`` through ``next_period``, that of the
+        key's next heartbeat at ``next_ts``.
         """
-        in_time = Window.partitionBy(*by).orderBy("period")
-        periods = beats.withColumn("period", period_no("ts", self.period))
+        periods = {"period": period_no("ts", self.period), "next_period": period_no("_next.ts", self.period)}
         return (
-            last_row(periods, BEAT_ORDER, (*by, "period"), F.min("ts").alias("_first_ts"))
-            .withColumns({"next_period": F.lead("period").over(in_time), "next_ts": F.lead("_first_ts").over(in_time)})
-            .drop("_first_ts")
+            scan(beats, ordering, _next=next_row("ts"))
+            .withColumns({**periods, "next_ts": F.col("_next.ts")})
+            .where("NOT next_period <=> period")
+            .drop("_next")
         )
 
     def ticks(self, spans: DataFrame, through: int, after: int | None = None, alive: bool | None = None) -> DataFrame:

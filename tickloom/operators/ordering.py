@@ -6,10 +6,10 @@ A row's slice is a pure function of its key and order columns, so a task that is
 failure assigns the same slices. The cuts affect only balance, never results.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -36,22 +36,28 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Cuts:
-    """The hashes of the split keys, and as JSON the positions at which their slices begin."""
+    """What a sample showed about the skew of a table."""
 
     key_hashes: tuple[int, ...] = ()
+    """The keys to be split."""
     positions: tuple[str, ...] = ()
+    """As JSON, the key hash and order columns at which each further slice begins."""
     position_type: DataType | None = None
+    flooded: bool = False
+    """Whether the copies of a single row, which no cut can separate, would fill half a slice."""
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by the ``by`` columns and sorted by the ``order`` columns, nulls first.
 
-    ``order`` must be unique within a key. An empty ``by`` orders the whole table.
+    An empty ``by`` orders the whole table. ``order`` must be unique within a key, except that with
+    ``copies`` a row may be repeated exactly; operators then count it once.
     """
 
     by: tuple[str, ...]
     order: tuple[str, ...]
+    copies: bool = False
     cuts: Cuts | None = None
 
     def balanced_on(self, df: DataFrame, rows: int | None = None) -> "Ordering":
@@ -72,15 +78,21 @@ class Ordering:
         fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
         position = self._position()
         sample = df.select(*self.by, *self.order).sample(fraction, seed=0)
-        sample = sample.select(position, F.to_json(position, _EXACT_TIMES))
-        chosen = _evenly_spaced(sample.collect(), fraction * slice_rows)
-        positions = tuple(text for texts in chosen.values() for text in texts)
-        return replace(self, cuts=Cuts(tuple(chosen), positions, sample.schema[0].dataType))
+        return replace(self, cuts=_cut(sample.select(position, F.to_json(position, _EXACT_TIMES)), fraction * slice_rows))
+
+    def without_copies(self) -> "Ordering":
+        """The same ordering, for rows that are already distinct."""
+        return replace(self, copies=False)
 
     @property
     def splits_keys(self) -> bool:
         """Whether any key is cut into slices."""
-        return bool(self.cuts and self.cuts.positions)
+        return bool(self.cuts.positions)
+
+    @property
+    def group(self) -> tuple[str, ...]:
+        """The columns that tell which rows from :meth:`arrange` belong in one task."""
+        return (*self.by, SLICE) if self.splits_keys else self.by
 
     def key_hash(self) -> Column:
         """A 64-bit hash of the key. Keys that collide merely share their cuts."""
@@ -88,20 +100,33 @@ class Ordering:
 
     def is_split(self) -> Column:
         """Whether the row's key is cut into slices."""
-        return F.call_function("array_contains", _constant(self.cuts.key_hashes, "array<bigint>"), self.key_hash())
+        return self.key_hash().isin(list(self.cuts.key_hashes))
 
-    def slice_no(self) -> Column:
-        """The row's slice: 0 for a whole key, else the number of cuts at or before the row."""
+    def with_slice(self, df: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``: the number of cuts at or before the row, by binary search."""
         if not self.splits_keys:
-            return F.lit(0)
-        cuts, position = self._sorted_cuts(), self._position()
-        strides = [1 << bit for bit in reversed(range(len(self.cuts.positions).bit_length()))]
-        binary_search = F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda done, stride: F.when(F.get(cuts, done + stride - 1) <= position, done + stride).otherwise(done),
-        )
-        return F.coalesce(F.when(self.is_split(), binary_search), F.lit(0))
+            return df.withColumn(SLICE, F.lit(0))
+        sliced = df.withColumns({"_cuts": self._sorted_cuts(), "_position": self._position(), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts.positions).bit_length())):
+            further = f"{SLICE} + {1 << bit}"
+            sliced = sliced.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, {SLICE})"))
+        return sliced.drop("_cuts", "_position")
+
+    def arrange(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` ready for windows over :attr:`group`.
+
+        Copies lie side by side in the windows' own sort, so they cost no shuffle of their own
+        unless there are so many of one row that they must be merged before it.
+        """
+        if self.copies and self.cuts.flooded:
+            return self.without_copies().arrange(df.distinct())
+        others = [name for name in df.columns if name not in (*self.by, *self.order)]
+        grouped = self.with_slice(df) if self.splits_keys else df
+        if not self.copies:
+            return grouped
+        ranked = Window.partitionBy(*self.group).orderBy(*self.order, *others)
+        original = F.rank().over(ranked) == F.row_number().over(ranked)
+        return grouped.withColumn("_original", original).where("_original").drop("_original")
 
     def reusable(self, df: DataFrame) -> DataFrame:
         """Store a costly input if sliced keys would make an operator read it twice."""
@@ -111,42 +136,44 @@ class Ordering:
         """Inner-join one row of ``facts`` per key to ``df``, salting split keys with their slices."""
         if not self.splits_keys:
             return join_null_safe(df, facts, self.by)
-        hashes, own = self._sorted_cuts()["_key"], self.key_hash()
+        hashes, own, split = self._sorted_cuts()["_key"], self.key_hash(), self.is_split()
         slices = F.sequence(
             F.size(F.filter(hashes, lambda other: other < own)),
             F.size(F.filter(hashes, lambda other: other <= own)),
         )
-        copies = facts.withColumn(SLICE, F.explode(F.when(self.is_split(), slices).otherwise(F.lit([0]))))
-        return join_null_safe(df.withColumn(SLICE, self.slice_no()), copies, (*self.by, SLICE)).drop(SLICE)
+        salted = self.with_slice(df).withColumn(SLICE, F.when(split, F.col(SLICE)))
+        return join_null_safe(salted, facts.withColumn(SLICE, F.explode_outer(F.when(split, slices))), self.group).drop(SLICE)
 
     def _position(self) -> Column:
         return F.struct(self.key_hash().alias("_key"), *self.order)
 
     def _sorted_cuts(self) -> Column:
-        return F.sort_array(_constant(self.cuts.positions, ArrayType(self.cuts.position_type)))
+        """Spark folds this into a single constant, however many cuts there are."""
+        listed = F.lit(f"[{','.join(self.cuts.positions)}]")
+        return F.sort_array(F.from_json(listed, ArrayType(self.cuts.position_type), _EXACT_TIMES))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null, keeping the left side's key columns."""
+    if not keys:
+        raise ValueError("A join needs at least one key column")
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _constant(json_items: tuple, array_type: ArrayType | str) -> Column:
-    """An array literal that stays a single node of the plan however long it is."""
-    return F.from_json(F.lit(f"[{','.join(map(str, json_items))}]"), array_type, _EXACT_TIMES)
-
-
-def _evenly_spaced(sample: list[Row], per_slice: float) -> dict[int, list[str]]:
-    """Per key hash, the sampled positions that leave about ``per_slice`` samples between them."""
+def _cut(sample: DataFrame, per_slice: float) -> Cuts:
+    """Choose among sampled positions, given with their JSON, those about ``per_slice`` apart within a key."""
+    drawn = Counter(sample.collect())
     by_key = defaultdict(list)
-    for (key_hash, *order), text in sample:
+    for (key_hash, *order), text in drawn:
         by_key[key_hash].append(([(value is not None, value) for value in order], text))
-    chosen = {}
+    key_hashes, chosen = [], []
     for key_hash, positions in by_key.items():
         slices = round(len(positions) / per_slice)
         if slices > 1:
             positions.sort()
-            chosen[key_hash] = sorted({positions[len(positions) * i // slices][1] for i in range(1, slices)})
-    return chosen
+            key_hashes.append(key_hash)
+            chosen += [positions[len(positions) * i // slices][1] for i in range(1, slices)]
+    flooded = max(drawn.values(), default=0) > per_slice / 2
+    return Cuts(tuple(key_hashes), tuple(chosen), sample.schema[0].dataType, flooded)

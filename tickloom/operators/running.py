@@ -65,27 +65,24 @@ def scan(df: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
     if taken := columns.keys() & set(df.columns):
         raise ValueError(f"The input already has columns named {sorted(taken)}")
     ordering = ordering.balanced_on(df)
+    rows = Frames(ordering.group, ordering.order)
+    local = ordering.arrange(df).withColumns({name: column.within(rows) for name, column in columns.items()})
     if not ordering.splits_keys:
-        frames = Frames(ordering.by, ordering.order)
-        return df.withColumns({name: column.within(frames) for name, column in columns.items()})
-
-    slice_key = (*ordering.by, SLICE)
-    rows, slices = Frames(slice_key, ordering.order), Frames(ordering.by, (SLICE,))
-    position = F.struct(*ordering.order)
-    local = df.withColumn(SLICE, ordering.slice_no())
-    local = local.withColumns({name: column.within(rows) for name, column in columns.items()})
+        return local
+
+    slices, position = Frames(ordering.by, (SLICE,)), F.struct(*ordering.order)
     inherited = (
         local.where(ordering.is_split())
-        .groupBy(*slice_key)
+        .groupBy(*ordering.group)
         .agg(*(column.summary(F.col(name), position).alias(name) for name, column in columns.items()))
         .select(
-            *slice_key,
+            *ordering.group,
             *(column.inherit(F.col(name), slices).alias(f"_inherited_{name}") for name, column in columns.items()),
         )
     )
     merged = {name: column.merge(F.col(name), F.col(f"_inherited_{name}")) for name, column in columns.items()}
     # There is one inherited row per slice, and an ordering caps its number of slices.
-    joined = join_null_safe(local, F.broadcast(inherited), slice_key, "left")
+    joined = join_null_safe(local, F.broadcast(inherited), ordering.group, "left")
     return joined.withColumns(merged).select(*df.columns, *columns)
 
 

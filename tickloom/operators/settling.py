@@ -46,8 +46,8 @@ def settling_outlook(
     """Per series, the value it ``settles_at`` and the ``rounds`` until it is flat, to about 3%."""
     by, ordering = ordering.by, ordering.balanced_on(points)
     points = points.select(*by, *ordering.order, F.col(value).alias("_value"))
-    indexed = scan(points, ordering, _index=row_index())
-    pending = materialize(_first_bounds(points, ordering, steps_per_round, allowed_spread))
+    indexed = materialize(scan(points, ordering, _index=row_index()))
+    pending = _first_bounds(indexed, by, steps_per_round, allowed_spread)
     unresolved = F.expr("rounds = _earliest AND rounds > 1")
     answers = []
     while True:
@@ -69,12 +69,11 @@ def settling_outlook(
         pending = narrowed.where(unresolved).select(*pending.columns)
 
 
-def _first_bounds(points: DataFrame, ordering: Ordering, steps: int, allowed_spread: float) -> DataFrame:
+def _first_bounds(points: DataFrame, by: Sequence[str], steps: int, allowed_spread: float) -> DataFrame:
     """Each series' limit, and as ``rounds`` a time by which even its slowest cosine has died."""
-    position = F.struct(*ordering.order)
-    ends = F.min_by("_value", position) + F.max_by("_value", position)
+    ends = F.min_by("_value", "_index") + F.max_by("_value", "_index")
     return (
-        points.groupBy(*ordering.by)
+        points.groupBy(*by)
         .agg(
             F.count("*").alias("_points"),
             ((3 * F.sum("_value") - ends) / (3 * F.count("*") - 2)).alias("settles_at"),

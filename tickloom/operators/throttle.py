@@ -26,7 +26,8 @@ from tickloom.operators.ranking import top_rows
 EXEMPT, COUNTED, SETTING = range(3)
 PASS, HOLD, RELEASE = range(3)
 
-# A key that exceeds these is chained from compressed traces instead of tables, equally exactly.
+# Beyond these, or if it has fewer events than states, a slice is summarised by the compressed kinds
+# of its events instead of by a table. The chain is exact either way.
 _MAX_TABULATED_SETTINGS = 64
 _MAX_TABULATED_STATES = 65_536
 
@@ -58,7 +59,7 @@ def run_gates(events: DataFrame, ordering: Ordering, initial: Gate = Gate()) ->
     """
     ordering = ordering.balanced_on(events)
     columns = events.columns
-    sliced = events.withColumn(SLICE, ordering.slice_no())
+    sliced = ordering.with_slice(events)
     if ordering.splits_keys:
         entries = _entry_states(sliced.where(ordering.is_split()), ordering, initial)
         entries = entries.withColumns({"kind": F.lit(SETTING), "_entry": F.lit(True)})
@@ -141,12 +142,12 @@ class Trace:
         return gates
 
 
-def _possible_gates(settings: list[Gate]) -> list[Gate] | None:
+def _possible_gates(settings: list[Gate], at_most: int = _MAX_TABULATED_STATES) -> list[Gate] | None:
     """Every state that a key with these settings can be in; None if they are too many to tabulate."""
     limits = sorted({(gate.pass_limit, gate.hold_limit) for gate in settings})
     most = max(max(gate.pass_limit, gate.passed) for gate in settings)
     size = sum(most + max(hold_limit, 2) for _, hold_limit in limits)
-    if len(settings) > _MAX_TABULATED_SETTINGS or size > _MAX_TABULATED_STATES:
+    if len(settings) > _MAX_TABULATED_SETTINGS or size > min(at_most, _MAX_TABULATED_STATES):
         return None
     passing = [Gate(*pair, passed, 0) for pair in limits for passed in range(most + 1)]
     holding = [Gate(*pair, max(pair[0], 0), held) for pair in limits for held in range(1, max(pair[1], 2))]
@@ -173,7 +174,7 @@ def _entry_states(split: DataFrame, ordering: Ordering, initial: Gate) -> DataFr
         for start, end in pairwise(bounds):
             trace = Trace.of(rows[start:end])
             exits = kinds = changes = None
-            if gates := _possible_gates(settings[rows["_hash"][start].as_py()]):
+            if gates := _possible_gates(settings[rows["_hash"][start].as_py()], at_most=end - start):
                 number = {gate: i for i, gate in enumerate(gates)}
                 exits = [number[gate] for gate in trace.exits(gates)]
             else:
@@ -194,7 +195,7 @@ def _entry_states(split: DataFrame, ordering: Ordering, initial: Gate) -> DataFr
                 if first_slice:
                     gate, gates = initial, _possible_gates(settings[batch["_hash"][i].as_py()])
                 entries.append(None if first_slice else gate)
-                if gates:
+                if batch["exits"][i].is_valid:
                     gate = gates[batch["exits"][i][gates.index(gate)].as_py()]
                 else:
                     kinds = np.frombuffer(zlib.decompress(batch["kinds"][i].as_py()), dtype=np.int8)

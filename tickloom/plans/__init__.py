@@ -4,3 +4,20 @@ Each takes ``(spark, folder)`` and returns a DataFrame. A query that runs a job
 workspace in the cluster's shared folder and returns what the job wrote there. The ``*_sql``
 modules state the same results in DuckDB SQL, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.plans import mailbox, mesh, records, sensors, series, traffic
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: query
+        for module in (traffic, records, mailbox, sensors, mesh, series)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

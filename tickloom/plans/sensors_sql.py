@@ -135,6 +135,8 @@ THRESHOLDS_AT_POLLS = f"{_WITH_FEED} SELECT poll_id, site, ts, coalesce(k, 0) AS
 
 CHECKS = f"{_WITH_FEED} SELECT * FROM checks"
 
+PAIRED_DIFFERENCES = f"{_WITH_FEED} SELECT ts, difference FROM pairs"
+
 ALARMS = f"{_WITH_FEED} SELECT * EXCLUDE (alarm) FROM checks WHERE alarm"
 
 SHARED_THRESHOLD_ALARMS = f"""{_WITH_FEED}

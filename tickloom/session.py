@@ -45,9 +45,13 @@ def workspace(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a table in the shared folder, which cuts its lineage.
+
+    Unlike a checkpoint, a table can be read column by column and tells the optimizer its true size.
+    """
+    spark, path = df.sparkSession, workspace(df.sparkSession)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

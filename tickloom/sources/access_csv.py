@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.documents import computed_once
 from tickloom.functions.numbers import whole_number
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import row_index, scan
@@ -51,15 +52,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     are null unless it is loaded. Lines are split at every comma, so that an open quote spoils only
     its own line.
     """
-    text = F.regexp_replace("raw_line", r"\r\z", "")
-    fields = F.transform(F.split(text, ",", 4), lambda field: F.regexp_replace(F.trim(field), r'(?s)\A"(.*)"\z', "$1"))
-    user, page, time = (F.get("_fields", index) for index in range(3))
-    typed = F.struct(whole_number(user).alias("user_id"), whole_number(page).alias("page"), _utc_time(time).alias("ts"))
+    text = F.expr(r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
+    split = computed_once(lines.withColumn("_text", text), _fields=F.split("_text", ",", 4))
+    fields = computed_once(split, _user=_field(0), _page=_field(1), _time=_field(2))
+    typed = computed_once(fields, user_id=whole_number("_user"), page=whole_number("_page"), ts=_utc_time("_time"))
     problem = """
         CASE WHEN size(_fields) != 3 THEN 'not three fields'
-             WHEN user_id IS NULL AND _fields[0] != '' THEN 'user is not a 64-bit integer'
-             WHEN page IS NULL AND _fields[1] != '' THEN 'page is not a 64-bit integer'
-             WHEN ts IS NULL AND _fields[2] != '' THEN 'time is not a real yyyy-MM-dd HH:mm:ss'
+             WHEN user_id IS NULL AND _user != '' THEN 'user is not a 64-bit integer'
+             WHEN page IS NULL AND _page != '' THEN 'page is not a 64-bit integer'
+             WHEN ts IS NULL AND _time != '' THEN 'time is not a real yyyy-MM-dd HH:mm:ss'
         END"""
     status = f"""
         CASE WHEN reason IS NULL THEN 'loaded'
@@ -67,20 +68,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
              WHEN trim(_text) = '' THEN 'blank'
              ELSE 'rejected'
         END"""
-    # The generators keep a later filter on the status from repeating the parsing.
     return (
-        lines.select("*", F.inline(F.array(F.struct(text.alias("_text"), fields.alias("_fields")))))
-        .select("*", F.inline(F.array(typed)))
-        .selectExpr("*", f"{problem} AS reason")
+        typed.selectExpr("*", f"{problem} AS reason")
         .selectExpr("*", f"{status} AS status")
         .selectExpr(
             *lines.columns,
             "status",
             "if(status = 'rejected', reason, NULL) AS reason",
-            *(f"if(status = 'loaded', {name}, NULL) AS {name}" for name in ("user_id", "page", "ts")),
+            *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in ("user_id", "page", "ts")),
         )
     )
 
 
-def _utc_time(text: Column) -> Column:
-    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+def _field(index: int) -> Column:
+    """A field without its padding and one pair of enclosing quotes."""
+    field = f"trim(get(_fields, {index}))"
+    return F.expr(f"""if({field} LIKE '"%"', substr({field}, 2, length({field}) - 2), {field})""")
+
+
+def _utc_time(text: str) -> Column:
+    return F.when(F.col(text).rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics import nodes
-from tickloom.analytics.nodes import PER_NODE
 from tickloom.functions.clock import ALLOWED_LATENESS, HOUR, floor_time, longer_than
-from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE
+from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, PER_NODE
 from tickloom.operators.ranking import last_row
 from tickloom.sinks.hourly import HourlyTable
 from tickloom.sinks.journal import Entry

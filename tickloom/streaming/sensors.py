@@ -94,7 +94,8 @@ class CoherenceMonitor(StreamJob):
         """Each site's last readings, and the thresholds in force."""
         is_reading = F.isnotnull("reading")
         owner = F.when(is_reading | (not self.shares_threshold), F.col("site"))
-        newest = last_rows(events.where(f"side = {MESSAGE_SIDE}"), self.length, FEED_ORDER, by=[owner, is_reading])
+        messages = events.where(f"side = {MESSAGE_SIDE}").distinct()
+        newest = last_rows(messages, self.length, FEED_ORDER, by=[owner, is_reading])
         return newest.where(is_reading | (F.col("place") == 1)).drop("place")
 
 
@@ -139,7 +140,8 @@ class OrderedMovingAverage(StreamJob):
         entry.append("averages", self._averages(known, known).where(~_before(entry.marks["horizon"])))
 
     def _averages(self, found: DataFrame, like: DataFrame, count: int | None = None) -> DataFrame:
-        return sensors.with_moving_average(found, sensors.PER_SITE.balanced_on(like, count), self.length).drop("reading")
+        ordering = sensors.PER_SITE.without_copies().balanced_on(like, count)
+        return sensors.with_moving_average(found, ordering, self.length).drop("reading")
 
 
 def _before(horizon: int | None) -> Column:
@@ -157,7 +159,7 @@ class SiteState(StreamJob):
         return read_stream(self.spark, self.messages, "sensor_messages")
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        newest = last_rows(sensors.readings(rows), self.length, MESSAGE_ORDER, by=["site"])
+        newest = last_rows(sensors.readings(rows).distinct(), self.length, MESSAGE_ORDER, by=["site"])
         read = newest.selectExpr("site", "array(struct(ts, msg_id, reading)) AS recent")
         updated = sensors.thresholds(rows).selectExpr("site", "struct(ts, msg_id, k) AS threshold")
         entry.upsert("sites", self._merge(read.unionByName(updated, allowMissingColumns=True)), self._merge)

@@ -5,7 +5,6 @@ heartbeats that still bear on an unswept tick are carried.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -15,12 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import ALLOWED_LATENESS, interval, longer_than, micros, period_no
 from tickloom.operators.admission import CAPACITY, admit, timeline_ordering
-from tickloom.operators.liveness import BEAT, NODE, Sweep
+from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, PER_NODE, Sweep
+from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import previous_row
 from tickloom.sinks.journal import Entry
 from tickloom.streaming.job import latest_arrival, new_arrivals, raise_mark
 from tickloom.streaming.registry import HeartbeatJob
 
+_PER_SLOT = Ordering(("gateway", "slot"), BEAT_ORDER)
+
 
 @dataclass(kw_only=True)
 class _SweepJob(HeartbeatJob):
@@ -46,10 +48,10 @@ class _SweepJob(HeartbeatJob):
         return raise_mark(entry, "heard", None if latest is None else latest // micros(self.period))
 
     def _advance(
-        self, beats: DataFrame, through: int | None, entry: Entry, by: Sequence[str] = NODE, alive: bool | None = None
+        self, beats: DataFrame, through: int | None, entry: Entry, ordering: Ordering = PER_NODE, alive: bool | None = None
     ) -> DataFrame:
         """The newly final ticks. Only live nodes are carried if only live ticks are wanted."""
-        spans = entry.cache(self.sweep.spans(beats, by))
+        spans = entry.cache(self.sweep.spans(beats, ordering))
         after = entry.marks.get("swept")
         through = raise_mark(entry, "swept", through) or 0
         open_spans = spans.where(f"next_period IS NULL OR next_period > {through}")
@@ -107,7 +109,7 @@ class GatewayMonitor(_SweepJob):
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         fresh = new_arrivals(rows, entry, "beat_id")
-        beats = entry.cache(fresh.rows.select(*BEAT).distinct()).selectExpr("*", "int(NULL) AS slot")
+        beats = fresh.rows.selectExpr(*BEAT, "int(NULL) AS slot")
         beats = entry.with_stored("beats", beats).withColumnRenamed("slot", "held_slot")
         ordering = timeline_ordering(rows, fresh.size)
         decided = entry.cache(admit(beats, ordering, self.capacity, self.sweep, before=previous_row("parent")))
@@ -118,7 +120,7 @@ class GatewayMonitor(_SweepJob):
 
     def publish(self, beats: DataFrame, through: int | None, entry: Entry) -> None:
         columns = ("gateway", "tick", "slot", "node", "parent", "missed", "alive")
-        ticks = self._advance(beats, through, entry, by=("gateway", "slot")).select(*columns)
+        ticks = self._advance(beats, through, entry, _PER_SLOT).select(*columns)
         entry.split(ticks, F.expr("if(alive, 'live', 'missing')"), dict.fromkeys(("live", "missing"), columns))
 
     def slots(self) -> DataFrame:
