@@ -76,7 +76,7 @@ class Awkward:
 
     def access_log(self) -> list[tuple]:
         return [
-            (self._key(None, 1, 2, 3), self._page(), self._or_null(at(self.random.randrange(-4, 2) * 43_200 + 1800)))
+            (self._pick(None, 1, 2, 3), self._page(), self._or_null(at(self.random.randrange(-4, 2) * 43_200 + 1800)))
             for _ in range(150)
         ]
 
@@ -85,8 +85,8 @@ class Awkward:
         times = ["2024-03-09 11:37:47", '"2024-02-29 00:00:00"', "", "2023-02-29 00:00:00", "2024-3-9 1:2:3"]
         times += ["2024-03-09 24:00:00", "2024-03-09 10:00:60", "2024-03-09T11:37:47", "2024-03-10 02:30:00"]
         whole = ["UserID,PageURL,Timestamp", " UserID,PageURL,Timestamp", "", "  ", "1,2", "1,2,,", "1,2,\r"]
-        lines = [f"{self._key(*ids)},{self._key(*ids)},{self._key(*times)}" for _ in range(200)] + whole * 4
-        return [(i, f"file-{i % 3}.csv", i // 3 + 1, line + self._key("", "\r")) for i, line in enumerate(lines)]
+        lines = [f"{self._pick(*ids)},{self._pick(*ids)},{self._pick(*times)}" for _ in range(200)] + whole * 4
+        return [(i, f"file-{i % 3}.csv", i // 3 + 1, line + self._pick("", "\r")) for i, line in enumerate(lines)]
 
     def page_visits(self) -> list[tuple]:
         times = [self._time() for _ in range(400)]
@@ -97,7 +97,7 @@ class Awkward:
         keys = ["busy", None, "", "é", "é", "Busy"]
         rows = []
         for offset in self._ids(300):
-            key, value = self._key(*keys), self._key(self.random.randbytes(4), *values)
+            key, value = self._pick(*keys), self._pick(self.random.randbytes(4), *values)
             rows.append((keys.index(key) % 3, offset + 2**33, self._time(), key, value, self.random.random() < 0.1))
         return self._with_copies([*rows, (9, 0, at(0), "lone", None, True)])
 
@@ -108,80 +108,89 @@ class Awkward:
         limits = ["1", "2.5", " 4 ", "5e-1", "0", "-1", '"9"', "true", "NaN", "2,5", "[3]", "", None, "01", "1e999"]
         rows = []
         for msg_id in self._ids(500):
-            topic = self._key("sensors", "sensors", "sensors", "threshold", "threshold", "threshold/all", " sensors")
+            topic = self._pick("sensors", "sensors", "sensors", "threshold", "threshold", "threshold/all", " sensors")
             kelvin = 280 + self.random.randrange(-64, 64) / 16
-            sensor, value = self._key('"a"', '"b"', "7", "null"), self._key(kelvin, f'" {kelvin} "', f"{kelvin / 100}e2")
+            sensor = self._pick('"a"', '"b"', "7", "null")
+            value = self._pick(kelvin, f'" {kelvin} "', f"{kelvin / 100}e2")
             payload = f'{{"sensor":{sensor},"fields":{{"temperature":{value},"humidity":{msg_id % 90}}}}}'
             if topic.startswith("threshold") or self.random.random() < 0.2:
                 payload = self.random.choice(limits if topic.startswith("threshold") else unusable)
             ts = self._time()
-            rows.append((msg_id, self._key("busy", "quiet", "Quiet", "unpolled"), topic, ts, payload, self._landed(ts)))
+            site = self._pick("busy", "quiet", "Quiet", "unpolled")
+            rows.append((msg_id, site, topic, ts, payload, self._landed(ts)))
         return self._with_copies(rows)
 
     def weather_polls(self) -> list[tuple]:
         rows = []
         for poll_id in self._ids(300):
             usable = 280 + self.random.randrange(-300, 300) / 97
-            tempk = self._key(usable, usable, usable, None, math.nan, math.inf)
+            tempk = self._pick(usable, usable, usable, None, math.nan, math.inf)
             payload = self._or_null({"tempk": tempk, "humidity": 50, "sky": "clear"})
-            rows.append((poll_id, self._key("busy", "quiet", "Quiet", "mute"), self._time(), payload))
+            rows.append((poll_id, self._pick("busy", "quiet", "Quiet", "mute"), self._time(), payload))
         return self._with_copies(rows)
 
     def heartbeats(self) -> list[tuple]:
         rows = []
         for beat_id in self._ids(1200):
-            gateway = self._key("g0", "g0", "g1", "g2")
+            gateway = self._pick("g0", "g0", "g1", "g2")
             size = {"g0": 26, "g1": 5, "g2": 14}[gateway]
-            node = self._key(0, *range(size), *range(size)) if beat_id % 2 else self.random.randrange(size)
+            node = self._pick(0, *range(size), *range(size)) if beat_id % 2 else self.random.randrange(size)
             usual = f"n{node - 1}" if node % 5 else gateway
-            parent = self._key(usual, usual, usual, None, "stranger", f"n{node + 1}", f"n{self.random.randrange(size)}")
+            unusual = [None, "stranger", f"n{node + 1}", f"n{self.random.randrange(size)}"]
+            parent = self._pick(usual, usual, usual, *unusual)
             ts = self._time()
             if gateway != "g2" or ts < at(1500):
                 rows.append((beat_id, gateway, f"n{node}", parent, ts, self._landed(ts)))
         return self._with_copies(rows)
 
     def node_registry(self) -> list[tuple]:
-        return [(g, f"n{n}", self._or_null(g), at(self._key(3600, 0, 3540, 9000))) for g in ("g0", "g9") for n in range(9)]
+        return [
+            (gateway, f"n{node}", self._or_null(gateway), at(self._pick(3600, 0, 3540, 9000)))
+            for gateway in ("g0", "g9")
+            for node in range(9)
+        ]
 
     def series_points(self) -> list[tuple]:
         rows = [(8, 0, None), (8, 1, math.inf), (9, -5, 3.0), (10, 1, 7.0), (10, 4, 7.0)]
         for series, length in enumerate([260, 60, 25, 3, 2]):
             for pos in self.random.sample(range(-500, 500), length):
                 kelvin = self.random.uniform(270, 290)
-                rows.append((series, pos, kelvin if length < 4 else self._key(kelvin, kelvin, kelvin, None, math.nan)))
+                rows.append((series, pos, kelvin if length < 4 else self._pick(kelvin, kelvin, kelvin, None, math.nan)))
         return self._with_copies(rows)
 
     def mailbox_messages(self) -> list[tuple]:
         workers = ["busy", "w1", "w2", "W2", "unconfigured"]
-        return [
-            (i, self._key(*workers), self._time(), self._key(None, *workers), None, "forward", self.random.random() < 0.2)
-            for i in self._ids(400)
-        ]
+        rows = []
+        for mail_id in self._ids(400):
+            recipient, ts, launcher = self._pick(*workers), self._time(), self._pick(None, *workers)
+            rows.append((mail_id, recipient, ts, launcher, None, "forward", self.random.random() < 0.2))
+        return rows
 
     def mailbox_limits(self) -> list[tuple]:
+        workers = ["busy", "w1", "w2", "idle"]
         return [
-            (i, self._key("busy", "w1", "w2", "idle"), self._time(), self._key(2, -1, 0, 1, 5), self._key(3, -2, 1, 2, 7))
-            for i in self._ids(30)
+            (config_id, self._pick(*workers), self._time(), self._pick(2, -1, 0, 1, 5), self._pick(3, -2, 1, 2, 7))
+            for config_id in self._ids(30)
         ]
 
-    def _key(self, usual, *others):
+    def _pick(self, usual, *others):
         return usual if self.random.random() < 0.5 else self.random.choice(others)
 
     def _or_null(self, value):
         return None if self.random.random() < 0.05 else value
 
     def _page(self) -> int | None:
-        return self._key(3, None, None, *range(-1, 9))
+        return self._pick(3, None, None, *range(-1, 9))
 
     def _ids(self, count: int) -> list[int]:
         return self.random.sample(range(-count, 9 * count), count)
 
     def _time(self) -> datetime:
         minute = 60 * self.random.randrange(61)
-        return at(self._key(self.random.randrange(3_600_000) / 1000, minute, minute, minute - 1e-6, 1200))
+        return at(self._pick(self.random.randrange(3_600_000) / 1000, minute, minute, minute - 1e-6, 1200))
 
     def _landed(self, ts: datetime) -> datetime:
-        return ts + timedelta(seconds=self._key(0.5, 0, -2, 30, 240, 600, 600.000001, 2000))
+        return ts + timedelta(seconds=self._pick(0.5, 0, -2, 30, 240, 600, 600.000001, 2000))
 
     def _with_copies(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.random.sample(rows, len(rows) // 10) + [self.random.choice(rows)] * (len(rows) // 2)

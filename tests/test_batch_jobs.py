@@ -119,7 +119,8 @@ def test_a_coherence_rerun_replaces_both_outputs(spark, awkward, tmp_path, outpu
 def test_stored_lines_can_be_applied(spark, sample, output):
     lines = jobs.calibrate_sites(spark, output=output, **sensor_inputs(sample)).read("lines")
     pairs = coherence.paired_polls(read_feed(spark, **sensor_inputs(sample)))
-    errors = calibration.apply_lines(pairs, lines).groupBy("site").agg(F.expr("sqrt(avg(pow(calibrated - observed, 2)))"))
+    rmse = F.expr("sqrt(avg(pow(calibrated - observed, 2)))")
+    errors = calibration.apply_lines(pairs, lines).groupBy("site").agg(rmse)
     fitted = lines.where("rmse IS NOT NULL").select("site", "rmse")
     assert_same_rows(errors.join(fitted, "site", "left_semi"), fitted)
 

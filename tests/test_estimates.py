@@ -126,7 +126,8 @@ def test_death_risk_ranks_held_out_cases(death_risks, sample):
     last = max(minute for *_, minute in heard) + 1
     dies = {
         (gateway, node, tick_time(minute + 1)): any(
-            all((gateway, node, tick - back) not in heard for back in (1, 2, 3)) for tick in range(minute + 2, minute + 7)
+            all((gateway, node, tick - back) not in heard for back in (1, 2, 3))
+            for tick in range(minute + 2, minute + 7)
         )
         for gateway, node, minute in heard
         if last - 35 <= minute + 1 <= last - 5
@@ -142,7 +143,8 @@ def test_death_risk_ranks_held_out_cases(death_risks, sample):
 def test_death_risk_ignores_the_future(spark, death_risks, sample, tmp_path):
     beats = stored_rows(sample, "heartbeats")
     turn = tick_time(minute_of(max(beat[4] for beat in beats)) + 1 - 35)
-    altered = [beat if beat[4] < turn else (*beat[:3], None, *beat[4:]) for beat in beats if beat[4] < turn or beat[0] % 2]
+    altered = [beat for beat in beats if beat[4] < turn]
+    altered += [(*beat[:3], None, *beat[4:]) for beat in beats if beat[4] >= turn and beat[0] % 2]
     risks = tuples(mesh.node_death_risk(spark, write_tables(tmp_path, heartbeats=altered)))
     original = tuples(death_risks.read("risks"))
     assert_same_rows([row for row in risks if row[2] == turn], [row for row in original if row[2] == turn])
@@ -170,7 +172,8 @@ def test_forecast_holds_up_against_repeating_the_previous_minute(forecasts, samp
 def test_forecast_ignores_the_future(spark, forecasts, sample, tmp_path):
     original = tuples(forecasts.read("forecasts").drop("visits"))
     turn = min(minute_start for _, minute_start, _ in original)
-    altered = [(i, ts, None if ts and ts >= turn else p, landed) for i, ts, p, landed in stored_rows(sample, "page_visits")]
+    visits = stored_rows(sample, "page_visits")
+    altered = [(i, ts, None if ts and ts >= turn else page, landed) for i, ts, page, landed in visits]
     folder = write_tables(tmp_path, access_log=stored_rows(sample, "access_log"), page_visits=altered)
     again = tuples(traffic.page_visit_forecast(spark, folder).drop("visits"))
     assert [row for row in again if row[1] == turn] == [row for row in original if row[1] == turn]

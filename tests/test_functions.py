@@ -3,7 +3,6 @@
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.inputs import at, frame
 from tickloom.analytics.sensors import classify_payloads, field_spreads

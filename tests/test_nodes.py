@@ -71,9 +71,10 @@ def test_capacity_report_matches_three_replays(setting):
         for _, gateway, node, outcome, _, _ in replay_registries(stored_rows(setting[1], "heartbeats"), capacity)[0]:
             by_gateway[gateway].append((node, outcome))
         for gateway, decided in by_gateway.items():
-            senders, admitted = {node for node, _ in decided}, {node for node, what in decided if what != "rejected"}
+            senders = {node for node, _ in decided}
+            shut_out = senders - {node for node, outcome in decided if outcome != "rejected"}
             counts = Counter(outcome for _, outcome in decided)
-            expected.append((gateway, capacity, len(senders), counts["rejected"], counts["replaced"], len(senders - admitted)))
+            expected.append((gateway, capacity, len(senders), counts["rejected"], counts["replaced"], len(shut_out)))
     assert_same_rows(mesh.gateway_capacity_report(*setting), expected)
 
 

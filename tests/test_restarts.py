@@ -1,6 +1,6 @@
 """Streaming jobs give the stored-data answer however their input is cut, stopped and retried."""
 
-from collections.abc import Callable
+from dataclasses import fields
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,35 +25,38 @@ INPUTS = {
     "mailbox_limits": "limits",
     "mailbox_messages": "messages",
 }
-STORED_INPUTS = {"history": "access_log", "registry": "node_registry"}
-SENSOR_FEEDS = ["sensor_messages", "weather_polls"]
+STORED = {"history": "access_log", "registry": "node_registry"}
+VISITS, RECORDS, MESSAGES, BEATS = ["page_visits"], ["topic_records"], ["sensor_messages"], ["heartbeats"]
+SENSOR_FEEDS, MAIL = ["sensor_messages", "weather_polls"], ["mailbox_limits", "mailbox_messages"]
 
 
 class Case(NamedTuple):
+    """A job, what it reads in which order, the method or table with its result, and that result in SQL."""
+
     job: type
     tables: list[str]
     arrival: str | None
-    result: str | Callable
+    result: str
     sql: str
 
 
 CASES = [
-    Case(streaming.TrafficMonitor, ["page_visits"], SHUFFLED, streaming.TrafficMonitor.windows, traffic_sql.HISTORY_COMPARISON),
-    Case(streaming.RunningTopPages, ["page_visits"], SHUFFLED, "top", traffic_sql.RUNNING_TOP_PAGES),
-    Case(streaming.GlobalSumForwarder, ["topic_records"], IN_TIME, "sums", records_sql.GLOBAL_SUMS),
-    Case(streaming.KeyedSumForwarder, ["topic_records"], IN_TIME, "sums", records_sql.KEYED_SUMS),
-    Case(streaming.TopicArchive, ["topic_records"], SHUFFLED, "records", records_sql.ARCHIVED_RECORDS),
-    Case(streaming.MailboxThrottle, ["mailbox_limits", "mailbox_messages"], IN_TIME, "delivered", mailbox_sql.DELIVERED_MESSAGES),
+    Case(streaming.TrafficMonitor, VISITS, SHUFFLED, "windows", traffic_sql.HISTORY_COMPARISON),
+    Case(streaming.RunningTopPages, VISITS, SHUFFLED, "top", traffic_sql.RUNNING_TOP_PAGES),
+    Case(streaming.GlobalSumForwarder, RECORDS, IN_TIME, "sums", records_sql.GLOBAL_SUMS),
+    Case(streaming.KeyedSumForwarder, RECORDS, IN_TIME, "sums", records_sql.KEYED_SUMS),
+    Case(streaming.TopicArchive, RECORDS, SHUFFLED, "records", records_sql.ARCHIVED_RECORDS),
+    Case(streaming.MailboxThrottle, MAIL, IN_TIME, "delivered", mailbox_sql.DELIVERED_MESSAGES),
     Case(streaming.CoherenceMonitor, SENSOR_FEEDS, IN_TIME, "alarms", sensors_sql.ALARMS),
     Case(streaming.SharedThresholdMonitor, SENSOR_FEEDS, IN_TIME, "alarms", sensors_sql.SHARED_THRESHOLD_ALARMS),
-    Case(streaming.OrderedMovingAverage, ["sensor_messages"], AS_LANDED, "averages", sensors_sql.TIMELY_MOVING_AVERAGES),
-    Case(streaming.SiteState, ["sensor_messages"], SHUFFLED, streaming.SiteState.sites, sensors_sql.SITE_STATE),
-    Case(streaming.HeartbeatIngest, ["heartbeats"], SHUFFLED, streaming.HeartbeatIngest.summary, mesh_sql.HOURLY_SUMMARY),
-    Case(streaming.RegistryUpsert, ["heartbeats"], SHUFFLED, streaming.RegistryUpsert.nodes, mesh_sql.MERGED_REGISTRY),
-    Case(streaming.ParentChangeFeed, ["heartbeats"], IN_TIME, "changes", mesh_sql.CHANGE_FEED),
-    Case(streaming.ParentHistory, ["heartbeats"], AS_LANDED, "spells", mesh_sql.PARENT_SPELLS),
-    Case(streaming.MissingNodeMonitor, ["heartbeats"], AS_LANDED, "missing", mesh_sql.MISSING_WITHOUT_LATE_BEATS),
-    Case(streaming.TopologyPublisher, ["heartbeats"], IN_TIME, "edges", mesh_sql.LIVE_EDGES),
+    Case(streaming.OrderedMovingAverage, MESSAGES, AS_LANDED, "averages", sensors_sql.TIMELY_MOVING_AVERAGES),
+    Case(streaming.SiteState, MESSAGES, SHUFFLED, "sites", sensors_sql.SITE_STATE),
+    Case(streaming.HeartbeatIngest, BEATS, SHUFFLED, "summary", mesh_sql.HOURLY_SUMMARY),
+    Case(streaming.RegistryUpsert, BEATS, SHUFFLED, "nodes", mesh_sql.MERGED_REGISTRY),
+    Case(streaming.ParentChangeFeed, BEATS, IN_TIME, "changes", mesh_sql.CHANGE_FEED),
+    Case(streaming.ParentHistory, BEATS, AS_LANDED, "spells", mesh_sql.PARENT_SPELLS),
+    Case(streaming.MissingNodeMonitor, BEATS, AS_LANDED, "missing", mesh_sql.MISSING_WITHOUT_LATE_BEATS),
+    Case(streaming.TopologyPublisher, BEATS, IN_TIME, "edges", mesh_sql.LIVE_EDGES),
 ]
 
 
@@ -84,7 +87,7 @@ def run_roughly(job_class, spark, folder: str, tables, arrival, tmp_path: Path,
     """Feed a job in four batches, one of them empty, with a new object for each run and two crashes."""
     inboxes = {table: Inbox(tmp_path, table) for table in tables}
     settings |= {INPUTS[table]: inbox.path for table, inbox in inboxes.items()}
-    settings |= {name: table_path(folder, t) for name, t in STORED_INPUTS.items() if name in job_class.__dataclass_fields__}
+    settings |= {f.name: table_path(folder, STORED[f.name]) for f in fields(job_class) if f.name in STORED}
 
     def job():
         return job_class(spark, output=str(tmp_path / "out"), **settings)
@@ -105,7 +108,7 @@ def run_roughly(job_class, spark, folder: str, tables, arrival, tmp_path: Path,
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
 def test_job_matches_its_sql(case, spark, awkward, tmp_path, monkeypatch):
     job = run_roughly(case.job, spark, awkward, case.tables, case.arrival, tmp_path, monkeypatch)
-    result = job.read(case.result) if isinstance(case.result, str) else case.result(job)
+    result = getattr(job, case.result)() if hasattr(job, case.result) else job.read(case.result)
     expected = run_sql(case.sql, awkward)
     assert_same_rows(result.select(*expected.column_names), expected)
     assert "out_of_order" not in job.journal.snapshot().tables
@@ -113,7 +116,7 @@ def test_job_matches_its_sql(case, spark, awkward, tmp_path, monkeypatch):
 
 def test_gateway_monitor_matches_a_replay(spark, awkward, tmp_path, monkeypatch):
     settings = {"capacity": 4, "max_missed": 2}
-    job = run_roughly(streaming.GatewayMonitor, spark, awkward, ["heartbeats"], IN_TIME, tmp_path, monkeypatch, **settings)
+    job = run_roughly(streaming.GatewayMonitor, spark, awkward, BEATS, IN_TIME, tmp_path, monkeypatch, **settings)
     decisions, sweeps = replay_registries(stored_rows(awkward, "heartbeats"), **settings)
     moved = set(run_sql(f"{mesh_sql.LABELLED_BEATS} WHERE kind = 'updated'", awkward)["beat_id"].to_pylist())
     logged = [
@@ -127,10 +130,10 @@ def test_gateway_monitor_matches_a_replay(spark, awkward, tmp_path, monkeypatch)
 
 
 def test_final_windows_account_for_every_visit(spark, awkward, tmp_path, monkeypatch):
-    job = run_roughly(streaming.FinalWindows, spark, awkward, ["page_visits"], AS_LANDED, tmp_path, monkeypatch)
+    job = run_roughly(streaming.FinalWindows, spark, awkward, VISITS, AS_LANDED, tmp_path, monkeypatch)
     windows = job.read("windows")
     assert windows.count() == windows.select("page", "window_start").distinct().count()
     per_page = windows.groupBy("page").sum("visits").toDF("page", "counted").join(job.read("dropped"), "page")
-    offered = run_sql(f"SELECT page, sum(visits)::BIGINT AS visits FROM ({traffic_sql.TOP_PAGE_WINDOWS}) GROUP BY page", awkward)
-    assert_same_rows(per_page.selectExpr("page", "counted + dropped AS visits"), offered)
+    offered = f"SELECT page, sum(visits)::BIGINT AS visits FROM ({traffic_sql.TOP_PAGE_WINDOWS}) GROUP BY page"
+    assert_same_rows(per_page.selectExpr("page", "counted + dropped AS visits"), run_sql(offered, awkward))
     assert per_page.where("dropped < 0").isEmpty() and not per_page.where("dropped > 0").isEmpty()

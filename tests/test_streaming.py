@@ -84,7 +84,8 @@ def test_held_messages_appear_only_on_release_and_are_marked(spark, tmp_path, ou
 
 def test_coherence_monitor_separates_alarms_from_passed_checks(spark, tmp_path, output):
     messages, polls = Inbox(tmp_path, "sensor_messages"), Inbox(tmp_path, "weather_polls")
-    job = streaming.CoherenceMonitor(spark, messages=messages.path, polls=polls.path, output=output, threshold_topic="k")
+    inputs = {"messages": messages.path, "polls": polls.path}
+    job = streaming.CoherenceMonitor(spark, output=output, threshold_topic="k", **inputs)
     thresholds = [(seconds, "s", "k", at(seconds), k, at(seconds)) for seconds, k in [(110, "2"), (230, "0.5")]]
     messages.land([reading(70, 280), reading(80, 282), reading(100, 284), reading(200, 290), *thresholds])
     feed(job, polls, [(s, "s", at(s), {"tempk": k}) for s, k in [(60, 281), (120, 284), (180, 285), (240, 284.25)]])
@@ -111,9 +112,9 @@ def test_router_writes_one_folder_per_route_and_no_message_twice(spark, tmp_path
     landed = tmp_path / "landed"
     landed.mkdir()
     job = streaming.MessageRouter(spark, messages=str(landed), output=output)
-    times = dict.fromkeys(("ts", "landed_at"), at(0.000001).isoformat())
+    common = {"site": "s", "payload": "{é\n", "ts": at(0.000001).isoformat(), "landed_at": at(1).isoformat()}
     topics = ["sensors", "threshold/all", "Sensors"]
-    lines = [json.dumps({"msg_id": i, "site": "s", "topic": t, "payload": "{é\n", **times}) for i, t in enumerate(topics)]
+    lines = [json.dumps({"msg_id": i, "topic": topic, **common}) for i, topic in enumerate(topics)]
     for name, content in {"first": lines[:2], "second": lines}.items():
         (landed / name).write_text("\n".join(content))
         job.drain()

@@ -40,7 +40,8 @@ def messages(spark, count: int, exempt=()):
 def test_worked_cases(spark, limits, exempt, fates):
     expected = [(i, "w", *((f, None) if isinstance(f, str) else ("released", f))) for i, f in enumerate(fates, 1)]
     mail = messages(spark, len(fates), exempt)
-    assert_same_rows(mailbox.throttle_exempt(mail, frame(spark, "mailbox_limits", [(1, "w", at(99), *limits)])), expected)
+    configured = frame(spark, "mailbox_limits", [(1, "w", at(99), *limits)])
+    assert_same_rows(mailbox.throttle_exempt(mail, configured), expected)
     if not exempt:
         assert_same_rows(mailbox.throttle_plain(mail, Gate(*limits)), expected)
 
@@ -56,18 +57,17 @@ def test_jumping_equals_stepping_wherever_the_run_is_cut(events, data):
     assert all(fate is None or ACTIONS[fate] == action for fate, action in zip(replay_gate(events), actions))
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [
-        [(2, 3), (0, 1), (7, 2)],
-        [(40, 55)],
-        [(400, 550), (1, 2)],
-        [(HUGE, 3), (1, 30)],
-        [(3, 3), (3, 3), (3, 3), (50, HUGE)],
-        [(w, r) for w in range(12) for r in range(12)],
-    ],
-    ids=["small", "about_as_many_states_as_rows", "longer_than_a_slice", "huge_pass_limit", "huge_hold_limit", "too_many_to_tabulate"],
-)
+CHANGING_LIMITS = {
+    "small": [(2, 3), (0, 1), (7, 2)],
+    "about_as_many_states_as_rows": [(40, 55)],
+    "longer_than_a_slice": [(400, 550), (1, 2)],
+    "huge_pass_limit": [(HUGE, 3), (1, 30)],
+    "huge_hold_limit": [(3, 3), (3, 3), (3, 3), (50, HUGE)],
+    "too_many_to_tabulate": [(w, r) for w in range(12) for r in range(12)],
+}
+
+
+@pytest.mark.parametrize("limits", CHANGING_LIMITS.values(), ids=CHANGING_LIMITS)
 def test_a_busy_key_gets_the_same_decisions_in_slices(slicing_spark, limits):
     draw = random.Random(len(limits))
     share = min(0.25, len(limits) / 150)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import tuples
-from tests.support.inputs import at, frame
+from tests.support.inputs import frame
 from tickloom import jobs
 from tickloom.analytics.records import decoded, encode_sums
 from tickloom.sources.tables import table_path
@@ -34,9 +34,8 @@ def test_sums_survive_the_connector_format(spark):
     sums = [(None, 0, -1), ("", 1, 55), ("é", 12, 2**31 - 1)]
     produced = to_kafka(encode_sums(frame(spark, "record_key string, window_no bigint, total bigint", sums)))
     assert produced.dtypes[2] == ("headers", "array<struct<key:string,value:binary>>")
-    fetched = produced.selectExpr(
-        "key", "value", "0 AS partition", "bigint(string(headers[0].value)) AS offset", f"timestamp '{at(0)}' AS timestamp"
-    )
+    position = ["0 AS partition", "bigint(string(headers[0].value)) AS offset", "timestamp_seconds(0) AS timestamp"]
+    fetched = produced.selectExpr("key", "value", *position)
     assert tuples(decoded(from_kafka(fetched)).select("record_key", "offset_no", "amount")) == sums
 
 

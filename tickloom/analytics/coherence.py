@@ -17,7 +17,7 @@ from tickloom.functions.documents import string_member
 from tickloom.functions.numbers import array_mean, array_tail, finite, floor_div, is_finite, json_number
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import last_row
-from tickloom.operators.running import latest, running_sum, scan, trailing
+from tickloom.operators.running import as_of, latest, running_sum, scan, trailing
 from tickloom.operators.ticks import closing_tick, fill_forward
 
 # The verdicts as subscribers expect them.
@@ -163,11 +163,9 @@ def threshold_asof(feed: DataFrame) -> DataFrame:
     """For every poll, the threshold ``k`` in force at its site and the message it was ``set_by``."""
     relevant = feed.where(F.expr(_IS_POLL) | (F.col("topic") == THRESHOLD_TOPIC))
     events = relevant.select("site", *FEED_ORDER, json_number("payload").alias("k"))
-    update = F.expr("if(k IS NULL, NULL, struct(k, event_id))")
-    return (
-        scan(events, PER_SITE.balanced_on(relevant), in_force=latest(update))
-        .where(_IS_POLL)
-        .selectExpr("event_id AS poll_id", "site", "ts", "zeroifnull(in_force.k) AS k", "in_force.event_id AS set_by")
+    polls, thresholds = events.where(_IS_POLL).drop("k"), events.where("k IS NOT NULL")
+    return as_of(polls, thresholds, PER_SITE.balanced_on(relevant), "in_force").selectExpr(
+        "event_id AS poll_id", "site", "ts", "zeroifnull(in_force.k) AS k", "in_force.event_id AS set_by"
     )
 
 

@@ -51,7 +51,8 @@ def fit(labelled: DataFrame) -> LogisticRegressionModel:
 
 def score(model: LogisticRegressionModel, unseen: DataFrame) -> DataFrame:
     """Add each case's ``risk``, a probability."""
-    return model.transform(_with_vector(unseen)).select(*unseen.columns, vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1].alias("risk")
+    return model.transform(_with_vector(unseen)).select(*unseen.columns, risk)
 
 
 def quality(model: LogisticRegressionModel, labelled: DataFrame) -> DataFrame:

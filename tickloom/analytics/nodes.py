@@ -6,7 +6,7 @@ tracked separately per gateway. Ticks run through the first after the log's late
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import period_no, period_start, seconds_between
@@ -15,7 +15,7 @@ from tickloom.operators.admission import CAPACITY, admit, seat_at, timeline_orde
 from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, PER_NODE, Sweep
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import last_row
-from tickloom.operators.running import next_row, previous_row, row_index, running_sum, scan
+from tickloom.operators.running import next_row, previous_row, running_sum, scan
 from tickloom.operators.ticks import closing_tick
 
 _PARENT_CHANGED = "before IS NOT NULL AND NOT parent <=> before.parent"
@@ -34,23 +34,29 @@ def parent_changes(heartbeats: DataFrame, ordering: Ordering = PER_NODE) -> Data
     return beats.selectExpr("beat_id", *NODE, "ts", "parent", "before.parent AS previous_parent", f"{kind} AS kind")
 
 
-def parent_spells(runs: DataFrame, ordering: Ordering = PER_NODE) -> DataFrame:
+def parent_spells(heartbeats: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """The longest runs of heartbeats with one parent, numbered ``spell_no`` from 1 per node.
 
-    A distinct row of ``runs`` stands for ``beats`` consecutive heartbeats, the first of which it describes.
-    Only the rows that open a spell or end the node's history take part in the second pass.
+    To continue a history, ``heads`` has each node's spell that was open before these heartbeats.
+    Only the rows that open a spell or end a node's history take part in the second pass.
     """
-    ordering = ordering.without_copies().balanced_on(runs)
+    ordering = PER_NODE.balanced_on(heartbeats)
+    runs = heartbeats.selectExpr(*BEAT, "1L AS beats", "1L AS spells")
+    if heads is not None:
+        earlier = heads.selectExpr(*NODE, "valid_from AS ts", "parent", "beats", "spell_no AS spells")
+        runs = runs.unionByName(earlier, allowMissingColumns=True)
     edges = (
         scan(runs, ordering, before=previous_row("parent"), after=next_row("ts"), through=running_sum("beats"))
         .withColumn("opens", F.expr(f"before IS NULL OR {_PARENT_CHANGED}"))
         .where("opens OR after IS NULL")
-        .selectExpr(*BEAT, "opens", "through", "if(opens, through - beats, through) AS earlier")
+        .selectExpr(*BEAT, "opens", "spells", "through", "if(opens, through - beats, through) AS earlier")
     )
-    spells = scan(ordering.reusable(edges), ordering, index=row_index(), end=next_row("ts", "opens", "earlier"))
-    return spells.where("opens").selectExpr(
+    numbered = scan(
+        edges, ordering.without_copies(), spell_no=running_sum("spells"), end=next_row("ts", "opens", "earlier")
+    )
+    return numbered.where("opens").selectExpr(
         *NODE,
-        "index + 1 AS spell_no",
+        "spell_no",
         "parent",
         "ts AS valid_from",
         "if(end.opens, end.ts, NULL) AS valid_to",
@@ -83,7 +89,8 @@ def outage_episodes(heartbeats: DataFrame, sweep: Sweep = Sweep()) -> DataFrame:
     last_tick = F.least("next_period", F.lit(closing_tick(heartbeats, sweep.period)))
     return (
         sweep.spans(heartbeats.select(*NODE, *BEAT_ORDER))
-        .withColumns({"dead_at": period_start(sweep.death(), sweep.period), "dead_ticks": last_tick - sweep.death() + 1})
+        .withColumn("dead_at", period_start(sweep.death(), sweep.period))
+        .withColumn("dead_ticks", last_tick - sweep.death() + 1)
         .where("dead_ticks > 0")
         .selectExpr(*NODE, "dead_at", "dead_ticks", "ts AS last_seen", "next_ts AS revived_at")
     )
@@ -126,27 +133,29 @@ def admissions(heartbeats: DataFrame, capacity: int = CAPACITY, sweep: Sweep = S
     return decided.select("beat_id", *NODE, "outcome", "slot", "evicted")
 
 
-def capacity_report(heartbeats: DataFrame, capacities: Sequence[int] = (10, 20, 50), sweep: Sweep = Sweep()) -> DataFrame:
+def capacity_report(
+    heartbeats: DataFrame, capacities: Sequence[int] = (10, 20, 50), sweep: Sweep = Sweep()
+) -> DataFrame:
     """Per gateway, what a registry of each capacity would reject and evict."""
-    beats = heartbeats.select(*NODE, *BEAT_ORDER)
-    per_capacity = [
-        F.struct(
+
+    def node_result(capacity: int) -> Column:
+        seat = seat_at(capacity)
+        return F.struct(
             F.lit(capacity).alias("capacity"),
-            F.count_if(seat_at(capacity)["slot"].isNull()).alias("rejected"),
-            F.count(F.when(seat_at(capacity)["beat_id"] == F.col("beat_id"), seat_at(capacity)["evicted"])).alias("won"),
+            F.count_if(seat["slot"].isNull()).alias("rejected"),
+            F.count_if((seat["beat_id"] == F.col("beat_id")) & seat["evicted"].isNotNull()).alias("evictions"),
         )
-        for capacity in capacities
-    ]
+
     return (
-        with_seats(beats, timeline_ordering(heartbeats), capacities, sweep)
+        with_seats(heartbeats.select(*NODE, *BEAT_ORDER), timeline_ordering(heartbeats), capacities, sweep)
         .groupBy(*NODE)
-        .agg(F.count("*").alias("beats"), F.array(*per_capacity).alias("results"))
+        .agg(F.count("*").alias("beats"), F.array(*map(node_result, capacities)).alias("results"))
         .select("gateway", "beats", F.inline("results"))
         .groupBy("gateway", "capacity")
         .agg(
             F.expr("count(*) AS nodes"),
             F.expr("sum(rejected) AS rejected"),
-            F.expr("sum(won) AS evictions"),
+            F.expr("sum(evictions) AS evictions"),
             F.expr("count_if(rejected = beats) AS never_admitted"),
         )
     )

@@ -105,7 +105,7 @@ def reconcile(records: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     return (
         join_null_safe(totals, tails, ("record_key",))
         .selectExpr("*", f"slice(tail, 1, int(records % {size})) AS pending")
-        .selectExpr("*", "aggregate(pending, 0L, (s, record) -> s + record.amount) AS pending_total")
+        .selectExpr("*", "aggregate(pending, 0L, (sum, one) -> sum + one.amount) AS pending_total")
         .selectExpr(
             "record_key",
             "records",
@@ -113,6 +113,6 @@ def reconcile(records: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
             f"records div {size} AS windows",
             "total - pending_total AS sent_total",
             "pending_total",
-            "aborted - aggregate(pending, 0L, (s, record) -> s + if(record.aborted, record.amount, 0)) AS aborted_total",
+            "aborted - aggregate(pending, 0L, (sum, one) -> sum + if(one.aborted, one.amount, 0)) AS aborted_total",
         )
     )

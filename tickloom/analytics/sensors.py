@@ -122,5 +122,6 @@ def smoothed_levels(messages: DataFrame, steps: int = 10, period: timedelta = MI
     curve = fill_forward(levels, ["site"], "heard_in", "period").selectExpr(
         "site", "period", "if(period = heard_in, heard, 0) AS readings", "level"
     )
-    smoothed = smooth_dense(curve, "level", ["site"], "period", steps)
-    return smoothed.select("site", period_start("period", period).alias("minute_start"), "readings", "level", "smoothed")
+    return smooth_dense(curve, "level", ["site"], "period", steps).select(
+        "site", period_start("period", period).alias("minute_start"), "readings", "level", "smoothed"
+    )

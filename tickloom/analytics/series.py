@@ -61,6 +61,8 @@ def outliers(rows: DataFrame, steps: int = 10, threshold: float = 3.0) -> DataFr
     return smoothed(rows, steps).where(F.expr("abs(kelvin - smoothed)") > threshold)
 
 
-def outlook(rows: DataFrame, steps_per_round: int = STEPS_PER_ROUND, allowed_spread: float = ALLOWED_SPREAD) -> DataFrame:
+def outlook(
+    rows: DataFrame, steps_per_round: int = STEPS_PER_ROUND, allowed_spread: float = ALLOWED_SPREAD
+) -> DataFrame:
     """The value at which each series settles, and about how many rounds of smoothing make it flat."""
     return settling.settling_outlook(usable(rows), "kelvin", ALONG_SERIES, steps_per_round, allowed_spread)

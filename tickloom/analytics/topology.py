@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.nodes import live_topology
-from tickloom.functions.clock import period_no, period_start
+from tickloom.functions.clock import longer_than, period_no, period_start
 from tickloom.operators import routing
 from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, Sweep
+from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import last_row
+from tickloom.operators.running import as_of
 from tickloom.operators.ticks import closing_tick, each_number
 from tickloom.session import materialize
 
 _MESH = ("gateway",)
 _MESH_AT_TICK = ("gateway", "tick")
+_PER_PARENT = Ordering(("gateway", "parent"), ("ts", "is_report", "node"), copies=True)
 
 
 def _latest_edges(heartbeats: DataFrame) -> DataFrame:
@@ -61,13 +64,14 @@ def reachability(heartbeats: DataFrame, sweep: Sweep = Sweep()) -> DataFrame:
 
 def orphaned_nodes(heartbeats: DataFrame, sweep: Sweep = Sweep()) -> DataFrame:
     """At every tick, the live nodes whose parent is missing, dead, or has never reported."""
-    edges = materialize(live_topology(heartbeats, sweep))
-    live = edges.selectExpr(*_MESH_AT_TICK, "node AS parent")
-    first_heard = heartbeats.groupBy("gateway", F.col("node").alias("parent")).agg(F.min("ts").alias("since"))
-    reason = "CASE WHEN parent IS NULL THEN 'no_parent' WHEN since < tick THEN 'dead_parent' ELSE 'unknown_parent' END"
+    # At each tick, a node looks up its parent's last heartbeat strictly before that instant.
+    reports = heartbeats.selectExpr("gateway", "node AS parent", "ts", "true AS is_report")
+    edges = live_topology(heartbeats, sweep).selectExpr("gateway", "parent", "tick AS ts", "false AS is_report", "node")
+    like_edges = heartbeats.withColumn("is_report", F.lit(False))
+    ordering = _PER_PARENT.balanced_on(like_edges.unionByName(reports, allowMissingColumns=True))
+    reason = "CASE WHEN parent IS NULL THEN 'no_parent' WHEN heard IS NULL THEN 'unknown_parent' ELSE 'dead_parent' END"
     return (
-        edges.where("NOT parent <=> gateway")
-        .join(live, [*_MESH_AT_TICK, "parent"], "left_anti")
-        .join(first_heard, ["gateway", "parent"], "left")
-        .selectExpr(*_MESH_AT_TICK, "node", "parent", f"{reason} AS reason")
+        as_of(edges.where("NOT parent <=> gateway"), reports, ordering, "heard")
+        .where(F.isnull("heard") | longer_than("heard.ts", "ts", sweep.max_missed * sweep.period))
+        .selectExpr("gateway", "ts AS tick", "node", "parent", f"{reason} AS reason")
     )

@@ -98,9 +98,8 @@ def history_difference(
 
 def window_updates(visits: DataFrame, batch: Column, window: timedelta = WINDOW, slide: timedelta = SLIDE) -> DataFrame:
     """The sliding counts that each batch changes, counted over it and all earlier batches."""
-    added = visits.groupBy(
-        batch.alias("batch_start"), "page", F.window("ts", interval(window), interval(slide))["start"].alias("window_start")
-    ).count()
+    start = F.window("ts", interval(window), interval(slide))["start"]
+    added = visits.groupBy(batch.alias("batch_start"), "page", start.alias("window_start")).count()
     so_far = "sum(count) OVER (PARTITION BY page, window_start ORDER BY batch_start) AS visits"
     return added.selectExpr("batch_start", "page", "window_start", so_far)
 

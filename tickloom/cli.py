@@ -100,10 +100,12 @@ def _add_job(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, **presence, **_OPTION_KINDS.get(parameter.annotation, {}))
+            settings = dict(_OPTION_KINDS.get(parameter.annotation, {}))
+            if parameter.default is parameter.empty:
+                settings.update(required=True)
+            else:
+                settings.update(default=parameter.default, help="default: %(default)s")
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
     return command
 
 

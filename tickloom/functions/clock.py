@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import as_column, floor_div
+from tickloom.functions.columns import as_column
+from tickloom.functions.numbers import floor_div
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)

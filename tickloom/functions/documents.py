@@ -3,16 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARSED = "_parsed"
-
-
-def computed_once(df: DataFrame, only_if: Column | None = None, **columns: Column) -> DataFrame:
-    """Add costly columns, null unless ``only_if`` holds.
+from tickloom.functions.columns import computed_once
 
-    They go through a generator, because Spark would copy plain columns into every filter on them.
-    """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row if only_if is None else F.when(only_if, row))))
+_PARSED = "_parsed"
 
 
 def with_members(df: DataFrame, text: Column, **columns: Column) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import as_column
+
 # Spark's casts also take "NaN", "1d", hexadecimal floats and stray control characters, so text is
 # matched against these grammars first.
 _DECIMAL = r"\A *[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
@@ -12,11 +14,6 @@ _JSON_NUMBER = r"\A[ \t\r\n]*-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?[
 _INTEGER = r"\A-?[0-9]++\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division towards minus infinity."""
     divisor = F.lit(divisor)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import as_column
+from tickloom.functions.columns import as_column
 
 INT32_BYTES = 4
 

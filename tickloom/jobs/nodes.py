@@ -32,6 +32,7 @@ def score_death_risk(spark: SparkSession, *, heartbeats: str, output: str, held_
         # A case is used for training only if its outcome, too, is known before the cut.
         death_risk.fit(cases.where(tick + HORIZON <= cut)).save(path)
         model, held_out = LogisticRegressionModel.load(path), cases.where(tick.between(cut, last - HORIZON))
-        entry.replace("risks", death_risk.score(model, held_out).select(*NODE, period_start(tick).alias("tick"), "risk"))
+        scored = death_risk.score(model, held_out)
+        entry.replace("risks", scored.select(*NODE, period_start(tick).alias("tick"), "risk"))
         entry.replace("quality", death_risk.quality(model, held_out))
     return journal.snapshot()

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics import calibration, coherence, sensors
 from tickloom.analytics.sensors import AVERAGED_READINGS, SENSOR_TOPIC
-from tickloom.sinks.journal import Journal, Snapshot
+from tickloom.sinks.journal import Entry, Journal, Snapshot
 from tickloom.sources.tables import read_table
 
 
 def read_feed(spark: SparkSession, messages: str, polls: str) -> DataFrame:
     """The stored messages and polls at two paths, as one feed."""
-    return coherence.merge_feeds(read_table(spark, messages, "sensor_messages"), read_table(spark, polls, "weather_polls"))
+    stored = read_table(spark, messages, "sensor_messages"), read_table(spark, polls, "weather_polls")
+    return coherence.merge_feeds(*stored)
+
+
+def write_checks(entry: Entry, checks: DataFrame, replace: bool = False) -> None:
+    """Send the failed checks to the table ``alarms`` and all others to ``passed``."""
+    tables = dict.fromkeys(("alarms", "passed"), checks.columns)
+    entry.split(checks, F.expr("if(alarm, 'alarms', 'passed')"), tables, replace)
 
 
 def extract_readings(spark: SparkSession, *, messages: str, output: str, topic: str = SENSOR_TOPIC) -> Snapshot:
@@ -19,13 +26,13 @@ def extract_readings(spark: SparkSession, *, messages: str, output: str, topic:
 
     Messages that simply report other fields belong in neither.
     """
+    origin = ("msg_id", "site", "ts")
     found = (
         sensors.classify_payloads(read_table(spark, messages, "sensor_messages"), topic)
-        .selectExpr("msg_id", "site", "ts", "sensor", "reading", "kind", "if(reading IS NULL, payload, NULL) AS payload")
+        .selectExpr(*origin, "sensor", "reading", "kind", "if(reading IS NULL, payload, NULL) AS payload")
         .where("kind != 'no_temperature'")
         .distinct()
     )
-    origin = ("msg_id", "site", "ts")
     tables = {"readings": (*origin, "sensor", "reading"), "quarantine": (*origin, "kind", "payload")}
     journal = Journal(spark, output)
     with journal.entry() as entry:
@@ -38,10 +45,9 @@ def backfill_coherence(
 ) -> Snapshot:
     """Recompute every poll's verdict and publish it in either ``alarms`` or ``passed``."""
     checks = coherence.check_polls(read_feed(spark, messages, polls), length=length)
-    tables = dict.fromkeys(("alarms", "passed"), checks.columns)
     journal = Journal(spark, output)
     with journal.entry() as entry:
-        entry.split(checks, F.expr("if(alarm, 'alarms', 'passed')"), tables, replace=True)
+        write_checks(entry, checks, replace=True)
     return journal.snapshot()
 
 

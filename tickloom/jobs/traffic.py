@@ -38,7 +38,8 @@ def log_window_updates(
 ) -> Snapshot:
     """Append to ``updates`` the window counts that each ``batch`` of landed visits changes.
 
-    All batches are worked out in one pass. Those that the log already has are not appended again.
+    All batches are worked out in one pass. Those that the log already has are not appended again,
+    so ``visits`` should end with a whole batch.
     """
     top = TopPages.of(read_table(spark, history, "access_log"))
     to_top_pages = read_table(spark, visits, "page_visits").where(top.includes())

@@ -78,7 +78,8 @@ class Ordering:
         fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
         position = self._position()
         sample = df.select(*self.by, *self.order).sample(fraction, seed=0)
-        return replace(self, cuts=_cut(sample.select(position, F.to_json(position, _EXACT_TIMES)), fraction * slice_rows))
+        positions = sample.select(position, F.to_json(position, _EXACT_TIMES))
+        return replace(self, cuts=_cut(positions, fraction * slice_rows))
 
     def without_copies(self) -> "Ordering":
         """The same ordering, for rows that are already distinct."""
@@ -96,11 +97,11 @@ class Ordering:
 
     def key_hash(self) -> Column:
         """A 64-bit hash of the key. Keys that collide merely share their cuts."""
-        return F.xxhash64(*self.by) if self.by else F.lit(0).cast("bigint")
+        return F.expr(self._hash_sql())
 
     def is_split(self) -> Column:
-        """Whether the row's key is cut into slices."""
-        return self.key_hash().isin(list(self.cuts.key_hashes))
+        """Whether the row's key is one of those that are cut into slices."""
+        return F.expr(f"{self._hash_sql()} IN ({', '.join(f'{key_hash}L' for key_hash in self.cuts.key_hashes)})")
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: the number of cuts at or before the row, by binary search."""
@@ -142,7 +143,11 @@ class Ordering:
             F.size(F.filter(hashes, lambda other: other <= own)),
         )
         salted = self.with_slice(df).withColumn(SLICE, F.when(split, F.col(SLICE)))
-        return join_null_safe(salted, facts.withColumn(SLICE, F.explode_outer(F.when(split, slices))), self.group).drop(SLICE)
+        repeated = facts.withColumn(SLICE, F.explode_outer(F.when(split, slices)))
+        return join_null_safe(salted, repeated, self.group).drop(SLICE)
+
+    def _hash_sql(self) -> str:
+        return f"xxhash64({', '.join(f'`{name}`' for name in self.by)})" if self.by else "0L"
 
     def _position(self) -> Column:
         return F.struct(self.key_hash().alias("_key"), *self.order)

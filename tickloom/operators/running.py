@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import array_tail, as_column
+from tickloom.functions.columns import as_column
+from tickloom.functions.numbers import array_tail
 from tickloom.operators.ordering import SLICE, Ordering, join_null_safe
 
 
@@ -86,6 +87,17 @@ def scan(df: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
     return joined.withColumns(merged).select(*df.columns, *columns)
 
 
+def as_of(probes: DataFrame, updates: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+    """Add to each probe the last update of its key before it in ``ordering``, as a struct or null.
+
+    Both tables have the ordering's columns; one that differs between them settles equal times.
+    """
+    content = F.struct(*updates.drop(*ordering.by).columns)
+    both = probes.unionByName(updates.withColumn("_update", content), allowMissingColumns=True)
+    found = scan(both.select(*probes.columns, "_update"), ordering, **{name: latest("_update")})
+    return found.where("_update IS NULL").drop("_update")
+
+
 def row_index() -> Running:
     """The number of earlier rows of the key."""
     return Running(
@@ -117,7 +129,7 @@ def running_max(value: Column | str) -> Running:
 
 
 def latest(value: Column | str) -> Running:
-    """The last non-null value at or before the row. Over a union of tables this is an as-of join."""
+    """The last non-null value at or before the row."""
     return Running(
         within=lambda rows: F.last(value, ignorenulls=True).over(rows.so_far),
         summary=lambda local, position: F.max_by(value, F.when(F.isnotnull(value), position)),

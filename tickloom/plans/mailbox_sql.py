@@ -6,7 +6,8 @@ WITH placed AS (
 ),
 decided AS (
     SELECT own.mail_id, own.recipient, own.ts, fifth.mail_id AS released_by, fifth.ts AS released_at,
-           CASE WHEN own.place % 5 < 2 THEN 'passed' WHEN fifth.mail_id IS NULL THEN 'held' ELSE 'released' END AS outcome
+           CASE WHEN own.place % 5 < 2 THEN 'passed'
+                WHEN fifth.mail_id IS NULL THEN 'held' ELSE 'released' END AS outcome
     FROM placed own
     LEFT JOIN placed fifth
         ON fifth.recipient = own.recipient AND fifth.place = if(own.place % 5 < 2, -1, own.place // 5 * 5 + 4)
@@ -53,7 +54,8 @@ gates(recipient, n, id, side, pass_limit, hold_limit, passed, held, releases) AS
 releases AS (SELECT recipient AS owner, n AS released_at, id AS releaser FROM gates WHERE releases),
 decided AS (
     SELECT id AS mail_id, recipient,
-           CASE WHEN held = 0 AND NOT releases THEN 'passed' WHEN releaser IS NULL THEN 'held' ELSE 'released' END AS outcome,
+           CASE WHEN held = 0 AND NOT releases THEN 'passed'
+                WHEN releaser IS NULL THEN 'held' ELSE 'released' END AS outcome,
            if(outcome = 'released', releaser, NULL) AS released_by
     FROM gates ASOF LEFT JOIN releases ON recipient = owner AND n <= released_at
     WHERE side = 1

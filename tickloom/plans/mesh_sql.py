@@ -77,7 +77,8 @@ LEFT JOIN (SELECT gateway, node, count(*) AS runs, max(dead_ticks) AS longest FR
 
 ORPHANS = f"""{_WITH_SWEEPS}
 SELECT edges.*,
-       CASE WHEN edges.parent IS NULL THEN 'no_parent' WHEN NOT alive THEN 'dead_parent' ELSE 'unknown_parent' END AS reason
+       CASE WHEN edges.parent IS NULL THEN 'no_parent'
+            WHEN NOT alive THEN 'dead_parent' ELSE 'unknown_parent' END AS reason
 FROM edges LEFT JOIN swept ON swept.gateway = edges.gateway AND swept.tick = edges.tick AND swept.node = edges.parent
 WHERE edges.parent IS DISTINCT FROM edges.gateway AND alive IS NOT TRUE"""
 
@@ -114,7 +115,8 @@ walks AS (
 
 ROUTES = f"""{_WITH_WALKS}
 SELECT DISTINCT ON (gateway, node) gateway, node,
-       CASE WHEN ahead = gateway THEN 'rooted' WHEN list_contains(visited, ahead) THEN 'loop' ELSE 'broken' END AS status,
+       CASE WHEN ahead = gateway THEN 'rooted'
+            WHEN list_contains(visited, ahead) THEN 'loop' ELSE 'broken' END AS status,
        if(ahead = gateway, len(visited), NULL)::INT AS hops,
        if(ahead = gateway, list_append(visited[2:], ahead), NULL) AS route
 FROM walks ORDER BY len(visited) DESC"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics import records
 from tickloom.functions.wire import decode_int32
 from tickloom.jobs.records import send_keyed_sums
-from tickloom.session import workspace
+from tickloom.session import run_together, workspace
 from tickloom.sources.replay import Replay
 from tickloom.sources.tables import load, table_path
 from tickloom.sources.topics import FolderTopic
@@ -20,7 +20,8 @@ def _replayed[Job](job: type[Job], spark: SparkSession, folder: str) -> Job:
 
 def global_count_sums(spark: SparkSession, folder: str) -> DataFrame:
     """The sum of each ten consecutive committed records of the whole log."""
-    return records.global_sums(load(spark, folder, "topic_records")).select("window_no", "record_key", "total", "closed_at")
+    sums = records.global_sums(load(spark, folder, "topic_records"))
+    return sums.select("window_no", "record_key", "total", "closed_at")
 
 
 def keyed_count_sums(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,15 +65,14 @@ def broker_sum_forwarder(spark: SparkSession, folder: str) -> DataFrame:
     """What consumers of the two output topics receive when both forwarders share one input topic."""
     replay = Replay(spark, folder, "topic_records", by="ts")
     topic = replay.inbox("topic_records")
-    forwarders = {
-        name: forwarder(spark, topic=topic, output=workspace(spark), group=name, forward_to=workspace(spark))
-        for name, forwarder in {"global": GlobalSumForwarder, "keyed": KeyedSumForwarder}.items()
-    }
-    for job in forwarders.values():
+    forwarders = [
+        forwarder(spark, topic=topic, output=workspace(spark), group=group, forward_to=workspace(spark))
+        for group, forwarder in {"global": GlobalSumForwarder, "keyed": KeyedSumForwarder}.items()
+    ]
+    for job in forwarders:
         job.open()
     for _ in replay:
-        for query in [job.start(availableNow=True) for job in forwarders.values()]:
-            query.awaitTermination()
-    whole, keyed = (FolderTopic(job.forward_to).sent(spark).withColumn("sums", F.lit(name)) for name, job in forwarders.items())
+        run_together(spark, [job.drain for job in forwarders])
+    whole, keyed = (FolderTopic(job.forward_to).sent(spark).withColumn("sums", F.lit(job.group)) for job in forwarders)
     received = decode_int32("wire_value").alias("total")
     return whole.unionByName(keyed).select("sums", "record_key", "window_no", received, "wrapped")

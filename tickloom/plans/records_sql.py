@@ -4,7 +4,8 @@ _WITH_RECORDS = """
 WITH records AS (
     SELECT *, if(unsigned >= 2147483648, unsigned - 4294967296, unsigned) AS amount
     FROM (
-        SELECT DISTINCT *, CASE WHEN octet_length(record_value) = 4 THEN ('0x' || hex(record_value))::BIGINT END AS unsigned
+        SELECT DISTINCT *,
+               CASE WHEN octet_length(record_value) = 4 THEN ('0x' || hex(record_value))::BIGINT END AS unsigned
         FROM topic_records
     )
 ),

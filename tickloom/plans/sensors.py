@@ -106,7 +106,7 @@ def threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_averages(spark: SparkSession, folder: str) -> DataFrame:
-    """The polls that were judged on an old or missing sensor average."""
+    """The polls whose verdict rested on an old or missing sensor average."""
     return coherence.stale_averages(_feed(spark, folder))
 
 

@@ -9,7 +9,9 @@ from tickloom.plans.series_sql import stepped
 _DECIMAL = r"' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 _WITH_FEED = f"""
-WITH messages AS (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS document FROM sensor_messages),
+WITH messages AS (
+    SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS document FROM sensor_messages
+),
 parsed AS (
     SELECT *, document ->> '$.fields.temperature' AS sent,
            CASE WHEN regexp_full_match(sent, {_DECIMAL}) THEN TRY_CAST(sent AS DOUBLE) END AS reading,
@@ -22,7 +24,9 @@ numbers AS (
     FROM messages WHERE json_type(document) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(k)
 ),
 thresholds AS (SELECT * FROM numbers WHERE topic = 'threshold'),
-polls AS (SELECT DISTINCT poll_id, site, ts, if(isfinite(payload.tempk), payload.tempk, NULL) AS observed FROM weather_polls),
+polls AS (
+    SELECT DISTINCT poll_id, site, ts, if(isfinite(payload.tempk), payload.tempk, NULL) AS observed FROM weather_polls
+),
 averaged AS (
     SELECT *, list(reading) OVER (PARTITION BY site ORDER BY ts, msg_id ROWS 19 PRECEDING) AS twenty,
            twenty[greatest(len(twenty) - 9, 1):] AS recent, list_sum(recent) / len(recent) AS average
@@ -89,7 +93,8 @@ FROM readings WHERE epoch_us(landed_at) - epoch_us(ts) <= 6e8"""
 _WITH_SINGLE_FEED = f"""{_WITH_FEED},
 single_feed AS (
     SELECT msg_id, ts, row_number() OVER (ORDER BY ts, msg_id) AS reading_no,
-           list(reading) OVER (ORDER BY ts, msg_id ROWS 9 PRECEDING) AS recent, list_sum(recent) / len(recent) AS average
+           list(reading) OVER (ORDER BY ts, msg_id ROWS 9 PRECEDING) AS recent,
+           list_sum(recent) / len(recent) AS average
     FROM readings
 )
 """
@@ -97,7 +102,8 @@ single_feed AS (
 SINGLE_FEED_AVERAGES = f"{_WITH_SINGLE_FEED} SELECT msg_id, reading_no, average FROM single_feed"
 
 SINGLE_FEED_CHECKS = f"""{_WITH_SINGLE_FEED}
-SELECT poll_id, coalesce(mean, 0) AS average, coalesce(bound, 0) AS k, coalesce(abs(average - observed) > k, false) AS alarm
+SELECT poll_id, coalesce(mean, 0) AS average, coalesce(bound, 0) AS k,
+       coalesce(abs(average - observed) > k, false) AS alarm
 FROM polls
 ASOF LEFT JOIN (SELECT ts, arg_max(average, msg_id) AS mean FROM single_feed GROUP BY ts) USING (ts)
 ASOF LEFT JOIN (SELECT ts, arg_max(k, msg_id) AS bound FROM thresholds GROUP BY ts) USING (ts)"""
@@ -107,10 +113,11 @@ heard AS (
     SELECT site, floor(epoch_us(ts) / 6e7)::BIGINT AS minute_no, count(*) AS readings, sum(reading) / count(*) AS level
     FROM readings GROUP BY ALL
 ),
+grid AS (SELECT site, unnest(generate_series(min(minute_no), max(minute_no))) AS minute_no FROM heard GROUP BY site),
 curve AS (
     SELECT site, make_timestamptz(grid.minute_no * 60000000) AS minute_start,
            if(grid.minute_no = heard_in, readings, 0) AS readings, level, level AS smoothed
-    FROM (SELECT site, unnest(generate_series(min(minute_no), max(minute_no))) AS minute_no FROM heard GROUP BY site) grid
+    FROM grid
     ASOF JOIN (SELECT *, minute_no AS heard_in FROM heard) USING (site, minute_no)
 )
 SELECT * FROM {stepped("curve", "site", "minute_start", 10)}"""
@@ -142,7 +149,8 @@ ALARMS = f"{_WITH_FEED} SELECT * EXCLUDE (alarm) FROM checks WHERE alarm"
 SHARED_THRESHOLD_ALARMS = f"""{_WITH_FEED}
 SELECT poll_id, site, ts, average, observed, coalesce(bound, 0) AS k
 FROM checks
-ASOF LEFT JOIN (SELECT ts, arg_max(k, msg_id) AS bound FROM numbers WHERE topic = 'threshold/all' GROUP BY ts) USING (ts)
+ASOF LEFT JOIN (SELECT ts, arg_max(k, msg_id) AS bound FROM numbers WHERE topic = 'threshold/all' GROUP BY ts)
+    USING (ts)
 WHERE difference > coalesce(bound, 0)"""
 
 ALARM_EPISODES = f"""{_WITH_FEED},
@@ -174,7 +182,8 @@ SENSOR_ERRORS = f"""{_WITH_FEED},
 errors AS (
     SELECT site, sensor, reading - observed AS error, coalesce(k, 0) AS allowed
     FROM readings
-    ASOF JOIN (SELECT DISTINCT ON (site, ts) * FROM polls WHERE observed IS NOT NULL ORDER BY poll_id DESC) USING (site, ts)
+    ASOF JOIN (SELECT DISTINCT ON (site, ts) * FROM polls WHERE observed IS NOT NULL ORDER BY poll_id DESC)
+        USING (site, ts)
     ASOF LEFT JOIN threshold_from USING (site, ts)
 )
 SELECT site, sensor, count(*) AS readings, avg(abs(error)) AS mean_abs_error, max(abs(error)) AS max_abs_error,
@@ -193,11 +202,13 @@ FROM pairs LEFT JOIN lines USING (site) GROUP BY ALL"""
 LEARNED_THRESHOLDS = f"""{_WITH_FEED},
 halves AS (
     SELECT site, difference,
-           row_number() OVER (PARTITION BY site ORDER BY ts, poll_id) <= count(*) OVER (PARTITION BY site) // 2 AS trains
+           row_number() OVER (PARTITION BY site ORDER BY ts, poll_id)
+               <= count(*) OVER (PARTITION BY site) // 2 AS trains
     FROM pairs
 ),
 covering AS (
-    SELECT *, count(*) OVER (PARTITION BY site ORDER BY difference) AS covered, count(*) OVER (PARTITION BY site) AS trained
+    SELECT *, count(*) OVER (PARTITION BY site ORDER BY difference) AS covered,
+           count(*) OVER (PARTITION BY site) AS trained
     FROM halves WHERE trains
 ),
 learned AS (

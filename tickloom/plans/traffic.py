@@ -4,10 +4,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom import jobs
 from tickloom.analytics import traffic
 from tickloom.analytics.traffic import TopPages
-from tickloom.jobs import access_files
-from tickloom.jobs import traffic as jobs
 from tickloom.session import workspace
 from tickloom.sources.access_csv import write_history
 from tickloom.sources.generated import random_page
@@ -66,7 +65,7 @@ def approx_page_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every raw line on loading, with the typed fields of those that were loaded."""
-    stored = access_files.ingest_files(spark, lines=table_path(folder, "access_lines"), output=workspace(spark))
+    stored = jobs.ingest_files(spark, lines=table_path(folder, "access_lines"), output=workspace(spark))
     others = stored.read("quarantine").unionByName(stored.read("skipped"), allowMissingColumns=True)
     lines = stored.read("accesses").unionByName(others, allowMissingColumns=True)
     return lines.select("line_id", "status", "user_id", "page", "ts")
@@ -75,7 +74,8 @@ def access_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def access_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored per-page counts after the newly landed files are merged in."""
     lines = table_path(folder, "access_lines")
-    return access_files.merge_counts(spark, history=_history(folder), lines=lines, output=workspace(spark)).read("counts")
+    stored = jobs.merge_counts(spark, history=_history(folder), lines=lines, output=workspace(spark))
+    return stored.read("counts")
 
 
 def all_page_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:

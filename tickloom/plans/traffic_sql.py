@@ -25,7 +25,8 @@ TOP_PAGE_WINDOWS = f"{_WITH_WINDOWS} SELECT page, window_start, window_end, visi
 
 WINDOW_DIFFERENCES = f"{_WITH_WINDOWS} SELECT page, window_start, window_end, difference FROM compared"
 
-HISTORY_COMPARISON = f"{_WITH_WINDOWS} SELECT page, window_start, window_end, accesses, visits, difference FROM compared"
+HISTORY_COMPARISON = f"""{_WITH_WINDOWS}
+SELECT page, window_start, window_end, accesses, visits, difference FROM compared"""
 
 TRAFFIC_REPORTS = f"""{_WITH_WINDOWS}
 SELECT 'top' AS report, page, NULL::BIGINT AS user_id, NULL::TIMESTAMPTZ AS window_start, accesses AS amount FROM top
@@ -34,7 +35,9 @@ UNION ALL SELECT 'window', page, NULL, window_start, visits FROM compared
 UNION ALL SELECT 'difference', page, NULL, window_start, difference FROM compared"""
 
 WINDOW_UPDATES = f"""{_WITH_WINDOWS},
-batched AS (SELECT *, make_timestamptz(floor(epoch_us(landed_at) / 6e8)::BIGINT * 600000000) AS batch_start FROM windowed)
+batched AS (
+    SELECT *, make_timestamptz(floor(epoch_us(landed_at) / 6e8)::BIGINT * 600000000) AS batch_start FROM windowed
+)
 SELECT DISTINCT batch_start, page, window_start,
        count(*) OVER (PARTITION BY page, window_start ORDER BY batch_start) AS visits
 FROM batched SEMI JOIN top USING (page)"""
@@ -47,7 +50,8 @@ QUALIFY place <= 5"""
 
 DAILY_TOP_PAGES = """
 WITH counts AS (
-    SELECT make_timestamp(epoch_us(ts))::DATE AS access_date, page, count(*) AS accesses, count(DISTINCT user_id) AS users
+    SELECT make_timestamp(epoch_us(ts))::DATE AS access_date, page,
+           count(*) AS accesses, count(DISTINCT user_id) AS users
     FROM access_log WHERE ts IS NOT NULL GROUP BY ALL
 ),
 ranked AS (
@@ -73,7 +77,8 @@ FROM (
 )"""
 
 RUNNING_TOP_PAGES = f"""
-SELECT (row_number() OVER (ORDER BY accesses + visits DESC, page NULLS LAST))::INT AS place, *, accesses + visits AS total
+SELECT (row_number() OVER (ORDER BY accesses + visits DESC, page NULLS LAST))::INT AS place, *,
+       accesses + visits AS total
 FROM ({_BOTH_COUNTS})
 QUALIFY place <= 5"""
 
@@ -89,7 +94,8 @@ FROM (SELECT unnest([0, 10, 60, 600, 1800]) AS bound_seconds)"""
 PARSED_ACCESS_LINES = """
 WITH split AS (
     SELECT line_id, regexp_replace(raw_line, '\\r$', '') AS line,
-           [regexp_replace(regexp_replace(f, '^ +| +$', '', 'g'), '^"(.*)"$', '\\1') FOR f IN string_split(line, ',')] AS f
+           [regexp_replace(regexp_replace(f, '^ +| +$', '', 'g'), '^"(.*)"$', '\\1')
+            FOR f IN string_split(line, ',')] AS f
     FROM access_lines
 ),
 typed AS (

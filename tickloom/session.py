@@ -17,8 +17,12 @@ def build_session(name: str = "tickloom", settings: dict[str, str] | None = None
     recommended = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streaming jobs build and compile the same few plans for every batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Event rows compress so well that a megabyte of shuffle is already much work for one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Unlike the default encoding, this one has statistics, so time filters can skip files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import computed_once
+from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import whole_number
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import row_index, scan

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.folders import Folder
 from tickloom.session import no_rows
 from tickloom.sources.tables import SCHEMAS, read_stream, read_table
 
@@ -74,7 +73,7 @@ class FolderTopic:
 
     def sent(self, spark: SparkSession) -> DataFrame:
         """The records that :meth:`send` wrote."""
-        return spark.read.schema(_SENT).parquet(self.path) if Folder(spark, self.path).exists() else no_rows(spark, _SENT)
+        return spark.read.schema(_SENT).parquet(self.path)
 
 
 def open_topic(address: str) -> KafkaTopic | FolderTopic:

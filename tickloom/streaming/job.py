@@ -6,7 +6,7 @@ same sliced operators as stored data, so a busy key is spread out and a stream a
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 from typing import ClassVar, NamedTuple, Self
@@ -109,40 +109,37 @@ class StreamJob(ABC):
 
 
 class Arrivals(NamedTuple):
-    """The ``rows`` of a batch that no earlier batch had, the ``condition`` they meet, and the batch's size."""
+    """What is new in a batch."""
 
     rows: DataFrame
+    """The rows that no earlier batch had."""
     condition: Column
+    """True for those rows, and false for the rows of earlier batches."""
     size: int
+    """The number of rows in the batch."""
+    latest: int | None
+    """The greatest time so far, in microseconds."""
 
 
-def new_arrivals(rows: DataFrame, entry: Entry, event_id: str, side: str = "0") -> Arrivals:
-    """Take a batch of inputs that each arrive in ``(ts, event_id)`` order; ``side`` tells them apart.
+def new_arrivals(rows: DataFrame, entry: Entry, event_id: str, inputs: Sequence[str] = ("true",)) -> Arrivals:
+    """Take a batch of ``inputs``, given as conditions, each of which arrives in ``(ts, event_id)`` order.
 
     The last position of each input is enough to recognise a copy in a later batch. Rows from before
     it break the order: they are set aside in the table ``out_of_order``, never silently lost.
     """
     position = f"struct(unix_micros(ts) AS micros, {event_id} AS id)"
-    frontier = dict(entry.marks.get("frontier", {}))
-    reached = [f"WHEN {side} = {key} THEN struct({at}L AS micros, {id_}L AS id)" for key, (at, id_) in frontier.items()]
+    frontier = entry.marks.get("frontier", {})
+    reached = [f"WHEN {one} THEN struct({at}L AS micros, {id_}L AS id)" for one, (at, id_) in frontier.items()]
     last = f"CASE {' '.join(reached)} END" if reached else "NULL"
-    sides = (
-        rows.groupBy(F.expr(f"string({side}) AS input"))
-        .agg(F.expr(f"max({position}) AS top"), F.expr("count(*) AS size"), F.expr(f"any({position} < {last}) AS behind"))
-        .collect()
-    )
-    for seen in sides:
-        frontier[seen.input] = max(list(seen.top), frontier.get(seen.input, list(seen.top)))
-    entry.marks["frontier"] = frontier
-    if any(seen.behind for seen in sides):
+    furthest = [f"max({position}) FILTER (WHERE {one})" for one in inputs]
+    size, any_behind, *tops = rows.selectExpr("count(*)", f"any({position} < {last})", *furthest).first()
+    moved = {one: max(list(top), frontier.get(one, [])) for one, top in zip(inputs, tops) if top}
+    entry.marks["frontier"] = frontier | moved
+    if any_behind:
         entry.append("out_of_order", rows.where(f"{position} < {last}"))
     is_new = F.expr(f"({position} <= {last}) IS NOT TRUE")
-    return Arrivals(rows.where(is_new), is_new, sum(seen.size for seen in sides))
-
-
-def latest_arrival(entry: Entry) -> int | None:
-    """The greatest time, in microseconds, that :func:`new_arrivals` has seen."""
-    return max((micros for micros, _ in entry.marks.get("frontier", {}).values()), default=None)
+    latest = max((micros for micros, _ in entry.marks["frontier"].values()), default=None)
+    return Arrivals(rows.where(is_new), is_new, size, latest)
 
 
 def raise_mark(entry: Entry, mark: str, value: int | None) -> int | None:

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.mailbox import EVENTS, limit_events, message_events, outcomes
+from tickloom.analytics.mailbox import EVENTS, LIMITS_SIDE, MESSAGE_SIDE, limit_events, message_events, outcomes
 from tickloom.operators.ranking import last_row
 from tickloom.operators.throttle import SETTING, Gate, run_gates
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import read_stream
 from tickloom.streaming.job import StreamJob, new_arrivals
 
-_CONTENT = ("launcher", "sender", "direction")
+_CONTENT = ("mail_id", "recipient", "ts", "launcher", "sender", "direction")
 
 
 @dataclass(kw_only=True)
@@ -34,13 +34,13 @@ class MailboxThrottle(StreamJob):
         return messages.unionByName(limits, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        fresh = new_arrivals(rows, entry, "event_id", "side").rows
+        fresh = new_arrivals(rows, entry, "event_id", [f"side = {LIMITS_SIDE}", f"side = {MESSAGE_SIDE}"]).rows
         events = entry.with_stored("gates", entry.with_stored("held", fresh))
         ordering = EVENTS.balanced_on(events)
         decided = entry.cache(run_gates(events, ordering, Gate(self.pass_limit, self.hold_limit)))
         messages = entry.cache(outcomes(decided, ordering))
         delivered = messages.where("outcome != 'held'").selectExpr(
-            "mail_id", "recipient", "ts", *_CONTENT, "stashed OR outcome = 'released' AS stashed", "outcome", "released_by"
+            *_CONTENT, "stashed OR outcome = 'released' AS stashed", "outcome", "released_by"
         )
         entry.append("delivered", delivered.sortWithinPartitions("recipient", "ts", "mail_id"))
         entry.carry("held", messages.where("outcome = 'held'").select(*rows.drop("setting").columns))

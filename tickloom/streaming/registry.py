@@ -18,6 +18,11 @@ from tickloom.streaming.job import StreamJob, new_arrivals, stored_since
 
 REQUIRED_COLUMNS = ("beat_id", "gateway", "node", "ts", "landed_at")
 
+_SPELLS = (
+    "gateway string, node string, spell_no bigint, parent string, "
+    "valid_from timestamp, valid_to timestamp, beats bigint"
+)
+
 
 @dataclass(kw_only=True)
 class HeartbeatJob(StreamJob):
@@ -67,8 +72,8 @@ class RegistryUpsert(HeartbeatJob):
 
     def begin(self, entry: Entry) -> None:
         # A stored row has no beat_id, so a heartbeat of the same instant replaces it.
-        stored = read_table(self.spark, self.registry, "node_registry")
-        entry.replace("nodes", stored.selectExpr(*NODE, "last_seen AS ts", "bigint(NULL) AS beat_id", "parent", "true AS listed"))
+        stored = read_table(self.spark, self.registry, "node_registry").withColumnRenamed("last_seen", "ts")
+        entry.replace("nodes", stored.selectExpr("*", "bigint(NULL) AS beat_id", "true AS listed"))
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         entry.upsert("nodes", _newest_reports(rows.withColumn("listed", F.lit(False))), _newest_reports)
@@ -76,12 +81,13 @@ class RegistryUpsert(HeartbeatJob):
     def nodes(self) -> DataFrame:
         """The current registry, with the ``outcome`` for each node: inserted, updated or kept."""
         outcome = "CASE WHEN NOT listed THEN 'inserted' WHEN beat_id IS NULL THEN 'kept' ELSE 'updated' END"
-        return _newest_reports(self.read("nodes")).selectExpr(*NODE, "parent", "ts AS last_seen", f"{outcome} AS outcome")
+        current = _newest_reports(self.read("nodes"))
+        return current.selectExpr(*NODE, "parent", "ts AS last_seen", f"{outcome} AS outcome")
 
 
 def _newest_reports(reports: DataFrame) -> DataFrame:
-    newest = reports.groupBy(*NODE).agg(F.expr("max(struct(ts, beat_id, parent)) AS last"), F.expr("any(listed) AS listed"))
-    return newest.select(*NODE, "last.*", "listed")
+    newest = F.max(F.struct(*BEAT_ORDER, "parent")).alias("last")
+    return reports.groupBy(*NODE).agg(newest, F.bool_or("listed").alias("listed")).select(*NODE, "last.*", "listed")
 
 
 @dataclass(kw_only=True)
@@ -101,42 +107,27 @@ class ParentHistory(HeartbeatJob):
     """Maintain ``spells``, which parent each node had from when to when, from heartbeats in any order.
 
     A late heartbeat can split a spell, so the heartbeats are kept too. An increment rereads only
-    those from its own earliest time on, of the nodes that it touches.
+    those from its own earliest time on, and rebuilds only the spells that reach that far.
     """
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         arrived = rows.select(*BEAT)
-        since, stored = stored_since(rows, entry, "beats", arrived.schema)
-        added = entry.cache(arrived.distinct().join(stored, "beat_id", "left_anti"))
-        entry.append("beats", added)
-        ordering = PER_NODE.balanced_on(arrived.unionByName(stored))
-        if "spells" not in entry.before.tables:
-            entry.carry("spells", nodes.parent_spells(added.selectExpr("*", "1L AS beats"), ordering))
-            return
-
-        spells = entry.before.read("spells")
-        touched = added.select(*NODE, F.lit(True).alias("touched")).distinct()
-        marked = spells.join(touched, list(NODE), "left")
-        reopened = F.isnotnull("touched") & (F.isnull("valid_to") | (F.col("valid_to") >= since))
-        reread = stored.join(touched, list(NODE), "left_semi")
-        heads = entry.cache(_heads_before(since, marked.where(reopened), reread))
-        runs = added.unionByName(reread).selectExpr("*", "1L AS beats")
-        rebuilt = (
-            nodes.parent_spells(runs.unionByName(heads.drop("kept_spells"), allowMissingColumns=True), ordering)
-            .join(heads.select(*NODE, "kept_spells"), list(NODE), "left")
-            .withColumn("spell_no", F.expr("spell_no + zeroifnull(kept_spells)"))
-        )
-        entry.carry("spells", marked.where(~reopened).select(*spells.columns).unionByName(rebuilt.drop("kept_spells")))
+        since, reread = stored_since(rows, entry, "beats", arrived.schema)
+        entry.append("beats", arrived.distinct().join(reread, "beat_id", "left_anti"))
+        spells = entry.before.read("spells", _SPELLS)
+        reopened = F.isnull("valid_to") | (F.col("valid_to") >= since)
+        rebuilt = nodes.parent_spells(arrived.unionByName(reread), _heads_before(since, spells.where(reopened), reread))
+        entry.carry("spells", rebuilt.unionByName(spells.where(~reopened)).hint("rebalance"))
 
 
 def _heads_before(since: Column, reopened: DataFrame, reread: DataFrame) -> DataFrame:
-    """Per node, the part before ``since`` of the spell that was open then, as one row of several ``beats``."""
+    """Per node, the spell that was open at ``since``, counting only the ``beats`` that are not reread."""
     begun = F.when(F.col("valid_from") < since, F.struct("valid_from", "spell_no", "parent"))
-    counted = reopened.select(*NODE, "beats", begun.alias("head"))
     return (
-        counted.unionByName(reread.selectExpr(*NODE, "-1L AS beats"), allowMissingColumns=True)
+        reopened.select(*NODE, "beats", begun.alias("head"))
+        .unionByName(reread.selectExpr(*NODE, "-1L AS beats"), allowMissingColumns=True)
         .groupBy(*NODE)
         .agg(F.max("head").alias("head"), F.sum("beats").alias("beats"))
         .where("head IS NOT NULL")
-        .selectExpr(*NODE, "head.valid_from AS ts", "head.parent", "beats", "head.spell_no - 1 AS kept_spells")
+        .select(*NODE, "head.*", "beats")
     )

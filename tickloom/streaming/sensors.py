@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics import coherence, sensors
-from tickloom.analytics.coherence import FEED_ORDER, MESSAGE_SIDE
+from tickloom.analytics.coherence import FEED_ORDER, MESSAGE_SIDE, POLL_SIDE
 from tickloom.analytics.sensors import (
     AVERAGED_READINGS,
     MESSAGE_ORDER,
@@ -19,6 +19,7 @@ from tickloom.analytics.sensors import (
 )
 from tickloom.functions.clock import ALLOWED_LATENESS, longer_than, micros
 from tickloom.functions.numbers import array_mean, array_tail
+from tickloom.jobs.sensors import write_checks
 from tickloom.operators.ranking import last_rows
 from tickloom.sinks.hourly import HourlyTable
 from tickloom.sinks.journal import Entry
@@ -82,12 +83,12 @@ class CoherenceMonitor(StreamJob):
         return coherence.merge_feeds(messages, read_stream(self.spark, self.polls, "weather_polls"))
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        fresh, _, count = new_arrivals(rows, entry, "event_id", "side")
-        events = coherence.feed_events(fresh, self.sensor_topic, self.threshold_topic)
+        fresh = new_arrivals(rows, entry, "event_id", [f"side = {MESSAGE_SIDE}", f"side = {POLL_SIDE}"])
+        events = coherence.feed_events(fresh.rows, self.sensor_topic, self.threshold_topic)
         events = entry.with_stored("recent", entry.cache(events))
-        shared = coherence.ALL_SITES.balanced_on(rows, count) if self.shares_threshold else None
-        checks = coherence.check_events(events, coherence.PER_SITE.balanced_on(rows, count), self.length, shared)
-        entry.split(checks, F.expr("if(alarm, 'alarms', 'passed')"), dict.fromkeys(("alarms", "passed"), checks.columns))
+        per_site = coherence.PER_SITE.balanced_on(rows, fresh.size)
+        shared = coherence.ALL_SITES.balanced_on(rows, fresh.size) if self.shares_threshold else None
+        write_checks(entry, coherence.check_events(events, per_site, self.length, shared))
         entry.carry("recent", self._still_needed(events))
 
     def _still_needed(self, events: DataFrame) -> DataFrame:

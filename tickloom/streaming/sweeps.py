@@ -7,22 +7,21 @@ heartbeats that still bear on an unswept tick are carried.
 from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import ALLOWED_LATENESS, interval, longer_than, micros, period_no
+from tickloom.functions.clock import ALLOWED_LATENESS, interval, longer_than, micros
 from tickloom.operators.admission import CAPACITY, admit, timeline_ordering
 from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, PER_NODE, Sweep
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import previous_row
 from tickloom.sinks.journal import Entry
-from tickloom.streaming.job import latest_arrival, new_arrivals, raise_mark
+from tickloom.streaming.job import new_arrivals, raise_mark
 from tickloom.streaming.registry import HeartbeatJob
 
-_PER_SLOT = Ordering(("gateway", "slot"), BEAT_ORDER)
-
 
 @dataclass(kw_only=True)
 class _SweepJob(HeartbeatJob):
@@ -31,46 +30,49 @@ class _SweepJob(HeartbeatJob):
     period: timedelta = Sweep().period
     max_missed: int = Sweep().max_missed
 
+    tracked: ClassVar[Ordering] = PER_NODE
+    only_alive: ClassVar[bool | None] = None
+
     def __post_init__(self):
         self.sweep = Sweep(self.period, self.max_missed)
 
     @abstractmethod
-    def publish(self, beats: DataFrame, through: int | None, entry: Entry) -> None:
-        """Write the ticks up to ``through``, and carry what later ticks need in the table ``beats``."""
+    def publish(self, ticks: DataFrame, entry: Entry) -> None:
+        """Write the ticks that have become final."""
 
     def end(self, entry: Entry) -> None:
         if entry.marks["heard"] is not None:
-            self.publish(entry.before.read("beats"), entry.marks["heard"] + 1, entry)
+            self._advance(entry.before.read("beats"), self.tracked, entry.marks["heard"] + 1, entry)
 
-    def _current_period(self, entry: Entry) -> int | None:
-        """In a stream that arrives in time order, the ticks up to this period's start are final."""
-        latest = latest_arrival(entry)
-        return raise_mark(entry, "heard", None if latest is None else latest // micros(self.period))
+    def _period_of(self, instant: int | None) -> int | None:
+        return None if instant is None else instant // micros(self.period)
 
-    def _advance(
-        self, beats: DataFrame, through: int | None, entry: Entry, ordering: Ordering = PER_NODE, alive: bool | None = None
-    ) -> DataFrame:
-        """The newly final ticks. Only live nodes are carried if only live ticks are wanted."""
+    def _advance(self, beats: DataFrame, ordering: Ordering, through: int | None, entry: Entry) -> None:
+        """Publish the ticks up to ``through``, and carry in the table ``beats`` what later ticks need."""
         spans = entry.cache(self.sweep.spans(beats, ordering))
         after = entry.marks.get("swept")
         through = raise_mark(entry, "swept", through) or 0
+        self.publish(self.sweep.ticks(spans, through, after, self.only_alive), entry)
         open_spans = spans.where(f"next_period IS NULL OR next_period > {through}")
-        if alive:
+        if self.only_alive:
             open_spans = open_spans.where(self.sweep.death() > through + 1)
         entry.carry("beats", open_spans.select(*beats.columns))
-        return self.sweep.ticks(spans, through, after, alive)
 
 
 @dataclass(kw_only=True)
 class TopologyPublisher(_SweepJob):
     """Append every tick's live node-to-parent ``edges``, from heartbeats that arrive in time order."""
 
+    only_alive = True
+
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        fresh = new_arrivals(rows, entry, "beat_id").rows
-        self.publish(entry.with_stored("beats", fresh.select(*BEAT)), self._current_period(entry), entry)
+        fresh = new_arrivals(rows, entry, "beat_id")
+        now = raise_mark(entry, "heard", self._period_of(fresh.latest))
+        beats = entry.with_stored("beats", fresh.rows.select(*BEAT))
+        self._advance(beats, self.tracked.balanced_on(rows, fresh.size), now, entry)
 
-    def publish(self, beats: DataFrame, through: int | None, entry: Entry) -> None:
-        entry.append("edges", self._advance(beats, through, entry, alive=True).select("gateway", "tick", "node", "parent"))
+    def publish(self, ticks: DataFrame, entry: Entry) -> None:
+        entry.append("edges", ticks.select("gateway", "tick", "node", "parent"))
 
 
 @dataclass(kw_only=True)
@@ -83,18 +85,24 @@ class MissingNodeMonitor(_SweepJob):
 
     lateness: timedelta = ALLOWED_LATENESS
 
+    only_alive = False
+
     def process(self, rows: DataFrame, entry: Entry) -> None:
         late = longer_than("ts", "landed_at", self.lateness)
-        horizon = F.timestamp_micros(F.unix_micros(F.max("landed_at")) - micros(self.lateness))
-        latest = F.max(F.when(~late, F.col("ts")))
-        settled, heard = rows.agg(period_no(horizon, self.period), period_no(latest, self.period)).first()
-        settled, heard = raise_mark(entry, "settled", settled), raise_mark(entry, "heard", heard)
+        size, horizon, latest = rows.agg(
+            F.count("*"),
+            F.unix_micros(F.max("landed_at")) - micros(self.lateness),
+            F.unix_micros(F.max(F.when(~late, F.col("ts")))),
+        ).first()
+        settled = raise_mark(entry, "settled", self._period_of(horizon))
+        heard = raise_mark(entry, "heard", self._period_of(latest))
         entry.append("late", rows.where(late).distinct())
-        beats = entry.with_stored("beats", rows.where(~late).select(*BEAT).drop("parent"))
-        self.publish(beats, None if heard is None else min(settled, heard + 1), entry)
+        beats = entry.with_stored("beats", rows.where(~late).select(*NODE, *BEAT_ORDER))
+        through = None if heard is None else min(settled, heard + 1)
+        self._advance(beats, self.tracked.balanced_on(rows, size), through, entry)
 
-    def publish(self, beats: DataFrame, through: int | None, entry: Entry) -> None:
-        entry.append("missing", self._advance(beats, through, entry, alive=False).select(*NODE, "tick", "missed"))
+    def publish(self, ticks: DataFrame, entry: Entry) -> None:
+        entry.append("missing", ticks.select(*NODE, "tick", "missed"))
 
 
 @dataclass(kw_only=True)
@@ -107,21 +115,30 @@ class GatewayMonitor(_SweepJob):
 
     capacity: int = CAPACITY
 
+    tracked = Ordering(("gateway", "slot"), BEAT_ORDER)
+
     def process(self, rows: DataFrame, entry: Entry) -> None:
         fresh = new_arrivals(rows, entry, "beat_id")
-        beats = fresh.rows.selectExpr(*BEAT, "int(NULL) AS slot")
-        beats = entry.with_stored("beats", beats).withColumnRenamed("slot", "held_slot")
-        ordering = timeline_ordering(rows, fresh.size)
-        decided = entry.cache(admit(beats, ordering, self.capacity, self.sweep, before=previous_row("parent")))
+        beats = entry.with_stored("beats", fresh.rows.selectExpr(*BEAT, "int(NULL) AS slot"))
+        decided = admit(
+            beats.withColumnRenamed("slot", "held_slot"),
+            timeline_ordering(rows, fresh.size),
+            self.capacity,
+            self.sweep,
+            before=previous_row("parent"),
+        )
+        entry.cache(decided)
         notable = decided.where("held_slot IS NULL AND (outcome != 'known' OR NOT parent <=> before.parent)")
         event = "if(outcome = 'known', 'parent_updated', outcome) AS event"
         entry.append("log", notable.selectExpr(*BEAT, event, "slot", "evicted"))
-        self.publish(decided.where("slot IS NOT NULL").select(*BEAT, "slot"), self._current_period(entry), entry)
 
-    def publish(self, beats: DataFrame, through: int | None, entry: Entry) -> None:
-        columns = ("gateway", "tick", "slot", "node", "parent", "missed", "alive")
-        ticks = self._advance(beats, through, entry, _PER_SLOT).select(*columns)
-        entry.split(ticks, F.expr("if(alive, 'live', 'missing')"), dict.fromkeys(("live", "missing"), columns))
+        seated = decided.where("slot IS NOT NULL").select(*BEAT, "slot")
+        now = raise_mark(entry, "heard", self._period_of(fresh.latest))
+        self._advance(seated, self.tracked, now, entry)
+
+    def publish(self, ticks: DataFrame, entry: Entry) -> None:
+        slots = ticks.select("gateway", "tick", "slot", "node", "parent", "missed", "alive")
+        entry.split(slots, F.expr("if(alive, 'live', 'missing')"), dict.fromkeys(("live", "missing"), slots.columns))
 
     def slots(self) -> DataFrame:
         """Every occupied slot at every tick swept so far."""

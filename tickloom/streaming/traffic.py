@@ -83,7 +83,8 @@ class TrafficReports(TrafficMonitor):
         super().begin(entry)
         top, accesses = TopPages(entry.marks["top_pages"]), self.accesses()
         ranked = pa.table({"page": [page for page, _ in top.ranked], "accesses": [count for _, count in top.ranked]})
-        entry.replace("top_pages", self.spark.createDataFrame(ranked, traffic.access_counts(accesses).schema).coalesce(1))
+        schema = traffic.access_counts(accesses).schema
+        entry.replace("top_pages", self.spark.createDataFrame(ranked, schema).orderBy(traffic.most_first("accesses")))
         entry.replace("user_counts", traffic.user_counts(accesses, top).orderBy("user_id", "page"))
 
     def reports(self) -> DataFrame:
@@ -133,11 +134,11 @@ class FinalWindows(_TopPageJob):
             "key.page", "key.window.start AS window_start", "key.window.end AS window_end", "value.count AS visits"
         )
         entry.append("windows", entry.cache(still_open))
-        offered = self._counts(read_table(self.spark, self.visits, "page_visits")).selectExpr("page", "visits AS offered")
+        offered = self._counts(read_table(self.spark, self.visits, "page_visits"))
         counted = entry.with_stored("windows", still_open).selectExpr("page", "visits AS counted")
         pages = offered.unionByName(counted, allowMissingColumns=True).groupBy("page")
-        lost = F.expr("sum(offered) - zeroifnull(sum(counted)) AS dropped")
-        entry.replace("dropped", pages.agg(F.sum("offered").alias("offered"), lost))
+        lost = F.expr("sum(visits) - zeroifnull(sum(counted)) AS dropped")
+        entry.replace("dropped", pages.agg(F.sum("visits").alias("offered"), lost))
 
     def _counts(self, visits: DataFrame) -> DataFrame:
         return traffic.sliding_counts(visits.where(self.top().includes()), self.window, self.slide)
@@ -198,11 +199,13 @@ class PopularPages(StreamJob):
         # The sketch errs by at most 3.5 / tracked of all items, which is kept to half the tolerance.
         tracked = math.ceil(7 / self.tolerance)
         batch = rows.selectExpr(f"approx_top_k_accumulate(page, {tracked}) AS sketch", "count(*) AS total")
-        both = entry.with_stored("summary", batch)
-        entry.carry("summary", both.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"))
+        combined = [f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"]
+        entry.carry("summary", entry.with_stored("summary", batch).selectExpr(*combined))
 
     def popular(self) -> DataFrame:
         """The popular pages and their estimated ``visits``."""
         cutoff = self.share - self.tolerance / 2
-        estimates = self.read("summary").selectExpr("total", f"inline(approx_top_k_estimate(sketch, {int(2 / cutoff)}))")
+        more_than_can_qualify = int(2 / cutoff)
+        leaders = f"inline(approx_top_k_estimate(sketch, {more_than_can_qualify}))"
+        estimates = self.read("summary").selectExpr("total", leaders)
         return estimates.where(f"count >= {cutoff} * total").selectExpr("item AS page", "count AS visits")
