@@ -1,4 +1,6 @@
-"""The ready-made queries against their SQL, and on tables without rows."""
+"""The ready-made queries against their SQL: on realistic tables, on awkward ones in slices, and on empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,21 +9,36 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.inputs import write_tables
 from tickloom import plans
 
+WITHOUT_SQL = [query for query in plans.all_queries().values() if query not in STATED_IN_SQL]
+
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(spark, sample, awkward, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample, "awkward": awkward, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, slicing_spark, folders):
+    """The result for each selected test. On such small tables queries mostly wait, so several run at once."""
+
+    def run(query, tables):
+        return query(slicing_spark if tables == "awkward" else spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(query, setting):
-    spark, folder = setting
-    expected = run_sql(STATED_IN_SQL[query], folder)
-    assert len(expected) > 0
-    assert_same_rows(query(spark, folder), expected)
+def test_query_matches_its_sql(query, tables, folders, results):
+    expected = run_sql(STATED_IN_SQL[query], folders[tables])
+    assert len(expected) > 0 or tables == "empty"
+    assert_same_rows(results[query, tables].result(), expected)
 
 
-@pytest.mark.parametrize("query", plans.all_queries().values(), ids=lambda query: query.__name__)
-def test_query_accepts_empty_tables(query, spark, empty):
-    expected = run_sql(STATED_IN_SQL[query], empty) if query in STATED_IN_SQL else []
-    assert_same_rows(query(spark, empty), expected)
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("query", WITHOUT_SQL, ids=lambda query: query.__name__)
+def test_other_query_gives_no_rows_for_none(query, tables, results):
+    assert len(results[query, tables].result()) == 0

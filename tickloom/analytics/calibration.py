@@ -9,6 +9,7 @@ from tickloom.analytics.coherence import FEED_ORDER, PER_SITE, paired_polls
 from tickloom.analytics.sensors import THRESHOLD_TOPIC
 from tickloom.functions.clock import MINUTE, floor_time
 from tickloom.functions.numbers import tail_quantiles
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import row_index, scan
 from tickloom.session import materialize
@@ -50,7 +51,7 @@ def fit_lines(feed: DataFrame) -> DataFrame:
 
 def apply_lines(averages: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``calibrated`` to rows of ``site`` and ``average``; a site without a line keeps its average."""
-    joined = averages.join(lines.select("site", "slope", "intercept"), "site", "left")
+    joined = averages.join(broadcast_if_small(lines.select("site", "slope", "intercept")), "site", "left")
     return joined.selectExpr(*averages.columns, "coalesce(intercept + slope * average, average) AS calibrated")
 
 
@@ -63,11 +64,7 @@ def learn_thresholds(feed: DataFrame, percent: int = 95, min_trained: int = 10)
     in_time = PER_SITE.balanced_on(feed)
     pairs = in_time.reusable(paired_polls(feed, in_time).select("site", *FEED_ORDER, "difference"))
     pairs = materialize(scan(pairs, in_time.without_copies(), turn=row_index()))
-    halves = (
-        pairs.groupBy("site")
-        .agg(F.expr("count(*) div 2 AS trained"))
-        .where(F.col("trained") >= min_trained)
-    )
+    halves = pairs.groupBy("site").agg(F.expr("count(*) div 2 AS trained")).where(F.col("trained") >= min_trained)
     training = in_time.attach(pairs, halves).where("turn < trained")
     by_size = Ordering(("site",), ("difference", "event_id")).balanced_on(pairs)
     learned = (

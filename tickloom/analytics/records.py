@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.wire import decode_int32, encode_int32, value_status, wrap_int32
 from tickloom.operators.count_windows import count_windows
-from tickloom.operators.ordering import Ordering, join_null_safe
+from tickloom.operators.joins import join_null_safe
+from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import last_rows
 from tickloom.session import materialize
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval, utc_date
-from tickloom.operators.ordering import Ordering, join_null_safe
+from tickloom.operators.joins import join_null_safe
+from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import top_rows
-from tickloom.operators.running import running_max, scan
+from tickloom.operators.running import row_index, running_max, scan
 from tickloom.session import materialize
 
 TOP_PAGES = 5
@@ -111,27 +112,18 @@ def window_top_pages(visits: DataFrame, top: TopPages, count: int = TOP_PAGES) -
 
 
 def daily_top_pages(accesses: DataFrame, count: int = TOP_PAGES) -> DataFrame:
-    """Each UTC day's top pages, with their distinct ``users`` and their ``previous_place``.
-
-    The place on the day before is one more than the number of pages that were ahead. Counting those
-    for just the day's few leaders saves ranking every page.
-    """
-    day_page = ("access_date", "page")
-    dated = accesses.where("ts IS NOT NULL").select(utc_date("ts").alias("access_date"), "page", "user_id")
-    counts = dated.groupBy(*day_page).agg(F.count("*").alias("accesses"), F.count_distinct("user_id").alias("users"))
-    counts = materialize(counts)
-    leaders = top_rows(counts, count, most_first("accesses"), by=["access_date"])
-    day_before = counts.selectExpr(
-        "date_add(access_date, 1) AS access_date", "page", "struct(-accesses, page IS NULL, page) AS standing"
-    )
-    places = (
-        join_null_safe(leaders.select(*day_page), day_before, day_page)
-        .join(day_before.selectExpr("access_date", "standing AS rival"), "access_date")
-        .groupBy(*day_page)
-        .agg(F.expr("count_if(rival <= standing) AS previous_place"))
+    """Each UTC day's top pages, with their distinct ``users`` and their ``previous_place`` among all pages."""
+    counts = (
+        accesses.where("ts IS NOT NULL")
+        .groupBy(utc_date("ts").alias("access_date"), "page")
+        .agg(F.count("*").alias("accesses"), F.count_distinct("user_id").alias("users"))
     )
-    ranked = join_null_safe(leaders, places, day_page, "left")
-    return ranked.select("access_date", "place", "page", "accesses", "users", "previous_place")
+    sortable = materialize(counts).selectExpr("*", "-accesses AS fewer", "page IS NULL AS unknown")
+    ranked = scan(sortable, Ordering(("access_date",), ("fewer", "unknown", "page")), ahead=row_index())
+    day_before = ranked.selectExpr("date_add(access_date, 1) AS access_date", "page", "ahead + 1 AS previous_place")
+    leaders = top_rows(sortable, count, most_first("accesses"), by=["access_date"])
+    compared = join_null_safe(leaders, day_before, ("access_date", "page"), "left")
+    return compared.select("access_date", "place", "page", "accesses", "users", "previous_place")
 
 
 def page_share_shift(accesses: DataFrame, visits: DataFrame) -> DataFrame:

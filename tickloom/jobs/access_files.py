@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics.traffic import access_counts
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.sinks.journal import Entry, Journal, Snapshot
 from tickloom.sources.access_csv import HEADER, parse_lines, read_lines
 from tickloom.sources.tables import read_table
@@ -52,8 +53,9 @@ def merge_counts(spark: SparkSession, *, history: str, lines: str, output: str,
 
 def _take_new_files(spark: SparkSession, path: str, raw: bool, entry: Entry) -> DataFrame:
     """The lines of the files that are not yet in the table ``files``, which this adds them to."""
-    lines = read_lines(spark, path) if raw else read_table(spark, path, "access_lines")
-    new = lines.join(entry.before.read("files", "file_name string"), "file_name", "left_anti")
+    new = read_lines(spark, path) if raw else read_table(spark, path, "access_lines")
+    if "files" in entry.before.tables:
+        new = new.join(broadcast_if_small(entry.before.read("files")), "file_name", "left_anti").select(new.columns)
     opens_with_header = (F.col("line_no") == 1) & F.col("raw_line").isin(HEADER, f"{HEADER}\r")
     files = new.groupBy("file_name").agg(F.count("*").alias("lines"), F.bool_or(opens_with_header).alias("has_header"))
     entry.append("files", files)

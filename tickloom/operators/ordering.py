@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from tickloom.functions.columns import computed_once
+from tickloom.operators.joins import join_null_safe
 from tickloom.session import materialize
 
 SLICE = "_slice"
@@ -34,6 +36,10 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Cuts:
     """What a sample showed about the skew of a table."""
@@ -52,7 +58,7 @@ class Ordering:
     """Rows grouped by the ``by`` columns and sorted by the ``order`` columns, nulls first.
 
     An empty ``by`` orders the whole table. ``order`` must be unique within a key, except that with
-    ``copies`` a row may be repeated exactly; operators then count it once.
+    ``copies`` a row, all of whose columns are sortable, may be repeated; operators count it once.
     """
 
     by: tuple[str, ...]
@@ -71,8 +77,7 @@ class Ordering:
             return self
         spark = df.sparkSession
         rows = df.count() if rows is None else rows
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(min_slice_rows(spark), rows / min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
+        slice_rows = max(min_slice_rows(spark), rows / min(_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES))
         if rows <= slice_rows:
             return replace(self, cuts=Cuts())
         fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
@@ -104,14 +109,19 @@ class Ordering:
         return F.expr(f"{self._hash_sql()} IN ({', '.join(f'{key_hash}L' for key_hash in self.cuts.key_hashes)})")
 
     def with_slice(self, df: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``: the number of cuts at or before the row, by binary search."""
+        """Add the column ``SLICE``: the number of cuts at or before the row, found by binary search.
+
+        A key that stays whole gets a constant of its own instead.
+        """
         if not self.splits_keys:
             return df.withColumn(SLICE, F.lit(0))
-        sliced = df.withColumns({"_cuts": self._sorted_cuts(), "_position": self._position(), SLICE: F.lit(0)})
+        sliced = df.withColumns({"_cuts": self._sorted_cuts(), "_position": self._position(), "_passed": F.lit(0)})
         for bit in reversed(range(len(self.cuts.positions).bit_length())):
-            further = f"{SLICE} + {1 << bit}"
-            sliced = sliced.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, {SLICE})"))
-        return sliced.drop("_cuts", "_position")
+            stride = f"if(get(_cuts, _passed + {(1 << bit) - 1}) <= _position, {1 << bit}, 0)"
+            sliced = sliced.withColumn("_passed", F.expr(f"_passed + {stride}"))
+        numbered = F.when(self.is_split(), F.col("_passed")).otherwise(self._whole_slice())
+        # Seen as a plain column, the search would be expanded by the optimizer, doubling with each stride.
+        return computed_once(sliced, **{SLICE: numbered}).select(*df.columns, SLICE)
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Make ``df`` ready for windows over :attr:`group`.
@@ -122,7 +132,8 @@ class Ordering:
         if self.copies and self.cuts.flooded:
             return self.without_copies().arrange(df.distinct())
         others = [name for name in df.columns if name not in (*self.by, *self.order)]
-        grouped = self.with_slice(df) if self.splits_keys else df
+        # Slices are dealt out to the partitions in turn, which is more even than hashing so few of them.
+        grouped = self.with_slice(df).repartitionById(_partitions(df.sparkSession), SLICE) if self.splits_keys else df
         if not self.copies:
             return grouped
         ranked = Window.partitionBy(*self.group).orderBy(*self.order, *others)
@@ -137,14 +148,17 @@ class Ordering:
         """Inner-join one row of ``facts`` per key to ``df``, salting split keys with their slices."""
         if not self.splits_keys:
             return join_null_safe(df, facts, self.by)
-        hashes, own, split = self._sorted_cuts()["_key"], self.key_hash(), self.is_split()
+        hashes, own = self._sorted_cuts()["_key"], self.key_hash()
         slices = F.sequence(
             F.size(F.filter(hashes, lambda other: other < own)),
             F.size(F.filter(hashes, lambda other: other <= own)),
         )
-        salted = self.with_slice(df).withColumn(SLICE, F.when(split, F.col(SLICE)))
-        repeated = facts.withColumn(SLICE, F.explode_outer(F.when(split, slices)))
-        return join_null_safe(salted, repeated, self.group).drop(SLICE)
+        wanted_in = F.when(self.is_split(), slices).otherwise(F.array(self._whole_slice()))
+        repeated = facts.withColumn(SLICE, F.explode(wanted_in))
+        return join_null_safe(self.with_slice(df), repeated, self.group).drop(SLICE)
+
+    def _whole_slice(self) -> Column:
+        return F.hash(self.key_hash())
 
     def _hash_sql(self) -> str:
         return f"xxhash64({', '.join(f'`{name}`' for name in self.by)})" if self.by else "0L"
@@ -158,15 +172,6 @@ class Ordering:
         return F.sort_array(F.from_json(listed, ArrayType(self.cuts.position_type), _EXACT_TIMES))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
-    """Equi-join in which null matches null, keeping the left side's key columns."""
-    if not keys:
-        raise ValueError("A join needs at least one key column")
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
-
-
 def _cut(sample: DataFrame, per_slice: float) -> Cuts:
     """Choose among sampled positions, given with their JSON, those about ``per_slice`` apart within a key."""
     drawn = Counter(sample.collect())

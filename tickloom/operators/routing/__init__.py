@@ -12,6 +12,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.ordering import min_slice_rows
 from tickloom.operators.routing import by_joins, in_task
 from tickloom.session import materialize
@@ -50,6 +51,6 @@ def _walk(
     edges = edges.select(*scope, "node", "parent")
     if large.isEmpty():
         return run(in_task, edges)
-    edges, large = materialize(edges), materialize(large)
+    edges, large = materialize(edges), broadcast_if_small(materialize(large))
     small_meshes = run(in_task, edges.join(large, "gateway", "left_anti"))
     return small_meshes.unionByName(run(by_joins, materialize(edges.join(large, "gateway", "left_semi"))))

@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import salted_lookup
 from tickloom.session import materialize_measuring
 
-_SALTS = 64
-
 
 def routes(edges: DataFrame, scope: Sequence[str], with_route: bool) -> DataFrame:
     """Each node's ``status`` and, where it is rooted, its ``hops`` and optionally its ``route``."""
@@ -94,14 +93,7 @@ def descendants(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _beside_far(walks: DataFrame, nodes: DataFrame, scope: Sequence[str], how: str) -> DataFrame:
-    """Add as the struct ``far`` the row of ``nodes`` that each walk has ``ahead`` of it.
-
-    Walks converge on few nodes. They are salted, and a node's row is copied to just the salts that
-    ask for it.
-    """
-    target = [*scope, "ahead"]
-    salted = walks.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)))
+    """Add as the struct ``far`` the row of ``nodes`` that each walk has ``ahead``; walks converge on few."""
     details = [name for name in nodes.columns if name not in (*scope, "node")]
     offered = nodes.select(*scope, F.col("node").alias("ahead"), F.struct(*details).alias("far"))
-    copies = salted.select(*target, "_salt").distinct().join(offered, target)
-    return salted.join(copies, [*target, "_salt"], how).drop("_salt")
+    return salted_lookup(walks, offered, [*scope, "ahead"], salt_by="node", how=how)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import as_column
 from tickloom.functions.numbers import array_tail
-from tickloom.operators.ordering import SLICE, Ordering, join_null_safe
+from tickloom.operators.joins import join_null_safe
+from tickloom.operators.ordering import SLICE, Ordering
 
 
 class Frames:
@@ -67,13 +68,16 @@ def scan(df: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
         raise ValueError(f"The input already has columns named {sorted(taken)}")
     ordering = ordering.balanced_on(df)
     rows = Frames(ordering.group, ordering.order)
-    local = ordering.arrange(df).withColumns({name: column.within(rows) for name, column in columns.items()})
+    within = {name: column.within(rows) for name, column in columns.items()}
+    local = ordering.arrange(df).withColumns(within)
     if not ordering.splits_keys:
         return local
 
     slices, position = Frames(ordering.by, (SLICE,)), F.struct(*ordering.order)
+    # Unless copies must be dropped first, most summaries are plain aggregates and shuffle no rows.
+    summarised = local if ordering.copies else ordering.with_slice(df).withColumns(within)
     inherited = (
-        local.where(ordering.is_split())
+        summarised.where(ordering.is_split())
         .groupBy(*ordering.group)
         .agg(*(column.summary(F.col(name), position).alias(name) for name, column in columns.items()))
         .select(

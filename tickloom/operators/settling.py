@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.grouped import map_groups, schema_with
-from tickloom.operators.ordering import Ordering, join_null_safe
+from tickloom.operators.joins import join_null_safe
+from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import row_index, scan
 from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND
 from tickloom.session import materialize, materialize_measuring

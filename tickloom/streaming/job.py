@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tickloom.sinks.journal import Entry, Journal
 
+_NEVER = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
+
 
 @dataclass
 class StreamJob(ABC):
@@ -152,12 +154,13 @@ def stored_since(rows: DataFrame, entry: Entry, table: str, schema: StructType)
     """The earliest ``ts`` of a batch, and the rows from then on of the table that batches append to.
 
     Every entry notes the latest time so far, so entries that are wholly older are not even listed.
+    An empty batch begins after all times.
     """
-    earliest, latest = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+    earliest, latest = rows.selectExpr(f"unix_micros(coalesce(min(ts), {_NEVER}))", "unix_micros(max(ts))").first()
     raise_mark(entry, "latest_ts", latest)
 
     def overlaps(marks: dict) -> bool:
-        return None not in (earliest, marks["latest_ts"]) and marks["latest_ts"] >= earliest
+        return marks["latest_ts"] is not None and marks["latest_ts"] >= earliest
 
-    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    since = F.timestamp_micros(F.lit(earliest))
     return since, entry.before.read(table, schema, as_long_as=overlaps).where(F.col("ts") >= since)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tickloom.analytics.records import PER_KEY, WHOLE_LOG, WINDOW_SIZE, amounts, completed_sums, decoded, encode_sums
 from tickloom.functions.wire import value_status
 from tickloom.operators.count_windows import count_windows, window_progress
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.ordering import Ordering
 from tickloom.sinks.journal import Entry
 from tickloom.sources.topics import open_topic
 from tickloom.streaming.job import StreamJob, stored_since
 
-_POSITIONS = "partition_no bigint, last struct<ts: timestamp, offset_no: bigint>, high_offset bigint"
-
 
 @dataclass(kw_only=True)
 class _SumForwarder(StreamJob):
@@ -67,8 +66,10 @@ def _consume(records: DataFrame, entry: Entry) -> DataFrame:
     reached = records.selectExpr("partition_no", "struct(ts, offset_no) AS last", "offset_no AS high_offset")
     partitions = entry.with_stored("positions", reached).groupBy("partition_no")
     entry.carry("positions", partitions.agg(F.max("last").alias("last"), F.max("high_offset").alias("high_offset")))
+    if "positions" not in entry.before.tables:
+        return records
     return (
-        records.join(entry.before.read("positions", _POSITIONS), "partition_no", "left")
+        records.join(broadcast_if_small(entry.before.read("positions")), "partition_no", "left")
         .where("last IS NULL OR struct(ts, offset_no) > last OR offset_no > high_offset")
         .select(*records.columns)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics import traffic
 from tickloom.analytics.traffic import SLIDE, TOP_PAGES, WINDOW, TopPages
 from tickloom.functions.clock import ALLOWED_LATENESS, interval
-from tickloom.operators.ordering import join_null_safe
+from tickloom.operators.joins import join_null_safe
 from tickloom.operators.ranking import top_rows
 from tickloom.sinks.journal import Entry
 from tickloom.sources.access_csv import read_history
