@@ -1,11 +1,13 @@
 """Column expressions. The broken payloads and lines are made up for these tests."""
 
+import math
 from datetime import UTC, date, datetime
 
 import pytest
 
 from tests.support.inputs import at, frame
-from tickloom.analytics.sensors import classify_payloads, field_spreads
+from tickloom.analytics.coherence import flag_deviation
+from tickloom.analytics.sensors import classify_payloads, field_spreads, readings
 from tickloom.functions import clock, numbers, wire
 from tickloom.sources.access_csv import parse_lines
 
@@ -105,3 +107,15 @@ def test_access_lines(session):
     parsed = parse_lines(frame(session, "raw_line string", [(line,) for line in cases])).toArrow().to_pylist()
     assert {r["raw_line"]: (r["status"], r["user_id"], r["page"], r["ts"]) for r in parsed} == cases
     assert all((row["reason"] is not None) == (row["status"] == "rejected") for row in parsed)
+
+
+def test_any_field_can_be_the_reading(session):
+    message = (1, "s", "sensors", at(0), '{"fields":{"pm2.5":"4","pm2":{"5":1}}}', at(0))
+    assert readings(frame(session, "sensor_messages", [message]), field="pm2.5").first().reading == 4
+
+
+def test_only_a_real_excess_raises_an_alarm(session):
+    cases = {12.0: False, 12.5: True, 7.5: True, math.nan: False, None: False}
+    rows = frame(session, "a double, b double, k double", [(10.0, trusted, 2.0) for trusted in cases])
+    flagged = flag_deviation(rows, "a", "b", "k", verdicts=("True", "False")).collect()
+    assert [(row.alarm, row.verdict) for row in flagged] == [(alarm, str(alarm)) for alarm in cases.values()]

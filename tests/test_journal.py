@@ -33,7 +33,7 @@ def test_tables_are_appended_to_or_replaced(spark, journal, tmp_path):
     assert reopened.marks == {"start": 2}
 
 
-def test_a_failed_entry_changes_nothing(spark, journal):
+def test_a_failed_entry_changes_nothing(spark, journal, tmp_path):
     journal.publish(sound=spark.range(1))
     with pytest.raises(Exception, match="made to fail"), journal.entry() as entry:
         entry.marks["changed"] = True
@@ -41,6 +41,7 @@ def test_a_failed_entry_changes_nothing(spark, journal):
         entry.replace("broken", spark.range(1).selectExpr("string(raise_error('made to fail')) AS text"))
     after = journal.snapshot()
     assert (ids(after.read("sound")), after.marks, list(after.tables)) == ([0], {}, ["sound"])
+    assert [path.name for path in tmp_path.glob("entry-*")] == ["entry-00000000"]
 
 
 def test_a_second_writer_cannot_take_the_same_entry(spark, journal, tmp_path):
@@ -50,6 +51,16 @@ def test_a_second_writer_cannot_take_the_same_entry(spark, journal, tmp_path):
     assert ids(journal.read("table")) == [0]
 
 
+def test_numbering_continues_after_old_entries_are_archived(spark, journal, tmp_path):
+    for number in range(4):
+        journal.publish(table=spark.range(number, number + 1))
+    for name in ("entry-00000000", "entry-00000001"):
+        (tmp_path / name).rename(tmp_path / f"archived-{name}")
+    reopened = Journal(spark, str(tmp_path))
+    assert ids(reopened.read("table")) == [3]
+    assert reopened.publish(table=spark.range(1)).entries == 5
+
+
 def test_a_missing_table_needs_a_schema(journal):
     assert journal.read("absent", "id bigint").columns == ["id"]
     with pytest.raises(FileNotFoundError):
@@ -84,16 +95,14 @@ def test_only_state_written_in_the_same_run_is_cleared(spark, tmp_path):
     assert sorted(int(path.parent.name[-1]) for path in Path(tmp_path).glob("entry-*/state")) == [0, 3, 4, 5]
 
 
-def unconfigured_session(master: str, folder: str | None) -> Mock:
+def session_on(master: str, folder: str | None) -> Mock:
     return Mock(**{"conf.get.return_value": folder, "sparkContext": Mock(master=master, getCheckpointDir=lambda: None)})
 
 
 def test_the_cluster_names_the_shared_folder():
-    session = unconfigured_session("yarn", "hdfs:///shared/")
-    assert shared_folder(session) == "hdfs:///shared"
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    assert shared_folder(session_on("yarn", "hdfs:///shared/")) == "hdfs:///shared"
 
 
 def test_a_cluster_gets_no_temporary_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(unconfigured_session("yarn", None))
+        shared_folder(session_on("yarn", None))

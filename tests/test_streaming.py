@@ -52,6 +52,13 @@ def test_each_consumer_group_has_its_own_start(spark, tmp_path, output):
     assert [tuples(job.read("sums").select("total")) for job in jobs] == [[(55,)], [(105,)], [(55,)]]
 
 
+def test_a_job_refuses_to_resume_with_another_window_size(spark, tmp_path, output):
+    topic = Inbox(tmp_path, "topic_records")
+    streaming.GlobalSumForwarder(spark, topic=topic.path, output=output).open()
+    with pytest.raises(ValueError, match="began with"):
+        streaming.GlobalSumForwarder(spark, topic=topic.path, output=output, size=5).drain()
+
+
 def test_values_of_wrong_length_are_rejected_once_and_fill_a_place(spark, tmp_path, output):
     topic = Inbox(tmp_path, "topic_records")
     job = streaming.GlobalSumForwarder(spark, topic=topic.path, output=output, size=3)

@@ -11,8 +11,9 @@ from tests.support.compare import assert_same_rows, tuples
 from tests.support.inputs import at, frame
 from tests.support.models import replay_gate
 from tickloom.analytics import mailbox
+from tickloom.operators.gate import COUNTED, EXEMPT, HOLD, PASS, RELEASE, SETTING, Gate, Trace
 from tickloom.operators.ordering import Ordering
-from tickloom.operators.throttle import COUNTED, EXEMPT, GATE_TYPE, HOLD, PASS, RELEASE, SETTING, Gate, Trace, run_gates
+from tickloom.operators.throttle import GATE_TYPE, run_gates
 
 ACTIONS = {"pass": PASS, "hold": HOLD, "release": RELEASE}
 HUGE = 2**31 - 1
@@ -50,7 +51,7 @@ def test_worked_cases(spark, limits, exempt, fates):
 @given(st.lists(st.one_of(st.booleans(), st.just(True), st.tuples(st.integers(-1, 5), st.integers(-1, 5)))), st.data())
 def test_jumping_equals_stepping_wherever_the_run_is_cut(events, data):
     rows = [as_row(event) for event in events]
-    trace = Trace(np.array([kind for kind, _ in rows], np.int8), [setting for _, setting in rows if setting])
+    trace = Trace(np.array([kind for kind, _ in rows], np.int8), [Gate(**gate) for _, gate in rows if gate])
     cut = data.draw(st.integers(0, len(events)))
     actions = np.full(len(events), PASS)
     trace.run(trace.run(Gate(), 0, cut, actions), cut, len(events), actions)

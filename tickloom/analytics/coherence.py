@@ -54,6 +54,21 @@ def feed_events(
     )
 
 
+def flag_deviation(
+    df: DataFrame, measured: str, trusted: str, threshold: str, verdicts: tuple[str, str] = (INCOHERENT, COHERENT)
+) -> DataFrame:
+    """Add the absolute ``difference``, an ``alarm`` if it is strictly above the threshold, and the ``verdict``.
+
+    A null or NaN difference raises no alarm.
+    """
+    exceeds = (F.col("difference") > F.col(threshold)) & ~F.isnan("difference")
+    return (
+        df.withColumn("difference", F.abs(F.col(measured) - F.col(trusted)))
+        .withColumn("alarm", exceeds.eqNullSafe(True))
+        .withColumn("verdict", F.when(F.col("alarm"), verdicts[0]).otherwise(verdicts[1]))
+    )
+
+
 def check_events(
     events: DataFrame, ordering: Ordering, length: int = AVERAGED_READINGS, shared: Ordering | None = None
 ) -> DataFrame:
@@ -68,14 +83,12 @@ def check_events(
         with_threshold = scan(events.where("reading IS NULL"), shared, in_force=latest("threshold"))
         with_readings = with_threshold.unionByName(events.where("reading IS NOT NULL"), allowMissingColumns=True)
         known = scan(with_readings, ordering, recent=recent)
-    return (
+    polls = (
         known.where(_IS_POLL)
         .withColumn("average", F.zeroifnull(array_mean("recent")))
         .selectExpr("event_id AS poll_id", "site", "ts", "average", "observed", "zeroifnull(in_force) AS k")
-        .selectExpr("*", "abs(average - observed) AS difference")
-        .selectExpr("*", "(difference > k) IS TRUE AS alarm")
-        .withColumn("verdict", F.when(F.col("alarm"), INCOHERENT).otherwise(COHERENT))
     )
+    return flag_deviation(polls, "average", "observed", "k")
 
 
 def check_polls(feed: DataFrame, ordering: Ordering = PER_SITE, length: int = AVERAGED_READINGS) -> DataFrame:

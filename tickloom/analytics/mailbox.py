@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, period_no, period_start
+from tickloom.operators.gate import COUNTED, EXEMPT, PASS, RELEASE, SETTING, Gate
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import last_row
 from tickloom.operators.running import next_row, row_index, running_sum, scan, upcoming
-from tickloom.operators.throttle import COUNTED, EXEMPT, PASS, RELEASE, SETTING, Gate, limits_setting, run_gates
+from tickloom.operators.throttle import limits_setting, run_gates
 from tickloom.operators.ticks import each_number
 from tickloom.session import materialize
 

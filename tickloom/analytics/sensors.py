@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, period_no, period_start
-from tickloom.functions.documents import member, string_member, with_members
-from tickloom.functions.numbers import array_mean, decimal_number, json_number
+from tickloom.functions.documents import is_object, member, string_member, with_members
+from tickloom.functions.numbers import array_mean, decimal_number, json_number, value_range
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import next_row, row_index, scan, trailing
 from tickloom.operators.smoothing import smooth_dense
@@ -21,18 +21,17 @@ from tickloom.operators.ticks import fill_forward
 SENSOR_TOPIC = "sensors"
 THRESHOLD_TOPIC = "threshold"
 SHARED_THRESHOLD_TOPIC = "threshold/all"
+READING_FIELD = "temperature"
 AVERAGED_READINGS = 10
 
 MESSAGE_ORDER = ("ts", "msg_id")
 PER_SITE = Ordering(("site",), MESSAGE_ORDER, copies=True)
 SINGLE_FEED = Ordering((), MESSAGE_ORDER, copies=True)
 
-_TEMPERATURE = "fields.temperature"
 
-
-def with_reading(df: DataFrame, payload: Column, **members: Column) -> DataFrame:
-    """Add the ``reading`` in each payload, or null, and any further ``members`` of its JSON."""
-    parsed = with_members(df, payload, reading=member(_TEMPERATURE, "string"), **members)
+def with_reading(df: DataFrame, payload: Column, field: str = READING_FIELD, **members: Column) -> DataFrame:
+    """Add the ``reading`` of ``field`` in each payload, or null, and any further ``members`` of its JSON."""
+    parsed = with_members(df, payload, reading=member("fields", field, as_type="string"), **members)
     return parsed.withColumn("reading", decimal_number("reading"))
 
 
@@ -41,21 +40,22 @@ def on_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def classify_payloads(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
+def classify_payloads(messages: DataFrame, topic: str = SENSOR_TOPIC, field: str = READING_FIELD) -> DataFrame:
     """The sensor messages, copies included, with ``sensor``, ``reading`` and the ``kind`` of payload."""
     why_not = (
-        F.when(member(_TEMPERATURE, "string").isNotNull(), "not_numeric")
-        .when(member(_TEMPERATURE).isNotNull(), "null_temperature")
-        .when(member("fields", "struct<temperature: string>").isNotNull(), "no_temperature")
+        F.when(member("fields", field, as_type="string").isNotNull(), "not_numeric")
+        .when(member("fields", field).isNotNull(), f"null_{field}")
+        .when(is_object("fields"), f"no_{field}")
         .otherwise("no_fields")
     )
-    found = with_reading(on_topic(messages, topic), F.col("payload"), sensor=string_member("sensor"), kind=why_not)
+    sensor = string_member("sensor")
+    found = with_reading(on_topic(messages, topic), F.col("payload"), field, sensor=sensor, kind=why_not)
     return found.withColumn("kind", F.expr("if(reading IS NULL, coalesce(kind, 'not_json'), 'reading')"))
 
 
-def readings(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
+def readings(messages: DataFrame, topic: str = SENSOR_TOPIC, field: str = READING_FIELD) -> DataFrame:
     """The readings, copies included: ``msg_id``, ``site``, ``ts`` and ``reading``."""
-    found = with_reading(on_topic(messages, topic), F.col("payload"))
+    found = with_reading(on_topic(messages, topic), F.col("payload"), field)
     return found.select("msg_id", "site", "ts", "reading").where("reading IS NOT NULL")
 
 
@@ -80,7 +80,7 @@ def payload_audit(messages: DataFrame) -> DataFrame:
 
 def field_spreads(messages: DataFrame) -> DataFrame:
     """The range of every numeric member of ``fields`` per site and UTC hour."""
-    fields = F.map_entries(member("fields", "map<string, string>"))
+    fields = F.map_entries(member("fields", as_type="map<string, string>"))
     return (
         with_members(on_topic(messages, SENSOR_TOPIC), F.col("payload"), fields=fields)
         .select("msg_id", "site", "ts", "fields")
@@ -88,9 +88,8 @@ def field_spreads(messages: DataFrame) -> DataFrame:
         .select("site", floor_time("ts", HOUR).alias("hour_start"), F.inline("fields").alias("field_name", "text"))
         .withColumn("number", decimal_number("text"))
         .groupBy("site", "hour_start", "field_name")
-        .agg(F.count("number").alias("measurements"), F.min("number").alias("low"), F.max("number").alias("high"))
+        .agg(F.count("number").alias("measurements"), *value_range("number"))
         .where("measurements > 0")
-        .withColumn("spread", F.expr("high - low"))
     )
 
 

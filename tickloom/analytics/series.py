@@ -7,7 +7,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite, is_finite
+from tickloom.functions.numbers import finite, is_finite, value_range
 from tickloom.operators import settling, smoothing
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND, Convergence
@@ -31,13 +31,7 @@ def spread(rows: DataFrame, allowed_spread: float = ALLOWED_SPREAD) -> DataFrame
         rows.select("series_id", "pos", finite("kelvin").alias("kelvin"))
         .distinct()
         .groupBy("series_id")
-        .agg(
-            F.expr("count(kelvin) AS points"),
-            F.expr("count_if(kelvin IS NULL) AS skipped"),
-            F.expr("min(kelvin) AS low"),
-            F.expr("max(kelvin) AS high"),
-        )
-        .withColumn("spread", F.expr("high - low"))
+        .agg(F.expr("count(kelvin) AS points"), F.expr("count_if(kelvin IS NULL) AS skipped"), *value_range("kelvin"))
         .withColumn("flat", F.col("spread") < allowed_spread)
     )
 

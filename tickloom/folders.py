@@ -20,13 +20,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._resolve(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of files and folders that match a glob."""
-        return len(self._system.globStatus(self._resolve(pattern)) or ())
-
     def names(self, pattern: str) -> list[str]:
-        """The last path components of the files and folders that match a glob."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._resolve(pattern)) or ()]
+        """The last path components, in order, of the files and folders that match a glob."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
@@ -47,8 +48,11 @@ class Folder:
         if self.exists(new_name) or not self._system.rename(self._resolve(name), self._resolve(new_name)):
             raise FileExistsError(f"Could not move {self.path(name)} to {self.path(new_name)}")
 
-    def remove(self, name: str) -> None:
+    def remove(self, name: str = "") -> None:
         self._system.delete(self._resolve(name), True)
 
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._resolve(pattern)) or ()
+
     def _resolve(self, name: str):
         return self._path_class(self.path(name))

@@ -23,11 +23,16 @@ def with_members(df: DataFrame, text: Column, **columns: Column) -> DataFrame:
     return computed_once(computed_once(df, **{_PARSED: parsed}), only_if=intact, **columns).drop(_PARSED)
 
 
-def member(path: str, as_type: str = "variant") -> Column:
-    """The member at a dotted path; null if it is absent or cannot be read as that type."""
-    return F.try_variant_get(_PARSED, f"$[0].{path}", as_type)
+def member(*keys: str, as_type: str = "variant") -> Column:
+    """The member under the nested ``keys``; null if it is absent or cannot be read as that type."""
+    return F.try_variant_get(_PARSED, "$[0]" + "".join(f'["{key}"]' for key in keys), as_type)
 
 
-def string_member(path: str) -> Column:
-    """The member at a dotted path if it is a JSON string; else null."""
-    return F.when(F.schema_of_variant(member(path)) == "STRING", member(path, "string"))
+def string_member(*keys: str) -> Column:
+    """The member under the nested ``keys`` if it is a JSON string; else null."""
+    return F.when(F.schema_of_variant(member(*keys)) == "STRING", member(*keys, as_type="string"))
+
+
+def is_object(*keys: str) -> Column:
+    """Whether the member under the nested ``keys`` is a JSON object, which alone casts to any struct."""
+    return member(*keys, as_type="struct<_: string>").isNotNull()

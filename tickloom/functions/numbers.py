@@ -66,3 +66,9 @@ def tail_quantiles(value: Column | str) -> list[Column]:
     percents = (50, 90, 99)
     sketch = F.percentile_approx(value, [percent / 100 for percent in percents], 1000)
     return [sketch[i].alias(f"p{percent}") for i, percent in enumerate(percents)]
+
+
+def value_range(value: Column | str) -> list[Column]:
+    """The aggregates ``low``, ``high`` and their difference ``spread``."""
+    low, high = F.min(value), F.max(value)
+    return [low.alias("low"), high.alias("high"), (high - low).alias("spread")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics import calibration, coherence, sensors
-from tickloom.analytics.sensors import AVERAGED_READINGS, SENSOR_TOPIC
+from tickloom.analytics.sensors import AVERAGED_READINGS, READING_FIELD, SENSOR_TOPIC
 from tickloom.sinks.journal import Entry, Journal, Snapshot
 from tickloom.sources.tables import read_table
 
@@ -21,16 +21,18 @@ def write_checks(entry: Entry, checks: DataFrame, replace: bool = False) -> None
     entry.split(checks, F.expr("if(alarm, 'alarms', 'passed')"), tables, replace)
 
 
-def extract_readings(spark: SparkSession, *, messages: str, output: str, topic: str = SENSOR_TOPIC) -> Snapshot:
+def extract_readings(
+    spark: SparkSession, *, messages: str, output: str, topic: str = SENSOR_TOPIC, field: str = READING_FIELD
+) -> Snapshot:
     """Publish typed ``readings``, and in ``quarantine`` the sensor messages that are broken or unusable.
 
     Messages that simply report other fields belong in neither.
     """
     origin = ("msg_id", "site", "ts")
     found = (
-        sensors.classify_payloads(read_table(spark, messages, "sensor_messages"), topic)
+        sensors.classify_payloads(read_table(spark, messages, "sensor_messages"), topic, field)
         .selectExpr(*origin, "sensor", "reading", "kind", "if(reading IS NULL, payload, NULL) AS payload")
-        .where("kind != 'no_temperature'")
+        .where(F.col("kind") != f"no_{field}")
         .distinct()
     )
     tables = {"readings": (*origin, "sensor", "reading"), "quarantine": (*origin, "kind", "payload")}

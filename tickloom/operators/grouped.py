@@ -5,6 +5,8 @@ Here Spark shuffles and sorts the rows, and a kernel sees Arrow batches that spa
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +44,28 @@ def with_group_starts(
         yield batch, starts
 
 
+def runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The ranges of a batch's rows that belong to one group each; the first may continue a group."""
+    return pairwise([0, *(np.flatnonzero(starts[1:]) + 1).tolist(), len(starts)])
+
+
+def group_pieces(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each group, its rows as a stream of pieces, so that it need not fit in memory."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        group = 0
+        for batch, starts in with_group_starts(batches, by):
+            for start, end in runs(starts):
+                group += bool(starts[start])
+                yield group, batch[start:end]
+
+    return (map(itemgetter(1), pieces) for _, pieces in groupby(numbered(), itemgetter(0)))
+
+
 def map_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], kernel: Kernel, schema: StructType) -> DataFrame:
     """Run ``kernel(rows, bounds)`` over whole groups; group ``i`` is ``rows[bounds[i]:bounds[i + 1]]``.
 
-    A group is held in memory, so callers group by something of bounded size: a tile or a slice.
+    A group is held in memory, so callers group by something of bounded size: a tile or a small mesh.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

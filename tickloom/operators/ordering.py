@@ -49,6 +49,8 @@ class Cuts:
     positions: tuple[str, ...] = ()
     """As JSON, the key hash and order columns at which each further slice begins."""
     position_type: DataType | None = None
+    slice_rows: int = 0
+    """About how many rows a slice has."""
     flooded: bool = False
     """Whether the copies of a single row, which no cut can separate, would fill half a slice."""
 
@@ -77,14 +79,14 @@ class Ordering:
             return self
         spark = df.sparkSession
         rows = df.count() if rows is None else rows
-        slice_rows = max(min_slice_rows(spark), rows / min(_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES))
+        slice_rows = max(min_slice_rows(spark), rows // min(_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES))
         if rows <= slice_rows:
             return replace(self, cuts=Cuts())
         fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
         position = self._position()
         sample = df.select(*self.by, *self.order).sample(fraction, seed=0)
         positions = sample.select(position, F.to_json(position, _EXACT_TIMES))
-        return replace(self, cuts=_cut(positions, fraction * slice_rows))
+        return replace(self, cuts=_cut(positions, fraction, slice_rows))
 
     def without_copies(self) -> "Ordering":
         """The same ordering, for rows that are already distinct."""
@@ -172,8 +174,9 @@ class Ordering:
         return F.sort_array(F.from_json(listed, ArrayType(self.cuts.position_type), _EXACT_TIMES))
 
 
-def _cut(sample: DataFrame, per_slice: float) -> Cuts:
-    """Choose among sampled positions, given with their JSON, those about ``per_slice`` apart within a key."""
+def _cut(sample: DataFrame, fraction: float, slice_rows: int) -> Cuts:
+    """Choose among sampled positions, given with their JSON, those about ``slice_rows`` apart within a key."""
+    per_slice = fraction * slice_rows
     drawn = Counter(sample.collect())
     by_key = defaultdict(list)
     for (key_hash, *order), text in drawn:
@@ -186,4 +189,4 @@ def _cut(sample: DataFrame, per_slice: float) -> Cuts:
             key_hashes.append(key_hash)
             chosen += [positions[len(positions) * i // slices][1] for i in range(1, slices)]
     flooded = max(drawn.values(), default=0) > per_slice / 2
-    return Cuts(tuple(key_hashes), tuple(chosen), sample.schema[0].dataType, flooded)
+    return Cuts(tuple(key_hashes), tuple(chosen), sample.schema[0].dataType, slice_rows, flooded)

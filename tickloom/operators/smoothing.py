@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import floor_div
+from tickloom.functions.numbers import floor_div, value_range
 from tickloom.operators.grouped import map_groups, schema_with
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import next_row, previous_row, row_index, scan
@@ -101,8 +101,7 @@ def _rounds_needed(stepped: DataFrame, by: Sequence[str], done: int, allowed_spr
     return (
         stepped.select(*by, F.posexplode("_after").alias("_round", "_value"))
         .groupBy(*by, F.expr(f"_round + {done + 1} AS round_no"))
-        .agg(F.min("_value").alias("low"), F.max("_value").alias("high"))
-        .withColumn("spread", F.expr("high - low"))
+        .agg(*value_range("_value"))
         .withColumn("converged", F.col("spread") < allowed_spread)
         .withColumn("_stop", first_converged)
         .where("_stop IS NULL OR round_no <= _stop")

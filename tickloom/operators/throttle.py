@@ -1,48 +1,35 @@
-"""A per-key gate that passes some messages, holds the next few, releases them and starts again.
-
-While nothing is held, exempt messages pass uncounted and the others pass until ``pass_limit`` have;
-the next is held. From then on every message is held until ``hold_limit`` are, but at least two,
-and the last one releases them all. New limits apply at once, unless messages are being held.
+"""Running one :mod:`gate <tickloom.operators.gate>` per key over a table of events.
 
 Each decision depends on the one before, yet a busy key is still handled in parallel. Every slice
 works out the state it would end in for each state it could be entered in. Chaining those small
 tables gives every slice its true entry state, and the slices are then replayed independently.
+
+If a key's limits are so large or varied that a table would outgrow a slice, its slices are instead
+summarised by the compressed kinds of their events, which the chain jumps through. That is equally
+exact. No step holds more than one Arrow batch of events.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.grouped import map_groups, schema_with, sorted_groups, with_group_starts
+from tickloom.operators.gate import PASS, SETTING, Gate, Trace, possible_gates
+from tickloom.operators.grouped import group_pieces, runs, schema_with, sorted_groups, with_group_starts
 from tickloom.operators.ordering import SLICE, Ordering
 from tickloom.operators.ranking import top_rows
 
-EXEMPT, COUNTED, SETTING = range(3)
-PASS, HOLD, RELEASE = range(3)
+GATE_TYPE = f"struct<{', '.join(f'{field}: bigint' for field in Gate._fields)}>"
 
-# Beyond these, or if it has fewer events than states, a slice is summarised by the compressed kinds
-# of its events instead of by a table. The chain is exact either way.
+_ARROW_GATE = pa.struct([(field, pa.int64()) for field in Gate._fields])
 _MAX_TABULATED_SETTINGS = 64
 _MAX_TABULATED_STATES = 65_536
 
-
-class Gate(NamedTuple):
-    """The limits in force, the messages counted in this cycle, and the number being held."""
-
-    pass_limit: int = 2
-    hold_limit: int = 3
-    passed: int = 0
-    held: int = 0
-
-
-GATE_TYPE = f"struct<{', '.join(f'{field}: bigint' for field in Gate._fields)}>"
-_ARROW_GATE = pa.struct([(field, pa.int64()) for field in Gate._fields])
+StatesOf = Callable[[int], list[Gate] | None]
 
 
 def limits_setting(pass_limit: Column | str, hold_limit: Column | str) -> Column:
@@ -58,151 +45,100 @@ def run_gates(events: DataFrame, ordering: Ordering, initial: Gate = Gate()) ->
     most rows but never on a key's last.
     """
     ordering = ordering.balanced_on(events)
-    columns = events.columns
-    sliced = ordering.with_slice(events)
+    columns, slice_key = events.columns, (*ordering.by, SLICE)
+    sliced = ordering.with_slice(events).withColumn("_is_event", F.lit(True))
     if ordering.splits_keys:
-        entries = _entry_states(sliced.where(ordering.is_split()), ordering, initial)
-        entries = entries.withColumns({"kind": F.lit(SETTING), "_entry": F.lit(True)})
+        split = sliced.where(ordering.is_split()).withColumn("_hash", ordering.key_hash())
+        states_of = _states_by_key(split, ordering, initial)
+        entries = _entry_states(_summaries(split, ordering, states_of), ordering, states_of, initial)
+        entries = entries.withColumns({"kind": F.lit(SETTING), "_is_event": F.lit(False)})
         sliced = sliced.unionByName(entries, allowMissingColumns=True)
 
-    def replay(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.Table]:
-        trace = Trace.of(rows)
-        actions = np.full(len(rows), PASS, dtype=np.int8)
-        gates = [None] * len(rows)
-        for start, end in pairwise(bounds.tolist()):
-            gates[end - 1] = trace.run(initial, start, end, actions)
-        decided = rows.select(columns).append_column("action", pa.array(actions))
-        decided = decided.append_column("gate", pa.array(gates, _ARROW_GATE))
-        yield decided.filter(rows["_entry"].is_null()) if "_entry" in rows.column_names else decided
+    def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gate = initial
+        for batch, starts in with_group_starts(batches, slice_key):
+            trace, actions, gates = _trace(batch), np.full(len(batch), PASS, np.int8), [None] * len(batch)
+            for start, end in runs(starts):
+                gate = gates[end - 1] = trace.run(initial if starts[start] else gate, start, end, actions)
+            decided = batch.select(columns).append_column("action", pa.array(actions))
+            yield decided.append_column("gate", pa.array(gates, _ARROW_GATE)).filter(batch["_is_event"])
 
     schema = schema_with(sliced, columns, f"action tinyint, gate {GATE_TYPE}")
-    return map_groups(sliced, (*ordering.by, SLICE), ordering.order, replay, schema)
-
-
-class _Places:
-    """Where the events of one sort are, indexed so that any number can be skipped at once."""
-
-    def __init__(self, mask: np.ndarray):
-        self.before = memoryview(np.concatenate([[0], np.cumsum(mask)]))
-        self._places = memoryview(np.flatnonzero(np.append(mask, True)))
-        self._count = len(self._places) - 1
-
-    def find(self, start: int, skip: int) -> int:
-        """The place of the next one from ``start`` after skipping ``skip``; the end if there is none."""
-        return self._places[min(self.before[start] + skip, self._count)]
-
-
-class Trace:
-    """The kinds of a run of events, with the values of the settings among them."""
-
-    def __init__(self, kinds: np.ndarray, settings: list[dict]):
-        self.kinds, self.settings = kinds, settings
-        self._counted = _Places(kinds == COUNTED)
-        self._messages = _Places(kinds != SETTING)
-        self._changes = _Places(kinds == SETTING)
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "Trace":
-        return cls(rows["kind"].to_numpy().astype(np.int8), rows["setting"].drop_null().to_pylist())
-
-    def run(self, gate: Gate, at: int, end: int, actions: np.ndarray | None = None) -> Gate:
-        """The gate after the events from ``at`` to ``end``, jumping from one change of mode to the next."""
-        pass_limit, hold_limit, passed, held = gate
-        counted, messages, changes = self._counted, self._messages, self._changes
-        while at < end:
-            if held:
-                stop = min(messages.find(at, max(hold_limit, 2) - held - 1), end)
-                held += messages.before[stop] - messages.before[at]
-                if stop < end:
-                    passed = held = 0
-                if actions is not None:
-                    actions[at:stop] = HOLD
-                    actions[stop : min(stop + 1, end)] = RELEASE
-            else:
-                excess = counted.find(at, max(pass_limit - passed, 0))
-                stop = min(excess, changes.find(at, 0), end)
-                passed += counted.before[stop] - counted.before[at]
-                if stop == excess < end:
-                    passed, held = max(pass_limit, 0), 1
-                    if actions is not None:
-                        actions[stop] = HOLD
-                elif stop < end:
-                    pass_limit, hold_limit, restored, held = self.settings[changes.before[stop]].values()
-                    passed = max(passed, restored)
-            at = stop + 1
-        return Gate(pass_limit, hold_limit, passed, held)
-
-    def exits(self, gates: list[Gate]) -> list[Gate]:
-        """The gate at the end for each gate at the start. Runs that meet are followed only once."""
-        at = 0
-        while at < len(self.kinds):
-            end = min(4 * at + 16, len(self.kinds))
-            moved = {gate: self.run(gate, at, end) for gate in set(gates)}
-            gates, at = [moved[gate] for gate in gates], end
-        return gates
-
-
-def _possible_gates(settings: list[Gate], at_most: int = _MAX_TABULATED_STATES) -> list[Gate] | None:
-    """Every state that a key with these settings can be in; None if they are too many to tabulate."""
-    limits = sorted({(gate.pass_limit, gate.hold_limit) for gate in settings})
-    most = max(max(gate.pass_limit, gate.passed) for gate in settings)
-    size = sum(most + max(hold_limit, 2) for _, hold_limit in limits)
-    if len(settings) > _MAX_TABULATED_SETTINGS or size > min(at_most, _MAX_TABULATED_STATES):
-        return None
-    passing = [Gate(*pair, passed, 0) for pair in limits for passed in range(most + 1)]
-    holding = [Gate(*pair, max(pair[0], 0), held) for pair in limits for held in range(1, max(pair[1], 2))]
-    return passing + holding
-
-
-def _settings_by_key(events: DataFrame, ordering: Ordering, initial: Gate) -> dict[int, list[Gate]]:
-    """The settings of each split key, by its hash; just enough of them to tell if they are too many."""
-    distinct = events.where("setting IS NOT NULL").select("_hash", "setting").distinct()
+    return sorted_groups(sliced, slice_key, ordering.order).mapInArrow(replay, schema)
+
+
+def _trace(events: pa.RecordBatch) -> Trace:
+    return Trace(events["kind"].to_numpy(), [Gate(**setting) for setting in events["setting"].drop_null().to_pylist()])
+
+
+def _states_by_key(split: DataFrame, ordering: Ordering, initial: Gate) -> StatesOf:
+    """A function from a split key's hash to its possible states, or to None if they are too many."""
+    distinct = split.where("setting IS NOT NULL").select("_hash", "setting").distinct()
     settings = {key_hash: [initial] for key_hash in ordering.cuts.key_hashes}
     for row in top_rows(distinct, _MAX_TABULATED_SETTINGS, ["setting"], by=["_hash"]).collect():
         settings[row["_hash"]].append(Gate(*row["setting"]))
-    return settings
-
-
-def _entry_states(split: DataFrame, ordering: Ordering, initial: Gate) -> DataFrame:
+    complete = {key_hash: known for key_hash, known in settings.items() if len(known) <= _MAX_TABULATED_SETTINGS}
+    at_most = min(ordering.cuts.slice_rows, _MAX_TABULATED_STATES)
+    return lambda key_hash: possible_gates(complete[key_hash], at_most) if key_hash in complete else None
+
+
+def _summaries(split: DataFrame, ordering: Ordering, states_of: StatesOf) -> DataFrame:
+    """Per slice, one row of ``exits`` by entry state, or else numbered pieces of ``kinds`` and ``changes``."""
+    slice_key, label = ordering.group, [*ordering.group, "_hash"]
+    details = pa.schema(
+        {"piece": pa.int32(), "exits": pa.list_(pa.int32()), "kinds": pa.binary(), "changes": pa.list_(_ARROW_GATE)}
+    )
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in group_pieces(batches, slice_key):
+            first = next(pieces)
+            owner, states = first.select(label)[:1], states_of(first["_hash"][0].as_py())
+            pieces = chain([first], pieces)
+            for row in [_exit_table(pieces, states)] if states else _compressed(pieces):
+                summary = pa.RecordBatch.from_pylist([row], details)
+                yield pa.RecordBatch.from_arrays([*owner.columns, *summary.columns], [*label, *details.names])
+
+    narrow = sorted_groups(split, slice_key, ordering.order).select(*label, "kind", "setting")
+    added = f"piece int, exits array<int>, kinds binary, changes array<{GATE_TYPE}>"
+    return narrow.mapInArrow(summarise, schema_with(split, label, added))
+
+
+def _exit_table(pieces: Iterable[pa.RecordBatch], states: list[Gate]) -> dict:
+    number = {gate: i for i, gate in enumerate(states)}
+    origins = {gate: [i] for gate, i in number.items()}
+    for piece in pieces:
+        origins = _trace(piece).run_all(origins, 0, len(piece))
+    exits = np.empty(len(states), np.int32)
+    for gate, entered in origins.items():
+        exits[entered] = number[gate]
+    return {"piece": 0, "exits": exits}
+
+
+def _compressed(pieces: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for number, piece in enumerate(pieces):
+        kinds = zlib.compress(piece["kind"].to_numpy().astype(np.int8))
+        yield {"piece": number, "kinds": kinds, "changes": piece["setting"].drop_null().to_pylist()}
+
+
+def _entry_states(summaries: DataFrame, ordering: Ordering, states_of: StatesOf, initial: Gate) -> DataFrame:
     """As ``setting``, the state in which each slice but a key's first is entered."""
-    by = ordering.by
-    slice_key = [*by, SLICE]
-    split = split.select(*slice_key, *ordering.order, "kind", "setting", ordering.key_hash().alias("_hash"))
-    settings = _settings_by_key(split, ordering, initial)
-
-    def summarise(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.Table]:
-        for start, end in pairwise(bounds):
-            trace = Trace.of(rows[start:end])
-            exits = kinds = changes = None
-            if gates := _possible_gates(settings[rows["_hash"][start].as_py()], at_most=end - start):
-                number = {gate: i for i, gate in enumerate(gates)}
-                exits = [number[gate] for gate in trace.exits(gates)]
-            else:
-                kinds, changes = zlib.compress(trace.kinds.tobytes()), trace.settings
-            yield (
-                rows.select([*slice_key, "_hash"])
-                .slice(start, 1)
-                .append_column("exits", pa.array([exits], pa.list_(pa.int32())))
-                .append_column("kinds", pa.array([kinds], pa.binary()))
-                .append_column("changes", pa.array([changes], pa.list_(_ARROW_GATE)))
-            )
-
-    def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gate, gates = initial, None
+    by, slice_key = ordering.by, list(ordering.group)
+
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gate, states = initial, None
         for batch, starts in with_group_starts(batches, by):
             entries = []
-            for i, first_slice in enumerate(starts):
-                if first_slice:
-                    gate, gates = initial, _possible_gates(settings[batch["_hash"][i].as_py()])
-                entries.append(None if first_slice else gate)
-                if batch["exits"][i].is_valid:
-                    gate = gates[batch["exits"][i][gates.index(gate)].as_py()]
+            for i, new_key in enumerate(starts):
+                if new_key:
+                    gate, states = initial, states_of(batch["_hash"][i].as_py())
+                entries.append(None if new_key or batch["piece"][i].as_py() else gate)
+                if states:
+                    gate = states[batch["exits"][i][states.index(gate)].as_py()]
                 else:
-                    kinds = np.frombuffer(zlib.decompress(batch["kinds"][i].as_py()), dtype=np.int8)
-                    gate = Trace(kinds, batch["changes"][i].as_py()).run(gate, 0, len(kinds))
+                    kinds = np.frombuffer(zlib.decompress(batch["kinds"][i].as_py()), np.int8)
+                    changes = [Gate(**setting) for setting in batch["changes"][i].as_py()]
+                    gate = Trace(kinds, changes).run(gate, 0, len(kinds))
             yield batch.select(slice_key).append_column("setting", pa.array(entries, _ARROW_GATE))
 
-    summary = schema_with(split, [*slice_key, "_hash"], f"exits array<int>, kinds binary, changes array<{GATE_TYPE}>")
-    summaries = sorted_groups(map_groups(split, slice_key, ordering.order, summarise, summary), by, [SLICE])
-    entered = summaries.mapInArrow(chain, schema_with(split, slice_key, f"setting {GATE_TYPE}"))
-    return entered.where("setting IS NOT NULL")
+    schema = schema_with(summaries, slice_key, f"setting {GATE_TYPE}")
+    return sorted_groups(summaries, by, [SLICE, "piece"]).mapInArrow(follow, schema).where("setting IS NOT NULL")

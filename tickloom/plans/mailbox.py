@@ -31,8 +31,7 @@ def throttle_exempt(spark: SparkSession, folder: str) -> DataFrame:
 
 def mailbox_throttle(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that the streaming throttle lets through while limits change around them."""
-    replay = Replay(spark, folder, "mailbox_messages", "mailbox_limits", by="ts")
-    job = MailboxThrottle(
-        spark, messages=replay.inbox("mailbox_messages"), limits=replay.inbox("mailbox_limits"), output=workspace(spark)
-    )
-    return job.consume(replay).read("delivered").select("mail_id", "recipient", "outcome", "released_by")
+    with Replay(spark, folder, "mailbox_messages", "mailbox_limits", by="ts") as replay:
+        inboxes = {"messages": replay.inbox("mailbox_messages"), "limits": replay.inbox("mailbox_limits")}
+        job = MailboxThrottle(spark, output=workspace(spark), **inboxes).consume(replay)
+    return job.read("delivered").select("mail_id", "recipient", "outcome", "released_by")

@@ -16,8 +16,8 @@ def _heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replayed[Job](job: type[Job], spark: SparkSession, folder: str, by: str, parts: int = 2, **settings) -> Job:
-    replay = Replay(spark, folder, "heartbeats", by=by, parts=parts)
-    return job(spark, heartbeats=replay.inbox("heartbeats"), output=workspace(spark), **settings).consume(replay)
+    with Replay(spark, folder, "heartbeats", by=by, parts=parts) as replay:
+        return job(spark, heartbeats=replay.inbox("heartbeats"), output=workspace(spark), **settings).consume(replay)
 
 
 def latest_parent(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,10 +137,10 @@ def gateway_node_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def wall_clock_missing_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The first alerts after the whole feed has stopped. The sweeps are triggered without waiting."""
-    replay = Replay(spark, folder, "heartbeats", by="landed_at", parts=1)
-    monitor = WallClockMonitor(spark, heartbeats=replay.inbox("heartbeats"), output=workspace(spark))
-    for _ in replay:
-        monitor.drain()
-    for _ in range(monitor.max_missed):
-        monitor.drain()
+    with Replay(spark, folder, "heartbeats", by="landed_at", parts=1) as replay:
+        monitor = WallClockMonitor(spark, heartbeats=replay.inbox("heartbeats"), output=workspace(spark))
+        for _ in replay:
+            monitor.drain()
+        for _ in range(monitor.max_missed):
+            monitor.drain()
     return monitor.read("alerts").drop("swept_at")

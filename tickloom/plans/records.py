@@ -14,8 +14,8 @@ from tickloom.streaming.records import GlobalSumForwarder, KeyedSumForwarder, To
 
 
 def _replayed[Job](job: type[Job], spark: SparkSession, folder: str) -> Job:
-    replay = Replay(spark, folder, "topic_records", by="ts")
-    return job(spark, topic=replay.inbox("topic_records"), output=workspace(spark)).consume(replay)
+    with Replay(spark, folder, "topic_records", by="ts") as replay:
+        return job(spark, topic=replay.inbox("topic_records"), output=workspace(spark)).consume(replay)
 
 
 def global_count_sums(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,16 +63,16 @@ def topic_archive_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
 
 def broker_sum_forwarder(spark: SparkSession, folder: str) -> DataFrame:
     """What consumers of the two output topics receive when both forwarders share one input topic."""
-    replay = Replay(spark, folder, "topic_records", by="ts")
-    topic = replay.inbox("topic_records")
-    forwarders = [
-        forwarder(spark, topic=topic, output=workspace(spark), group=group, forward_to=workspace(spark))
-        for group, forwarder in {"global": GlobalSumForwarder, "keyed": KeyedSumForwarder}.items()
-    ]
-    for job in forwarders:
-        job.open()
-    for _ in replay:
-        run_together(spark, [job.drain for job in forwarders])
+    with Replay(spark, folder, "topic_records", by="ts") as replay:
+        topic = replay.inbox("topic_records")
+        forwarders = [
+            forwarder(spark, topic=topic, output=workspace(spark), group=group, forward_to=workspace(spark))
+            for group, forwarder in {"global": GlobalSumForwarder, "keyed": KeyedSumForwarder}.items()
+        ]
+        for job in forwarders:
+            job.open()
+        for _ in replay:
+            run_together(spark, [job.drain for job in forwarders])
     whole, keyed = (FolderTopic(job.forward_to).sent(spark).withColumn("sums", F.lit(job.group)) for job in forwarders)
     received = decode_int32("wire_value").alias("total")
     return whole.unionByName(keyed).select("sums", "record_key", "window_no", received, "wrapped")

@@ -29,14 +29,14 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_landed[Job](job: type[Job], spark: SparkSession, folder: str, file_format: str = "parquet") -> Job:
-    replay = Replay(spark, folder, "sensor_messages", by="landed_at", file_format=file_format)
-    return job(spark, messages=replay.inbox("sensor_messages"), output=workspace(spark)).consume(replay)
+    with Replay(spark, folder, "sensor_messages", by="landed_at", file_format=file_format) as replay:
+        return job(spark, messages=replay.inbox("sensor_messages"), output=workspace(spark)).consume(replay)
 
 
 def _alarms(monitor: type[CoherenceMonitor], spark: SparkSession, folder: str) -> DataFrame:
-    replay = Replay(spark, folder, "sensor_messages", "weather_polls", by="ts")
-    inboxes = {"messages": replay.inbox("sensor_messages"), "polls": replay.inbox("weather_polls")}
-    return monitor(spark, output=workspace(spark), **inboxes).consume(replay).read("alarms")
+    with Replay(spark, folder, "sensor_messages", "weather_polls", by="ts") as replay:
+        inboxes = {"messages": replay.inbox("sensor_messages"), "polls": replay.inbox("weather_polls")}
+        return monitor(spark, output=workspace(spark), **inboxes).consume(replay).read("alarms")
 
 
 def extract_readings(spark: SparkSession, folder: str) -> DataFrame:

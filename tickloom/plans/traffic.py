@@ -33,8 +33,8 @@ def _stored(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def _replayed[Job](job: type[Job], spark: SparkSession, folder: str, **settings) -> Job:
-    replay = Replay(spark, folder, "page_visits", by="landed_at")
-    return job(spark, visits=replay.inbox("page_visits"), output=workspace(spark), **settings).consume(replay)
+    with Replay(spark, folder, "page_visits", by="landed_at") as replay:
+        return job(spark, visits=replay.inbox("page_visits"), output=workspace(spark), **settings).consume(replay)
 
 
 def access_counts(spark: SparkSession, folder: str) -> DataFrame:

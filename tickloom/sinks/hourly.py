@@ -31,7 +31,7 @@ class HourlyTable:
             raise ValueError(f"The input lacks the required columns {lacking}")
         patterns = ["*/" * len(self.outer) + f"ts_date={hour.ts_date}/ts_hour={hour.ts_hour}" for hour in hours]
         new = placed.distinct()
-        if touched := [self._folder.path(pattern) for pattern in patterns if self._folder.count(pattern)]:
+        if touched := [self._folder.path(pattern) for pattern in patterns if self._folder.last_name(pattern)]:
             stored = rows.sparkSession.read.schema(rows.select(self.key).schema).parquet(*touched)
             new = new.join(stored, self.key, "left_anti")
         new.write.mode("append").partitionBy(*self.outer, "ts_date", "ts_hour").parquet(self._folder.root)

@@ -172,13 +172,13 @@ class Journal:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._entries = self._folder.count("entry-*")
+        self._entries = self._list_entries()
         self._own_state: dict[str, list[str]] = defaultdict(list)
 
     def snapshot(self, spark: SparkSession | None = None) -> Snapshot:
         """A consistent view of everything committed so far."""
-        while self._folder.exists(_entry_name(self._entries)):
-            self._entries = self._folder.count("entry-*")
+        if self._folder.exists(_entry_name(self._entries)):
+            self._entries = self._list_entries()
         return Snapshot(spark or self.spark, self._folder, self._entries)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
@@ -204,6 +204,10 @@ class Journal:
         self._entries = entry.before.entries + 1
         self._clear_old_state(entry)
 
+    def _list_entries(self) -> int:
+        newest = self._folder.last_name("entry-*")
+        return int(newest.removeprefix("entry-")) + 1 if newest else 0
+
     def _clear_old_state(self, entry: Entry) -> None:
         """Remove superseded state, but only versions that this very object wrote."""
         for table in entry.state:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ class Replay:
     """Delivers every row of some stored tables, unchanged, to inbox folders in ``parts`` instalments.
 
     All tables are cut at the same values of the time column ``by``, so they arrive together and in
-    that order. Iterating makes one instalment visible at a time.
+    that order. Iterating makes one instalment visible at a time. The inboxes are copies that the
+    replay makes for itself, and they last until its ``with`` block ends.
     """
 
     def __init__(
@@ -26,8 +28,14 @@ class Replay:
         self.spark, self.by, self.parts, self.file_format = spark, by, parts, file_format
         self._tables = {table: load(spark, folder, table) for table in tables}
         self._space = Folder(spark, workspace(spark))
-        for table in tables:
+
+    def __enter__(self) -> Self:
+        for table in self._tables:
             self._space.create(table)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._space.remove()
 
     def inbox(self, table: str) -> str:
         """The folder in which the table's instalments appear."""

@@ -7,7 +7,7 @@ same sliced operators as stored data, so a busy key is spread out and a stream a
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, fields
 from functools import cached_property
 from typing import ClassVar, NamedTuple, Self
 
@@ -66,13 +66,18 @@ class StreamJob(ABC):
         return self.journal.read(table)
 
     def open(self) -> None:
-        """Run :meth:`begin` if this is a new job."""
+        """Run :meth:`begin` if this is a new job; else make sure that it can be resumed as configured."""
         snapshot = self.journal.snapshot()
-        if snapshot.marks.get("finished"):
-            raise RuntimeError(f"The job at {self.root} was finished and takes no more input")
+        # Stored state means something else under other sizes and periods.
+        numbers = {f.name: str(getattr(self, f.name)) for f in fields(self) if f.type in (int, float, timedelta)}
         if not snapshot.entries:
             with self.journal.entry() as entry:
+                entry.marks["settings"] = numbers
                 self.begin(entry)
+        elif snapshot.marks.get("finished"):
+            raise RuntimeError(f"The job at {self.root} was finished and takes no more input")
+        elif snapshot.marks.get("settings") != numbers:
+            raise ValueError(f"The job at {self.root} began with {snapshot.marks.get('settings')}, not {numbers}")
 
     def start(self, **trigger) -> StreamingQuery:
         """Start processing in the background, with the arguments of Spark's ``trigger``."""

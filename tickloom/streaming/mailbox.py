@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.mailbox import EVENTS, LIMITS_SIDE, MESSAGE_SIDE, limit_events, message_events, outcomes
+from tickloom.operators.gate import SETTING, Gate
 from tickloom.operators.ranking import last_row
-from tickloom.operators.throttle import SETTING, Gate, run_gates
+from tickloom.operators.throttle import run_gates
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import read_stream
 from tickloom.streaming.job import StreamJob, new_arrivals

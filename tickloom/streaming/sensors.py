@@ -125,24 +125,23 @@ class OrderedMovingAverage(StreamJob):
         return read_stream(self.spark, self.messages, "sensor_messages")
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        count, horizon = rows.agg(F.count("*"), F.unix_micros(F.max("landed_at")) - micros(self.lateness)).first()
+        horizon = rows.agg(F.unix_micros(F.max("landed_at")) - micros(self.lateness)).first()[0]
         emitted = _before(entry.marks.get("horizon"))
         settled = _before(raise_mark(entry, "horizon", horizon))
         late = longer_than("ts", "landed_at", self.lateness) | emitted
         entry.append("late", rows.where(late).distinct())
 
         known = entry.cache(entry.with_stored("readings", sensors.readings(rows.where(~late))).distinct())
-        entry.append("averages", self._averages(known.where(settled), rows, count).where(~emitted))
+        entry.append("averages", self._averages(known.where(settled)).where(~emitted))
         recent = last_rows(known.where(settled), self.length, MESSAGE_ORDER, by=["site"]).drop("place")
         entry.carry("readings", recent.unionByName(known.where(~settled)))
 
     def end(self, entry: Entry) -> None:
         known = entry.before.read("readings")
-        entry.append("averages", self._averages(known, known).where(~_before(entry.marks["horizon"])))
+        entry.append("averages", self._averages(known).where(~_before(entry.marks["horizon"])))
 
-    def _averages(self, found: DataFrame, like: DataFrame, count: int | None = None) -> DataFrame:
-        ordering = sensors.PER_SITE.without_copies().balanced_on(like, count)
-        return sensors.with_moving_average(found, ordering, self.length).drop("reading")
+    def _averages(self, found: DataFrame) -> DataFrame:
+        return sensors.with_moving_average(found, sensors.PER_SITE.without_copies(), self.length).drop("reading")
 
 
 def _before(horizon: int | None) -> Column:
