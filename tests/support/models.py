@@ -41,6 +41,18 @@ def replay_registries(heartbeats: Iterable[tuple], capacity: int, max_missed: in
     return decisions, sweeps
 
 
+def registry_log(heartbeats: list[tuple], capacity: int, max_missed: int = 3) -> list[tuple]:
+    """The id, event, slot and evicted node of each heartbeat that changes a registry or is turned away."""
+    reported, stored, log = {beat[0]: beat[3] for beat in heartbeats}, {}, []
+    for beat_id, gateway, node, outcome, slot, evicted in replay_registries(heartbeats, capacity, max_missed)[0]:
+        if outcome != "known":
+            log.append((beat_id, outcome, slot, evicted))
+        elif stored[gateway, node] != reported[beat_id]:
+            log.append((beat_id, "parent_updated", slot, None))
+        stored[gateway, node] = reported[beat_id]
+    return log
+
+
 def replay_gate(events: Iterable, pass_limit: int = 2, hold_limit: int = 3) -> list[str | None]:
     """What happens to each event: a pair is new limits, ``True`` a counted message, ``False`` an exempt one."""
     fates, counted, waiting = [], 0, 0

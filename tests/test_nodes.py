@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.inputs import at, frame, stored_rows
-from tests.support.models import replay_registries
+from tests.support.models import registry_log, replay_registries
 from tickloom.analytics import nodes
 from tickloom.operators.liveness import Sweep
 from tickloom.plans import mesh
@@ -64,6 +64,11 @@ def test_tight_registries_match_a_replay(spark, awkward, capacity, max_missed):
     assert_same_rows(admitted, decisions)
 
 
+def test_event_log_matches_a_replay(setting):
+    logged = mesh.gateway_event_log(*setting).select("beat_id", "event", "slot", "evicted")
+    assert_same_rows(logged, registry_log(stored_rows(setting[1], "heartbeats"), 10))
+
+
 def test_capacity_report_matches_three_replays(setting):
     expected = []
     for capacity in (10, 20, 50):

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.inputs import Inbox, cut_between_copies, stored_rows
-from tests.support.models import replay_registries
+from tests.support.models import registry_log, replay_registries
 from tickloom import streaming
 from tickloom.plans import mailbox_sql, mesh_sql, records_sql, sensors_sql, traffic_sql
 from tickloom.sinks.journal import Entry
@@ -117,13 +117,8 @@ def test_job_matches_its_sql(case, spark, awkward, tmp_path, monkeypatch):
 def test_gateway_monitor_matches_a_replay(spark, awkward, tmp_path, monkeypatch):
     settings = {"capacity": 4, "max_missed": 2}
     job = run_roughly(streaming.GatewayMonitor, spark, awkward, BEATS, IN_TIME, tmp_path, monkeypatch, **settings)
-    decisions, sweeps = replay_registries(stored_rows(awkward, "heartbeats"), **settings)
-    moved = set(run_sql(f"{mesh_sql.LABELLED_BEATS} WHERE kind = 'updated'", awkward)["beat_id"].to_pylist())
-    logged = [
-        (beat_id, "parent_updated" if outcome == "known" else outcome, slot, evicted)
-        for beat_id, _, _, outcome, slot, evicted in decisions
-        if outcome != "known" or beat_id in moved
-    ]
+    beats = stored_rows(awkward, "heartbeats")
+    sweeps, logged = replay_registries(beats, **settings)[1], registry_log(beats, **settings)
     assert_same_rows(job.read("log").select("beat_id", "event", "slot", "evicted"), logged)
     assert_same_rows(job.read("live"), [sweep for sweep in sweeps if sweep[-1]])
     assert_same_rows(job.read("missing"), [sweep for sweep in sweeps if not sweep[-1]])

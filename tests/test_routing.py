@@ -65,3 +65,11 @@ def test_descendants(meshes):
         for gateway, node, _ in paths
     ]
     assert_same_rows(routing.descendants(*meshes), expected)
+
+
+def test_a_large_mesh_in_which_nothing_is_left_to_walk(slicing_spark):
+    edges = slicing_spark.range(40).selectExpr("'g' AS gateway", "string(id) AS node", "'g' AS parent")
+    mesh = edges, SCOPE, routing.large_gateways(edges)
+    assert routing.routes(*mesh).where("hops = 1").count() == 40
+    assert routing.descendants(*mesh).where("descendants = 0").count() == 40
+    assert routing.loops(*mesh).isEmpty()

@@ -57,8 +57,9 @@ def test_a_full_round_matches_stepping(setting):
 
 
 def test_rounds_until_convergence_match_stepping(setting):
-    expected, _ = converge(setting[1], 1000, 0.001, 5)
-    assert_same_rows(plans.smooth_until_converged(*setting), expected)
+    rounds, final = converge(setting[1], 1000, 0.001, 5)
+    assert_same_rows(plans.smooth_until_converged(*setting), rounds)
+    assert_same_rows(plans.converged_series_points(*setting), final)
 
 
 def test_job_stops_each_series_at_its_own_round_across_shuffles(either_spark, awkward, tmp_path):
@@ -81,6 +82,14 @@ def test_job_stops_each_series_at_its_own_round_across_shuffles(either_spark, aw
     assert_same_rows(stored.read("set_aside").drop("kelvin"), everything - {point[:2] for point in final})
 
 
+def test_a_long_v_shape_takes_hundreds_of_rounds_as_foreseen(spark):
+    values = np.abs(np.linspace(-50, 50, 1000))
+    needed = rounds_until_flat(values)
+    rounds = tuples(series.converge(points(spark, values), max_rounds=5000).rounds.select("round_no", "converged"))
+    assert needed > 500 and rounds == [(number, number == needed) for number in range(1, needed + 1)]
+    assert series.outlook(points(spark, values)).first().rounds == pytest.approx(needed, rel=0.05)
+
+
 @pytest.mark.parametrize("length", [2, 3, 10, 200])
 def test_cosines_are_orthogonal_eigenvectors_of_a_step(length):
     angle, phase, norm = cosine_modes(length, length)

@@ -1,6 +1,7 @@
 """Side outputs, start positions and state of the streaming jobs. All messages are made up."""
 
 import json
+import shutil
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -59,6 +60,14 @@ def test_a_job_refuses_to_resume_with_another_window_size(spark, tmp_path, outpu
         streaming.GlobalSumForwarder(spark, topic=topic.path, output=output, size=5).drain()
 
 
+def test_a_job_refuses_to_resume_without_its_checkpoint(spark, tmp_path, output):
+    topic = Inbox(tmp_path, "topic_records")
+    feed(streaming.TopicArchive(spark, topic=topic.path, output=output), topic, records([1]))
+    copied = shutil.copytree(output, tmp_path / "copied", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streaming.TopicArchive(spark, topic=topic.path, output=str(copied)).drain()
+
+
 def test_values_of_wrong_length_are_rejected_once_and_fill_a_place(spark, tmp_path, output):
     topic = Inbox(tmp_path, "topic_records")
     job = streaming.GlobalSumForwarder(spark, topic=topic.path, output=output, size=3)

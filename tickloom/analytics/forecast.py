@@ -16,20 +16,24 @@ _WEIGHT_STEPS = 10
 _BLEND = "weights.previous * previous + weights.median * median + weights.mean * mean"
 
 
-def minute_counts(visits: DataFrame, pages: Sequence[int], first: int, last: int) -> DataFrame:
-    """The ``visits`` to each page in every ``minute`` numbered ``first`` to ``last``, with the predictors."""
+def minute_counts(visits: DataFrame, pages: Sequence[int], wanted: range) -> DataFrame:
+    """The ``visits`` to each page in a numbered ``minute``, with the predictors from the minutes before.
+
+    A minute in which all of these are 0 says nothing about the weights, and is listed only if ``wanted``.
+    """
     counted = visits.where(F.col("page").isin(pages)).groupBy("page", period_no("ts").alias("minute")).count()
-    minutes = visits.sparkSession.range(first, last + 1).toDF("minute")
-    grid = minutes.withColumn("page", F.explode(F.lit(list(pages)).cast("array<bigint>")))
-    earlier = [f"lag(visits, {n}, 0) OVER (PARTITION BY page ORDER BY minute) AS ago_{n}" for n in range(1, 5)]
+    minutes = visits.sparkSession.range(wanted.start, wanted.stop).selectExpr("id AS minute", "0L AS count")
+    listed = minutes.withColumn("page", F.explode(F.lit(list(pages)).cast("array<bigint>")))
     return (
-        grid.join(counted, ["page", "minute"], "left")
-        .selectExpr("page", "minute", "zeroifnull(count) AS visits")
-        .selectExpr("*", *earlier)
+        counted.where("minute IS NOT NULL")
+        .unionByName(listed)
+        .selectExpr("*", "explode(sequence(0, 4)) AS ago")
+        .groupBy("page", F.expr("minute + ago AS minute"))
+        .agg(*(F.expr(f"sum(if(ago = {n}, count, 0)) AS ago_{n}") for n in range(5)))
         .selectExpr(
             "page",
             "minute",
-            "visits",
+            "ago_0 AS visits",
             "ago_1 AS previous",
             "sort_array(array(ago_1, ago_2, ago_3))[1] AS median",
             "(ago_1 + ago_2 + ago_3 + ago_4) / 4 AS mean",

@@ -133,6 +133,21 @@ def admissions(heartbeats: DataFrame, capacity: int = CAPACITY, sweep: Sweep = S
     return decided.select("beat_id", *NODE, "outcome", "slot", "evicted")
 
 
+def registry_log(heartbeats: DataFrame, capacity: int = CAPACITY, sweep: Sweep = Sweep()) -> DataFrame:
+    """The :func:`registry_events` of a stored log."""
+    ordering = timeline_ordering(heartbeats)
+    return registry_events(admit(heartbeats.select(*BEAT), ordering, capacity, sweep, before=previous_row("parent")))
+
+
+def registry_events(decided: DataFrame) -> DataFrame:
+    """The heartbeats worth logging, each as an ``event``: registered, replaced, rejected or parent_updated.
+
+    ``decided`` has each heartbeat's admission, and the parent of the node's heartbeat ``before`` it.
+    """
+    event = "if(outcome = 'known', 'parent_updated', outcome) AS event"
+    return decided.where(f"outcome != 'known' OR {_PARENT_CHANGED}").selectExpr(*BEAT, event, "slot", "evicted")
+
+
 def capacity_report(
     heartbeats: DataFrame, capacities: Sequence[int] = (10, 20, 50), sweep: Sweep = Sweep()
 ) -> DataFrame:

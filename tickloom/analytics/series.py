@@ -12,6 +12,7 @@ from tickloom.operators import settling, smoothing
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND, Convergence
 
+MAX_ROUNDS = 5
 ALONG_SERIES = Ordering(("series_id",), ("pos",), copies=True)
 
 
@@ -37,7 +38,10 @@ def spread(rows: DataFrame, allowed_spread: float = ALLOWED_SPREAD) -> DataFrame
 
 
 def converge(
-    rows: DataFrame, max_rounds: int, steps_per_round: int = STEPS_PER_ROUND, allowed_spread: float = ALLOWED_SPREAD
+    rows: DataFrame,
+    max_rounds: int = MAX_ROUNDS,
+    steps_per_round: int = STEPS_PER_ROUND,
+    allowed_spread: float = ALLOWED_SPREAD,
 ) -> Convergence:
     """Smooth every series until it is flat, or for at most ``max_rounds``."""
     return smoothing.smooth_until(usable(rows), "kelvin", ALONG_SERIES, max_rounds, steps_per_round, allowed_spread)

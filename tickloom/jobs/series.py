@@ -15,7 +15,7 @@ def smooth_until_converged(
     output: str,
     steps_per_round: int = STEPS_PER_ROUND,
     allowed_spread: float = ALLOWED_SPREAD,
-    max_rounds: int = 5,
+    max_rounds: int = series.MAX_ROUNDS,
 ) -> Snapshot:
     """Smooth every series until it is flat, or for at most ``max_rounds``.
 

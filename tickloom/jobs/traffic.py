@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics import forecast, traffic
 from tickloom.analytics.traffic import TOP_PAGES, TopPages
-from tickloom.functions.clock import MINUTE, floor_time, period_no, period_start, utc_date
+from tickloom.functions.clock import MINUTE, floor_time, period_start, utc_date
+from tickloom.operators.ticks import closing_tick
 from tickloom.session import materialize
 from tickloom.sinks.journal import Journal, Snapshot
 from tickloom.sources.tables import read_table
@@ -60,13 +61,13 @@ def forecast_visits(spark: SparkSession, *, history: str, visits: str, output: s
     """Publish a ``model`` fitted before the last ``test_minutes``, its ``forecasts`` for them and their ``quality``."""
     top = TopPages.of(read_table(spark, history, "access_log"))
     stored = read_table(spark, visits, "page_visits")
-    first, last = stored.agg(period_no(F.min("ts")), period_no(F.max("ts"))).first()
-    pages, first, last = ([], 0, 0) if last is None else (top.pages, first, last)
-    test_from = last - test_minutes + 1
-    counts = materialize(forecast.minute_counts(stored, pages, min(first, test_from), last))
+    end = closing_tick(stored)
+    held_out = range(end - test_minutes, end)
+    pages = [] if stored.where("ts IS NOT NULL").isEmpty() else top.pages
+    counts, minute = materialize(forecast.minute_counts(stored, pages, held_out)), F.col("minute")
 
     journal = Journal(spark, output)
-    model = journal.publish(model=forecast.fit(counts.where(F.col("minute") < test_from))).read("model")
-    tested = forecast.predict(model, counts.where(F.col("minute") >= test_from))
+    model = journal.publish(model=forecast.fit(counts.where(minute < held_out.start))).read("model")
+    tested = forecast.predict(model, counts.where((minute >= held_out.start) & (minute < held_out.stop)))
     forecasts = tested.select("page", period_start("minute").alias("minute_start"), "visits", "forecast")
     return journal.publish(forecasts=forecasts, quality=forecast.quality(tested))

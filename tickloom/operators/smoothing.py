@@ -27,7 +27,9 @@ ALLOWED_SPREAD = 0.001
 
 _MIN_TILE = 1024
 _TILE_TO_OVERLAP = 8
-_MAX_STEPS_PER_SHUFFLE = 8000
+_ROUNDS_PER_SHUFFLE = 8
+_STEPS_PER_SHUFFLE = 8000
+_VALUES_IN_A_SMALL_PASS = 4_000_000
 _CELLS_IN_CACHE = 16_384
 
 
@@ -70,38 +72,38 @@ def smooth_until(
 ) -> Convergence:
     """Smooth each series round by round until its spread is strictly below ``allowed_spread``.
 
-    Several rounds share one shuffle; series that have converged take no part in the next.
+    Several rounds share one shuffle, and ever more once few points are left; series that have
+    converged take no part in the next. The ordering needs a key, if only a constant one.
     """
     if max_rounds < 1 or steps_per_round < 1:
         raise ValueError("Smoothing needs at least one round of at least one step")
     by, ordering = ordering.by, ordering.balanced_on(points)
     identity = (*by, *ordering.order)
     active = scan(points.select(*identity, F.col(value).alias("smoothed")), ordering, _index=row_index())
-    at_once = max(1, _MAX_STEPS_PER_SHUFFLE // steps_per_round)
-    finished, reports = [], []
-    for done in range(0, max_rounds, at_once):
-        rounds = min(at_once, max_rounds - done)
-        stepped = materialize(_after_each_round(active, "smoothed", by, "_index", steps_per_round, rounds))
-        report = materialize(_rounds_needed(stepped, by, done, allowed_spread))
-        reports.append(report)
-        stops = report.where(f"converged OR round_no = {done + rounds}").select(*by, "round_no", "converged")
-        stopped = ordering.attach(stepped, stops).withColumn("smoothed", F.expr(f"_after[round_no - {done + 1}]"))
-        if done + rounds == max_rounds or stops.where("NOT converged").isEmpty():
-            finished.append(stopped)
-            break
-        finished.append(stopped.where("converged"))
+    usual = max(1, min(_ROUNDS_PER_SHUFFLE, _STEPS_PER_SHUFFLE // steps_per_round))
+    finished, reports, done, planned = [], [], 0, usual
+    while planned:
+        first, done = done + 1, min(done + planned, max_rounds)
+        stepped = materialize(_after_each_round(active, "smoothed", by, "_index", steps_per_round, done - first + 1))
+        report = materialize(_rounds_needed(stepped, by, first, allowed_spread))
+        reports.append(report.drop("_points"))
+        stops = report.where(f"converged OR round_no = {done}").select(*by, "round_no", "converged", "_points")
+        stopped = ordering.attach(stepped, stops).withColumn("smoothed", F.expr(f"_after[round_no - {first}]"))
+        left = 0 if done == max_rounds else stops.where("NOT converged").agg(F.sum("_points")).first()[0]
+        finished.append(stopped.where("converged") if left else stopped)
         active = stopped.where("NOT converged").select(*identity, "smoothed", "_index")
+        planned = max(usual, min(2 * done, _VALUES_IN_A_SMALL_PASS // left)) if left else 0
     final = reduce(DataFrame.unionByName, finished).select(*identity, "smoothed")
     return Convergence(final, reduce(DataFrame.unionByName, reports))
 
 
-def _rounds_needed(stepped: DataFrame, by: Sequence[str], done: int, allowed_spread: float) -> DataFrame:
-    """Each series' range after each round, through the first round at which it has converged."""
+def _rounds_needed(stepped: DataFrame, by: Sequence[str], first: int, allowed_spread: float) -> DataFrame:
+    """Each series' range after each round from ``first`` on, through the one at which it has converged."""
     first_converged = F.min(F.when(F.col("converged"), F.col("round_no"))).over(Window.partitionBy(*by))
     return (
         stepped.select(*by, F.posexplode("_after").alias("_round", "_value"))
-        .groupBy(*by, F.expr(f"_round + {done + 1} AS round_no"))
-        .agg(*value_range("_value"))
+        .groupBy(*by, F.expr(f"_round + {first} AS round_no"))
+        .agg(F.count("*").alias("_points"), *value_range("_value"))
         .withColumn("converged", F.col("spread") < allowed_spread)
         .withColumn("_stop", first_converged)
         .where("_stop IS NULL OR round_no <= _stop")

@@ -65,6 +65,11 @@ def admit_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return nodes.admissions(_heartbeats(spark, folder))
 
 
+def gateway_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The registrations, replacements, rejections and parent updates of each gateway's ten-slot registry."""
+    return nodes.registry_log(_heartbeats(spark, folder))
+
+
 def gateway_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
     """What registries of 10, 20 and 50 slots would reject and evict."""
     return nodes.capacity_report(_heartbeats(spark, folder))

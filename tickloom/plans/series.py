@@ -38,3 +38,8 @@ def smooth_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' range after every 1,000 steps, until it is flat or has had 5,000."""
     points = table_path(folder, "series_points")
     return jobs.smooth_until_converged(spark, points=points, output=workspace(spark)).read("rounds")
+
+
+def converged_series_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point's value once its series is flat or has had 5,000 steps."""
+    return series.converge(load(spark, folder, "series_points")).points

@@ -6,21 +6,18 @@ same sliced operators as stored data, so a busy key is spread out and a stream a
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import KW_ONLY, dataclass, fields
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar, NamedTuple, Self
+from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from tickloom.folders import Folder
 from tickloom.sinks.journal import Entry, Journal
 
-_NEVER = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
-
 
 @dataclass
 class StreamJob(ABC):
@@ -79,6 +76,8 @@ class StreamJob(ABC):
             raise RuntimeError(f"The job at {self.root} was finished and takes no more input")
         elif snapshot.marks.get("settings") != numbers:
             raise ValueError(f"The job at {self.root} began with {snapshot.marks.get('settings')}, not {numbers}")
+        elif "batch_id" in snapshot.marks and not Folder(self.spark, self.checkpoint).exists():
+            raise FileNotFoundError(f"Without {self.checkpoint}, new batches could be taken for committed ones")
 
     def start(self, **trigger) -> StreamingQuery:
         """Start processing in the background, with the arguments of Spark's ``trigger``."""
@@ -114,59 +113,3 @@ class StreamJob(ABC):
         with self.journal.entry(rows.sparkSession) as entry:
             self.process(rows, entry)
             entry.marks["batch_id"] = batch_id
-
-
-class Arrivals(NamedTuple):
-    """What is new in a batch."""
-
-    rows: DataFrame
-    """The rows that no earlier batch had."""
-    condition: Column
-    """True for those rows, and false for the rows of earlier batches."""
-    size: int
-    """The number of rows in the batch."""
-    latest: int | None
-    """The greatest time so far, in microseconds."""
-
-
-def new_arrivals(rows: DataFrame, entry: Entry, event_id: str, inputs: Sequence[str] = ("true",)) -> Arrivals:
-    """Take a batch of ``inputs``, given as conditions, each of which arrives in ``(ts, event_id)`` order.
-
-    The last position of each input is enough to recognise a copy in a later batch. Rows from before
-    it break the order: they are set aside in the table ``out_of_order``, never silently lost.
-    """
-    position = f"struct(unix_micros(ts) AS micros, {event_id} AS id)"
-    frontier = entry.marks.get("frontier", {})
-    reached = [f"WHEN {one} THEN struct({at}L AS micros, {id_}L AS id)" for one, (at, id_) in frontier.items()]
-    last = f"CASE {' '.join(reached)} END" if reached else "NULL"
-    furthest = [f"max({position}) FILTER (WHERE {one})" for one in inputs]
-    size, any_behind, *tops = rows.selectExpr("count(*)", f"any({position} < {last})", *furthest).first()
-    moved = {one: max(list(top), frontier.get(one, [])) for one, top in zip(inputs, tops) if top}
-    entry.marks["frontier"] = frontier | moved
-    if any_behind:
-        entry.append("out_of_order", rows.where(f"{position} < {last}"))
-    is_new = F.expr(f"({position} <= {last}) IS NOT TRUE")
-    latest = max((micros for micros, _ in entry.marks["frontier"].values()), default=None)
-    return Arrivals(rows.where(is_new), is_new, size, latest)
-
-
-def raise_mark(entry: Entry, mark: str, value: int | None) -> int | None:
-    """Move a mark up to ``value``, never down, and give its new value."""
-    entry.marks[mark] = max((v for v in (entry.marks.get(mark), value) if v is not None), default=None)
-    return entry.marks[mark]
-
-
-def stored_since(rows: DataFrame, entry: Entry, table: str, schema: StructType) -> tuple[Column, DataFrame]:
-    """The earliest ``ts`` of a batch, and the rows from then on of the table that batches append to.
-
-    Every entry notes the latest time so far, so entries that are wholly older are not even listed.
-    An empty batch begins after all times.
-    """
-    earliest, latest = rows.selectExpr(f"unix_micros(coalesce(min(ts), {_NEVER}))", "unix_micros(max(ts))").first()
-    raise_mark(entry, "latest_ts", latest)
-
-    def overlaps(marks: dict) -> bool:
-        return marks["latest_ts"] is not None and marks["latest_ts"] >= earliest
-
-    since = F.timestamp_micros(F.lit(earliest))
-    return since, entry.before.read(table, schema, as_long_as=overlaps).where(F.col("ts") >= since)

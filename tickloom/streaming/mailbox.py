@@ -11,7 +11,8 @@ from tickloom.operators.ranking import last_row
 from tickloom.operators.throttle import run_gates
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import read_stream
-from tickloom.streaming.job import StreamJob, new_arrivals
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.progress import new_arrivals
 
 _CONTENT = ("mail_id", "recipient", "ts", "launcher", "sender", "direction")
 

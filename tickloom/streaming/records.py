@@ -13,7 +13,8 @@ from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.ordering import Ordering
 from tickloom.sinks.journal import Entry
 from tickloom.sources.topics import open_topic
-from tickloom.streaming.job import StreamJob, stored_since
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.progress import stored_since
 
 
 @dataclass(kw_only=True)

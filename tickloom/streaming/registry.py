@@ -14,7 +14,8 @@ from tickloom.operators.ranking import last_row
 from tickloom.sinks.hourly import HourlyTable
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import SCHEMAS, read_stream, read_table
-from tickloom.streaming.job import StreamJob, new_arrivals, stored_since
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.progress import new_arrivals, stored_since
 
 REQUIRED_COLUMNS = ("beat_id", "gateway", "node", "ts", "landed_at")
 

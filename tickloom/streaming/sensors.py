@@ -24,7 +24,8 @@ from tickloom.operators.ranking import last_rows
 from tickloom.sinks.hourly import HourlyTable
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import SCHEMAS, read_stream
-from tickloom.streaming.job import StreamJob, new_arrivals, raise_mark
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.progress import new_arrivals, raise_mark
 
 UNROUTED = "unrouted"
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.analytics.nodes import registry_events
 from tickloom.functions.clock import ALLOWED_LATENESS, interval, longer_than, micros
 from tickloom.operators.admission import CAPACITY, admit, timeline_ordering
 from tickloom.operators.liveness import BEAT, BEAT_ORDER, NODE, PER_NODE, Sweep
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import previous_row
 from tickloom.sinks.journal import Entry
-from tickloom.streaming.job import new_arrivals, raise_mark
+from tickloom.streaming.progress import new_arrivals, raise_mark
 from tickloom.streaming.registry import HeartbeatJob
 
 
@@ -128,9 +129,7 @@ class GatewayMonitor(_SweepJob):
             before=previous_row("parent"),
         )
         entry.cache(decided)
-        notable = decided.where("held_slot IS NULL AND (outcome != 'known' OR NOT parent <=> before.parent)")
-        event = "if(outcome = 'known', 'parent_updated', outcome) AS event"
-        entry.append("log", notable.selectExpr(*BEAT, event, "slot", "evicted"))
+        entry.append("log", registry_events(decided.where("held_slot IS NULL")))
 
         seated = decided.where("slot IS NOT NULL").select(*BEAT, "slot")
         now = raise_mark(entry, "heard", self._period_of(fresh.latest))
