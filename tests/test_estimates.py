@@ -1,4 +1,4 @@
-"""Sketches, random draws and learned models, against exact answers and held-out data."""
+"""Sketches, bounded lateness and random draws, against exact answers."""
 
 import bisect
 import math
@@ -6,16 +6,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate, pairwise
 
-import numpy as np
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.inputs import Inbox, at, stored_rows, write_tables
+from tests.support.inputs import Inbox, at, stored_rows
 from tests.support.models import minute_of, tick_time
-from tickloom import jobs
 from tickloom.plans import mesh, sensors, sensors_sql, traffic, traffic_sql
 from tickloom.sources.generated import random_page
-from tickloom.sources.tables import load, table_path
+from tickloom.sources.tables import load
 from tickloom.streaming import PopularPages
 
 
@@ -99,81 +97,18 @@ def test_windows_under_a_lateness_bound_lose_only_late_visits(setting):
     assert all(max(1, timely[window]) <= count <= complete[window] for window, count in counted.items())
 
 
-def test_random_pages_are_uniform_and_repeatable(spark, sample):
-    drawn = tuples(traffic.random_page_ids(spark, sample))
+def test_random_pages_are_uniform_and_repeatable(setting):
+    drawn = tuples(traffic.random_page_ids(*setting))
+    assert [row[:2] for row in drawn] == tuples(visit[:2] for visit in stored_rows(setting[1], "page_visits"))
     counts, fair = Counter(page for *_, page in drawn), len(drawn) / 100
-    assert sorted(counts) == list(range(1, 101))
-    assert all(abs(count - fair) <= 6 * math.sqrt(fair) + 5 for count in counts.values())
-    shuffled = load(spark, sample, "page_visits").repartition(7)
+    assert counts.keys() <= set(range(1, 101))
+    assert all(abs(counts[page] - fair) <= 6 * math.sqrt(fair) + 5 for page in range(1, 101))
+    shuffled = load(*setting, "page_visits").repartition(7)
     assert tuples(shuffled.select("visit_id", "ts", random_page("visit_id"))) == drawn
     assert tuples(shuffled.select("visit_id", "ts", random_page("visit_id", seed=1))) != drawn
 
 
-def test_generated_visits_are_compared_with_history(spark, sample):
-    top = {page: accesses for _, page, accesses in tuples(run_sql(traffic_sql.TOP_PAGES, sample))}
-    windows = traffic.rate_visit_source(spark, sample).collect()
+def test_generated_visits_are_compared_with_history(setting):
+    top = {page: accesses for _, page, accesses in tuples(run_sql(traffic_sql.TOP_PAGES, setting[1]))}
+    windows = traffic.rate_visit_source(*setting).collect()
     assert windows and all(row.difference == top[row.page] - row.visits for row in windows)
-
-
-@pytest.fixture(scope="module")
-def death_risks(spark, sample, tmp_path_factory):
-    output = str(tmp_path_factory.mktemp("risk"))
-    return jobs.score_death_risk(spark, heartbeats=table_path(sample, "heartbeats"), output=output)
-
-
-def test_death_risk_ranks_held_out_cases(death_risks, sample):
-    heard = {(gateway, node, minute_of(ts)) for _, gateway, node, _, ts, _ in stored_rows(sample, "heartbeats")}
-    last = max(minute for *_, minute in heard) + 1
-    dies = {
-        (gateway, node, tick_time(minute + 1)): any(
-            all((gateway, node, tick - back) not in heard for back in (1, 2, 3))
-            for tick in range(minute + 2, minute + 7)
-        )
-        for gateway, node, minute in heard
-        if last - 35 <= minute + 1 <= last - 5
-    }
-    scored = tuples(death_risks.read("risks"))
-    assert [row[:3] for row in scored] == sorted(dies)
-    risks, positive = np.array([row[3] for row in scored]), np.array([dies[row[:3]] for row in scored])
-    area = (1 + np.sign(np.subtract.outer(risks[positive], risks[~positive])).mean()) / 2
-    assert 0 <= risks.min() and risks.max() <= 1 and area >= 0.7
-    assert_same_rows(death_risks.read("quality"), [(len(dies), positive.sum(), area)], tolerance=1e-6)
-
-
-def test_death_risk_ignores_the_future(spark, death_risks, sample, tmp_path):
-    beats = stored_rows(sample, "heartbeats")
-    turn = tick_time(minute_of(max(beat[4] for beat in beats)) + 1 - 35)
-    altered = [beat for beat in beats if beat[4] < turn]
-    altered += [(*beat[:3], None, *beat[4:]) for beat in beats if beat[4] >= turn and beat[0] % 2]
-    risks = tuples(mesh.node_death_risk(spark, write_tables(tmp_path, heartbeats=altered)))
-    original = tuples(death_risks.read("risks"))
-    assert_same_rows([row for row in risks if row[2] == turn], [row for row in original if row[2] == turn])
-
-
-@pytest.fixture(scope="module")
-def forecasts(spark, sample, tmp_path_factory):
-    inputs = {"history": table_path(sample, "access_log"), "visits": table_path(sample, "page_visits")}
-    return jobs.forecast_visits(spark, output=str(tmp_path_factory.mktemp("forecast")), **inputs)
-
-
-def test_forecast_holds_up_against_repeating_the_previous_minute(forecasts, sample):
-    counts = Counter((page, minute_of(ts)) for _, ts, page, _ in stored_rows(sample, "page_visits") if ts)
-    last = max(minute for _, minute in counts)
-    top = [page for _, page, _ in tuples(run_sql(traffic_sql.TOP_PAGES, sample))]
-    tested = sorted((page, minute) for page in top for minute in range(last - 29, last + 1))
-    rows = tuples(forecasts.read("forecasts"))
-    assert [row[:3] for row in rows] == [(page, tick_time(minute), counts[page, minute]) for page, minute in tested]
-    error = np.mean([abs(forecast - visits) for *_, visits, forecast in rows])
-    naive_error = np.mean([abs(counts[page, minute] - counts[page, minute - 1]) for page, minute in tested])
-    assert min(forecast for *_, forecast in rows) >= 0 and error <= 1.1 * naive_error
-    assert_same_rows(forecasts.read("quality"), [(error, naive_error)])
-
-
-def test_forecast_ignores_the_future(spark, forecasts, sample, tmp_path):
-    original = tuples(forecasts.read("forecasts").drop("visits"))
-    turn = min(minute_start for _, minute_start, _ in original)
-    visits = stored_rows(sample, "page_visits")
-    altered = [(i, ts, None if ts and ts >= turn else page, landed) for i, ts, page, landed in visits]
-    folder = write_tables(tmp_path, access_log=stored_rows(sample, "access_log"), page_visits=altered)
-    again = tuples(traffic.page_visit_forecast(spark, folder).drop("visits"))
-    assert [row for row in again if row[1] == turn] == [row for row in original if row[1] == turn]

@@ -1,19 +1,27 @@
 """A forecast of each page's visits in the next minute.
 
-It blends the previous minute's count, which follows a change of level at once, with the median of
-the last three and the mean of the last four, which ride out bursts and noise. The weights are those
-with the least absolute error in training; merely repeating the previous minute is one candidate.
+It blends the previous minute's count, which follows a change of level at once, with a mean and two
+medians of the last few minutes, which ride out noise and bursts. The weights are those with the
+least absolute error in training; merely repeating the previous minute is one candidate.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import period_no
 
-_WEIGHT_STEPS = 10
-_BLEND = "weights.previous * previous + weights.median * median + weights.mean * mean"
+_MEMORY = 7
+_PREDICTORS = {
+    "previous": "past[0]",
+    "mean_of_4": "(past[0] + past[1] + past[2] + past[3]) / 4",
+    "median_of_3": "sort_array(slice(past, 1, 3))[1]",
+    "median_of_7": "sort_array(past)[3]",
+}
+_BLEND = " + ".join(f"weights.{name} * {name}" for name in _PREDICTORS)
+_WEIGHT_STEPS = 8
 
 
 def minute_counts(visits: DataFrame, pages: Sequence[int], wanted: range) -> DataFrame:
@@ -24,40 +32,34 @@ def minute_counts(visits: DataFrame, pages: Sequence[int], wanted: range) -> Dat
     counted = visits.where(F.col("page").isin(pages)).groupBy("page", period_no("ts").alias("minute")).count()
     minutes = visits.sparkSession.range(wanted.start, wanted.stop).selectExpr("id AS minute", "0L AS count")
     listed = minutes.withColumn("page", F.explode(F.lit(list(pages)).cast("array<bigint>")))
+    own, *past = (F.expr(f"sum(if(ago = {ago}, count, 0))") for ago in range(_MEMORY + 1))
     return (
         counted.where("minute IS NOT NULL")
         .unionByName(listed)
-        .selectExpr("*", "explode(sequence(0, 4)) AS ago")
+        .selectExpr("*", f"explode(sequence(0, {_MEMORY})) AS ago")
         .groupBy("page", F.expr("minute + ago AS minute"))
-        .agg(*(F.expr(f"sum(if(ago = {n}, count, 0)) AS ago_{n}") for n in range(5)))
-        .selectExpr(
-            "page",
-            "minute",
-            "ago_0 AS visits",
-            "ago_1 AS previous",
-            "sort_array(array(ago_1, ago_2, ago_3))[1] AS median",
-            "(ago_1 + ago_2 + ago_3 + ago_4) / 4 AS mean",
-        )
+        .agg(own.alias("visits"), F.array(*past).alias("past"))
+        .selectExpr("page", "minute", "visits", *(f"{formula} AS {name}" for name, formula in _PREDICTORS.items()))
     )
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """The model: one row with the ``weights`` of the three predictors, or none without training rows."""
-    candidates = ", ".join(
-        f"struct({previous / _WEIGHT_STEPS}D AS previous, {median / _WEIGHT_STEPS}D AS median, "
-        f"{(_WEIGHT_STEPS - previous - median) / _WEIGHT_STEPS}D AS mean)"
-        for previous in range(_WEIGHT_STEPS + 1)
-        for median in range(_WEIGHT_STEPS + 1 - previous)
-    )
+    """The model: one row with the ``weights`` of the predictors, or none without training rows."""
+    shares = product(range(_WEIGHT_STEPS + 1), repeat=len(_PREDICTORS))
+    candidates = ", ".join(_weights(steps) for steps in shares if sum(steps) == _WEIGHT_STEPS)
     return (
         training.selectExpr("*", f"explode(array({candidates})) AS weights")
         .groupBy("weights")
-        .agg(F.expr(f"round(avg(abs({_BLEND} - visits)), 9) AS training_error"))
+        .agg(F.expr(f"avg(abs({_BLEND} - visits)) AS training_error"))
         .orderBy("training_error", F.desc("weights"))
         .limit(1)
     )
 
 
+def _weights(steps: Sequence[int]) -> str:
+    return f"struct({', '.join(f'{step / _WEIGHT_STEPS}D AS {name}' for name, step in zip(_PREDICTORS, steps))})"
+
+
 def predict(model: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the ``forecast``; an untrained model repeats the previous minute."""
     weighted = counts.withColumn("weights", model.select("weights").scalar())
