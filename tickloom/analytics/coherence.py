@@ -69,26 +69,27 @@ def flag_deviation(
     )
 
 
-def check_events(
-    events: DataFrame, ordering: Ordering, length: int = AVERAGED_READINGS, shared: Ordering | None = None
-) -> DataFrame:
-    """The verdict on every poll. Average and threshold are 0 until one is known, and never expire.
+def check_events(events: DataFrame, ordering: Ordering, length: int = AVERAGED_READINGS) -> DataFrame:
+    """The verdict on every poll. Average and threshold are 0 until one is known, and never expire."""
+    known = scan(events, ordering, recent=trailing("reading", length), in_force=latest("threshold"))
+    return _verdicts(known.where(_IS_POLL).withColumn("average", F.zeroifnull(array_mean("recent"))), "in_force")
 
-    Thresholds follow ``ordering`` too, unless they have a ``shared`` one, such as ``ALL_SITES``.
-    """
-    recent = trailing("reading", length)
-    if shared is None:
-        known = scan(events, ordering, recent=recent, in_force=latest("threshold"))
-    else:
-        with_threshold = scan(events.where("reading IS NULL"), shared, in_force=latest("threshold"))
-        with_readings = with_threshold.unionByName(events.where("reading IS NOT NULL"), allowMissingColumns=True)
-        known = scan(with_readings, ordering, recent=recent)
-    polls = (
-        known.where(_IS_POLL)
-        .withColumn("average", F.zeroifnull(array_mean("recent")))
-        .selectExpr("event_id AS poll_id", "site", "ts", "average", "observed", "zeroifnull(in_force) AS k")
-    )
-    return flag_deviation(polls, "average", "observed", "k")
+
+def recheck_fleet_wide(checks: DataFrame, events: DataFrame, ordering: Ordering = ALL_SITES) -> DataFrame:
+    """The same checks under the last threshold among all sites' events, in place of their own site's."""
+    polls = _as_events(checks, "average", "observed")
+    thresholds = events.where("threshold IS NOT NULL").select(*FEED_ORDER, "threshold")
+    return _verdicts(as_of(polls, thresholds, ordering, "in_force"), "in_force.threshold")
+
+
+def _verdicts(polls: DataFrame, threshold: str) -> DataFrame:
+    k = f"zeroifnull({threshold}) AS k"
+    checks = polls.selectExpr("event_id AS poll_id", "site", "ts", "average", "observed", k)
+    return flag_deviation(checks, "average", "observed", "k")
+
+
+def _as_events(checks: DataFrame, *kept: str) -> DataFrame:
+    return checks.selectExpr("site", "ts", f"{POLL_SIDE} AS side", "poll_id AS event_id", *kept)
 
 
 def check_polls(feed: DataFrame, ordering: Ordering = PER_SITE, length: int = AVERAGED_READINGS) -> DataFrame:
@@ -99,8 +100,7 @@ def check_polls(feed: DataFrame, ordering: Ordering = PER_SITE, length: int = AV
 def alarm_episodes(feed: DataFrame) -> DataFrame:
     """Each site's runs of consecutive alarms. Polls without a temperature neither extend nor end one."""
     ordering = PER_SITE.balanced_on(feed)
-    checks = check_polls(feed, ordering).where("observed IS NOT NULL")
-    checks = checks.selectExpr("site", "ts", f"{POLL_SIDE} AS side", "poll_id AS event_id", "alarm", "difference")
+    checks = _as_events(check_polls(feed, ordering).where("observed IS NOT NULL"), "alarm", "difference")
     # A run of alarms and the check that clears it have the same number of passed checks before them.
     return (
         scan(ordering.reusable(checks), ordering.without_copies(), passed=running_sum(F.expr("int(NOT alarm)")))

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,8 +76,6 @@ class CoherenceMonitor(StreamJob):
     threshold_topic: str = THRESHOLD_TOPIC
     length: int = AVERAGED_READINGS
 
-    shares_threshold: ClassVar[bool] = False
-
     def source(self) -> DataFrame:
         messages = read_stream(self.spark, self.messages, "sensor_messages")
         return coherence.merge_feeds(messages, read_stream(self.spark, self.polls, "weather_polls"))
@@ -87,17 +84,17 @@ class CoherenceMonitor(StreamJob):
         fresh = new_arrivals(rows, entry, "event_id", [f"side = {MESSAGE_SIDE}", f"side = {POLL_SIDE}"])
         events = coherence.feed_events(fresh.rows, self.sensor_topic, self.threshold_topic)
         events = entry.with_stored("recent", entry.cache(events))
-        per_site = coherence.PER_SITE.balanced_on(rows, fresh.size)
-        shared = coherence.ALL_SITES.balanced_on(rows, fresh.size) if self.shares_threshold else None
-        write_checks(entry, coherence.check_events(events, per_site, self.length, shared))
+        write_checks(entry, self._checks(events, entry))
         entry.carry("recent", self._still_needed(events))
 
+    def _checks(self, events: DataFrame, entry: Entry) -> DataFrame:
+        return coherence.check_events(events, coherence.PER_SITE, self.length)
+
     def _still_needed(self, events: DataFrame) -> DataFrame:
-        """Each site's last readings, and the thresholds in force."""
+        """Each site's last readings and its last threshold."""
         is_reading = F.isnotnull("reading")
-        owner = F.when(is_reading | (not self.shares_threshold), F.col("site"))
         messages = events.where(f"side = {MESSAGE_SIDE}").distinct()
-        newest = last_rows(messages, self.length, FEED_ORDER, by=[owner, is_reading])
+        newest = last_rows(messages, self.length, FEED_ORDER, by=["site", is_reading])
         return newest.where(is_reading | (F.col("place") == 1)).drop("place")
 
 
@@ -107,7 +104,9 @@ class SharedThresholdMonitor(CoherenceMonitor):
 
     threshold_topic: str = SHARED_THRESHOLD_TOPIC
 
-    shares_threshold = True
+    def _checks(self, events: DataFrame, entry: Entry) -> DataFrame:
+        per_site = entry.cache(super()._checks(events, entry))
+        return coherence.recheck_fleet_wide(per_site, events)
 
 
 @dataclass(kw_only=True)
