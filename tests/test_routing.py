@@ -73,3 +73,10 @@ def test_a_large_mesh_in_which_nothing_is_left_to_walk(slicing_spark):
     assert routing.routes(*mesh).where("hops = 1").count() == 40
     assert routing.descendants(*mesh).where("descendants = 0").count() == 40
     assert routing.loops(*mesh).isEmpty()
+
+
+def test_walks_end_at_a_gateway_that_also_reports(spark):
+    links = [("g", "g", "a"), ("g", "a", "g"), ("g", "b", "g"), ("g", "c", "b"), ("g", "d", None)]
+    edges = frame(spark, "gateway string, node string, parent string", links)
+    counted = routing.descendants(edges, SCOPE, routing.large_gateways(edges)).drop("gateway")
+    assert_same_rows(counted, [("g", 3), ("a", 1), ("b", 1), ("c", 0), ("d", 0)])

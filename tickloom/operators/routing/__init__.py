@@ -41,8 +41,14 @@ def loops(edges: DataFrame, scope: Sequence[str], large: DataFrame) -> DataFrame
 
 def descendants(edges: DataFrame, scope: Sequence[str], large: DataFrame) -> DataFrame:
     """For each node, the number of others whose walk reaches it. Walks end at the gateway's address."""
-    ending = edges.withColumn("parent", F.expr("if(node = gateway, NULL, parent)"))
-    return _walk(ending, scope, large, lambda walker, part: walker.descendants(part, scope))
+    ending = edges.withColumn("parent", F.expr("nullif(parent, gateway)"))
+    counted = _walk(ending, scope, large, lambda walker, part: walker.descendants(part, scope))
+    if edges.where("node = gateway").isEmpty():
+        return counted
+    # A gateway that also reports as a node is reached by all other rooted nodes.
+    rooted = routes(edges, scope, large).where("status = 'rooted' AND node != gateway").groupBy(*scope).count()
+    at_gateway = counted.join(rooted.withColumn("node", F.col("gateway")), [*scope, "node"], "left")
+    return at_gateway.selectExpr(*scope, "node", "coalesce(count, descendants) AS descendants")
 
 
 def _walk(
