@@ -125,6 +125,15 @@ def test_stored_lines_can_be_applied(spark, sample, output):
     assert_same_rows(errors.join(fitted, "site", "left_semi"), fitted)
 
 
+def test_an_exact_fit_has_no_error_and_a_stuck_sensor_no_line(spark, tmp_path, output):
+    sent = [("exact", 280.1), ("exact", 280.7), ("exact", 283.5), *[("stuck", 280.0)] * 3]
+    messages = [(i, s, "sensors", at(i), f'{{"fields":{{"temperature":{k}}}}}', at(i)) for i, (s, k) in enumerate(sent)]
+    polls = [(i, sent[i][0], at(i), {"tempk": k}) for i, k in enumerate([281.1, 281.4, 844.3 / 3 + 1, 1, 2, 3])]
+    folder = write_tables(tmp_path / "tables", sensor_messages=messages, weather_polls=polls)
+    lines = jobs.calibrate_sites(spark, output=output, **sensor_inputs(folder)).read("lines")
+    assert_same_rows(lines, [("exact", 3, 1.0, 1.0, 0.0), ("stuck", 3, None, None, None)])
+
+
 def test_learned_thresholds_are_valid_messages(spark, sample, output):
     stored = jobs.learn_thresholds(spark, output=output, **sensor_inputs(sample))
     accepted = tuples(sensors.thresholds(stored.read("messages")).select("site", "k"))

@@ -131,12 +131,13 @@ def test_router_writes_one_folder_per_route_and_no_message_twice(spark, tmp_path
     common = {"site": "s", "payload": "{é\n", "ts": at(0.000001).isoformat(), "landed_at": at(1).isoformat()}
     topics = ["sensors", "threshold/all", "Sensors"]
     lines = [json.dumps({"msg_id": i, "topic": topic, **common}) for i, topic in enumerate(topics)]
-    for name, content in {"first": lines[:2], "second": lines}.items():
+    for name, content in {"first": lines[:2], "second": [*lines, "{cut off"]}.items():
         (landed / name).write_text("\n".join(content))
         job.drain()
     routes = sorted(path.name for path in Path(output).glob("routes/route=*"))
     assert routes == ["route=sensors", "route=threshold%2Fall", "route=unrouted"]
     assert tuples(job.table.read().select("msg_id", "ts", "payload")) == [(i, at(0.000001), "{é\n") for i in range(3)]
+    assert tuples(job.read("unreadable").select("unreadable_line")) == [("{cut off",)]
 
 
 def test_late_heartbeats_join_their_own_hour(spark, tmp_path, output):
@@ -151,6 +152,16 @@ def test_late_heartbeats_join_their_own_hour(spark, tmp_path, output):
     assert stored == {"ts_date=2024-03-09/ts_hour=23": [0, 5], "ts_date=2024-03-10/ts_hour=0": [1800]}
 
 
+def test_files_left_by_a_killed_write_are_not_published(spark, tmp_path, output):
+    abandoned = Path(output, "heartbeats/_temporary/0/task_0_0000_m_000000/ts_date=2024-03-09/ts_hour=23")
+    abandoned.mkdir(parents=True)
+    pq.write_table(arrow("heartbeats", [beat(0)]), abandoned / "part-0.parquet")
+    uploads = Inbox(tmp_path, "heartbeats")
+    job = streaming.HeartbeatIngest(spark, heartbeats=uploads.path, output=output)
+    feed(job, uploads, [beat(0)])
+    assert job.table.read().count() == 1
+
+
 def test_uploads_without_a_required_column_are_refused(spark, tmp_path, output):
     uploads = Inbox(tmp_path, "heartbeats")
     uploads.land([beat(1)])

@@ -17,6 +17,8 @@ from tickloom.session import materialize
 _MIN_PAIRS_TO_FIT = 3
 _MIN_SPAN_TO_FIT = 0.001
 _ROUNDING_NOISE = 1e-9
+# A smaller unexplained share of the variance is only the error of subtracting two large sums.
+_EXACT_FIT = 1e-12
 
 
 def deviation_quantiles(feed: DataFrame, period: timedelta = 10 * MINUTE) -> DataFrame:
@@ -40,12 +42,11 @@ def fit_lines(feed: DataFrame) -> DataFrame:
         )
     )
     slope = F.expr(f"if(pairs >= {_MIN_PAIRS_TO_FIT} AND span >= {_MIN_SPAN_TO_FIT}, try_divide(sxy, sxx), NULL)")
-    return moments.withColumn("slope", slope).selectExpr(
-        "site",
-        "pairs",
-        "slope",
-        "avgy - slope * avgx AS intercept",
-        "if(slope IS NULL, NULL, sqrt(greatest(syy - slope * sxy, 0) / pairs)) AS rmse",
+    unexplained = F.expr(f"if(syy - slope * sxy < {_EXACT_FIT} * syy, 0, syy - slope * sxy)")
+    return (
+        moments.withColumn("slope", slope)
+        .withColumn("unexplained", unexplained)
+        .selectExpr("site", "pairs", "slope", "avgy - slope * avgx AS intercept", "sqrt(unexplained / pairs) AS rmse")
     )
 
 

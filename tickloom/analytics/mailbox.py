@@ -25,27 +25,31 @@ LIMITS_SIDE, MESSAGE_SIDE = range(2)
 _DECISION = ("mail_id", "recipient", "outcome", "released_by")
 
 
-def _cycle_length(gate: Gate) -> int:
-    return max(gate.pass_limit, 0) + max(gate.hold_limit, 2)
-
-
 def _in_cycles(messages: DataFrame, gate: Gate) -> DataFrame:
-    """Without exemptions or new limits, a message's fate follows from its place in the mailbox."""
-    length = _cycle_length(gate)
+    """Without exemptions or new limits, a message's fate follows from its place in the mailbox.
+
+    ``held_before`` counts the messages held ahead of it, and is negative if it passes.
+    """
+    passing = max(gate.pass_limit, 0)
+    length = passing + max(gate.hold_limit, 2)
     return scan(messages.select("mail_id", "recipient", "ts"), ARRIVALS, place=row_index()).selectExpr(
         "*",
         f"place div {length} AS cycle",
-        f"place % {length} - {max(gate.pass_limit, 0)} AS held_before",
+        f"place % {length} - {passing} AS held_before",
         f"place % {length} = {length - 1} AS releases",
     )
 
 
 def _with_releases(messages: DataFrame, gate: Gate) -> DataFrame:
-    of_releaser = "max(if(releases, {}, NULL)) OVER (PARTITION BY recipient, cycle) AS {}".format
+    in_cycle = "OVER (PARTITION BY recipient, cycle)"
     outcome = "CASE WHEN held_before < 0 THEN 'passed' WHEN releaser IS NULL THEN 'held' ELSE 'released' END"
     return (
         _in_cycles(messages, gate)
-        .selectExpr("*", of_releaser("mail_id", "releaser"), of_releaser("ts", "released_at"))
+        .selectExpr(
+            "*",
+            f"max(if(releases, mail_id, NULL)) {in_cycle} AS releaser",
+            f"max(if(releases, ts, NULL)) {in_cycle} AS released_at",
+        )
         .selectExpr("*", f"{outcome} AS outcome", "if(held_before < 0, NULL, releaser) AS released_by")
     )
 

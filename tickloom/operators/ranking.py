@@ -1,7 +1,7 @@
 """The first or last few rows of a table or of each group.
 
-Spark trims every input partition to the wanted number before it shuffles, so the size of a group
-does not matter.
+For counts up to 1,000, Spark trims every input partition to the wanted number before it shuffles, so
+the size of a group does not matter.
 """
 
 from collections.abc import Sequence

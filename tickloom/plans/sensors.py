@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom import jobs
 from tickloom.analytics import calibration, coherence, sensors
-from tickloom.jobs import sensors as jobs
 from tickloom.session import workspace
 from tickloom.sources.replay import Replay
 from tickloom.sources.tables import load, table_path
@@ -25,7 +25,7 @@ def _paths(folder: str) -> dict[str, str]:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.read_feed(spark, **_paths(folder))
+    return coherence.merge_feeds(_messages(spark, folder), load(spark, folder, "weather_polls"))
 
 
 def _as_landed[Job](job: type[Job], spark: SparkSession, folder: str, file_format: str = "parquet") -> Job:

@@ -153,10 +153,8 @@ def approx_popular_pages(spark: SparkSession, folder: str) -> DataFrame:
 def rate_visit_source(spark: SparkSession, folder: str) -> DataFrame:
     """The traffic comparison after a short run on 100 generated visits a second."""
     job = TrafficLoadTest(spark, history=_history(folder), output=workspace(spark))
-    job.open()
-    due = time.monotonic() + _LOAD_TEST_SECONDS
     # The first run starts the source's clock; the second takes what it has produced since.
     job.drain()
-    time.sleep(max(1.0, due - time.monotonic()))
+    time.sleep(_LOAD_TEST_SECONDS)
     job.drain()
     return job.windows()

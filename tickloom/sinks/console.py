@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.session import workspace
 
 
-def preview(df: DataFrame, rows: int = 20, checkpoint: str | None = None) -> StreamingQuery | None:
+def preview(df: DataFrame, rows: int = 20) -> StreamingQuery | None:
     """Print a table's first rows, or start printing each batch's changed rows, without shortening values."""
     if not df.isStreaming:
         df.show(rows, truncate=False)
         return None
     writer = df.writeStream.outputMode("update").format("console")
-    return writer.start(numRows=rows, truncate=False, checkpointLocation=checkpoint or workspace(df.sparkSession))
+    return writer.start(numRows=rows, truncate=False, checkpointLocation=workspace(df.sparkSession))

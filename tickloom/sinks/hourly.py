@@ -1,5 +1,6 @@
 """A Parquet table laid out by UTC date and hour, to which adding a row twice does no harm."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,9 @@ class HourlyTable:
         if touched := [self._folder.path(pattern) for pattern in patterns if self._folder.last_name(pattern)]:
             stored = rows.sparkSession.read.schema(rows.select(self.key).schema).parquet(*touched)
             new = new.join(stored, self.key, "left_anti")
-        new.write.mode("append").partitionBy(*self.outer, "ts_date", "ts_hour").parquet(self._folder.root)
+        # Under the default attempt id, this write would also publish the files that a killed one left behind.
+        writer = new.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.partitionBy(*self.outer, "ts_date", "ts_hour").parquet(self._folder.root)
 
     def read(self) -> DataFrame:
         """All stored rows, with ``ts_date`` and ``ts_hour``."""

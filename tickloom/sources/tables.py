@@ -39,6 +39,12 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_table(spark, table_path(folder, table), table)
 
 
-def read_stream(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """The files that land anywhere under ``path``, as a stream with the columns of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).format(file_format).load(path)
+def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet files that land anywhere under ``path``, as a stream with the columns of ``table``."""
+    return spark.readStream.schema(SCHEMAS[table]).parquet(path, recursiveFileLookup=True)
+
+
+def read_json_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """As :func:`read_stream` for JSON lines; a line that does not fit is kept in ``unreadable_line``."""
+    reader = spark.readStream.schema(f"{SCHEMAS[table]}, unreadable_line string")
+    return reader.json(path, columnNameOfCorruptRecord="unreadable_line", recursiveFileLookup=True)

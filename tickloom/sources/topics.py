@@ -43,7 +43,7 @@ class KafkaTopic:
         return no_rows(spark, SCHEMAS["topic_records"])
 
     def send(self, records: DataFrame) -> None:
-        """Produce the records, at least once."""
+        """Produce the records, at least once. Several tasks may share a busy key; its headers give the order."""
         to_kafka(_in_key_order(records)).write.format("kafka").save(**self.write_options())
 
 

@@ -22,7 +22,7 @@ from tickloom.jobs.sensors import write_checks
 from tickloom.operators.ranking import last_rows
 from tickloom.sinks.hourly import HourlyTable
 from tickloom.sinks.journal import Entry
-from tickloom.sources.tables import SCHEMAS, read_stream
+from tickloom.sources.tables import SCHEMAS, read_json_stream, read_stream
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.progress import new_arrivals, raise_mark
 
@@ -31,7 +31,10 @@ UNROUTED = "unrouted"
 
 @dataclass(kw_only=True)
 class MessageRouter(StreamJob):
-    """Split landed JSON messages into one folder per subscribed topic, and one for all others."""
+    """Split landed JSON messages into one folder per subscribed topic, and one for all others.
+
+    Lines that are not messages with an id and a time go to the table ``unreadable``.
+    """
 
     messages: str
     subscriptions: tuple[str, ...] = (SENSOR_TOPIC, THRESHOLD_TOPIC, SHARED_THRESHOLD_TOPIC)
@@ -43,10 +46,12 @@ class MessageRouter(StreamJob):
 
     def source(self) -> DataFrame:
         route = F.when(F.col("topic").isin(*self.subscriptions), F.col("topic")).otherwise(UNROUTED)
-        return read_stream(self.spark, self.messages, "sensor_messages", "json").withColumn("route", route)
+        return read_json_stream(self.spark, self.messages, "sensor_messages").withColumn("route", route)
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        self.table.insert_new(entry.cache(rows))
+        readable = F.expr("unreadable_line IS NULL AND msg_id IS NOT NULL AND ts IS NOT NULL")
+        self.table.insert_new(entry.cache(rows).where(readable).drop("unreadable_line"))
+        entry.append("unreadable", rows.where(~readable))
 
     def summary(self) -> DataFrame:
         """What has been written, per site and route."""
