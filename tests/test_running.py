@@ -63,6 +63,13 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread_out(spark):
     assert sizes.agg(F.max("count")).first()[0] < 45_000
 
 
+def test_a_flood_of_copies_is_noticed_and_counted_once(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS id").selectExpr("id", "id % 1000 AS key")
+    ordering = Ordering(("key",), ("id",), copies=True).balanced_on(rows)
+    assert ordering.cuts.flooded and not ordering.splits_keys
+    assert running.scan(rows, ordering, index=running.row_index()).count() == 200_001
+
+
 def test_even_keys_are_left_whole(spark):
     rows = spark.range(900_000).selectExpr("id", "id % 1000 AS key")
     assert not Ordering(("key",), ("id",)).balanced_on(rows).splits_keys
@@ -83,6 +90,15 @@ def test_attach_joins_each_row_once(either_spark):
     assert_same_rows(attached, rows.selectExpr("*", "count(*) OVER (PARTITION BY key)"))
 
 
+@pytest.mark.parametrize(("update_side", "at_equal_time"), [(0, 7), (2, 5)], ids=["at_or_before", "strictly_before"])
+def test_as_of_settles_equal_times_by_the_side(either_spark, update_side, at_equal_time):
+    schema = "key string, ts timestamp, side int"
+    probes = frame(either_spark, schema, [("other", at(50), 1), *(("k", at(second), 1) for second in range(60))])
+    updates = frame(either_spark, f"{schema}, k int", [("k", at(9.5), update_side, 5), ("k", at(40), update_side, 7)])
+    found = running.as_of(probes, updates, Ordering(("key",), ("ts", "side")), "update").select("key", "ts", "update.k")
+    assert [k for *_, k in tuples(found)] == [*[None] * 10, *[5] * 30, at_equal_time, *[7] * 19, None]
+
+
 def test_scan_refuses_to_shadow_a_column(spark):
     with pytest.raises(ValueError, match="value"):
         running.scan(frame(spark, SCHEMA, []), Ordering((), ("id",)), value=running.row_index())

@@ -110,6 +110,8 @@ class StreamJob(ABC):
             # A retry of a committed batch is only read through, so that Spark's own state advances.
             rows.write.format("noop").mode("append").save()
             return
+        # In the stream's own session, let small cached results shrink so that they are written as few files.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         with self.journal.entry(rows.sparkSession) as entry:
             self.process(rows, entry)
             entry.marks["batch_id"] = batch_id
