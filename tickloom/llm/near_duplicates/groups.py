@@ -1,6 +1,6 @@
 """Groups of documents whose SimHash fingerprints are linked by small bit distances."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.near_duplicates.components import smallest_reachable
@@ -17,7 +17,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     like any other; ``component_id`` is null only if all ids of the group are.
     """
     prints, _ = store(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    leaders = _leaders(prints, F.col("doc_id"), max_distance)
+    leaders = _leaders(prints, "doc_id", max_distance)
     component_id = F.coalesce("leader", "doc_id").alias("component_id")
     return prints.join(leaders, "fingerprint", "left").select("doc_id", "fingerprint", component_id)
 
@@ -27,11 +27,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A hash of the text settles equal ids, and of rows equal in both id and text an arbitrary one stays.
     """
-    place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", doc_key().alias("doc_key"))
-    prints, _ = store(docs.select(place.alias("place"), simhash("text", shingle_words).alias("fingerprint")))
-    grouped = prints.join(_leaders(prints, F.col("place"), max_distance), "fingerprint")
-    leads = (F.col("place.doc_key") == F.col("leader.doc_key")).alias("leads")
-    surplus = store_for_join(grouped.groupBy("place.doc_key", leads).count().where("NOT leads OR count > 1"))
+    prints, _ = store(docs.select(doc_key().alias("doc_key"), simhash("text", shingle_words).alias("fingerprint")))
+    grouped = prints.join(_leaders(prints, "doc_key", max_distance), "fingerprint")
+    leads = (F.col("doc_key") == F.col("leader")).alias("leads")
+    surplus = store_for_join(grouped.groupBy("doc_key", leads).count().where("NOT leads OR count > 1"))
     rows = keyed_rows(docs)
     kept = rows.join(surplus, "doc_key", "left_anti")
     repeated_leaders = surplus.where("leads")
@@ -43,9 +42,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return kept.select("row.*")
 
 
-def _leaders(prints: DataFrame, place: Column, max_distance: int) -> DataFrame:
-    """For each ``fingerprint`` in a group of several rows, the group's least ``place`` as ``leader``."""
-    distinct, _ = store(prints.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+def _leaders(prints: DataFrame, by: str, max_distance: int) -> DataFrame:
+    """For each ``fingerprint`` in a group of several rows, the group's least value of ``by`` as ``leader``."""
+    distinct, _ = store(prints.groupBy("fingerprint").agg(F.min(by).alias("first"), F.count("*").alias("copies")))
     roots = smallest_reachable(close_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))

@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SIGN_BIT = -(2**63)
+_LARGEST_ID = 2**63 - 1
+
 
 def doc_key() -> Column:
     """Sixteen bytes, never null, that are equal for rows with the same id and text.
 
-    Half of them are the id itself, so two documents with different ids can never be confused.
+    They are the id and then a hash of the text, so keys sort by id, with null ids last.
     """
     doc_id = F.col("doc_id").cast("bigint")
-    halves = (F.zeroifnull(doc_id), F.xxhash64(doc_id.isNull(), F.coalesce("text", F.lit(""))))
+    rank = F.coalesce(doc_id, F.lit(_LARGEST_ID)).bitwiseXOR(F.lit(_SIGN_BIT))
+    halves = (rank, F.xxhash64(doc_id.isNull(), F.coalesce("text", F.lit(""))))
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
