@@ -1,4 +1,6 @@
-"""Sessions for the corpus operators."""
+"""Sessions and tables for the corpus operators."""
+
+import os
 
 import pytest
 from pyspark.sql import SparkSession
@@ -21,3 +23,9 @@ def shuffling_spark(spark) -> SparkSession:
 @pytest.fixture(params=["spark", "shuffling_spark"], ids=["broadcast", "shuffled"])
 def any_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_sample() -> str:
+    """A folder of realistic tables that are small enough for quadratic models."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

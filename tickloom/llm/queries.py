@@ -1,9 +1,20 @@
 """Ready-made reports over a folder of the standard corpus tables. Each takes ``(spark, folder)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import near_duplicates, packing, quality, tokens
+from tickloom.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    perspectives,
+    quality,
+    repeats,
+    similar_lines,
+    tokens,
+)
 from tickloom.llm.quality import measures, rules
 from tickloom.llm.tables import load
 
@@ -13,6 +24,11 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its speakers sees it, with the spans that carry loss."""
+    return perspectives.rotate_perspectives(load(spark, folder, "conversations"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
     docs = load(spark, folder, "documents")
@@ -24,6 +40,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, (too_short | repetitive).alias("base_failed"), "kept")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a checksum of the certain spans, and a list of all spans."""
+    found = personal_data.find_personal_data(load(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.withColumn("certain", F.filter("spans", lambda span: span.probability.isNull())).select(
+        "doc_id",
+        *map(counted, personal_data.CERTAIN_KINDS),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and how many of its characters fit a context of 1,024 tokens."""
     return tokens.index_prefixes(load(spark, folder, "documents"), COUNTING_TOKENIZER).select(
@@ -41,6 +75,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs that state them."""
+    return licenses.scan_licenses(load(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a checksum of the rest."""
+    return repeats.remove_repeats(load(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are similar to an earlier line, and which lines those were."""
+    cleaned = similar_lines.remove_similar_lines(load(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains items of the benchmark, and the evidence for each of them."""
+    items = decontamination.split_items(load(spark, folder, "benchmark"))
+    return decontamination.find_test_items(load(spark, folder, "documents"), items)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The :func:`packing_layout` of all documents."""
     return packing_layout(load(spark, folder, "documents"))
