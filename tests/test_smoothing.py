@@ -127,3 +127,8 @@ def test_outlook_of_long_series_that_flatten_early(spark):
 def test_outlook_with_short_rounds(spark):
     outlook = series.outlook(points(spark, [50, 25, 0, 25, 50]), steps_per_round=2, allowed_spread=1)
     assert_same_rows(outlook, [(0, 350 / 13, 3)])
+
+
+def test_one_step_does_not_overflow(spark, tmp_path):
+    folder = write_tables(tmp_path, series_points=[(1, pos, 1.5e308) for pos in range(4)])
+    assert_same_rows(plans.smooth_once(spark, folder).select("smoothed"), [(1.5e308,)] * 4)

@@ -27,7 +27,6 @@ from tickloom.operators.smoothing import ALLOWED_SPREAD, STEPS_PER_ROUND
 from tickloom.session import materialize, materialize_measuring
 
 _TILE = 4096
-_PROBED_POINTS = 1024
 _ROUND_GROWTH = 1.03
 # A cosine is ignored once it has shrunk this many powers of e below the allowed spread.
 _DECAY_MARGIN = 7
@@ -140,25 +139,26 @@ def _coefficients(stretches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _ranges_over_time(coefficients: DataFrame, by: Sequence[str], steps: int) -> DataFrame:
-    """The least and greatest value in every stretch's core at geometrically spaced rounds."""
+    """The least and greatest value in each tile of every stretch's core at geometrically spaced rounds."""
 
     def evaluate(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.Table]:
         weights = rows["_weight"].to_numpy()
+        tiles = rows.select([*_STRETCH, "_first"]).take(bounds[:-1]).to_pylist()
         times, lows, highs = [], [], []
-        for stretch, (start, end) in zip(rows.select(_STRETCH).take(bounds[:-1]).to_pylist(), pairwise(bounds)):
+        for stretch, (start, end) in zip(tiles, pairwise(bounds)):
             angle, phase, _ = cosine_modes(stretch["_length"], stretch["_modes"])
-            first, last = stretch["_core_from"], stretch["_core_to"]
-            probed = np.linspace(first, last, min(_PROBED_POINTS, last - first + 1)).round()
+            offsets = np.arange(stretch["_first"], min(stretch["_first"] + _TILE, stretch["_core_to"] + 1))
             rounds = _spaced_rounds(stretch["_earliest"], stretch["rounds"])
             left = weights[start:end] * _shrinkage(angle, rounds * float(steps))
-            values = left @ np.cos(np.outer(probed, angle) + phase).T
+            values = left @ np.cos(np.outer(offsets, angle) + phase).T
             times.append(rounds)
             lows.append(values.min(axis=1))
             highs.append(values.max(axis=1))
         yield _per_group(rows.select(by), bounds, _round=times, _low=lows, _high=highs)
 
     schema = schema_with(coefficients, by, "_round bigint, _low double, _high double")
-    return map_groups(coefficients, (*by, "_start"), ("_mode",), evaluate, schema)
+    tiled = coefficients.withColumn("_first", F.expr(f"explode(sequence(_core_from, _core_to, {_TILE}))"))
+    return map_groups(tiled, (*by, "_start", "_first"), ("_mode",), evaluate, schema)
 
 
 def cosine_modes(length: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -45,9 +45,10 @@ class Convergence(NamedTuple):
 def smooth_once(points: DataFrame, value: str, ordering: Ordering) -> DataFrame:
     """Add ``smoothed``, the value after one step."""
     around = scan(points, ordering, _left=previous_row(value), _right=next_row(value))
-    total = F.zeroifnull(F.col("_left")[value]) + F.col(value) + F.zeroifnull(F.col("_right")[value])
+    # Quarters are exact, and their sum cannot overflow.
+    total = F.zeroifnull(F.col("_left")[value]) / 4 + F.col(value) / 4 + F.zeroifnull(F.col("_right")[value]) / 4
     count = F.expr("1 + int(_left IS NOT NULL) + int(_right IS NOT NULL)")
-    return around.withColumn("smoothed", total / count).drop("_left", "_right")
+    return around.withColumn("smoothed", total / count * 4).drop("_left", "_right")
 
 
 def smooth(points: DataFrame, value: str, ordering: Ordering, steps: int) -> DataFrame:
