@@ -7,17 +7,20 @@ The rule is sequential, but few heartbeats can affect it. Nobody dies within a p
 node's first heartbeat of a period counts. After as many distinct senders as there are slots, every
 slot has a live occupant, so only that many count. Spark picks those *contenders* and tells each
 when it would die. The sequential pass thus reads at most ``capacity`` rows per gateway and period,
-however busy the gateway is, and an as-of lookup per node then labels all heartbeats in parallel.
+however busy the gateway is, and jumps through them from one change of a slot to the next. An as-of
+lookup per node then labels all heartbeats in parallel.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import period_no
-from tickloom.operators.grouped import schema_with, sorted_groups, with_group_starts
+from tickloom.operators.grouped import runs, schema_with, sorted_groups, with_group_starts
 from tickloom.operators.liveness import BEAT_ORDER, NODE, Sweep
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import top_rows
@@ -26,6 +29,7 @@ from tickloom.operators.running import Running, latest, previous_row, scan
 CAPACITY = 10
 
 _CHANGE, _HEARTBEAT = range(2)
+_LONG_AGO = -(2**62)
 
 
 def timeline_ordering(beats: DataFrame, rows: int | None = None) -> Ordering:
@@ -106,24 +110,36 @@ class _Registry:
 
     def __init__(self, capacity: int):
         self.capacity = capacity
-        self._slot_of: dict[str, int] = {}
-        self._occupants: list[str | None] = [None] * capacity
-        self._deaths = [0] * capacity
-
-    def offer(self, node: str, period: int, dies: int) -> tuple[int, str | None] | None:
-        """Take a heartbeat; if it wins a slot, give that slot and its previous occupant."""
-        slot = self._slot_of.get(node)
-        if slot is not None:
-            self._deaths[slot] = dies
-            return None
-        slot = len(self._slot_of)
-        if slot == self.capacity:
-            if min(self._deaths) > period:
-                return None
-            slot = next(i for i, death in enumerate(self._deaths) if death <= period)
-        evicted = self._occupants[slot]
-        self._slot_of.pop(evicted, None)
-        self._slot_of[node], self._occupants[slot], self._deaths[slot] = slot, node, dies
+        self._occupants: list[str] = []
+        self._deaths = np.full(capacity, _LONG_AGO)
+
+    def winners(self, nodes: pa.DictionaryArray, periods: np.ndarray, deaths: np.ndarray) -> Iterator[tuple]:
+        """Take contenders in order; give the row of each that wins a slot, the slot and its previous occupant.
+
+        Nothing can happen before some occupant is dead, nor while only occupants with known deaths report.
+        Both stretches are skipped, so every turn of the loop fills a slot or revives its occupant.
+        """
+        codes, names = nodes.indices.to_numpy(), nodes.dictionary
+        slot_of = pc.index_in(names, pa.array(self._occupants, names.type)).fill_null(-1).to_numpy().copy()
+        row = 0
+        while (row := max(row, periods.searchsorted(self._deaths.min()))) < len(codes):
+            slots = slot_of[codes[row:]]
+            news = (slots < 0) | (self._deaths[slots] != deaths[row:])
+            if not news.any():
+                return
+            row += news.argmax()
+            if slot_of[codes[row]] < 0:
+                slot, evicted = self._seat(names[codes[row]].as_py(), periods[row])
+                slot_of[slot_of == slot], slot_of[codes[row]] = -1, slot
+                yield row, slot, evicted
+            self._deaths[slot_of[codes[row]]] = deaths[row]
+
+    def _seat(self, node: str, period: int) -> tuple[int, str | None]:
+        if len(self._occupants) < self.capacity:
+            self._occupants.append(node)
+            return len(self._occupants) - 1, None
+        slot = int((self._deaths <= period).argmax())
+        evicted, self._occupants[slot] = self._occupants[slot], node
         return slot, evicted
 
 
@@ -131,17 +147,17 @@ def _admissions(contenders: DataFrame, capacities: Sequence[int]) -> DataFrame:
     """The heartbeats that win a slot. Rows stream through; only the registries are kept in memory."""
     identity = [*NODE, *BEAT_ORDER]
 
-    def seat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_registries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         registries = []
         for batch, starts in with_group_starts(batches, ["gateway"]):
             won = []
-            offers = zip(starts.tolist(), *(batch[name].to_pylist() for name in ("node", "period", "dies")))
-            for row, (new_gateway, node, period, dies) in enumerate(offers):
-                if new_gateway:
+            periods, deaths = batch["period"].fill_null(_LONG_AGO).to_numpy(), batch["dies"].to_numpy()
+            for start, end in runs(starts):
+                if starts[start]:
                     registries = [_Registry(capacity) for capacity in capacities]
+                contest = batch["node"][start:end].dictionary_encode(), periods[start:end], deaths[start:end]
                 for registry in registries:
-                    if taken := registry.offer(node, period, dies):
-                        won.append((row, registry.capacity, *taken))
+                    won += [(start + row, registry.capacity, *seat) for row, *seat in registry.winners(*contest)]
             if won:
                 rows, capacity, slot, evicted = map(list, zip(*won))
                 yield (
@@ -153,4 +169,5 @@ def _admissions(contenders: DataFrame, capacities: Sequence[int]) -> DataFrame:
                 )
 
     in_turn = sorted_groups(contenders, ["gateway"], ["period", "held_slot", *BEAT_ORDER])
-    return in_turn.mapInArrow(seat, schema_with(contenders, identity, "_capacity int, slot int, evicted string"))
+    schema = schema_with(contenders, identity, "_capacity int, slot int, evicted string")
+    return in_turn.mapInArrow(run_registries, schema)
