@@ -65,6 +65,13 @@ def test_a_whole_table_order_sends_only_slice_summaries_to_one_task(slicing_spar
     assert "ReusedExchange" in operators(explained(sums))
 
 
+def test_sliced_keys_are_still_read_and_parsed_once(slicing_spark, sample, explained):
+    averages = sensors.moving_average(slicing_spark, sample)
+    averages.collect()
+    final_plan = explained(averages).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1 and "ReusedExchange" in final_plan
+
+
 def test_thousands_of_slices(spark):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, 10)

@@ -74,16 +74,18 @@ def scan(df: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
         return local
 
     slices, position = Frames(ordering.by, (SLICE,)), F.struct(*ordering.order)
-    # Unless copies must be dropped first, most summaries are plain aggregates and shuffle no rows.
-    summarised = local if ordering.copies else ordering.with_slice(df).withColumns(within)
-    inherited = (
-        summarised.where(ordering.is_split())
-        .groupBy(*ordering.group)
-        .agg(*(column.summary(F.col(name), position).alias(name) for name, column in columns.items()))
-        .select(
-            *ordering.group,
-            *(column.inherit(F.col(name), slices).alias(f"_inherited_{name}") for name, column in columns.items()),
-        )
+    summaries = [column.summary(F.col(name), position).alias(name) for name, column in columns.items()]
+    if ordering.copies:
+        # Whole keys are left out only after the aggregation, so that both branches share one scan and one shuffle.
+        is_split = F.bool_or(ordering.is_split()).alias("_split")
+        summarised = local.groupBy(*ordering.group).agg(*summaries, is_split).where("_split")
+    else:
+        # Most summaries are then plain aggregates, which shuffle no rows.
+        split = ordering.with_slice(df).withColumns(within).where(ordering.is_split())
+        summarised = split.groupBy(*ordering.group).agg(*summaries)
+    inherited = summarised.select(
+        *ordering.group,
+        *(column.inherit(F.col(name), slices).alias(f"_inherited_{name}") for name, column in columns.items()),
     )
     merged = {name: column.merge(F.col(name), F.col(f"_inherited_{name}")) for name, column in columns.items()}
     # There is one inherited row per slice, and an ordering caps its number of slices.
