@@ -11,6 +11,7 @@ from tests.support.compare import assert_same_rows, tuples
 from tests.support.inputs import at, frame
 from tests.support.models import replay_gate
 from tickloom.analytics import mailbox
+from tickloom.operators import throttle
 from tickloom.operators.gate import COUNTED, EXEMPT, HOLD, PASS, RELEASE, SETTING, Gate, Trace
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.throttle import GATE_TYPE, run_gates
@@ -58,13 +59,22 @@ def test_jumping_equals_stepping_wherever_the_run_is_cut(events, data):
     assert all(fate is None or ACTIONS[fate] == action for fate, action in zip(replay_gate(events), actions))
 
 
+@pytest.mark.parametrize("limits", [(2, 3), (0, 0), (-1, 7), (9, 2)])
+def test_long_steady_stretches_are_decided_at_once(limits):
+    draw = random.Random(0)
+    events = [draw.random() < 0.7 for _ in range(5000)]
+    actions = np.full(len(events), PASS)
+    Trace(np.array(events, np.int8), []).run(Gate(*limits), 0, len(events), actions)
+    assert actions.tolist() == [ACTIONS[fate] for fate in replay_gate(events, *limits)]
+
+
 CHANGING_LIMITS = {
     "small": [(2, 3), (0, 1), (7, 2)],
     "about_as_many_states_as_rows": [(40, 55)],
     "longer_than_a_slice": [(400, 550), (1, 2)],
     "huge_pass_limit": [(HUGE, 3), (1, 30)],
     "huge_hold_limit": [(3, 3), (3, 3), (3, 3), (50, HUGE)],
-    "too_many_to_tabulate": [(w, r) for w in range(12) for r in range(12)],
+    "many_different": [(w, r) for w in range(12) for r in range(12)],
 }
 
 
@@ -83,6 +93,19 @@ def test_a_busy_key_gets_the_same_decisions_in_slices(slicing_spark, limits):
     assert_same_rows(run_gates(table, ordering).where(f"kind != {SETTING}").select("key", "id", "action"), expected)
 
 
+def test_slices_without_a_change_of_mode_are_skipped(spark, monkeypatch):
+    walked, walk_legs = [], throttle._walk_legs
+    monkeypatch.setattr(throttle, "_walk_legs", lambda packed, legs: walked.append(legs) or walk_legs(packed, legs))
+    events = spark.range(300_000).selectExpr("'busy' AS key", "id", f"{COUNTED} AS kind")
+    events = events.selectExpr("*", f"CAST(NULL AS {GATE_TYPE}) AS setting")
+    ordering = Ordering(("key",), ("id",)).balanced_on(events)
+    assert run_gates(events, ordering, Gate(1_000_000)).where(f"action = {PASS}").count() == 300_000
+    assert not walked
+    stopped = run_gates(events, ordering, Gate(200_000)).where(f"action != {PASS}").select("id", "action")
+    assert tuples(stopped) == [(200_000, HOLD), (200_001, HOLD), (200_002, RELEASE)]
+    assert sum(len(slices) for legs in walked for _, slices in legs.values()) <= 4 < len(ordering.cuts.positions) / 3
+
+
 def test_backlog_counts_only_messages_strictly_before_the_tick(spark):
     rows = [(i, "w", at(seconds), None, None, "forward", False) for i, seconds in enumerate([1, 2, 3, 60, 240])]
     backlog = mailbox.throttle_backlog(frame(spark, "mailbox_messages", rows))

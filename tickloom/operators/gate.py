@@ -12,6 +12,9 @@ import numpy as np
 EXEMPT, COUNTED, SETTING = range(3)
 PASS, HOLD, RELEASE = range(3)
 
+# Fewer cycles than this are quicker to step through than to set up arrays for.
+_FEW_CYCLES = 16
+
 
 class Gate(NamedTuple):
     """The limits in force, the messages counted in this cycle, and the number being held."""
@@ -22,28 +25,49 @@ class Gate(NamedTuple):
     held: int = 0
 
 
-def possible_gates(settings: list[Gate], at_most: int) -> list[Gate] | None:
-    """Every state that a gate with these settings can be in; None if there are more than ``at_most``."""
-    limits = sorted({(gate.pass_limit, gate.hold_limit) for gate in settings})
-    most = max(max(gate.pass_limit, gate.passed) for gate in settings)
-    if sum(most + max(hold_limit, 2) for _, hold_limit in limits) > at_most:
-        return None
-    passing = [Gate(*pair, passed, 0) for pair in limits for passed in range(most + 1)]
+def possible_gates(limits: list[tuple[int, int]], most_passed: int) -> list[Gate]:
+    """Every state of a gate that only ever has these limits, and never counts beyond ``most_passed``."""
+    passing = [Gate(*pair, passed, 0) for pair in limits for passed in range(most_passed + 1)]
     holding = [Gate(*pair, max(pair[0], 0), held) for pair in limits for held in range(1, max(pair[1], 2))]
     return passing + holding
 
 
+class Tally(NamedTuple):
+    """What is known of a run of events without looking at their order."""
+
+    messages: int
+    counted: int
+    headroom: int | None
+    """The lowest pass limit among its settings; negative if one of them restores a count."""
+    last_setting: tuple[int, ...] | None
+
+    def skip(self, gate: Gate) -> Gate | None:
+        """The gate after these events if it is sure to stay in its mode throughout; else None."""
+        if gate.held:
+            held = gate.held + self.messages
+            return gate._replace(held=held) if held < max(gate.hold_limit, 2) else None
+        passed = gate.passed + self.counted
+        if passed > gate.pass_limit or self.last_setting and passed > self.headroom:
+            return None
+        return Gate(*(self.last_setting or gate)[:2], passed)
+
+
 class _Places:
     """Where the events of one sort are, indexed so that any number can be skipped at once."""
 
     def __init__(self, mask: np.ndarray):
-        self.before = np.concatenate([[0], np.cumsum(mask)]).tolist()
-        self._places = np.flatnonzero(np.append(mask, True)).tolist()
+        self._arrays = np.concatenate([[0], np.cumsum(mask)]), np.flatnonzero(np.append(mask, True))
+        self.before, self._places = map(memoryview, self._arrays)
 
     def find(self, start: int, skip: int) -> int:
         """The place of the next one from ``start`` after skipping ``skip``; the end if there is none."""
         return self._places[min(self.before[start] + skip, self.before[-1])]
 
+    def find_all(self, starts: np.ndarray, skip: int) -> np.ndarray:
+        """:meth:`find` for many starts."""
+        before, places = self._arrays
+        return places[np.minimum(before[starts] + skip, before[-1])]
+
 
 class Trace:
     """The kinds of a run of events, with the gate that each setting among them asks for."""
@@ -71,8 +95,11 @@ class Trace:
                     actions[at:stop] = HOLD
                     actions[stop : min(stop + 1, end)] = RELEASE
             else:
+                steady_until = min(changes.find(at, 0), end)
+                if not passed and steady_until - at > _FEW_CYCLES * (max(pass_limit, 0) + max(hold_limit, 2)):
+                    at = self._whole_cycles(pass_limit, hold_limit, at, steady_until, actions)
                 excess = counted.find(at, max(pass_limit - passed, 0))
-                stop = min(excess, changes.find(at, 0), end)
+                stop = min(excess, steady_until)
                 passed += counted.before[stop] - counted.before[at]
                 if stop == excess < end:
                     passed, held = max(pass_limit, 0), 1
@@ -95,3 +122,22 @@ class Trace:
                     merged += own
             origins, at, stride = moved, stop, 8 * stride
         return origins
+
+    def _whole_cycles(self, pass_limit: int, hold_limit: int, at: int, end: int, actions: np.ndarray | None) -> int:
+        """Where the unfinished cycle begins, if one begins ``at`` and no setting comes before ``end``.
+
+        Every place is told where a cycle starting there would end; following these links with doubling
+        strides takes a logarithmic number of array operations.
+        """
+        places = np.arange(at, end + 1)
+        closes = self._counted.find_all(places, max(pass_limit, 0))
+        opens = self._messages.find_all(closes, max(hold_limit, 2) - 1)
+        stride, starts = np.where(opens < end, opens + 1, places) - at, np.zeros(1, np.int64)
+        while opens[starts[-1]] < end:
+            starts, stride = np.append(starts, stride[starts]), stride[stride]
+        if actions is not None:
+            whole, edges = starts[opens[starts] < end], np.zeros(end - at, np.int8)
+            edges[closes[whole] - at], edges[opens[whole] - at] = 1, -1
+            actions[at:end][edges.cumsum() > 0] = HOLD
+            actions[opens[whole]] = RELEASE
+        return at + int(starts[-1])

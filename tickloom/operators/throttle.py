@@ -4,13 +4,15 @@ Each decision depends on the one before, yet a busy key is still handled in para
 works out the state it would end in for each state it could be entered in. Chaining those small
 tables gives every slice its true entry state, and the slices are then replayed independently.
 
-If a key's limits are so large or varied that a table would outgrow a slice, its slices are instead
-summarised by the compressed kinds of their events, which the chain jumps through. That is equally
-exact. No step holds more than one Arrow batch of events.
+Very large limits would give tables that outgrow a slice, but such a gate rarely changes its mode. Its
+slices are summarised by their counts and skipped by arithmetic. Only where the mode may change does
+a task look at the order of events, for a few slices at a time. No step holds more than one Arrow batch.
 """
 
+import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,18 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.gate import PASS, SETTING, Gate, Trace, possible_gates
+from tickloom.operators.gate import COUNTED, PASS, SETTING, Gate, Tally, Trace, possible_gates
 from tickloom.operators.grouped import group_pieces, runs, schema_with, sorted_groups, with_group_starts
 from tickloom.operators.ordering import SLICE, Ordering
-from tickloom.operators.ranking import top_rows
+from tickloom.session import materialize
 
 GATE_TYPE = f"struct<{', '.join(f'{field}: bigint' for field in Gate._fields)}>"
 
 _ARROW_GATE = pa.struct([(field, pa.int64()) for field in Gate._fields])
-_MAX_TABULATED_SETTINGS = 64
 _MAX_TABULATED_STATES = 65_536
 
-StatesOf = Callable[[int], list[Gate] | None]
+StateSpaces = dict[int, tuple[list[tuple[int, int]], int]]
+"""For the hash of each key that gets tables, the arguments of ``possible_gates``."""
 
 
 def limits_setting(pass_limit: Column | str, hold_limit: Column | str) -> Column:
@@ -49,10 +51,9 @@ def run_gates(events: DataFrame, ordering: Ordering, initial: Gate = Gate()) ->
     sliced = ordering.with_slice(events).withColumn("_is_event", F.lit(True))
     if ordering.splits_keys:
         split = sliced.where(ordering.is_split()).withColumn("_hash", ordering.key_hash())
-        states_of = _states_by_key(split, ordering, initial)
-        entries = _entry_states(_summaries(split, ordering, states_of), ordering, states_of, initial)
-        entries = entries.withColumns({"kind": F.lit(SETTING), "_is_event": F.lit(False)})
-        sliced = sliced.unionByName(entries, allowMissingColumns=True)
+        for entries in _entry_states(split, ordering, initial):
+            entries = entries.withColumns({"kind": F.lit(SETTING), "_is_event": F.lit(False)})
+            sliced = sliced.unionByName(entries, allowMissingColumns=True)
 
     def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gate = initial
@@ -71,74 +72,153 @@ def _trace(events: pa.RecordBatch) -> Trace:
     return Trace(events["kind"].to_numpy(), [Gate(**setting) for setting in events["setting"].drop_null().to_pylist()])
 
 
-def _states_by_key(split: DataFrame, ordering: Ordering, initial: Gate) -> StatesOf:
-    """A function from a split key's hash to its possible states, or to None if they are too many."""
-    distinct = split.where("setting IS NOT NULL").select("_hash", "setting").distinct()
-    settings = {key_hash: [initial] for key_hash in ordering.cuts.key_hashes}
-    for row in top_rows(distinct, _MAX_TABULATED_SETTINGS, ["setting"], by=["_hash"]).collect():
-        settings[row["_hash"]].append(Gate(*row["setting"]))
-    complete = {key_hash: known for key_hash, known in settings.items() if len(known) <= _MAX_TABULATED_SETTINGS}
-    at_most = min(ordering.cuts.slice_rows, _MAX_TABULATED_STATES)
-    return lambda key_hash: possible_gates(complete[key_hash], at_most) if key_hash in complete else None
+def _entry_states(split: DataFrame, ordering: Ordering, initial: Gate) -> Iterator[DataFrame]:
+    """Tables that give, as ``setting``, the state in which each slice of a split key is entered."""
+    spaces = _small_state_spaces(split, ordering, initial)
+    tabulated = F.expr(f"_hash IN ({', '.join(f'{key_hash}L' for key_hash in spaces)})") if spaces else F.lit(False)
+    if spaces:
+        yield _chain_tables(_exit_tables(split.where(tabulated), ordering, spaces), ordering, spaces, initial)
+    if len(spaces) < len(ordering.cuts.key_hashes):
+        yield _skip_and_relay(split.where(~tabulated), ordering, initial)
+
+
+def _small_state_spaces(split: DataFrame, ordering: Ordering, initial: Gate) -> StateSpaces:
+    """The split keys that have fewer states than a slice has events."""
+    hashes = ", ".join(f"{key_hash}L" for key_hash in ordering.cuts.key_hashes)
+    first = split.sparkSession.sql(f"SELECT explode(array({hashes})), CAST({tuple(initial)} AS {GATE_TYPE})")
+    spaces = (
+        split.where("setting IS NOT NULL")
+        .select("_hash", "setting")
+        .union(first)
+        .groupBy("_hash", "setting.pass_limit", "setting.hold_limit")
+        .agg(F.expr("max(greatest(setting.pass_limit, setting.passed)) AS most"))
+    )
+    states = "sum(double(greatest(hold_limit, 2))) + count(*) * double(max(most))"
+    sizes = spaces.groupBy("_hash").agg(F.expr(f"{states} AS states"))
+    small = sizes.where(F.col("states") <= min(ordering.cuts.slice_rows, _MAX_TABULATED_STATES))
+    limits = F.sort_array(F.collect_list(F.struct("pass_limit", "hold_limit")))
+    found = spaces.join(small, "_hash").groupBy("_hash").agg(limits, F.max("most")).collect()
+    return {key_hash: (list(map(tuple, pairs)), most) for key_hash, pairs, most in found}
 
 
-def _summaries(split: DataFrame, ordering: Ordering, states_of: StatesOf) -> DataFrame:
-    """Per slice, one row of ``exits`` by entry state, or else numbered pieces of ``kinds`` and ``changes``."""
+def _exit_tables(split: DataFrame, ordering: Ordering, spaces: StateSpaces) -> DataFrame:
+    """Per slice, the numbers of its ``exits`` by the number of the entry state."""
     slice_key, label = ordering.group, [*ordering.group, "_hash"]
-    details = pa.schema(
-        {"piece": pa.int32(), "exits": pa.list_(pa.int32()), "kinds": pa.binary(), "changes": pa.list_(_ARROW_GATE)}
-    )
 
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tabulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in group_pieces(batches, slice_key):
             first = next(pieces)
-            owner, states = first.select(label)[:1], states_of(first["_hash"][0].as_py())
-            pieces = chain([first], pieces)
-            for row in [_exit_table(pieces, states)] if states else _compressed(pieces):
-                summary = pa.RecordBatch.from_pylist([row], details)
-                yield pa.RecordBatch.from_arrays([*owner.columns, *summary.columns], [*label, *details.names])
+            number = {gate: i for i, gate in enumerate(possible_gates(*spaces[first["_hash"][0].as_py()]))}
+            origins = {gate: [i] for gate, i in number.items()}
+            for piece in chain([first], pieces):
+                origins = _trace(piece).run_all(origins, 0, len(piece))
+            exits = np.empty(len(number), np.int32)
+            for gate, entered in origins.items():
+                exits[entered] = number[gate]
+            yield first.select(label)[:1].append_column("exits", pa.array([exits]))
 
     narrow = sorted_groups(split, slice_key, ordering.order).select(*label, "kind", "setting")
-    added = f"piece int, exits array<int>, kinds binary, changes array<{GATE_TYPE}>"
-    return narrow.mapInArrow(summarise, schema_with(split, label, added))
-
-
-def _exit_table(pieces: Iterable[pa.RecordBatch], states: list[Gate]) -> dict:
-    number = {gate: i for i, gate in enumerate(states)}
-    origins = {gate: [i] for gate, i in number.items()}
-    for piece in pieces:
-        origins = _trace(piece).run_all(origins, 0, len(piece))
-    exits = np.empty(len(states), np.int32)
-    for gate, entered in origins.items():
-        exits[entered] = number[gate]
-    return {"piece": 0, "exits": exits}
-
+    return narrow.mapInArrow(tabulate, schema_with(split, label, "exits array<int>"))
 
-def _compressed(pieces: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for number, piece in enumerate(pieces):
-        kinds = zlib.compress(piece["kind"].to_numpy().astype(np.int8))
-        yield {"piece": number, "kinds": kinds, "changes": piece["setting"].drop_null().to_pylist()}
 
-
-def _entry_states(summaries: DataFrame, ordering: Ordering, states_of: StatesOf, initial: Gate) -> DataFrame:
-    """As ``setting``, the state in which each slice but a key's first is entered."""
+def _chain_tables(tables: DataFrame, ordering: Ordering, spaces: StateSpaces, initial: Gate) -> DataFrame:
     by, slice_key = ordering.by, list(ordering.group)
 
     def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gate, states = initial, None
+        state, states = 0, []
         for batch, starts in with_group_starts(batches, by):
             entries = []
             for i, new_key in enumerate(starts):
                 if new_key:
-                    gate, states = initial, states_of(batch["_hash"][i].as_py())
-                entries.append(None if new_key or batch["piece"][i].as_py() else gate)
-                if states:
-                    gate = states[batch["exits"][i][states.index(gate)].as_py()]
-                else:
-                    kinds = np.frombuffer(zlib.decompress(batch["kinds"][i].as_py()), np.int8)
-                    changes = [Gate(**setting) for setting in batch["changes"][i].as_py()]
-                    gate = Trace(kinds, changes).run(gate, 0, len(kinds))
+                    states = possible_gates(*spaces[batch["_hash"][i].as_py()])
+                    state = states.index(initial)
+                entries.append(None if new_key else states[state])
+                state = batch["exits"][i][state].as_py()
             yield batch.select(slice_key).append_column("setting", pa.array(entries, _ARROW_GATE))
 
-    schema = schema_with(summaries, slice_key, f"setting {GATE_TYPE}")
-    return sorted_groups(summaries, by, [SLICE, "piece"]).mapInArrow(follow, schema).where("setting IS NOT NULL")
+    schema = schema_with(tables, slice_key, f"setting {GATE_TYPE}")
+    return sorted_groups(tables, by, [SLICE]).mapInArrow(follow, schema).where("setting IS NOT NULL")
+
+
+def _skip_and_relay(split: DataFrame, ordering: Ordering, initial: Gate) -> DataFrame:
+    """Follow each key through the tallies of its slices, of which an ordering has a bounded number.
+
+    Where a tally is not enough, a *leg* of slices is walked in a task. Legs are as long as the square
+    root of the key's slice count, which bounds both the work of a task and the number of turns.
+    """
+    keyed = split.withColumn("_key", F.to_json(F.struct("_hash", *ordering.by)))
+    tallies, packed = materialize(_tallies(keyed, ordering)), None
+    ahead = defaultdict(deque)
+    for key, number, *tally in tallies.select("_key", SLICE, *Tally._fields).orderBy(SLICE).collect():
+        ahead[key].append((number, Tally(*tally)))
+    leg_length = {key: math.isqrt(len(slices)) for key, slices in ahead.items()}
+    gates, entries = dict.fromkeys(ahead, initial), []
+
+    def leave_slice(key: str, gate: Gate) -> None:
+        ahead[key].popleft()
+        gates[key] = gate
+        entries.append({"_key": key, SLICE: ahead[key][0][0], "setting": gate})
+
+    while True:
+        legs = {}
+        for key, slices in ahead.items():
+            while len(slices) > 1 and (gate := slices[0][1].skip(gates[key])):
+                leave_slice(key, gate)
+            if len(slices) > 1:
+                legs[key] = gates[key], range(slices[0][0], slices[min(leg_length[key], len(slices) - 1)][0])
+        if not legs:
+            break
+        packed = packed or materialize(_packed_kinds(keyed, ordering))
+        for key, _, gate in sorted(_walk_legs(packed, legs).collect()):
+            leave_slice(key, Gate(*gate))
+    schema = pa.schema({"_key": pa.string(), SLICE: pa.int32(), "setting": _ARROW_GATE})
+    known = split.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema))
+    return tallies.join(known, ["_key", SLICE]).select(*ordering.group, "setting")
+
+
+def _tallies(keyed: DataFrame, ordering: Ordering) -> DataFrame:
+    return keyed.groupBy("_key", *ordering.group).agg(
+        F.expr(f"count_if(kind != {SETTING}) AS messages"),
+        F.expr(f"count_if(kind = {COUNTED}) AS counted"),
+        F.expr("min(if(setting.passed + setting.held > 0, -1, setting.pass_limit)) AS headroom"),
+        F.max_by("setting", F.when(F.isnotnull("setting"), F.struct(*ordering.order))).alias("last_setting"),
+    )
+
+
+def _packed_kinds(keyed: DataFrame, ordering: Ordering) -> DataFrame:
+    """Each slice as numbered pieces, with the compressed ``kinds`` of their events and their ``changes``."""
+    label = ["_key", SLICE]
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in group_pieces(batches, label):
+            for number, piece in enumerate(pieces):
+                changes = piece["setting"].drop_null()
+                yield (
+                    piece.select(label)[:1]
+                    .append_column("piece", pa.array([number], pa.int32()))
+                    .append_column("kinds", pa.array([zlib.compress(piece["kind"].to_numpy().astype(np.int8))]))
+                    .append_column("changes", pa.ListArray.from_arrays([0, len(changes)], changes))
+                )
+
+    narrow = sorted_groups(keyed, label, ordering.order).select(*label, "kind", "setting")
+    return narrow.mapInArrow(pack, schema_with(keyed, label, f"piece int, kinds binary, changes array<{GATE_TYPE}>"))
+
+
+def _walk_legs(packed: DataFrame, legs: dict[str, tuple[Gate, range]]) -> DataFrame:
+    """The ``gate`` after each slice of the legs, given for each key its entry state and the slices to walk."""
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gates = {key: gate for key, (gate, _) in legs.items()}
+        for pieces in group_pieces(batches, ["_key", SLICE]):
+            first = next(pieces)
+            key = first["_key"][0].as_py()
+            if key in legs and first[SLICE][0].as_py() in legs[key][1]:
+                for piece in (row for batch in chain([first], pieces) for row in batch.to_pylist()):
+                    kinds = np.frombuffer(zlib.decompress(piece["kinds"]), np.int8)
+                    trace = Trace(kinds, [Gate(**setting) for setting in piece["changes"]])
+                    gates[key] = trace.run(gates[key], 0, len(kinds))
+                yield first.select(["_key", SLICE])[:1].append_column("gate", pa.array([gates[key]], _ARROW_GATE))
+
+    numbers = ", ".join(str(number) for _, slices in legs.values() for number in slices)
+    wanted = sorted_groups(packed.where(f"{SLICE} IN ({numbers})"), ["_key"], [SLICE, "piece"])
+    return wanted.mapInArrow(walk, schema_with(packed, ["_key", SLICE], f"gate {GATE_TYPE}"))
