@@ -11,7 +11,7 @@ from tests.support.inputs import frame
 from tickloom import jobs
 from tickloom.analytics.records import decoded, encode_sums
 from tickloom.sources.tables import table_path
-from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, in_turns, open_topic, to_kafka
 
 
 def test_addresses():
@@ -44,8 +44,28 @@ def test_a_key_stays_in_one_partition_in_window_order(spark, sample, tmp_path):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     jobs.send_keyed_sums(session, records=table_path(sample, "topic_records"), topic=str(tmp_path))
     sent = defaultdict(list)
-    for file in sorted(Path(tmp_path).glob("partition_no=*/*.parquet")):
+    for file in sorted(Path(tmp_path).glob("send=*/partition_no=*/*.parquet")):
         for record in pq.read_table(file).to_pylist():
             sent[record["wire_key"]].append((file.parent.name, record["window_no"]))
     assert len({records[0][0] for records in sent.values()}) > 1
     assert all(records == [(records[0][0], n) for n in range(len(records))] for records in sent.values())
+
+
+def sums_of(spark, key: str, windows):
+    sums = [(key, number, 1) for number in windows]
+    return encode_sums(frame(spark, "record_key string, window_no bigint, total bigint", sums))
+
+
+def test_sends_follow_each_other_and_a_retry_adds_nothing(spark, tmp_path):
+    for number in (0, 1, 1, 2, 3, 0, 4):
+        FolderTopic(str(tmp_path)).send(sums_of(spark, "sum", [number]), send_id=f"batch-{9 - number}")
+    files = sorted(tmp_path.glob("*/*/*.parquet"))
+    assert [number for file in files for number in pq.ParquetFile(file).read()["window_no"].to_pylist()] == [*range(5)]
+
+
+def test_a_busy_key_is_produced_by_one_task_at_a_time(spark):
+    records = sums_of(spark, "busy", range(6, -1, -1)).union(sums_of(spark, "quiet", [40]))
+    turns = [turn.selectExpr("window_no", "spark_partition_id()").collect() for turn in in_turns(records, per_turn=3)]
+    busy = [[row for row in turn if row.window_no != 40] for turn in turns]
+    assert [[number for number, _ in turn] for turn in busy] == [[0, 1, 2], [3, 4, 5], [6]]
+    assert all(len({task for _, task in turn}) == 1 for turn in busy) and len(turns[0]) == 4

@@ -1,15 +1,20 @@
 """Partitioned logs of keyed records: Kafka topics, and folders that stand for them.
 
 Both are read as streams with the columns of ``topic_records``, and both are sent rows of
-``record_key``, ``window_no``, ``wire_key`` and ``wire_value``.
+``record_key``, ``window_no``, ``wire_key`` and ``wire_value``. A key's records arrive in order of ``window_no``.
 """
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import no_rows
+from tickloom.folders import Folder
+from tickloom.operators.ordering import Ordering
+from tickloom.operators.running import row_index, scan
+from tickloom.session import materialize_measuring, no_rows
 from tickloom.sources.tables import SCHEMAS, read_stream, read_table
 
 _KAFKA_SCHEME = "kafka://"
@@ -42,9 +47,10 @@ class KafkaTopic:
         """No records: the broker itself withholds those before the latest offset."""
         return no_rows(spark, SCHEMAS["topic_records"])
 
-    def send(self, records: DataFrame) -> None:
-        """Produce the records, at least once. Several tasks may share a busy key; its headers give the order."""
-        to_kafka(_in_key_order(records)).write.format("kafka").save(**self.write_options())
+    def send(self, records: DataFrame, send_id: str | None = None) -> None:
+        """Produce the records, at least once: a broker does not know a repeated ``send_id``."""
+        for turn in in_turns(records):
+            to_kafka(turn).write.format("kafka").save(**self.write_options())
 
 
 @dataclass(frozen=True)
@@ -63,17 +69,27 @@ class FolderTopic:
         """The records that are already there."""
         return read_table(spark, self.path, "topic_records")
 
-    def send(self, records: DataFrame) -> None:
-        """Append the records, each key to one partition folder and in window order.
+    def send(self, records: DataFrame, send_id: str | None = None) -> None:
+        """Append the records all at once, unless a send with this id has been made.
 
-        A busy key spans several files, which follow each other in the order of their names.
+        They go to ``send=<number>-<id>/partition_no=<partition>``, each key to one partition, so that files in
+        the order of their paths have a key's records in order.
         """
+        folder, draft = Folder(records.sparkSession, self.path), uuid.uuid4().hex
+        send_id = send_id or draft
+        if folder.last_name(f"send=????????-{send_id}"):
+            return
+        order = ["partition_no", "record_key", "window_no"]
         placed = records.withColumn("partition_no", F.pmod(F.hash("wire_key"), F.lit(self.partitions)))
-        _in_key_order(placed, "partition_no").write.mode("append").partitionBy("partition_no").parquet(self.path)
+        writer = placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("partition_no")
+        writer.parquet(folder.path(f"_draft-{draft}"))
+        newest = folder.last_name("send=*") or "send=0"
+        number = int(newest.removeprefix("send=").partition("-")[0]) + 1
+        folder.rename(f"_draft-{draft}", f"send={number:08d}-{send_id}")
 
     def sent(self, spark: SparkSession) -> DataFrame:
         """The records that :meth:`send` wrote."""
-        return spark.read.schema(_SENT).parquet(self.path)
+        return spark.read.schema(_SENT).parquet(self.path).drop("send")
 
 
 def open_topic(address: str) -> KafkaTopic | FolderTopic:
@@ -104,6 +120,13 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.selectExpr("wire_key AS key", "wire_value AS value", f"array({header}) AS headers")
 
 
-def _in_key_order(records: DataFrame, *outer: str) -> DataFrame:
-    order = [*outer, "record_key", "window_no"]
-    return records.repartitionByRange(*order).sortWithinPartitions(*order)
+def in_turns(records: DataFrame, per_turn: int = 1_000_000) -> Iterator[DataFrame]:
+    """Parts to be produced one after the other, each with up to ``per_turn`` records of a key, in one task.
+
+    A broker keeps the order of just one producer, so the tasks that share a busy key must not overlap in time.
+    """
+    numbered = scan(records, Ordering(("record_key",), ("window_no", "wire_value")), _place=row_index())
+    stored, seen = materialize_measuring(numbered, last=F.coalesce(F.max("_place"), F.lit(-1)))
+    for first in range(0, seen["last"] + 1, per_turn):
+        turn = stored.where(F.col("_place").between(first, first + per_turn - 1))
+        yield turn.repartition("record_key").sortWithinPartitions("record_key", "_place").drop("_place")
