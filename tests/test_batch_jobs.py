@@ -92,8 +92,9 @@ def test_a_backfill_replaces_only_the_dates_it_covers(spark, tmp_path, output):
     assert differences == [(at(-4), 0), (at(0), 0), (at(3996), -1), (at(4000), -1)]
 
 
-def test_the_update_log_grows_only_by_new_batches(spark, awkward, tmp_path, output):
-    so_far = [visit for visit in stored_rows(awkward, "page_visits") if visit[3] < at(1800)]
+@pytest.mark.parametrize("landed", [1800, 1900], ids=["between batches", "inside a batch"])
+def test_a_rerun_completes_the_update_log(spark, awkward, tmp_path, output, landed):
+    so_far = [visit for visit in stored_rows(awkward, "page_visits") if visit[3] < at(landed)]
     earlier = write_tables(tmp_path / "earlier", access_log=stored_rows(awkward, "access_log"), page_visits=so_far)
     for folder in (earlier, awkward, awkward):
         stored = jobs.log_window_updates(spark, output=output, **traffic_inputs(folder))

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.inputs import Inbox, at
+from tests.support.inputs import Inbox, at, write_tables
 from tickloom import cli
 from tickloom.plans import traffic_sql
 from tickloom.sinks.console import preview
@@ -41,6 +41,22 @@ def test_stream_job_takes_its_parameters_and_shows_whole_values(spark, tmp_path,
     assert node in capsys.readouterr().out
 
 
+def test_a_running_job_shows_the_windows_that_each_batch_changes(spark, tmp_path, capsys):
+    history = table_path(write_tables(tmp_path / "tables", access_log=[(1, 7, None)]), "access_log")
+    visits, output = Inbox(tmp_path, "page_visits"), str(tmp_path / "out")
+    for visit_id in (1, 2):
+        visits.land([(visit_id, at(3), 7, at(3))])
+    options = ["--history", history, "--visits", visits.path, "--output", output, "--until=drained"]
+    cli.main(["traffic-monitor", *options, "--max-files=1", "--watch", "windows"], spark)
+
+    def counts_shown() -> list[str]:
+        return [line.split("|")[5].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|7")]
+
+    assert counts_shown() == ["1", "1", "2", "2"]
+    cli.main(["show", output, "windows"], spark)
+    assert counts_shown() == ["2", "2"]
+
+
 def test_a_stream_can_be_previewed(spark, tmp_path):
     visits = Inbox(tmp_path, "page_visits")
     visits.land([(1, at(0), 7, at(0)), (2, at(1), 7, at(1))])

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
+from tests.support.inputs import frame
+from tickloom.folders import Folder
 from tickloom.session import shared_folder
 from tickloom.sinks.journal import Journal
 
@@ -68,14 +70,37 @@ def test_a_missing_table_needs_a_schema(journal):
 
 
 def test_upserts_are_compacted(spark, journal):
-    def total(rows):
-        return rows.agg(F.sum("id").alias("id"))
-
     for number in range(20):
         with journal.entry() as entry:
-            entry.upsert("sum", spark.range(number, number + 1, numPartitions=1), total)
-    assert ids(total(journal.read("sum"))) == [190]
-    assert journal.read("sum").count() < 6
+            change = spark.range(number, number + 1, numPartitions=1).selectExpr("'all' AS key", "id")
+            entry.upsert("sum", change, key=["key"], aggregates={"id": "sum(id)"})
+    assert tuples(journal.read("sum")) == [("all", 190)]
+    assert len(journal.read("sum").inputFiles()) < 6
+
+
+def test_every_reader_sees_one_row_per_key(spark, journal, tmp_path):
+    for changes, gone in [([(1, "a"), (2, "b"), (None, "c")], []), ([(1, None), (3, "d")], [(2,)]), ([], [(3,), (9,)])]:
+        with journal.entry() as entry:
+            rows = frame(spark, "key int, value string", changes)
+            entry.upsert("table", rows, key=["key"], deleted=frame(spark, "key int", gone))
+    reopened = Journal(spark, str(tmp_path)).snapshot()
+    assert tuples(reopened.read("table")) == [(None, "c"), (1, None)]
+    assert tuples(reopened.read("table", matching=frame(spark, "key int", [(None,), (2,)]))) == [(None, "c")]
+
+
+def test_a_long_table_is_read_without_a_call_per_entry(spark, journal, tmp_path, monkeypatch):
+    for number in range(125):
+        with journal.entry() as entry:
+            entry.marks["number"] = number
+            if number in (3, 8, 10, 99, 100, 123):
+                entry.append("log", spark.range(number, number + 1, numPartitions=1))
+    snapshot, calls = journal.snapshot(), []
+    with journal.entry() as entry:
+        entry.append("log", spark.range(1))
+    resolve = Folder._resolve
+    monkeypatch.setattr(Folder, "_resolve", lambda folder, name: calls.append(name) or resolve(folder, name))
+    assert ids(snapshot.read("log", as_long_as=lambda marks: marks["number"] > 3)) == [8, 10, 99, 100, 123]
+    assert len(calls) < 10
 
 
 def test_a_split_that_sends_a_table_no_rows_still_replaces_it(spark, journal):

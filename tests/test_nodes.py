@@ -90,5 +90,6 @@ def test_streamed_registries_match_a_replay(setting):
 
 def test_all_nodes_go_missing_when_the_feed_stops(spark, awkward):
     last_seen = {(beat[1], beat[2]): beat[4] for beat in sorted(stored_rows(awkward, "heartbeats"), key=lambda b: b[4])}
-    expected = [(gateway, node, 4, 3, ts) for (gateway, node), ts in last_seen.items()]
-    assert_same_rows(mesh.wall_clock_missing_alerts(spark, awkward), expected)
+    expected = [(gateway, node, True, ts) for (gateway, node), ts in last_seen.items()]
+    alerts = mesh.wall_clock_missing_alerts(spark, awkward)
+    assert_same_rows(alerts.selectExpr("gateway", "node", "missed >= 3", "last_seen"), expected)

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from tickloom import jobs, plans, streaming
+from tickloom.functions.clock import interval
 from tickloom.session import build_session
 from tickloom.sinks.console import preview
 from tickloom.sinks.journal import Journal
@@ -63,6 +64,7 @@ def seconds(text: str) -> timedelta:
 
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     timedelta: {"type": seconds, "metavar": "SECONDS"},
@@ -86,7 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in BATCH_JOBS.items():
         _add_job(commands, name, job)
     for name, job in STREAM_JOBS.items():
-        _add_job(commands, name, job).add_argument(
+        command = _add_job(commands, name, job)
+        command.add_argument("--every", **_OPTION_KINDS[timedelta], help="the least time between batches")
+        command.add_argument(
             "--until",
             choices=("stopped", "drained", "finished"),
             default="stopped",
@@ -99,7 +103,7 @@ def _add_job(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is parameter.KEYWORD_ONLY:
+        if parameter.kind is parameter.KEYWORD_ONLY and not inspect.isroutine(parameter.default):
             settings = dict(_OPTION_KINDS.get(parameter.annotation, {}))
             if parameter.default is parameter.empty:
                 settings.update(required=True)
@@ -120,8 +124,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     elif command in BATCH_JOBS:
         BATCH_JOBS[command](spark, **options)
     else:
-        until = options.pop("until")
-        _run_stream(STREAM_JOBS[command](spark, **options), until)
+        until, every = options.pop("until"), options.pop("every")
+        _run_stream(STREAM_JOBS[command](spark, **options), until, every)
 
 
 def _run_query(spark: SparkSession, name: str, tables: str, output: str | None) -> None:
@@ -140,9 +144,9 @@ def _show(spark: SparkSession, output: str, table: str | None) -> None:
         print("\n".join(sorted(committed.tables)))
 
 
-def _run_stream(job: StreamJob, until: str) -> None:
+def _run_stream(job: StreamJob, until: str, every: timedelta | None) -> None:
     if until == "stopped":
-        job.start().awaitTermination()
+        job.start(**({"processingTime": interval(every)} if every else {})).awaitTermination()
         return
     job.drain()
     if until == "finished":

@@ -4,7 +4,9 @@ Time is cut into equal periods numbered from the epoch. *Tick* ``n`` is the inst
 period ``n`` starts, so the first tick strictly after an instant in period ``n`` is ``n + 1``.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,3 +64,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def longer_than(start: Column | str, end: Column | str, span: timedelta) -> Column:
     """Whether ``end`` is strictly more than ``span`` after ``start``."""
     return F.unix_micros(end) - F.unix_micros(start) > micros(span)
+
+
+def during(ts: str, spans: Iterable[tuple[int, int]], at_most: int = 32) -> Column:
+    """A filter that file statistics can answer, true for all times in these closed spans of microseconds.
+
+    Beyond ``at_most`` spans, neighbours are joined, so it may be true between them as well.
+    """
+    spans = sorted(spans)
+    joined = [(some[0][0], max(end for _, end in some)) for some in batched(spans, len(spans) // at_most + 1)]
+    tests = (f"`{ts}` BETWEEN timestamp_micros({start}L) AND timestamp_micros({end}L)" for start, end in joined)
+    return F.expr(" OR ".join(tests) or "false")

@@ -39,16 +39,16 @@ def log_window_updates(
 ) -> Snapshot:
     """Append to ``updates`` the window counts that each ``batch`` of landed visits changes.
 
-    All batches are worked out in one pass. Those that the log already has are not appended again,
-    so ``visits`` should end with a whole batch.
+    All batches are worked out in one pass. A rerun adds only the rows that the log lacks or has with
+    another count, which completes a batch that was still open when it was first logged.
     """
     top = TopPages.of(read_table(spark, history, "access_log"))
     to_top_pages = read_table(spark, visits, "page_visits").where(top.includes())
     updates = traffic.window_updates(to_top_pages, floor_time("landed_at", batch))
     journal = Journal(spark, output)
     with journal.entry() as entry:
-        logged = entry.before.read("updates", updates.schema).select("batch_start").distinct()
-        entry.append("updates", updates.join(logged, "batch_start", "left_anti").sortWithinPartitions("batch_start"))
+        news = updates.subtract(entry.before.read("updates", updates.schema)).sortWithinPartitions("batch_start")
+        entry.upsert("updates", news, key=("batch_start", "page", "window_start"), ever_growing=True)
     return journal.snapshot()
 
 

@@ -1,5 +1,8 @@
 """Queries over ``heartbeats`` and ``node_registry``."""
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import nodes, topology
@@ -141,11 +144,13 @@ def gateway_node_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wall_clock_missing_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The first alerts after the whole feed has stopped. The sweeps are triggered without waiting."""
+    """The first alerts after the whole feed has stopped. So as not to wait for minutes, a period is one second."""
+    period = timedelta(seconds=1)
     with Replay(spark, folder, "heartbeats", by="landed_at", parts=1) as replay:
-        monitor = WallClockMonitor(spark, heartbeats=replay.inbox("heartbeats"), output=workspace(spark))
+        monitor = WallClockMonitor(spark, heartbeats=replay.inbox("heartbeats"), output=workspace(spark), period=period)
         for _ in replay:
             monitor.drain()
-        for _ in range(monitor.max_missed):
-            monitor.drain()
+        all_dead_at = monitor.journal.snapshot().marks["swept_at"] / 1e6 + monitor.max_missed * period.total_seconds()
+        time.sleep(max(all_dead_at - time.time(), 0))
+        monitor.drain()
     return monitor.read("alerts").drop("swept_at")

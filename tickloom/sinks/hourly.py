@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.folders import Folder
-from tickloom.functions.clock import utc_date, utc_hour
+from tickloom.functions.clock import during, utc_date, utc_hour
 
 
 class HourlyTable:
     """Rows identified by ``key``, under ``[<outer>=.../]ts_date=.../ts_hour=...``.
 
-    Copies of a row share its ``ts``, so only the hours that a batch touches are searched for them.
-    That takes no streaming state and no lateness bound, and a retry completes a half-written batch.
+    Copies of a row share its ``ts`` and ``landed_at``. So only the hours that a batch touches are searched for
+    them, and in each only what landed within the batch's own span; for a stream in landing order that is next
+    to nothing. This takes no streaming state and no lateness bound, and a retry completes a half-written batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, outer: Sequence[str] = ()):
@@ -27,14 +28,17 @@ class HourlyTable:
         """Store those of ``rows`` that the table lacks; refuse them all if one lacks a required value."""
         required = sorted({self.key, "ts", *required})
         placed = rows.withColumns({"ts_date": utc_date("ts"), "ts_hour": utc_hour("ts")})
-        hours = placed.groupBy("ts_date", "ts_hour").agg(*(F.bool_or(F.isnull(c)).alias(c) for c in required)).collect()
+        landed = F.expr("struct(unix_micros(min(landed_at)), unix_micros(max(landed_at))) AS landed")
+        lacks = (F.bool_or(F.isnull(column)).alias(column) for column in required)
+        hours = placed.groupBy("ts_date", "ts_hour").agg(landed, *lacks).collect()
         if lacking := [column for column in required if any(hour[column] for hour in hours)]:
             raise ValueError(f"The input lacks the required columns {lacking}")
         patterns = ["*/" * len(self.outer) + f"ts_date={hour.ts_date}/ts_hour={hour.ts_hour}" for hour in hours]
         new = placed.distinct()
         if touched := [self._folder.path(pattern) for pattern in patterns if self._folder.last_name(pattern)]:
-            stored = rows.sparkSession.read.schema(rows.select(self.key).schema).parquet(*touched)
-            new = new.join(stored, self.key, "left_anti")
+            stored = rows.sparkSession.read.schema(rows.select(self.key, "landed_at").schema).parquet(*touched)
+            spans = [tuple(hour.landed) for hour in hours if None not in hour.landed]
+            new = new.join(stored.where(F.isnull("landed_at") | during("landed_at", spans)), self.key, "left_anti")
         # Under the default attempt id, this write would also publish the files that a killed one left behind.
         writer = new.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.outer, "ts_date", "ts_hour").parquet(self._folder.root)

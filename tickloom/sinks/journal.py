@@ -13,16 +13,18 @@ own checkpoints, this needs atomic renames and one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
+from tickloom.operators.joins import join_null_safe
 from tickloom.session import no_rows, run_together
 
 _MANIFEST = "_manifest.json"
@@ -34,6 +36,24 @@ def _entry_name(number: int) -> str:
     return f"entry-{number:08d}"
 
 
+def _entries_glob(first: int, last: int) -> str:
+    """A short pattern that matches the names of just these entries, however many they are."""
+    blocks = []
+    while first <= last:
+        digits = max(size for size in range(8) if first % 10**size == 0 and first + 10**size - 1 <= last)
+        blocks.append(f"{first:08d}"[: 8 - digits] + "?" * digits)
+        first += 10**digits
+    return f"entry-{{{','.join(blocks)}}}"
+
+
+def _merged(versions: DataFrame, merge: dict) -> DataFrame:
+    """One row per key that is not deleted, out of the versions that upserts have added."""
+    columns = versions.drop("_entry", "_deleted").columns
+    others = [name for name in (*columns, "_deleted") if name not in merge["key"]]
+    reduced = (F.expr(merge["aggregates"].get(name, f"max_by(`{name}`, _entry)")).alias(name) for name in others)
+    return versions.groupBy(*merge["key"]).agg(*reduced).where("NOT _deleted").select(*columns)
+
+
 class Snapshot:
     """A journal as of its first ``entries`` entries."""
 
@@ -44,28 +64,43 @@ class Snapshot:
         self.marks: dict = manifest["marks"]
 
     def read(
-        self, table: str, schema: StructType | str | None = None, as_long_as: Callable[[dict], bool] | None = None
+        self,
+        table: str,
+        schema: StructType | str | None = None,
+        as_long_as: Callable[[dict], bool] | None = None,
+        matching: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows of a table; no rows of ``schema`` if it has not been written yet.
+        """The rows of a table, with its upserts merged; no rows of ``schema`` if it has not been written yet.
 
-        ``as_long_as`` limits the scan to the newest entries, back to the last whose marks it accepts.
+        ``as_long_as`` limits the scan to the entries whose marks it accepts, which must be the newest ones.
+        ``matching`` keeps only the rows that agree with one of its rows, whose columns are part of the key.
         """
         if table not in self.tables:
             if schema is None:
                 raise FileNotFoundError(f"{self.folder.root} has no table {table!r} yet")
             return no_rows(self.spark, schema)
+        first = self.tables[table].get("first", 0)
+        if as_long_as:
+            first = bisect_left(range(self.entries), True, first, key=lambda n: as_long_as(self._manifest(n)["marks"]))
+        return self._rows_since(first, table, matching)
+
+    def changes(self, table: str) -> DataFrame:
+        """The rows that the newest entry wrote to a table."""
+        return self._rows_since(self.entries - 1, table)
+
+    def _rows_since(self, first: int, table: str, matching: DataFrame | None = None) -> DataFrame:
         about = self.tables[table]
         if "partitions" in about:
-            parts = [f"{_entry_name(number)}/{table}/{partition}" for partition, number in about["partitions"].items()]
+            parts = [f"{_entry_name(n)}/{table}/{name}" for name, n in about["partitions"].items() if n >= first]
         else:
-            numbers = range(about["last"], about["first"] - 1, -1)
-            if as_long_as:
-                numbers = takewhile(lambda number: as_long_as(self._manifest(number)["marks"]), numbers)
-            parts = [name for number in numbers if self.folder.exists(name := f"{_entry_name(number)}/{table}")]
+            pattern = f"{_entries_glob(first, about['last'])}/{table}"
+            parts = [pattern] if self.folder.last_name(pattern) else []
         stored = StructType.fromJson(about["schema"])
-        if not parts:
-            return no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*map(self.folder.path, parts))
+        paths = map(self.folder.path, parts)
+        rows = self.spark.read.schema(stored).parquet(*paths) if parts else no_rows(self.spark, stored)
+        if matching is not None:
+            rows = join_null_safe(rows, matching, matching.columns, "left_semi")
+        return _merged(rows, about["merge"]) if "merge" in about else rows
 
     def _manifest(self, number: int) -> dict:
         return json.loads(self.folder.read_text(f"{_entry_name(number)}/{_MANIFEST}"))
@@ -103,19 +138,39 @@ class Entry:
         self._write(table, rows, replace=True)
 
     def carry(self, table: str, rows: DataFrame) -> None:
-        """Replace a table of working state, of which a running job keeps only its last few versions."""
+        """Replace a table of working state. A running job keeps only its last few versions, so it is no result."""
         self.replace(table, rows)
         self.state.append(table)
 
-    def upsert(self, table: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Add changed rows to a table that readers pass through ``merge``, an associative reduction.
+    def upsert(
+        self,
+        table: str,
+        changes: DataFrame,
+        key: Sequence[str],
+        aggregates: Mapping[str, str] | None = None,
+        deleted: DataFrame | None = None,
+        ever_growing: bool = False,
+    ) -> None:
+        """Add new versions of some rows, one per ``key``, and remove the ``deleted`` keys.
 
-        A batch thus costs only what it changes. Now and then the table is stored merged.
+        Readers see each column's newest value, or its associative SQL aggregate over all versions if
+        ``aggregates`` has one. A batch thus writes only what it changes. Now and then the table is stored
+        merged; if it is ``ever_growing``, that happens ever more rarely, so the cost per batch stays level.
         """
-        if self.before.entries - self._first_entry(table) < _ENTRIES_BETWEEN_COMPACTIONS:
-            self.append(table, changes)
-        else:
-            self.replace(table, merge(self.with_stored(table, changes)))
+        merge, first = {"key": list(key), "aggregates": dict(aggregates or {})}, self._first_entry(table)
+        number = self.before.entries
+
+        def stamped(rows: DataFrame, entry: int, gone: bool = False) -> DataFrame:
+            return rows.withColumns({"_entry": F.lit(entry), "_deleted": F.lit(gone)})
+
+        versions = stamped(changes, number)
+        if deleted is not None:
+            versions = versions.unionByName(stamped(deleted.select(*key), number, True), allowMissingColumns=True)
+        compact = number - first >= max(_ENTRIES_BETWEEN_COMPACTIONS, first if ever_growing else 0)
+        if compact:
+            versions = stamped(_merged(versions.unionByName(stamped(self.before.read(table), first)), merge), number)
+        self._write(table, versions, replace=compact)
+        self._tables[table]["merge"] = merge
 
     def split(
         self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], replace: bool = False

@@ -39,9 +39,13 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_table(spark, table_path(folder, table), table)
 
 
-def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet files that land anywhere under ``path``, as a stream with the columns of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(path, recursiveFileLookup=True)
+def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that land anywhere under ``path``, as a stream with the columns of ``table``.
+
+    A batch takes at most ``max_files``. That can cut through a delivery, so it suits only jobs that need no order.
+    """
+    bound = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**bound).parquet(path, recursiveFileLookup=True)
 
 
 def read_json_stream(spark: SparkSession, path: str, table: str) -> DataFrame:

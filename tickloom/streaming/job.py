@@ -5,30 +5,38 @@ Keyed state would send all of a key's rows through one task; carried rows instea
 same sliced operators as stored data, so a busy key is spread out and a stream agrees with a backfill.
 """
 
+import math
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import KW_ONLY, dataclass, fields
 from datetime import timedelta
 from functools import cached_property
+from itertools import pairwise
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.folders import Folder
+from tickloom.sinks.console import preview
 from tickloom.sinks.journal import Entry, Journal
+from tickloom.sources.topics import open_topic
 
 
 @dataclass
 class StreamJob(ABC):
     """A streaming query with its checkpoint, state and results under ``output``.
 
-    A new object with the same ``output`` resumes where the last one stopped.
+    A new object with the same ``output`` resumes where the last one stopped. What each batch writes to
+    the tables named in ``watch`` is printed.
     """
 
     spark: SparkSession
     _: KW_ONLY
     output: str
+    watch: tuple[str, ...] = ()
 
     output_mode: ClassVar[str] = "append"
 
@@ -105,6 +113,10 @@ class StreamJob(ABC):
         self.finish()
         return self
 
+    def forward(self, records: DataFrame, topic: str, entry: Entry) -> None:
+        """Send an entry's records to a topic, under an id by which a folder topic ignores a retry."""
+        open_topic(topic).send(records, f"{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex}-{entry.name}")
+
     def _commit_batch(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id <= self.journal.snapshot().marks.get("batch_id", -1):
             # A retry of a committed batch is only read through, so that Spark's own state advances.
@@ -112,6 +124,47 @@ class StreamJob(ABC):
             return
         # In the stream's own session, let small cached results shrink so that they are written as few files.
         rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        self._commit(rows, batch_id=batch_id)
+
+    def _commit(self, rows: DataFrame, **marks) -> None:
         with self.journal.entry(rows.sparkSession) as entry:
             self.process(rows, entry)
-            entry.marks["batch_id"] = batch_id
+            entry.marks |= marks
+        for table in self.watch:
+            if table in (committed := self.journal.snapshot()).tables:
+                print(f"{entry.name}/{table}")
+                preview(committed.changes(table))
+
+
+@dataclass(kw_only=True)
+class RowStreamJob(StreamJob):
+    """A job that gets its input row by row, and can work off a backlog in batches of about ``max_batch_rows``.
+
+    The backlog is cut between instants of the time by which the input arrives, not between files. So the
+    batches keep the order of deliveries, and of several inputs, however their rows are spread over files.
+    """
+
+    max_batch_rows: int | None = None
+
+    arrival: ClassVar[str] = "ts"
+
+    def _commit(self, rows: DataFrame, **marks) -> None:
+        cuts = self.journal.snapshot().marks.get("cuts") or self._plan_cuts(rows)
+        for number, (start, end) in enumerate(pairwise(cuts)):
+            part = rows if start is None else rows.where(f"{self.arrival} > timestamp_micros({start}L)")
+            if end is None:
+                super()._commit(part, cuts=None, **marks)
+            else:
+                within = f"{self.arrival} <= timestamp_micros({end}L) OR {self.arrival} IS NULL"
+                super()._commit(part.where(within), cuts=cuts[number + 1 :])
+
+    def _plan_cuts(self, rows: DataFrame) -> list[int | None]:
+        """The bounds of the parts in microseconds. They are committed first, so that a retry cuts alike."""
+        parts = math.ceil(rows.count() / self.max_batch_rows) if self.max_batch_rows else 1
+        if parts < 2:
+            return [None, None]
+        shares = [part / parts for part in range(1, parts)]
+        instants = rows.agg(F.percentile_approx(F.unix_micros(self.arrival), shares, 20 * parts)).first()[0]
+        with self.journal.entry() as entry:
+            entry.marks["cuts"] = [None, *sorted(set(instants or ())), None]
+        return entry.marks["cuts"]

@@ -5,24 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.mailbox import EVENTS, LIMITS_SIDE, MESSAGE_SIDE, limit_events, message_events, outcomes
+from tickloom.analytics.mailbox import ARRIVALS, EVENTS, limit_events, message_events, outcomes
 from tickloom.operators.gate import SETTING, Gate
 from tickloom.operators.ranking import last_row
 from tickloom.operators.throttle import run_gates
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import read_stream
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.progress import new_arrivals
+from tickloom.streaming.merged import MergedFeedJob
 
 _CONTENT = ("mail_id", "recipient", "ts", "launcher", "sender", "direction")
 
 
 @dataclass(kw_only=True)
-class MailboxThrottle(StreamJob):
+class MailboxThrottle(MergedFeedJob):
     """Pass, hold and release each recipient's messages under its configured limits.
 
-    Messages and limits must arrive together in time order. Those let through go to the table
-    ``delivered``; held ones wait in ``held`` and are marked ``stashed`` on release.
+    Messages and limits must arrive in time order, within ``max_skew`` of each other. Those let through go
+    to the table ``delivered``, whose files in name order have each recipient's messages in arrival order.
+    Held ones wait in ``held`` and are marked ``stashed`` on release.
     """
 
     messages: str
@@ -35,18 +35,22 @@ class MailboxThrottle(StreamJob):
         limits = limit_events(read_stream(self.spark, self.limits, "mailbox_limits"))
         return messages.unionByName(limits, allowMissingColumns=True)
 
-    def process(self, rows: DataFrame, entry: Entry) -> None:
-        fresh = new_arrivals(rows, entry, "event_id", [f"side = {LIMITS_SIDE}", f"side = {MESSAGE_SIDE}"]).rows
-        events = entry.with_stored("gates", entry.with_stored("held", fresh))
-        ordering = EVENTS.balanced_on(events)
+    def advance(self, rows: DataFrame, entry: Entry) -> None:
+        events, touched = rows.withColumn("arrived", F.lit(True)), rows.select(*EVENTS.by).distinct()
+        for table in sorted(entry.before.tables.keys() & {"gates", "held"}):
+            events = events.unionByName(entry.before.read(table, matching=touched), allowMissingColumns=True)
+        ordering = EVENTS.balanced_on(entry.cache(events))
         decided = entry.cache(run_gates(events, ordering, Gate(self.pass_limit, self.hold_limit)))
         messages = entry.cache(outcomes(decided, ordering))
         delivered = messages.where("outcome != 'held'").selectExpr(
             *_CONTENT, "stashed OR outcome = 'released' AS stashed", "outcome", "released_by"
         )
-        entry.append("delivered", delivered.sortWithinPartitions("recipient", "ts", "mail_id"))
-        entry.carry("held", messages.where("outcome = 'held'").select(*rows.drop("setting").columns))
-        entry.carry("gates", _restoring_events(decided))
+        arrival = (*ARRIVALS.by, *ARRIVALS.order)
+        entry.append("delivered", delivered.repartitionByRange(*arrival).sortWithinPartitions(*arrival))
+        newly_held = messages.where("outcome = 'held' AND arrived").select(*rows.drop("setting").columns)
+        released = messages.where("outcome != 'held' AND arrived IS NULL")
+        entry.upsert("held", newly_held, key=(*EVENTS.by, "event_id"), deleted=released)
+        entry.upsert("gates", _restoring_events(decided), key=EVENTS.by)
 
 
 def _restoring_events(decided: DataFrame) -> DataFrame:

@@ -1,16 +1,13 @@
 """Telling a batch's new rows from those seen before, with a few marks instead of a set of all ids."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.sinks.journal import Entry
 
-_NEVER = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
-
 
 class Arrivals(NamedTuple):
     """What is new in a batch."""
@@ -25,25 +22,21 @@ class Arrivals(NamedTuple):
     """The greatest time so far, in microseconds."""
 
 
-def new_arrivals(rows: DataFrame, entry: Entry, event_id: str, inputs: Sequence[str] = ("true",)) -> Arrivals:
-    """Take a batch of ``inputs``, given as conditions, each of which arrives in ``(ts, event_id)`` order.
+def new_arrivals(rows: DataFrame, entry: Entry, event_id: str) -> Arrivals:
+    """Take a batch of an input that arrives in ``(ts, event_id)`` order.
 
-    The last position of each input is enough to recognise a copy in a later batch. Rows from before
-    it break the order: they are set aside in the table ``out_of_order``, never silently lost.
+    The last position is enough to recognise a copy in a later batch. Rows from before it break the
+    order: they are set aside in the table ``out_of_order``, never silently lost.
     """
     position = f"struct(unix_micros(ts) AS micros, {event_id} AS id)"
-    frontier = entry.marks.get("frontier", {})
-    reached = [f"WHEN {one} THEN struct({at}L AS micros, {id_}L AS id)" for one, (at, id_) in frontier.items()]
-    last = f"CASE {' '.join(reached)} END" if reached else "NULL"
-    furthest = [f"max({position}) FILTER (WHERE {one})" for one in inputs]
-    size, any_behind, *tops = rows.selectExpr("count(*)", f"any({position} < {last})", *furthest).first()
-    moved = {one: max(list(top), frontier.get(one, [])) for one, top in zip(inputs, tops) if top}
-    entry.marks["frontier"] = frontier | moved
+    frontier = entry.marks.get("frontier", [])
+    last = "struct({}L AS micros, {}L AS id)".format(*frontier) if frontier else "NULL"
+    size, any_behind, top = rows.selectExpr("count(*)", f"any({position} < {last})", f"max({position})").first()
+    frontier = entry.marks["frontier"] = max(frontier, list(top or ()))
     if any_behind:
         entry.append("out_of_order", rows.where(f"{position} < {last}"))
     is_new = F.expr(f"({position} <= {last}) IS NOT TRUE")
-    latest = max((micros for micros, _ in entry.marks["frontier"].values()), default=None)
-    return Arrivals(rows.where(is_new), is_new, size, latest)
+    return Arrivals(rows.where(is_new), is_new, size, frontier[0] if frontier else None)
 
 
 def raise_mark(entry: Entry, mark: str, value: int | None) -> int | None:
@@ -52,17 +45,9 @@ def raise_mark(entry: Entry, mark: str, value: int | None) -> int | None:
     return entry.marks[mark]
 
 
-def stored_since(rows: DataFrame, entry: Entry, table: str, schema: StructType) -> tuple[Column, DataFrame]:
-    """The earliest ``ts`` of a batch, and the rows from then on of the table that batches append to.
+def written_since(instant: int | None) -> Callable[[dict], bool]:
+    """Accepts the marks of the entries that can have rows from ``instant`` on; of none if that is None.
 
-    Every entry notes the latest time so far, so entries that are wholly older are not even listed.
-    An empty batch begins after all times.
+    It is for jobs that raise the mark ``latest_ts`` with every batch.
     """
-    earliest, latest = rows.selectExpr(f"unix_micros(coalesce(min(ts), {_NEVER}))", "unix_micros(max(ts))").first()
-    raise_mark(entry, "latest_ts", latest)
-
-    def overlaps(marks: dict) -> bool:
-        return marks["latest_ts"] is not None and marks["latest_ts"] >= earliest
-
-    since = F.timestamp_micros(F.lit(earliest))
-    return since, entry.before.read(table, schema, as_long_as=overlaps).where(F.col("ts") >= since)
+    return lambda marks: None not in (instant, marks["latest_ts"]) and marks["latest_ts"] >= instant

@@ -7,22 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.records import PER_KEY, WHOLE_LOG, WINDOW_SIZE, amounts, completed_sums, decoded, encode_sums
+from tickloom.functions.clock import HOUR, during, period_no
 from tickloom.functions.wire import value_status
 from tickloom.operators.count_windows import count_windows, window_progress
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.ordering import Ordering
 from tickloom.sinks.journal import Entry
 from tickloom.sources.topics import open_topic
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.progress import stored_since
+from tickloom.streaming.job import RowStreamJob
+from tickloom.streaming.progress import raise_mark, written_since
 
 
 @dataclass(kw_only=True)
-class _SumForwarder(StreamJob):
+class _SumForwarder(RowStreamJob):
     """Writes ``sums``, ``rejects``, the ``pending`` windows and the consumed ``positions`` together.
 
     Each consumer ``group`` has its own progress. With ``forward_to``, sums are also sent to that
-    topic, at least once; their ``window_no`` identifies a resend.
+    topic, at least once; their ``window_no`` identifies a resend. Records from before their partition's
+    position, whether fetched again or never seen, are set aside in the table ``out_of_order``.
     """
 
     topic: str
@@ -43,7 +45,8 @@ class _SumForwarder(StreamJob):
 
     def begin(self, entry: Entry) -> None:
         if not self.from_start:
-            _consume(open_topic(self.topic).backlog(self.spark), entry)
+            skipped = _positions(open_topic(self.topic).backlog(self.spark), entry)
+            entry.carry("positions", skipped.withColumn("skipped_offset", F.col("high_offset")))
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         fresh = _consume(rows, entry)
@@ -55,7 +58,7 @@ class _SumForwarder(StreamJob):
         entry.append("rejects", fresh.where(value_status("record_value") == "malformed").distinct())
         entry.carry("pending", window_progress(windows, by, self.size))
         if self.forward_to:
-            open_topic(self.forward_to).send(encode_sums(sums))
+            self.forward(encode_sums(sums), self.forward_to, entry)
 
 
 def _consume(records: DataFrame, entry: Entry) -> DataFrame:
@@ -64,16 +67,23 @@ def _consume(records: DataFrame, entry: Entry) -> DataFrame:
     A record is new if either its time or its offset is beyond all earlier ones of its partition, so
     it does not matter which of the two the source delivers in order.
     """
-    reached = records.selectExpr("partition_no", "struct(ts, offset_no) AS last", "offset_no AS high_offset")
-    partitions = entry.with_stored("positions", reached).groupBy("partition_no")
-    entry.carry("positions", partitions.agg(F.max("last").alias("last"), F.max("high_offset").alias("high_offset")))
+    entry.carry("positions", _positions(records, entry))
     if "positions" not in entry.before.tables:
         return records
-    return (
-        records.join(broadcast_if_small(entry.before.read("positions")), "partition_no", "left")
-        .where("last IS NULL OR struct(ts, offset_no) > last OR offset_no > high_offset")
-        .select(*records.columns)
-    )
+    placed = records.join(broadcast_if_small(entry.before.read("positions")), "partition_no", "left")
+    is_new = F.expr("last IS NULL OR struct(ts, offset_no) > last OR offset_no > high_offset")
+    is_accounted_for = F.expr("offset_no IN (last.offset_no, high_offset) OR (offset_no <= skipped_offset) IS TRUE")
+    strays = placed.where(~is_new & ~is_accounted_for).select(*records.columns)
+    if strays.count():
+        entry.append("out_of_order", strays)
+    return placed.where(is_new).select(*records.columns)
+
+
+def _positions(records: DataFrame, entry: Entry) -> DataFrame:
+    """Per partition, the ``last`` record, the ``high_offset``, and the ``skipped_offset`` that it started after."""
+    marks = {"last": "struct(ts, offset_no)", "high_offset": "offset_no", "skipped_offset": "bigint(NULL)"}
+    reached = records.selectExpr("partition_no", *(f"{value} AS {name}" for name, value in marks.items()))
+    return entry.with_stored("positions", reached).groupBy("partition_no").agg(*(F.max(m).alias(m) for m in marks))
 
 
 class GlobalSumForwarder(_SumForwarder):
@@ -89,8 +99,11 @@ class KeyedSumForwarder(_SumForwarder):
 
 
 @dataclass(kw_only=True)
-class TopicArchive(StreamJob):
-    """Store a topic's committed records, decoded, in the table ``records``, once each in any order."""
+class TopicArchive(RowStreamJob):
+    """Store a topic's committed records, decoded, in the table ``records``, once each in any order.
+
+    A record above its partition's highest offset is new. Others are looked up, only around their own times.
+    """
 
     topic: str
 
@@ -99,5 +112,14 @@ class TopicArchive(StreamJob):
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         records = decoded(rows)
-        _, stored = stored_since(rows, entry, "records", records.schema)
-        entry.append("records", records.join(stored, ["partition_no", "offset_no"], "left_anti"))
+        if "high_offsets" in entry.before.tables:
+            highs = broadcast_if_small(entry.before.read("high_offsets"))
+            doubtful = rows.join(highs, "partition_no").where("offset_no <= high_offset")
+            hours = doubtful.groupBy(period_no("ts", HOUR)).agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts")))
+            if spans := [(start, end) for _, start, end in hours.collect()]:
+                stored = entry.before.read("records", as_long_as=written_since(min(spans)[0]))
+                records = records.join(stored.where(during("ts", spans)), ["partition_no", "offset_no"], "left_anti")
+        entry.append("records", records)
+        raise_mark(entry, "latest_ts", rows.selectExpr("unix_micros(max(ts))").first()[0])
+        offsets = entry.with_stored("high_offsets", rows.selectExpr("partition_no", "offset_no AS high_offset"))
+        entry.carry("high_offsets", offsets.groupBy("partition_no").agg(F.max("high_offset").alias("high_offset")))

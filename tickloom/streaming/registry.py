@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics import nodes
@@ -14,8 +14,8 @@ from tickloom.operators.ranking import last_row
 from tickloom.sinks.hourly import HourlyTable
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import SCHEMAS, read_stream, read_table
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.progress import new_arrivals, stored_since
+from tickloom.streaming.job import RowStreamJob
+from tickloom.streaming.progress import new_arrivals, raise_mark, written_since
 
 REQUIRED_COLUMNS = ("beat_id", "gateway", "node", "ts", "landed_at")
 
@@ -26,7 +26,7 @@ _SPELLS = (
 
 
 @dataclass(kw_only=True)
-class HeartbeatJob(StreamJob):
+class HeartbeatJob(RowStreamJob):
     """A job over the heartbeat files that land in the folder ``heartbeats``."""
 
     heartbeats: str
@@ -44,6 +44,8 @@ class HeartbeatIngest(HeartbeatJob):
 
     lateness: timedelta = ALLOWED_LATENESS
 
+    arrival = "landed_at"
+
     @cached_property
     def table(self) -> HourlyTable:
         return HourlyTable(self.spark, f"{self.output}/heartbeats", SCHEMAS["heartbeats"], key="beat_id")
@@ -74,21 +76,22 @@ class RegistryUpsert(HeartbeatJob):
     def begin(self, entry: Entry) -> None:
         # A stored row has no beat_id, so a heartbeat of the same instant replaces it.
         stored = read_table(self.spark, self.registry, "node_registry").withColumnRenamed("last_seen", "ts")
-        entry.replace("nodes", stored.selectExpr("*", "bigint(NULL) AS beat_id", "true AS listed"))
+        _upsert_reports(stored.selectExpr("*", "bigint(NULL) AS beat_id", "true AS listed"), entry)
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        entry.upsert("nodes", _newest_reports(rows.withColumn("listed", F.lit(False))), _newest_reports)
+        _upsert_reports(rows.withColumn("listed", F.lit(False)), entry)
 
     def nodes(self) -> DataFrame:
         """The current registry, with the ``outcome`` for each node: inserted, updated or kept."""
         outcome = "CASE WHEN NOT listed THEN 'inserted' WHEN beat_id IS NULL THEN 'kept' ELSE 'updated' END"
-        current = _newest_reports(self.read("nodes"))
-        return current.selectExpr(*NODE, "parent", "ts AS last_seen", f"{outcome} AS outcome")
+        return self.read("nodes").selectExpr(*NODE, "parent", "ts AS last_seen", f"{outcome} AS outcome")
 
 
-def _newest_reports(reports: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(*BEAT_ORDER, "parent")).alias("last")
-    return reports.groupBy(*NODE).agg(newest, F.bool_or("listed").alias("listed")).select(*NODE, "last.*", "listed")
+def _upsert_reports(reports: DataFrame, entry: Entry) -> None:
+    report = (*BEAT_ORDER, "parent")
+    merge = {name: f"max(struct({', '.join(report)})).{name}" for name in report} | {"listed": "bool_or(listed)"}
+    newest = reports.groupBy(*NODE).agg(*(F.expr(aggregate).alias(name) for name, aggregate in merge.items()))
+    entry.upsert("nodes", newest, key=NODE, aggregates=merge)
 
 
 @dataclass(kw_only=True)
@@ -107,23 +110,34 @@ class ParentChangeFeed(HeartbeatJob):
 class ParentHistory(HeartbeatJob):
     """Maintain ``spells``, which parent each node had from when to when, from heartbeats in any order.
 
-    A late heartbeat can split a spell, so the heartbeats are kept too. An increment rereads only
-    those from its own earliest time on, and rebuilds only the spells that reach that far.
+    A late heartbeat can split a spell, so the heartbeats are kept too. For each node that it has, an
+    increment takes up the stored heartbeats from that node's earliest new one on, and rewrites only the
+    spells that reach so far. ``open_spells`` has each node's last spell.
     """
 
+    arrival = "landed_at"
+
     def process(self, rows: DataFrame, entry: Entry) -> None:
         arrived = rows.select(*BEAT)
-        since, reread = stored_since(rows, entry, "beats", arrived.schema)
+        earliest, latest = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+        raise_mark(entry, "latest_ts", latest)
+        touched, recent = entry.cache(rows.groupBy(*NODE).agg(F.min("ts").alias("since"))), written_since(earliest)
+        stored = entry.before.read("beats", arrived.schema, recent).join(touched, list(NODE))
+        reread = entry.cache(stored.where("ts >= since").select(*BEAT))
         entry.append("beats", arrived.distinct().join(reread, "beat_id", "left_anti"))
-        spells = entry.before.read("spells", _SPELLS)
-        reopened = F.isnull("valid_to") | (F.col("valid_to") >= since)
-        rebuilt = nodes.parent_spells(arrived.unionByName(reread), _heads_before(since, spells.where(reopened), reread))
-        entry.carry("spells", rebuilt.unionByName(spells.where(~reopened)).hint("rebalance"))
+
+        closed = entry.before.read("spells", _SPELLS, recent, reread.select(*NODE)).where("valid_to IS NOT NULL")
+        last = entry.before.read("open_spells", _SPELLS, matching=touched.select(*NODE))
+        reopened = closed.unionByName(last).join(touched, list(NODE)).where("valid_to IS NULL OR valid_to >= since")
+        rebuilt = entry.cache(nodes.parent_spells(arrived.unionByName(reread), _heads(reopened, reread)))
+        # A further heartbeat never lowers a node's number of spells, so none has to be deleted.
+        entry.upsert("spells", rebuilt, key=(*NODE, "spell_no"), ever_growing=True)
+        entry.upsert("open_spells", rebuilt.where("valid_to IS NULL"), key=NODE)
 
 
-def _heads_before(since: Column, reopened: DataFrame, reread: DataFrame) -> DataFrame:
+def _heads(reopened: DataFrame, reread: DataFrame) -> DataFrame:
     """Per node, the spell that was open at ``since``, counting only the ``beats`` that are not reread."""
-    begun = F.when(F.col("valid_from") < since, F.struct("valid_from", "spell_no", "parent"))
+    begun = F.expr("if(valid_from < since, struct(valid_from, spell_no, parent), NULL)")
     return (
         reopened.select(*NODE, "beats", begun.alias("head"))
         .unionByName(reread.selectExpr(*NODE, "-1L AS beats"), allowMissingColumns=True)

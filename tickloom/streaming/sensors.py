@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics import coherence, sensors
-from tickloom.analytics.coherence import FEED_ORDER, MESSAGE_SIDE, POLL_SIDE
+from tickloom.analytics.coherence import FEED_ORDER, MESSAGE_SIDE
 from tickloom.analytics.sensors import (
     AVERAGED_READINGS,
     MESSAGE_ORDER,
@@ -17,20 +17,21 @@ from tickloom.analytics.sensors import (
     THRESHOLD_TOPIC,
 )
 from tickloom.functions.clock import ALLOWED_LATENESS, longer_than, micros
-from tickloom.functions.numbers import array_mean, array_tail
+from tickloom.functions.numbers import array_mean
 from tickloom.jobs.sensors import write_checks
 from tickloom.operators.ranking import last_rows
 from tickloom.sinks.hourly import HourlyTable
 from tickloom.sinks.journal import Entry
 from tickloom.sources.tables import SCHEMAS, read_json_stream, read_stream
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.progress import new_arrivals, raise_mark
+from tickloom.streaming.job import RowStreamJob
+from tickloom.streaming.merged import MergedFeedJob
+from tickloom.streaming.progress import raise_mark
 
 UNROUTED = "unrouted"
 
 
 @dataclass(kw_only=True)
-class MessageRouter(StreamJob):
+class MessageRouter(RowStreamJob):
     """Split landed JSON messages into one folder per subscribed topic, and one for all others.
 
     Lines that are not messages with an id and a time go to the table ``unreadable``.
@@ -39,6 +40,8 @@ class MessageRouter(StreamJob):
     messages: str
     subscriptions: tuple[str, ...] = (SENSOR_TOPIC, THRESHOLD_TOPIC, SHARED_THRESHOLD_TOPIC)
 
+    arrival = "landed_at"
+
     @cached_property
     def table(self) -> HourlyTable:
         schema = f"{SCHEMAS['sensor_messages']}, route string"
@@ -69,10 +72,11 @@ class MessageRouter(StreamJob):
 
 
 @dataclass(kw_only=True)
-class CoherenceMonitor(StreamJob):
+class CoherenceMonitor(MergedFeedJob):
     """Check every poll against its site's sensor average; failures go to ``alarms``, the rest to ``passed``.
 
-    Messages and polls must arrive together in time order.
+    Messages and polls must arrive in time order, within ``max_skew`` of each other. With ``forward_to``,
+    each alarm is also sent to that topic as JSON, keyed by its site.
     """
 
     messages: str
@@ -80,16 +84,19 @@ class CoherenceMonitor(StreamJob):
     sensor_topic: str = SENSOR_TOPIC
     threshold_topic: str = THRESHOLD_TOPIC
     length: int = AVERAGED_READINGS
+    forward_to: str | None = None
 
     def source(self) -> DataFrame:
         messages = read_stream(self.spark, self.messages, "sensor_messages")
         return coherence.merge_feeds(messages, read_stream(self.spark, self.polls, "weather_polls"))
 
-    def process(self, rows: DataFrame, entry: Entry) -> None:
-        fresh = new_arrivals(rows, entry, "event_id", [f"side = {MESSAGE_SIDE}", f"side = {POLL_SIDE}"])
-        events = coherence.feed_events(fresh.rows, self.sensor_topic, self.threshold_topic)
+    def advance(self, rows: DataFrame, entry: Entry) -> None:
+        events = coherence.feed_events(rows, self.sensor_topic, self.threshold_topic)
         events = entry.with_stored("recent", entry.cache(events))
-        write_checks(entry, self._checks(events, entry))
+        checks = self._checks(events, entry)
+        if self.forward_to:
+            self.forward(_alarm_records(entry.cache(checks)), self.forward_to, entry)
+        write_checks(entry, checks)
         entry.carry("recent", self._still_needed(events))
 
     def _checks(self, events: DataFrame, entry: Entry) -> DataFrame:
@@ -103,6 +110,17 @@ class CoherenceMonitor(StreamJob):
         return newest.where(is_reading | (F.col("place") == 1)).drop("place")
 
 
+def _alarm_records(checks: DataFrame) -> DataFrame:
+    """The failed checks as records for a topic, numbered by their time."""
+    content = F.to_json(F.struct(*checks.drop("alarm").columns), {"timeZone": "UTC"})
+    return checks.where("alarm").select(
+        F.col("site").alias("record_key"),
+        F.unix_micros("ts").alias("window_no"),
+        F.col("site").cast("binary").alias("wire_key"),
+        content.cast("binary").alias("wire_value"),
+    )
+
+
 @dataclass(kw_only=True)
 class SharedThresholdMonitor(CoherenceMonitor):
     """Check all sites' polls under one fleet-wide threshold, which any site can change."""
@@ -115,7 +133,7 @@ class SharedThresholdMonitor(CoherenceMonitor):
 
 
 @dataclass(kw_only=True)
-class OrderedMovingAverage(StreamJob):
+class OrderedMovingAverage(RowStreamJob):
     """Append each site's moving average to ``averages`` in event-time order, from messages in landing order.
 
     A reading waits until nothing earlier can still land in time. Messages that landed more than
@@ -126,6 +144,8 @@ class OrderedMovingAverage(StreamJob):
     lateness: timedelta = ALLOWED_LATENESS
     length: int = AVERAGED_READINGS
 
+    arrival = "landed_at"
+
     def source(self) -> DataFrame:
         return read_stream(self.spark, self.messages, "sensor_messages")
 
@@ -154,7 +174,7 @@ def _before(horizon: int | None) -> Column:
 
 
 @dataclass(kw_only=True)
-class SiteState(StreamJob):
+class SiteState(RowStreamJob):
     """Keep a lookup table of each site's current average and threshold, from messages in any order."""
 
     messages: str
@@ -167,22 +187,19 @@ class SiteState(StreamJob):
         newest = last_rows(sensors.readings(rows).distinct(), self.length, MESSAGE_ORDER, by=["site"])
         read = newest.selectExpr("site", "array(struct(ts, msg_id, reading)) AS recent")
         updated = sensors.thresholds(rows).selectExpr("site", "struct(ts, msg_id, k) AS threshold")
-        entry.upsert("sites", self._merge(read.unionByName(updated, allowMissingColumns=True)), self._merge)
+        # A site has few versions, each of at most ``length`` readings.
+        newest_first = "sort_array(array_distinct(flatten(collect_list(recent))), false)"
+        merge = {"recent": f"reverse(slice({newest_first}, 1, {self.length}))", "threshold": "max(threshold)"}
+        sites = read.unionByName(updated, allowMissingColumns=True).groupBy("site")
+        changes = sites.agg(*(F.expr(aggregate).alias(name) for name, aggregate in merge.items()))
+        entry.upsert("sites", changes, key=["site"], aggregates=merge)
 
     def sites(self) -> DataFrame:
         """Per site, the readings ``held``, their ``average``, when it was last ``read_at``, and ``k``."""
-        return self._merge(self.read("sites")).select(
+        return self.read("sites").select(
             "site",
             F.size("recent").alias("held"),
             F.zeroifnull(array_mean("recent.reading")).alias("average"),
             F.array_max("recent.ts").alias("read_at"),
             F.zeroifnull("threshold.k").alias("k"),
         )
-
-    def _merge(self, versions: DataFrame) -> DataFrame:
-        """Combine a site's few versions, each of at most ``length`` readings."""
-        merged = versions.groupBy("site").agg(
-            F.expr("sort_array(array_distinct(flatten(collect_list(recent)))) AS recent"),
-            F.expr("max(threshold) AS threshold"),
-        )
-        return merged.withColumn("recent", array_tail("recent", self.length))

@@ -4,9 +4,11 @@ The clock is shared by all gateways, so silent ones are swept too. Between batch
 heartbeats that still bear on an unswept tick are carried.
 """
 
+import time
 from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -86,7 +88,7 @@ class MissingNodeMonitor(_SweepJob):
 
     lateness: timedelta = ALLOWED_LATENESS
 
-    only_alive = False
+    arrival, only_alive = "landed_at", False
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         late = longer_than("ts", "landed_at", self.lateness)
@@ -149,26 +151,31 @@ class GatewayMonitor(_SweepJob):
 class WallClockMonitor(HeartbeatJob):
     """Sweep every ``period`` of real time, so that ``alerts`` keep coming when the whole feed stops.
 
-    Every batch is a sweep, and a node has missed those since the one in which a heartbeat of it came.
+    A node has ``missed`` the whole periods that have passed on the ``clock`` since this job last read a
+    heartbeat of it. It gets an alert whenever a sweep finds that this count has risen to ``max_missed`` or
+    more, so neither quick batches nor restarts raise any, and a stall gives the true count.
     """
 
     period: timedelta = Sweep().period
     max_missed: int = Sweep().max_missed
+    clock: Callable[[], float] = time.time
 
     def source(self) -> DataFrame:
         # Spark runs a batch only when a source has new rows; this one always has.
-        clock = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        return super().source().unionByName(clock.select("value"), allowMissingColumns=True)
+        pulse = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return super().source().unionByName(pulse.select("value"), allowMissingColumns=True)
 
     def start(self, **trigger) -> StreamingQuery:
         return super().start(**(trigger or {"processingTime": interval(self.period)}))
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         sweep_no = entry.marks["sweep_no"] = entry.marks.get("sweep_no", 0) + 1
-        heard = rows.where("node IS NOT NULL").selectExpr(*NODE, "ts AS last_seen", f"{sweep_no}L AS heard_in")
+        before, now = entry.marks.get("swept_at"), raise_mark(entry, "swept_at", round(self.clock() * 1e6))
+        heard = rows.where("node IS NOT NULL").selectExpr(*NODE, "ts AS last_seen", f"{now}L AS heard_at")
         nodes = entry.with_stored("nodes", heard).groupBy(*NODE)
-        nodes = entry.cache(nodes.agg(F.max("last_seen").alias("last_seen"), F.max("heard_in").alias("heard_in")))
+        nodes = entry.cache(nodes.agg(F.max("last_seen").alias("last_seen"), F.max("heard_at").alias("heard_at")))
         entry.carry("nodes", nodes)
-        swept = nodes.selectExpr(*NODE, f"{sweep_no}L AS sweep_no", f"{sweep_no} - heard_in AS missed", "last_seen")
-        alerts = swept.where(f"missed >= {self.max_missed}").withColumn("swept_at", F.lit(datetime.now(UTC)))
-        entry.append("alerts", alerts)
+        missed, known = (f"({instant}L - heard_at) div {micros(self.period)}" for instant in (now, before or 0))
+        alerts = nodes.where(f"{missed} >= greatest({self.max_missed}, {known} + 1)")
+        alerts = alerts.selectExpr(*NODE, f"{sweep_no}L AS sweep_no", f"{missed} AS missed", "last_seen")
+        entry.append("alerts", alerts.withColumn("swept_at", F.timestamp_micros(F.lit(now))))

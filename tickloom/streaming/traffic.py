@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics import traffic
@@ -18,6 +18,7 @@ from tickloom.sources.access_csv import read_history
 from tickloom.sources.generated import PAGES, VISITS_PER_SECOND, rate_visits
 from tickloom.sources.tables import read_stream, read_table
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.progress import raise_mark
 
 
 @dataclass(kw_only=True)
@@ -46,17 +47,11 @@ class _WindowUpserts(_TopPageJob):
     output_mode = "update"
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        entry.upsert("windows", rows, _newest_counts)
+        entry.upsert("windows", rows, key=("page", "window_start"), ever_growing=True)
 
     def windows(self) -> DataFrame:
         """Each top page's current ``visits`` per window, and their ``difference`` from its history."""
-        return _newest_counts(self.read("windows"))
-
-
-def _newest_counts(updates: DataFrame) -> DataFrame:
-    """A window's count only grows, so its newest row is the one with most visits."""
-    windows = updates.groupBy("page", "window_start", "window_end", "accesses")
-    return windows.agg(F.max("visits").alias("visits"), F.min("difference").alias("difference"))
+        return self.read("windows")
 
 
 @dataclass(kw_only=True)
@@ -64,9 +59,10 @@ class TrafficMonitor(_WindowUpserts):
     """Count live visits to the historical top pages in sliding windows, however late they come."""
 
     visits: str
+    max_files: int | None = None
 
     def source(self) -> DataFrame:
-        visits = read_stream(self.spark, self.visits, "page_visits")
+        visits = read_stream(self.spark, self.visits, "page_visits", self.max_files)
         return traffic.history_difference(visits, self.top(), self.window, self.slide)
 
 
@@ -115,7 +111,8 @@ class TrafficLoadTest(_WindowUpserts):
 class FinalWindows(_TopPageJob):
     """Append each top page's window count once, when the lateness bound has passed it, and forget it.
 
-    When the input ends, the table ``dropped`` tells per page how many window visits came too late.
+    After every batch, the table ``dropped`` tells per page how many window visits were ``offered`` so far,
+    and how many of those in the windows up to the last emitted one came too late.
     """
 
     visits: str
@@ -123,10 +120,20 @@ class FinalWindows(_TopPageJob):
 
     def source(self) -> DataFrame:
         visits = read_stream(self.spark, self.visits, "page_visits").where("ts IS NOT NULL")
-        return self._counts(visits.withWatermark("ts", interval(self.lateness)))
+        visits = visits.where(self.top().includes())
+        counts = traffic.sliding_counts(visits.withWatermark("ts", interval(self.lateness)), self.window, self.slide)
+        # Spark does not tell which rows it drops, so the batch also carries a row for each window of each visit.
+        window_end = F.window("ts", interval(self.window), interval(self.slide))["end"]
+        return counts.unionByName(visits.select("page", window_end.alias("window_end")), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
-        entry.append("windows", rows)
+        windows = rows.groupBy("page", "window_end")
+        tallies = (F.max("window_start").alias("window_start"), F.max("visits").alias("visits"))
+        windows = entry.cache(windows.agg(*tallies, F.count_if(F.isnull("visits")).alias("offered")))
+        emitted = windows.where("visits IS NOT NULL").select("page", "window_start", "window_end", "visits")
+        entry.append("windows", emitted)
+        through = raise_mark(entry, "emitted", emitted.selectExpr("unix_micros(max(window_end))").first()[0])
+        _account(windows, F.unix_micros("window_end") <= F.lit(through), entry)
 
     def end(self, entry: Entry) -> None:
         state = self.spark.read.format("statestore").load(self.checkpoint)
@@ -134,14 +141,17 @@ class FinalWindows(_TopPageJob):
             "key.page", "key.window.start AS window_start", "key.window.end AS window_end", "value.count AS visits"
         )
         entry.append("windows", entry.cache(still_open))
-        offered = self._counts(read_table(self.spark, self.visits, "page_visits"))
-        counted = entry.with_stored("windows", still_open).selectExpr("page", "visits AS counted")
-        pages = offered.unionByName(counted, allowMissingColumns=True).groupBy("page")
-        lost = F.expr("sum(visits) - zeroifnull(sum(counted)) AS dropped")
-        entry.replace("dropped", pages.agg(F.sum("visits").alias("offered"), lost))
+        _account(still_open, F.lit(True), entry)
+
 
-    def _counts(self, visits: DataFrame) -> DataFrame:
-        return traffic.sliding_counts(visits.where(self.top().includes()), self.window, self.slide)
+def _account(windows: DataFrame, closed: Column, entry: Entry) -> None:
+    """Keep a ``ledger`` of offered and counted visits, in which a page's closed windows share one row."""
+    window_end = F.when(closed, None).otherwise(F.col("window_end")).alias("window_end")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("offered", "visits"))
+    ledger = entry.cache(entry.with_stored("ledger", windows).groupBy("page", window_end).agg(*sums))
+    entry.carry("ledger", ledger)
+    lost = F.expr("sum(if(window_end IS NULL, offered - visits, 0)) AS dropped")
+    entry.replace("dropped", ledger.groupBy("page").agg(F.sum("offered").alias("offered"), lost))
 
 
 @dataclass(kw_only=True)
@@ -154,22 +164,24 @@ class RunningTopPages(StreamJob):
     history: str
     visits: str
     top_count: int = TOP_PAGES
+    max_files: int | None = None
 
     output_mode = "update"
 
     def source(self) -> DataFrame:
-        return read_stream(self.spark, self.visits, "page_visits").groupBy("page").agg(F.count("*").alias("visits"))
+        visits = read_stream(self.spark, self.visits, "page_visits", self.max_files)
+        return visits.groupBy("page").agg(F.count("*").alias("visits"))
 
     def begin(self, entry: Entry) -> None:
         counts = entry.cache(traffic.access_counts(read_table(self.spark, self.history, "access_log")))
         entry.replace("history", counts)
-        entry.carry("top", self._leaders(counts.selectExpr("*", "0L AS visits")))
+        entry.replace("top", self._leaders(counts.selectExpr("*", "0L AS visits")))
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         visited = join_null_safe(rows, entry.before.read("history"), ("page",), "left")
         pages = entry.with_stored("top", visited).groupBy("page")
         candidates = pages.agg(F.expr("zeroifnull(max(accesses)) AS accesses"), F.expr("max(visits) AS visits"))
-        entry.carry("top", self._leaders(candidates))
+        entry.replace("top", self._leaders(candidates))
 
     def _leaders(self, pages: DataFrame) -> DataFrame:
         totals = pages.withColumn("total", F.expr("accesses + visits"))
@@ -187,20 +199,22 @@ class PopularPages(StreamJob):
     visits: str
     share: float = 0.01
     tolerance: float = 0.002
+    max_files: int | None = None
 
     def __post_init__(self):
         if not 0 < self.tolerance < self.share:
             raise ValueError("The tolerance must be positive and smaller than the share")
 
     def source(self) -> DataFrame:
-        return read_stream(self.spark, self.visits, "page_visits").select("page").where("page IS NOT NULL")
+        visits = read_stream(self.spark, self.visits, "page_visits", self.max_files)
+        return visits.select("page").where("page IS NOT NULL")
 
     def process(self, rows: DataFrame, entry: Entry) -> None:
         # The sketch errs by at most 3.5 / tracked of all items, which is kept to half the tolerance.
         tracked = math.ceil(7 / self.tolerance)
         batch = rows.selectExpr(f"approx_top_k_accumulate(page, {tracked}) AS sketch", "count(*) AS total")
         combined = [f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"]
-        entry.carry("summary", entry.with_stored("summary", batch).selectExpr(*combined))
+        entry.replace("summary", entry.with_stored("summary", batch).selectExpr(*combined))
 
     def popular(self) -> DataFrame:
         """The popular pages and their estimated ``visits``."""
