@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.scratch import store
+from tickloom.llm.scratch import store, store_for_join
 
 _LINKS_AT_ONCE = 1_000_000
 
@@ -22,18 +22,18 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         links, _ = store(links.select("low", "high").mapInArrow(_contract, "low bigint, high bigint"))
         if _are_stars(links):
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        links = _small_star(_large_star(links))
+        links = _small_star(store(_large_star(links))[0])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    smallest = store_for_join(links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest")))
     return links.join(smallest, "low", "left").select(F.coalesce("smallest", "low").alias("low"), "high").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = store_for_join(links.groupBy("high").agg(F.min("low").alias("smallest")))
     other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return links.join(smallest, "high").select(F.col("smallest").alias("low"), other.alias("high")).distinct()
 

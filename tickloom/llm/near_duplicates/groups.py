@@ -48,4 +48,5 @@ def _leaders(prints: DataFrame, by: str, max_distance: int) -> DataFrame:
     roots = smallest_reachable(close_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
-    return store_for_join(rooted.join(groups.where("size > 1"), "root").select("fingerprint", "leader"))
+    members = rooted.join(store_for_join(groups.where("size > 1")), "root")
+    return store_for_join(members.select("fingerprint", "leader"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.near_duplicates import golay
+from tickloom.llm.scratch import store_for_join
 
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -37,7 +38,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, crowd: int = 256
             yield from _keys(batch["fingerprint"].to_numpy(), decoder, _TOLERATED[max_distance])
 
     keyed = fingerprints.select("fingerprint").mapInArrow(add_keys, "fingerprint bigint, key bigint, listed boolean")
-    crowded = keyed.groupBy("key").count().where(F.col("count") > crowd)
+    crowded = store_for_join(keyed.groupBy("key").count().where(F.col("count") > crowd))
     masks = F.when(F.col("count").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(_stripe_masks(max_distance))
     masked = keyed.join(crowded, "key", "left").withColumn("mask", F.explode(masks))
     bucket = F.xxhash64("key", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
