@@ -66,7 +66,7 @@ def test_empty_table(spark):
 
 
 def test_report_on_a_corpus_needs_no_python(spark, sample):
-    names = {"Apache": "Apache L", "CC-BY-NC": "CC BY-NC", "GPL": "GNU Gen", "MIT": "MIT Lic", "proprietary": "All rights"}
+    names = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU G", "MIT": "MIT Lic", "proprietary": "All rights"}
     expected = [(doc_id, [key for key in names if names[key] in text]) for doc_id, text in stored_rows(sample)]
     report = queries.stated_licenses(spark, sample)
     assert_same_rows(report.select("doc_id", "licenses"), expected)

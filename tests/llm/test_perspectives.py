@@ -11,7 +11,13 @@ from tickloom.llm import queries
 from tickloom.llm.perspectives import rotate_perspectives, with_token_masks
 from tickloom.llm.tokens.chunks import read_definition
 
-MEETING = [(1, 0, "system", "Be kind."), (1, 1, "Ada", "Hi 😀"), (1, 2, "Bo Li", "Hey"), (1, 3, "Cy", ""), (1, 4, "Ada", "Bye")]
+MEETING = [
+    (1, 0, "system", "Be kind."),
+    (1, 1, "Ada", "Hi 😀"),
+    (1, 2, "Bo Li", "Hey"),
+    (1, 3, "Cy", ""),
+    (1, 4, "Ada", "Bye"),
+]
 
 
 def turns(spark, rows):

@@ -21,7 +21,7 @@ _FRAMES = (
     "You should have received a copy of the {} along with this program",
     "SPDX-License-Identifier: {}",
 )
-_VERSIONS = ("", "", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", version 2", ", version 3", " or later")
+_VERSIONS = "||| 1.0| 2.0| 3.0| 4.0| 4.0 International|, version 2|, version 3| or later".split("|")
 # Licences of no family here; the braces take an invented name.
 _OTHER_NAMES = (
     "Eclipse Public License",

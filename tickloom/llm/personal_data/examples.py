@@ -33,7 +33,8 @@ _CASES = (
     ),
     (
         "ip",
-        "2001:db8:%%%%::%%%|fe80::%%%%:%%%%:%%%:%%%%|2%%%:%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%|1##[.]!#[.]#[.]1##|!#.#.1##[.]#",
+        "2001:db8:%%%%::%%%|fe80::%%%%:%%%%:%%%:%%%%|2%%%:%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%|"
+        "1##[.]!#[.]#[.]1##|!#.#.1##[.]#",
         "|IP|host|client address|login from",
     ),
     ("card", "37## ###### ####<luhn>|34##-######-####<luhn>|36## ###### ###<luhn>", "|card|Amex|charge it to|carte"),
@@ -42,19 +43,31 @@ _CASES = (
     ("phone", "!##-####|0!## ######|0!#/#######|!## !## ####|!#########", "call me on|phone|mobile:|Telefon|dial|tél."),
     ("national_id", "###-##-####", "|SSN|social security number"),
     ("national_id", "#########|### ## ####", "SSN:|social security no.|tax id"),
-    ("iban", "DE00 #### #### #### #### ##|FR00#######################|GB00 ^^^^ #### #### #### ##", "|IBAN|transfer to"),
+    (
+        "iban",
+        "DE00 #### #### #### #### ##|FR00#######################|GB00 ^^^^ #### #### #### ##",
+        "|IBAN|transfer to",
+    ),
     ("birth_date", _DATES, "born on|date of birth:|DOB|birthday|geboren am|née le|nacido el"),
     ("secret", f"AKIA{'^' * 15}!|AKIA!{'^' * 15}|ghp_#{'*' * 35}|sk_live_#{'*' * 23}|AIza#{'*' * 34}", "|key|use"),
     ("secret", f"{_DIGESTS}|#{'*' * 23}|<word>##<word>", 'password=|passwd:|api_key = "|secret =|token:|auth_token="'),
     (None, _DIGESTS, '|commit|sha256:|checksum =|md5|digest="|revision'),
     (None, _DATES, "|published|updated:|due on|meeting on|since|am|le"),
-    (None, "!######|!########|!#########|!##-####|##############|####-######|^^## #### ####", "|order|invoice no.|ref:"),
+    (
+        None,
+        "!######|!########|!#########|!##-####|##############|####-######|^^## #### ####",
+        "|order|invoice no.|ref:",
+    ),
     (None, "!##-!##-####|###-##-####|(!##) !##-####", "order|part|serial number|ticket|tracking id|model"),
     (None, "978-#-###-#####-#|978##########|#-###-#####-#", "|ISBN|ISBN:"),
     (None, "! ### ### people|!# ### ### EUR|!.###.### units|!## ### ### bytes|!#.######", "|total|about|price:"),
     (None, "<year>-<year>|<year> <year> <year>|## ## # ### ## #|!##-!### (<year>)|#.# #.# #.# #.#", "|pages|scores:"),
     (None, "!##.!##.9##.#|1#:##:##|%%:%%:%%:%%:%%:%%|#.##.####.###", "|version|build|at|MAC"),
-    (None, "<word>_<word>_<year>_<word>|%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%|<word>/<word>/v#/<word>", "|file|see|id ="),
+    (
+        None,
+        "<word>_<word>_<year>_<word>|%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%|<word>/<word>/v#/<word>",
+        "|file|see|id =",
+    ),
     (None, "<word><word>|<word>-<word>|//<word>.org/<word>", 'note:|name =|title:|mode="|https:'),
     (None, "<word> at the dot <word><word>|<word> @ #.##|<word>@#.#.#", "|look|install"),
 )

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm.quality.rules import STANDARD_RULES, Measure, Rule
 from tickloom.llm.texts import Texts, per_text, whole_text
