@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.decontamination.matching import MATCH, Criteria, Matcher
+from tickloom.llm.shipping import ship
 from tickloom.llm.texts import per_text, whole_text
 from tickloom.session import materialize
 
@@ -58,7 +59,7 @@ def _with_matches(docs: DataFrame, items: DataFrame, criteria: Criteria, shard_b
 
 
 def _matches(items: DataFrame, criteria: Criteria, text: Column) -> Column:
-    matcher = items.sparkSession.sparkContext.broadcast(Matcher(sorted(items.collect(), key=str), criteria))
+    matcher = ship(items.sparkSession, Matcher(sorted(items.collect(), key=str), criteria))
 
     def match_items(texts: pa.Array) -> list:
         return matcher.value.matches(texts)

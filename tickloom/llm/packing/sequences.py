@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import ragged
 from tickloom.llm.packing.differencing import fit_windows
 from tickloom.llm.scratch import store
+from tickloom.llm.shipping import ship
 from tickloom.llm.texts import Texts, byte_strings, per_text, slices, whole_text
 from tickloom.llm.tokens.chunks import read_definition
 from tickloom.llm.tokens.encoding import ID_BYTES, IdCoder
@@ -30,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).
     A null or empty text gives one piece, the end token. Rows that are repeated are tokenized again.
     """
-    coder = docs.sparkSession.sparkContext.broadcast(IdCoder(read_definition(tokenizer_file)))
+    coder = ship(docs.sparkSession, IdCoder(read_definition(tokenizer_file)))
     ending = [pa.scalar(part, pa.large_binary()) for part in (end_id.to_bytes(ID_BYTES, "little"), b"")]
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

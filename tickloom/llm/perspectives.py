@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import ragged
+from tickloom.llm.shipping import ship
 from tickloom.llm.texts import Texts, slices, whole_text
 from tickloom.llm.tokens.chunks import read_definition
 from tickloom.llm.tokens.encoding import ID_BYTES, IdCoder
@@ -64,7 +65,7 @@ def with_token_masks(examples: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The text is encoded in pieces that end at the edges of the spans, so no token straddles an edge.
     """
-    coder = examples.sparkSession.sparkContext.broadcast(IdCoder(read_definition(tokenizer_file)))
+    coder = ship(examples.sparkSession, IdCoder(read_definition(tokenizer_file)))
 
     def encode(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
         edges = [[0, *(edge for span in own for edge in span.values()), None] for own in spans.to_pylist()]

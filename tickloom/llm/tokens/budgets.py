@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.shipping import ship
 from tickloom.llm.texts import Texts, per_text, whole_text
 from tickloom.llm.tokens.chunks import read_definition
 from tickloom.llm.tokens.prefix_counts import StepCoder
@@ -19,7 +20,7 @@ def index_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     No begin or end token is counted. A null or empty text has no tokens and no steps.
     """
-    coder = docs.sparkSession.sparkContext.broadcast(StepCoder(read_definition(tokenizer_file)))
+    coder = ship(docs.sparkSession, StepCoder(read_definition(tokenizer_file)))
 
     def count_prefixes(array: pa.Array) -> dict:
         steps = coder.value.code(Texts(array))
