@@ -1,18 +1,20 @@
 """Sessions and tables for the corpus operators."""
 
 import os
+import re
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.llm.scratch import BROADCAST_BYTES_SETTING
+from tickloom.llm import scratch
 
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark) -> SparkSession:
     """A session that takes the plans of a large corpus: nothing is broadcast, merged or read in one batch."""
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES_SETTING, -1)
+    session.conf.set(scratch.BROADCAST_BYTES_SETTING, -1)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 4)
@@ -29,3 +31,16 @@ def any_spark(request) -> SparkSession:
 def small_sample() -> str:
     """A folder of realistic tables that are small enough for quadratic models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture
+def needs_python(monkeypatch) -> Callable[[DataFrame], bool]:
+    """Tells whether a result, or any table stored on the way to it, runs Python on the executors."""
+    stored, materialize = [], scratch.materialize_measuring
+    monkeypatch.setattr(scratch, "materialize_measuring", lambda df, **m: stored.append(df) or materialize(df, **m))
+
+    def check(result: DataFrame) -> bool:
+        plans = (df._jdf.queryExecution().executedPlan().toString() for df in (*stored, result))
+        return any(re.search("Python|Pandas|Arrow|RDD", plan) for plan in plans)
+
+    return check

@@ -65,10 +65,9 @@ def test_empty_table(spark):
     assert licenses.scan_licenses(table(spark, [])).collect() == []
 
 
-def test_report_on_a_corpus_needs_no_python(spark, sample):
+def test_report_on_a_corpus_needs_no_python(spark, sample, needs_python):
     names = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU G", "MIT": "MIT Lic", "proprietary": "All rights"}
     expected = [(doc_id, [key for key in names if names[key] in text]) for doc_id, text in stored_rows(sample)]
     report = queries.stated_licenses(spark, sample)
     assert_same_rows(report.select("doc_id", "licenses"), expected)
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "RDD"))
+    assert not needs_python(report)

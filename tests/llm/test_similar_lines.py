@@ -69,6 +69,8 @@ def test_empty_table(spark):
     assert remove_similar_lines(table(spark, [])).collect() == []
 
 
-def test_report_on_a_corpus(spark, small_sample):
+def test_report_on_a_corpus_needs_no_python(spark, small_sample, needs_python):
     expected = cleaned(sorted(stored_rows(small_sample)), Fraction(4, 5))
-    assert_same_rows(queries.deduplicated_lines(spark, small_sample), [(*row, len(row[2])) for row in expected])
+    report = queries.deduplicated_lines(spark, small_sample)
+    assert_same_rows(report, [(*row, len(row[2])) for row in expected])
+    assert not needs_python(report)

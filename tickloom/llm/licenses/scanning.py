@@ -12,9 +12,11 @@ from tickloom.llm.licenses.classifier import NONE, SEPARATORS, UNKNOWN, Classifi
 from tickloom.llm.licenses.examples import labelled_paragraphs
 from tickloom.llm.licenses.templates import TEMPLATES
 from tickloom.llm.rows import doc_key
+from tickloom.llm.scratch import store_for_join
 
 # A line feed that follows the end of a sentence or a blank line; others merely wrap a paragraph.
 _PARAGRAPH_BREAK = r"\n(?<=[.!?\n][ \t\r]{0,3}\n)\s*"
+_BYTES_PER_FINDING = 96
 
 
 @cache
@@ -61,7 +63,7 @@ def scan_licenses(
     findings = compared.groupBy("doc_key").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     return (
         docs.select("doc_id", doc_key().alias("doc_key"))
-        .join(findings, "doc_key", "left")
+        .join(store_for_join(findings, _BYTES_PER_FINDING * F.size("findings")), "doc_key", "left")
         .withColumn("findings", F.coalesce("findings", F.array()))
         .select("doc_id", F.sort_array(F.array_distinct("findings.family")).alias("licenses"), "findings")
     )
