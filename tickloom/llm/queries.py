@@ -114,3 +114,17 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     )
+
+
+REPORTS = (
+    chat_perspectives,
+    quality_verdicts,
+    personal_data_spans,
+    token_counts,
+    near_duplicate_groups,
+    stated_licenses,
+    repeated_passages,
+    deduplicated_lines,
+    packed_pieces,
+    benchmark_contamination,
+)
