@@ -4,12 +4,15 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a folder of the
 but the last return the columns of ``docs``, extra ones included. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.llm import decontamination, near_duplicates, quality, queries, similar_lines
 from tickloom.llm.tables import load
-from tickloom.session import materialize
+from tickloom.session import build_session, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,14 +25,14 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars`` follows a changed text. Other rows, those with null or empty texts too, pass unchanged.
     """
-    cleaned = similar_lines.remove_similar_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    unchanged, updated = F.size("removed_lines") == 0, F.col("row").withField("text", F.col("text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    cleaned = similar_lines.remove_similar_lines(docs.select("doc_id", "text", others))
+    changed, row = F.size("removed_lines") > 0, F.col("others").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    rows = cleaned.select(unchanged.alias("unchanged"), F.when(unchanged, F.col("row")).otherwise(updated).alias("row"))
-    # Unlike a plain column, a generated one is not computed a second time for the filter.
-    rows = rows.select("unchanged", F.explode(F.array("row")).alias("row"))
-    return rows.where(F.col("unchanged") | F.col("row.text").rlike(r"\S")).select("row.*")
+        length = F.length("rest").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("others.n_chars")))
+    kept = computed_once(cleaned, rest=F.col("text")).where(~changed | F.col("rest").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="a folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the layout of the sequences, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
