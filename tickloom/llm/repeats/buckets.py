@@ -18,7 +18,7 @@ SPANS = "doc_id bigint, version bigint, start int, end int"
 
 _BUCKET_END, _SNIPPET_END, _FIRST_BYTE = range(3)
 _BLOCK_SNIPPETS = 100_000
-_LOCKSTEP_BYTES = 1 << 19
+_LOCKSTEP_BYTES = 1 << 18
 
 
 def repeated_spans(snippets: DataFrame, count: int, window: int) -> DataFrame:

@@ -72,12 +72,13 @@ def _with_bytes(snippets: DataFrame, fragments: DataFrame) -> DataFrame:
     """Cut snippets out of their fragments, which makes them fragments themselves."""
     wanted = F.sort_array(F.collect_set(F.struct("start", "length", "fate", "bucket"))).alias("wanted")
     requests = snippets.repartition(*FRAGMENT_KEY).groupBy(*FRAGMENT_KEY).agg(wanted)
-    # Copies of a row may have been cut at different lengths; the longest fragment begins with the others.
-    distinct = fragments.groupBy(*FRAGMENT_KEY).agg(F.max("bytes").alias("bytes"))
     return (
-        distinct.join(requests.hint("merge"), list(FRAGMENT_KEY))
+        fragments.join(store_for_join(requests, _BYTES_PER_SPAN * F.size("wanted")), list(FRAGMENT_KEY))
         .select(*FRAGMENT_KEY, F.inline(F.arrays_zip("wanted", _substrings(F.col("wanted")).alias("bytes"))))
         .selectExpr(*_DOCUMENT_KEY, "offset + wanted.start AS offset", "bytes", "wanted.fate", "wanted.bucket")
+        # Copies of a row may have been cut at different lengths; the longest snippet begins with the others.
+        .groupBy(*FRAGMENT_KEY, "fate", "bucket")
+        .agg(F.max("bytes").alias("bytes"))
     )
 
 

@@ -1,9 +1,10 @@
 """Deciding, from hashes and positions alone, which snippets have to be compared.
 
-Most buckets hold snippets of a single document and are dropped before any text is moved. A bucket that
-several documents share goes to a suffix array. One that is too large for that is first rid of the later
-copies of each snippet; if it is still too large, it is *crowded* and must be cut again with longer anchors.
-Each task does this for its own slices too, so a passage in every third document is not shuffled to one place.
+Identical snippets are merged first: the one in the earliest document stands for all, and the others
+are *copies*. Most buckets then hold snippets of a single document and are dropped before any text is moved.
+The rest are *shared* and go to a suffix array, unless they are too large for one; such *crowded* snippets
+must be cut again with longer anchors. Each task does this for its own slices too, so a passage in every
+third document is not shuffled to one place.
 """
 
 from collections.abc import Iterable, Iterator
@@ -34,8 +35,8 @@ _SNIPPET = np.dtype(
     ]
 )
 _FATES = "doc_id bigint, version bigint, offset int, fate tinyint, start int, length smallint, bucket bigint"
-_SLICE_SNIPPETS = 400_000
-_SHARD_SNIPPETS = 800_000
+_SLICE_SNIPPETS = 300_000
+_SHARD_SNIPPETS = 400_000
 
 
 def triage(fragments: DataFrame, windows: int, window: int, anchor_bytes: int, bucket_size: int) -> DataFrame:
@@ -104,11 +105,7 @@ def _decide(snippets: np.ndarray, shard: int, bucket_size: int) -> Iterator[pa.T
 def _fates(snippets: np.ndarray, anchors: np.ndarray, bucket_size: int) -> np.ndarray:
     """The fate of each snippet, judging by these alone."""
     fate = np.full(len(snippets), UNDECIDED, np.int8)
-    members = np.argsort(anchors)
-    members, large = _shared(members, anchors, snippets["doc_id"], bucket_size)
-    fate[members[~large]] = SHARED
-
-    members = members[large]
+    members, _ = _shared(np.argsort(anchors), anchors, snippets["doc_id"], bucket_size)
     alike = members[np.argsort(snippets["digest"][members])]
     owner = snippets["doc_id"][alike]
     first_owner = ragged.spread(np.minimum, owner, ragged.run_bounds(snippets["digest"][alike], anchors[alike]))

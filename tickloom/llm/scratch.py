@@ -12,22 +12,24 @@ BROADCAST_BYTES_SETTING = "spark.tickloom.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 64
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Later steps start from the table, so its shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of long rows are held outside the heap, and again in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Write ``df`` to the shared folder; return the table, its number of ``rows`` and any other ``measures``.
-
-    Later steps start from the table even if executors are lost, so Spark is told to release the
-    shuffle files that led to it at once instead of at some later garbage collection.
-    """
-    with _setting(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+    """Write ``df`` to the shared folder; return the table, its number of ``rows`` and any other ``measures``."""
+    with _settings(df.sparkSession, _WHILE_STORING):
         return materialize_measuring(df, rows=F.count("*"), **measures)
 
 
 def store_for_join(df: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
     """Store the narrow side of a join, which is broadcast if it proves to be small and shuffled otherwise.
 
+    Spark splits the hot keys of a shuffled join with a table, which it cannot do with an aggregation.
     ``payload_bytes`` is the size of a row's arrays and strings.
     """
     size = F.lit(_BYTES_PER_ROW) if payload_bytes is None else payload_bytes + _BYTES_PER_ROW
@@ -37,10 +39,12 @@ def store_for_join(df: DataFrame, payload_bytes: Column | None = None) -> DataFr
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
