@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import tuples
 from tests.support.inputs import frame
 from tickloom.folders import Folder
-from tickloom.session import shared_folder
+from tickloom.session import materialize, release, shared_folder
 from tickloom.sinks.journal import Journal
 
 
@@ -120,6 +120,15 @@ def test_only_state_written_in_the_same_run_is_cleared(spark, tmp_path):
     assert sorted(int(path.parent.name[-1]) for path in Path(tmp_path).glob("entry-*/state")) == [0, 3, 4, 5]
 
 
+def test_only_tables_made_in_this_run_are_released(spark):
+    made = materialize(spark.range(3))
+    folder = Folder(spark, made.inputFiles()[0].rpartition("/")[0])
+    release(spark.read.parquet(folder.root))
+    assert ids(made) == [0, 1, 2]
+    release(made)
+    assert not folder.exists()
+
+
 def session_on(master: str, folder: str | None) -> Mock:
     return Mock(**{"conf.get.return_value": folder, "sparkContext": Mock(master=master, getCheckpointDir=lambda: None)})
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import salted_lookup
-from tickloom.session import materialize_measuring
+from tickloom.session import materialize_measuring, release
 
 
 def routes(edges: DataFrame, scope: Sequence[str], with_route: bool) -> DataFrame:
@@ -61,7 +61,9 @@ def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         advanced = _beside_far(walks.join(reached, [*scope, "node"], "left_semi"), walks, scope, "inner").selectExpr(
             *scope, "node", "far.ahead", f"least(least, {further}) AS least", f"{further} < least AS improved"
         )
-        walks, seen = materialize_measuring(advanced, walks=F.count("*"), improved=F.count_if("improved"))
+        advanced, seen = materialize_measuring(advanced, walks=F.count("*"), improved=F.count_if("improved"))
+        release(walks)
+        walks = advanced
         if seen["walks"] in (0, remaining) and not seen["improved"]:
             return walks.select(*scope, "node", "least.*")
         stride, remaining = 2 * stride, seen["walks"]
@@ -85,7 +87,9 @@ def descendants(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
             .join(below.agg(F.sum("size").alias("below")), node, "left")
             .selectExpr(*node, "far.ahead", "size + zeroifnull(below) AS size")
         )
-        trees, seen = materialize_measuring(advanced, going=F.count("ahead"))
+        advanced, seen = materialize_measuring(advanced, going=F.count("ahead"))
+        release(trees)
+        trees = advanced
         if not seen["going"]:
             break
     shared = _beside_far(members.selectExpr(*node, "first_node AS ahead"), trees, scope, "inner").select(*node, "far")

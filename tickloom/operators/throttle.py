@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.gate import COUNTED, PASS, SETTING, Gate, Tally, Trace, possible_gates
 from tickloom.operators.grouped import group_pieces, runs, schema_with, sorted_groups, with_group_starts
 from tickloom.operators.ordering import SLICE, Ordering
-from tickloom.session import materialize
+from tickloom.session import materialize, release
 
 GATE_TYPE = f"struct<{', '.join(f'{field}: bigint' for field in Gate._fields)}>"
 
@@ -171,6 +171,8 @@ def _skip_and_relay(split: DataFrame, ordering: Ordering, initial: Gate) -> Data
         packed = packed or materialize(_packed_kinds(keyed, ordering))
         for key, _, gate in sorted(_walk_legs(packed, legs).collect()):
             leave_slice(key, Gate(*gate))
+    if packed:
+        release(packed)
     schema = pa.schema({"_key": pa.string(), SLICE: pa.int32(), "setting": _ARROW_GATE})
     known = split.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema))
     return tallies.join(known, ["_key", SLICE]).select(*ordering.group, "setting")

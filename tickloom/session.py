@@ -4,13 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from tickloom.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(name: str = "tickloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the master comes from ``spark-submit``."""
@@ -56,7 +61,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark, path = df.sparkSession, workspace(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _own_folders[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that :func:`materialize` made and nothing will read again. Any other DataFrame is left alone."""
+    if path := _own_folders.pop(table, None):
+        Folder(table.sparkSession, path).remove()
 
 
 def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.folders import Folder
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.running import row_index, scan
-from tickloom.session import materialize_measuring, no_rows
+from tickloom.session import materialize_measuring, no_rows, release
 from tickloom.sources.tables import SCHEMAS, read_stream, read_table
 
 _KAFKA_SCHEME = "kafka://"
@@ -123,6 +123,7 @@ def to_kafka(records: DataFrame) -> DataFrame:
 def in_turns(records: DataFrame, per_turn: int = 1_000_000) -> Iterator[DataFrame]:
     """Parts to be produced one after the other, each with up to ``per_turn`` records of a key, in one task.
 
+    A part can be read only until the next is asked for.
     A broker keeps the order of just one producer, so the tasks that share a busy key must not overlap in time.
     """
     numbered = scan(records, Ordering(("record_key",), ("window_no", "wire_value")), _place=row_index())
@@ -130,3 +131,4 @@ def in_turns(records: DataFrame, per_turn: int = 1_000_000) -> Iterator[DataFram
     for first in range(0, seen["last"] + 1, per_turn):
         turn = stored.where(F.col("_place").between(first, first + per_turn - 1))
         yield turn.repartition("record_key").sortWithinPartitions("record_key", "_place").drop("_place")
+    release(stored)
