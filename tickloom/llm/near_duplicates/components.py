@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.scratch import store, store_for_join
+from tickloom.session import release
 
 _LINKS_AT_ONCE = 1_000_000
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Given links ``low < high``, the ``root`` of every ``node`` that is not the smallest of its component."""
+    links = previous = links.select("low", "high")
     while True:
-        links, _ = store(links.select("low", "high").mapInArrow(_contract, "low bigint, high bigint"))
-        if _are_stars(links):
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        links = _small_star(store(_large_star(links))[0])
+        contracted, _ = store(links.mapInArrow(_contract, "low bigint, high bigint"))
+        release(previous)
+        if _are_stars(contracted):
+            return contracted.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        previous, _ = store(_large_star(contracted))
+        release(contracted)
+        links = _small_star(previous)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
