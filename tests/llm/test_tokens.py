@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, prose, stored_rows, table
@@ -50,15 +51,20 @@ def test_totals_of_odd_rows(shuffling_spark):
 
 def test_a_stored_index_answers_budget_questions(spark, tmp_path):
     rows = [(1, prose(1, words=12)), (2, "internationalization is understandable"), (3, None), (4, "😀😀😀")]
-    tokens.index_prefixes(table(spark, rows, partitions=1), FILE).write.parquet(str(tmp_path / "index"))
+    tokens.index_prefixes(table(spark, rows, partitions=1), FILE, [3]).write.parquet(str(tmp_path / "index"))
     answers = spark.read.parquet(str(tmp_path / "index")).select(
-        "doc_id", tokens.tokens_in_prefix(9), tokens.truncated(3), tokens.longest_prefix_within(0)
+        "doc_id",
+        tokens.tokens_in_prefix(9),
+        tokens.truncated(3),
+        tokens.longest_prefix_within(0),
+        tokens.longest_prefix_within(3) == F.col("chars_within_3"),
     )
 
     def longest(text: str) -> str:
         return max((text[:end] for end in range(len(text) + 1) if count(text[:end]) <= 3), key=len)
 
-    assert_same_rows(answers, [(doc_id, count((text or "")[:9]), longest(text or ""), 0) for doc_id, text in rows])
+    expected = [(doc_id, count((text or "")[:9]), longest(text or ""), 0, True) for doc_id, text in rows]
+    assert_same_rows(answers, expected)
 
 
 def test_empty_table(spark):

@@ -60,12 +60,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and how many of its characters fit a context of 1,024 tokens."""
-    return tokens.index_prefixes(load(spark, folder, "documents"), COUNTING_TOKENIZER).select(
+    return tokens.index_prefixes(load(spark, folder, "documents"), COUNTING_TOKENIZER, [CONTEXT_TOKENS]).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
-        tokens.longest_prefix_within(CONTEXT_TOKENS).alias("chars_within_limit"),
+        F.col(f"chars_within_{CONTEXT_TOKENS}").alias("chars_within_limit"),
     )
 
 

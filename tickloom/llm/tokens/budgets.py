@@ -4,6 +4,8 @@
 well-compressible byte per character, and answers any later question about any prefix or budget.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,19 +17,23 @@ from tickloom.llm.tokens.chunks import read_definition
 from tickloom.llm.tokens.prefix_counts import StepCoder
 
 
-def index_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def index_prefixes(docs: DataFrame, tokenizer_file: str, budgets: Sequence[int] = ()) -> DataFrame:
     """Add ``n_tokens`` and ``token_steps`` to every row, replacing any columns of these names.
 
-    No begin or end token is counted. A null or empty text has no tokens and no steps.
+    For ``budgets`` that are known already, :func:`longest_prefix_within` is added in the same pass as
+    ``chars_within_<budget>``. No begin or end token is counted. A null or empty text has no tokens and no steps.
     """
     coder = ship(docs.sparkSession, StepCoder(read_definition(tokenizer_file)))
+    named_budgets = {f"chars_within_{budget}": budget for budget in budgets}
+    types = {"n_tokens": "bigint", "token_steps": "binary"} | dict.fromkeys(named_budgets, "bigint")
 
     def count_prefixes(array: pa.Array) -> dict:
         steps = coder.value.code(Texts(array))
-        return {"n_tokens": _totals(steps), "token_steps": steps.array}
+        fitting = {name: [_longest_within(own, budget) for own in steps] for name, budget in named_budgets.items()}
+        return {"n_tokens": _totals(steps), "token_steps": steps.array} | fitting
 
-    index = per_text(count_prefixes, "n_tokens bigint, token_steps binary")(whole_text())
-    return docs.withColumns({"n_tokens": index["n_tokens"], "token_steps": index["token_steps"]})
+    index = per_text(count_prefixes, ", ".join(map(" ".join, types.items())))(whole_text())
+    return docs.withColumns({name: index[name] for name in types})
 
 
 def tokens_in_prefix(characters: Column | int, steps: Column | str = "token_steps") -> Column:
@@ -48,11 +54,8 @@ def longest_prefix_within(budget: Column | int, steps: Column | str = "token_ste
 
     @F.arrow_udf("bigint")
     def last_within(steps: pa.Array, budgets: pa.Array) -> pa.Array:
-        lengths = [
-            np.flatnonzero(np.frombuffer(own, np.int8).cumsum() <= most).max(initial=-1) + 1
-            for own, most in zip(Texts(steps.fill_null(b"")), budgets.fill_null(0).to_pylist())
-        ]
-        return pa.array(lengths, pa.int64())
+        lengths = map(_longest_within, Texts(steps.fill_null(b"")), budgets.fill_null(0).to_pylist())
+        return pa.array(list(lengths), pa.int64())
 
     return last_within(steps, F.lit(budget).cast("bigint"))
 
@@ -64,3 +67,7 @@ def truncated(budget: Column | int, text: Column | str = "text", steps: Column |
 
 def _totals(steps: Texts) -> list[int]:
     return [np.frombuffer(own, np.int8).sum() for own in steps]
+
+
+def _longest_within(steps: bytes, budget: int) -> int:
+    return np.flatnonzero(np.frombuffer(steps, np.int8).cumsum() <= budget).max(initial=-1) + 1
