@@ -108,5 +108,5 @@ def test_verdicts_agree_with_the_labels(spark, sample):
     labels = [row for row in pq.read_table(f"{sample}/labels.parquet").to_pylist() if row["doc_id"] in kept]
     assert np.mean([kept[row["doc_id"]] for row in labels if row["quality"] and not row["toxic"]]) > 0.99
     assert np.mean([kept[row["doc_id"]] for row in labels if not row["quality"]]) < 0.02
-    # About a quarter of the texts labelled toxic have no term of abuse at all, which a word list cannot see.
+    # The list of abusive words is English, and about a quarter of the toxic texts are not.
     assert np.mean([kept[row["doc_id"]] for row in labels if row["toxic"]]) < 0.3

@@ -4,6 +4,7 @@ Words lie between ASCII white space, lines between line feeds, and only lines wi
 """
 
 import string
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,6 @@ from tickloom.llm.texts import Texts
 
 # Characters of markup, tables and spam.
 _SYMBOLS = b"#*$%&|<>"
-# Common English terms of abuse.
-_INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumb fool garbage idiot imbecile jerk loser moron pathetic "
-    "scum scumbag stupid trash vermin worthless"
-).split()
 
 
 def n_words(texts: Texts) -> np.ndarray:
@@ -81,12 +77,16 @@ def top_word_count(texts: Texts) -> np.ndarray:
     return most
 
 
-def n_insults(texts: Texts) -> np.ndarray:
-    """Words that are English terms of abuse, in any case and with any punctuation around them."""
-    vocabulary, codes, bounds = texts.words
-    bare = pc.ascii_trim(pc.ascii_lower(vocabulary.view(pa.large_string())), string.punctuation)
-    abusive = pc.is_in(bare, pa.array(_INSULTS, pa.large_string())).to_numpy(zero_copy_only=False)
-    return ragged.count(abusive[codes], bounds)
+def listed_words(words: Iterable[str]) -> Callable[[Texts], np.ndarray]:
+    """A measure that counts these words, with A to Z in any case and with any punctuation around them."""
+    listed = pc.ascii_lower(pa.array(words, pa.large_string()))
+
+    def n_listed_words(texts: Texts) -> np.ndarray:
+        vocabulary, codes, bounds = texts.words
+        bare = pc.ascii_trim(pc.ascii_lower(vocabulary.view(pa.large_string())), string.punctuation)
+        return ragged.count(pc.is_in(bare, listed).to_numpy(zero_copy_only=False)[codes], bounds)
+
+    return n_listed_words
 
 
 def _lines(text: bytes) -> list[bytes]:

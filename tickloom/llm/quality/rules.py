@@ -10,6 +10,12 @@ from tickloom.llm.texts import Texts
 
 Measure = Callable[[Texts], np.ndarray]
 
+# Common English terms of abuse.
+_INSULTS = (
+    "asshole bastard bitch clown cretin disgusting dumb fool garbage idiot imbecile jerk loser moron pathetic "
+    "scum scumbag stupid trash vermin worthless"
+).split()
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -47,5 +53,5 @@ STANDARD_RULES = (
     Rule("symbols", measures.n_symbols, per=measures.n_words, most=0.1),
     Rule("digits", measures.n_digits, per=measures.word_chars, most=0.3),
     Rule("shouting", measures.n_capitals, per=measures.word_chars, most=0.4),
-    Rule("abuse", measures.n_insults, per=measures.n_words, most=0.005, allowance=1),
+    Rule("abuse", measures.listed_words(_INSULTS), per=measures.n_words, most=0.005, allowance=1),
 )
