@@ -105,19 +105,19 @@ def _decide(snippets: np.ndarray, shard: int, bucket_size: int) -> Iterator[pa.T
 def _fates(snippets: np.ndarray, anchors: np.ndarray, bucket_size: int) -> np.ndarray:
     """The fate of each snippet, judging by these alone."""
     fate = np.full(len(snippets), UNDECIDED, np.int8)
-    members, _ = _shared(np.argsort(anchors), anchors, snippets["doc_id"], bucket_size)
+    members, _ = _shared(np.argsort(anchors), anchors, snippets["doc_id"])
     alike = members[np.argsort(snippets["digest"][members])]
     owner = snippets["doc_id"][alike]
     first_owner = ragged.spread(np.minimum, owner, ragged.run_bounds(snippets["digest"][alike], anchors[alike]))
     fate[alike[owner > first_owner]] = COPY
-    members, large = _shared(members[fate[members] != COPY], anchors, snippets["doc_id"], bucket_size)
-    fate[members] = np.where(large, CROWDED, SHARED)
+    members, sizes = _shared(members[fate[members] != COPY], anchors, snippets["doc_id"])
+    fate[members] = np.where(np.repeat(sizes, sizes) > bucket_size, CROWDED, SHARED)
     return fate
 
 
-def _shared(members: np.ndarray, anchors: np.ndarray, doc_ids: np.ndarray, bucket_size: int) -> tuple:
-    """Of snippets in order of anchor, those in buckets of several documents, and whether their buckets are large."""
+def _shared(members: np.ndarray, anchors: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of snippets in order of anchor, those in buckets of several documents, and the sizes of these buckets."""
     buckets, owner = ragged.run_bounds(anchors[members]), doc_ids[members]
     mixed = np.minimum.reduceat(owner, buckets[:-1]) < np.maximum.reduceat(owner, buckets[:-1])
     sizes = np.diff(buckets)[mixed]
-    return members[ragged.ranges(buckets[:-1][mixed], sizes)], np.repeat(sizes > bucket_size, sizes)
+    return members[ragged.ranges(buckets[:-1][mixed], sizes)], sizes
