@@ -1,6 +1,6 @@
 """Pairs of lines that may be similar, found by the prefix, length, positional and parity filters.
 
-The input is a table of distinct lines with a ``line_id``, the ``place`` where each first occurs and its ``sketch``.
+The input is a table of distinct lines with a ``line_id``, the ``place`` where each first occurs and its sketch.
 The output has the places ``earlier`` and ``later``, and the ``line_id`` of the later line.
 """
 
@@ -9,25 +9,28 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.scratch import store_for_join
+
 _FAMILY_KEYS = 3
+_LARGE_FAMILY = 16
+_SKETCH_BYTES = 64
 
 
 def family_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each line with the earliest line of about its size under each of a few of its prefix words.
 
-    This finds a match for nearly every variant of a much-copied line, in linear time.
+    This finds a match for nearly every variant of a much-copied line, in linear time. Keys that few
+    lines share are left to :func:`all_candidates`.
     """
-    size_class = F.floor(F.log2("sketch.size") + F.col("token") % 8 / 8)
-    keyed = (
-        lines.withColumn("token", F.explode(F.slice(F.sort_array("sketch.prefix"), 1, _FAMILY_KEYS)))
-        .withColumn("family", F.xxhash64("token", size_class))
-        .select("family", "line_id", "place", "sketch.size", "sketch.parity0", "sketch.parity1")
-    )
-    first = F.min(F.struct("place", "size", "parity0", "parity1"))
-    founders = keyed.groupBy("family").agg(first.alias("first"), F.count("*").alias("members")).where("members > 1")
+    size_class = F.floor(F.log2("size") + F.col("token") % 8 / 8)
+    keyed = lines.withColumn("token", F.explode(F.slice(F.sort_array("prefix"), 1, _FAMILY_KEYS)))
+    keyed = keyed.withColumn("family", F.xxhash64("token", size_class))
+    large = keyed.groupBy("family").count().where(F.col("count") >= _LARGE_FAMILY).select("family")
+    members = keyed.join(store_for_join(large), "family", "left_semi")
+    founders = members.groupBy("family").agg(F.min(F.struct("place", "size", "parity", "half_parity")).alias("first"))
     return (
         keyed.alias("a")
-        .join(founders.select("family", "first.*").alias("b"), "family")
+        .join(store_for_join(founders.select("family", "first.*"), F.lit(_SKETCH_BYTES)).alias("b"), "family")
         .where((F.col("b.place") < F.col("a.place")) & _sizes_agree(threshold) & _parities_agree(threshold))
         .select(F.col("b.place").alias("earlier"), F.col("a.place").alias("later"), "line_id")
         .distinct()
@@ -44,10 +47,11 @@ def all_candidates(lines: DataFrame, matched: DataFrame, threshold: Fraction) ->
     plausible = _sizes_agree(threshold) & _enough_words_follow(threshold) & _parities_agree(threshold)
 
     def pairs(others: DataFrame) -> DataFrame:
-        joined = unmatched.alias("a").join(others.alias("b").hint("merge"), "token").where(plausible)
+        joined = unmatched.alias("a").join(others.alias("b"), "token").where(plausible)
         return joined.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other"))
 
-    found = pairs(unmatched).where("one < other").union(pairs(settled).where("one != other")).distinct()
+    among_unmatched = pairs(unmatched.hint("merge")).where("one < other")
+    found = among_unmatched.union(pairs(settled.hint("shuffle_hash")).where("one != other")).distinct()
     for end in ("one", "other"):
         ends = lines.select(F.col("line_id").alias(end), F.struct("place", "line_id").alias(f"{end}_end"))
         found = found.join(ends, end)
@@ -57,8 +61,8 @@ def all_candidates(lines: DataFrame, matched: DataFrame, threshold: Fraction) ->
 
 
 def _prefix_entries(lines: DataFrame) -> DataFrame:
-    entries = lines.select("line_id", "sketch.*", F.posexplode("sketch.prefix").alias("position", "token"))
-    return entries.selectExpr("token", "line_id", "size", "size - position AS remaining", "parity0", "parity1")
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    return entries.selectExpr("token", "line_id", "size", "size - position AS remaining", "parity", "half_parity")
 
 
 def _sizes_agree(threshold: Fraction) -> Column:
@@ -74,5 +78,6 @@ def _enough_words_follow(threshold: Fraction) -> Column:
 
 def _parities_agree(threshold: Fraction) -> Column:
     part, whole = threshold.as_integer_ratio()
-    differing = "bit_count(a.parity0 ^ b.parity0) + bit_count(a.parity1 ^ b.parity1)"
+    one_half = "zeroifnull(a.half_parity ^ b.half_parity)"
+    differing = f"bit_count({one_half}) + bit_count(a.parity ^ b.parity ^ {one_half})"
     return F.expr(f"{whole + part}L * ({differing}) <= {whole - part}L * (a.size + b.size)")

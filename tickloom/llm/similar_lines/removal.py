@@ -15,6 +15,9 @@ from tickloom.llm.rows import doc_key, keyed_rows
 from tickloom.llm.scratch import store, store_for_join
 from tickloom.llm.similar_lines.candidates import all_candidates, family_candidates
 from tickloom.llm.similar_lines.sketches import lines_of, sketch_lines, words_of
+from tickloom.session import release
+
+_PLACE_BYTES = 64
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -46,18 +49,26 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _later_matches(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of every line that has a similar line before it."""
-    occurrences, _ = store(sketch_lines(docs, threshold))
-    merged = occurrences.groupBy("digest").agg(
-        F.min("place").alias("place"), F.any_value("sketch").alias("sketch"), F.count("*").alias("copies")
-    )
-    lines, _ = store(merged.withColumn("line_id", F.monotonically_increasing_id()))
-    originals = lines.where("copies > 1").select("digest", F.col("place").alias("original"))
-    copies = occurrences.join(originals, "digest").where("place != original")
-
+    lines, copies = _distinct_lines(docs, threshold)
     variants = _verified(family_candidates(lines, threshold), docs, threshold)
     matched = store_for_join(variants.select("line_id"))
     others = _verified(all_candidates(lines, matched, threshold), docs, threshold)
-    return copies.select("place").union(variants.select("later")).union(others.select("later"))
+    return copies.union(variants.select("later")).union(others.select("later"))
+
+
+def _distinct_lines(docs: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The sketch of each line's first occurrence, and the ``place`` of all later ones."""
+    occurrences, _ = store(sketch_lines(docs, threshold).withColumn("line_id", F.monotonically_increasing_id()))
+    original = F.min(F.struct("place", "line_id")).alias("original")
+    originals = occurrences.groupBy("digest").agg(original, F.count("*").alias("copies")).where("copies > 1")
+    copies, _ = store(
+        occurrences.join(store_for_join(originals, F.lit(_PLACE_BYTES)), "digest")
+        .where("line_id != original.line_id")
+        .selectExpr("line_id", "place", "place != original.place AS is_later")
+    )
+    firsts, _ = store(occurrences.drop("digest").join(store_for_join(copies.select("line_id")), "line_id", "left_anti"))
+    release(occurrences)
+    return firsts, copies.where("is_later").select("place")
 
 
 def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -72,12 +83,13 @@ def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> Da
         .select("doc_key", F.inline(picked).alias("line_no", "line"))
         .select(F.struct("doc_key", "line_no").alias("place"), "line")
         .distinct()
+        .select("place", F.array_distinct(words_of("line")).alias("words"))
     )
     for end in ("earlier", "later"):
-        candidates = candidates.join(texts.select(F.col("place").alias(end), F.col("line").alias(f"{end}_line")), end)
-    words = words_of("earlier_line"), words_of("later_line")
-    shared, either = (F.size(combine(*words)).cast("bigint") for combine in (F.array_intersect, F.array_union))
-    similar = candidates.where(shared * threshold.denominator >= either * threshold.numerator)
+        candidates = candidates.join(texts.toDF(end, f"{end}_words"), end)
+    shared = F.size(F.array_intersect("earlier_words", "later_words")).cast("bigint")
+    both = F.size("earlier_words").cast("bigint") + F.size("later_words")
+    similar = candidates.where(shared * (threshold.denominator + threshold.numerator) >= both * threshold.numerator)
     return store(similar.select("later", "line_id").distinct())[0]
 
 

@@ -10,6 +10,8 @@ from tickloom.llm.rows import doc_key
 _COUNTERS_PER_DOCUMENT = 8
 _MAX_COUNTERS = 1 << 22
 _HASH_BITS = 56
+# Beyond so many words, 64 parity bits no longer tell similar lines from unrelated ones.
+_SHORT_LINE_WORDS = 64
 
 
 def lines_of(text: Column | str) -> Column:
@@ -17,17 +19,17 @@ def lines_of(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def words_of(text: Column | str) -> Column:
+def words_of(text: str) -> Column:
     """The parts of a text between ASCII white space."""
     return F.array_remove(F.split(text, r"\s"), "")
 
 
 def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per line with a word: its ``place``, a 96-bit ``digest`` of its set of words, and its ``sketch``.
+    """One row per line with a word: its ``place``, a 96-bit ``digest`` of its set of words, and a sketch of that set.
 
-    The sketch has the set's ``size``, its ``prefix`` and two words of ``parity`` bits. The prefix is so
-    many of the rarest words that any two similar lines share one. Each word flips one parity bit, so two
-    lines differ in at least as many words as bits.
+    The sketch is the set's ``size``, its ``prefix`` and its ``parity``. The prefix is so many of the rarest
+    words that any two similar lines share one. Each word flips one parity bit, so two lines differ in at
+    least as many words as bits. Long lines also have a ``half_parity``, of just half of all possible words.
     """
     counters = min(1 << (docs.count() * _COUNTERS_PER_DOCUMENT).bit_length(), _MAX_COUNTERS)
     lines = (
@@ -37,19 +39,23 @@ def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("commonness", _commonness(docs, counters))
     )
 
-    def token(word_hash: Column) -> Column:
-        commonness = F.zeroifnull(F.get("commonness", _counter(word_hash, counters))).cast("bigint")
-        return F.shiftleft(commonness, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+    def token(word: Column) -> Column:
+        word_hash = F.xxhash64(word)
+        commonness = F.shiftleft(F.get("commonness", _counter(word_hash, counters)).cast("bigint"), _HASH_BITS)
+        # Spark sorts an array much faster if it knows that no element is null.
+        return F.zeroifnull(commonness.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)))
 
-    hashes = F.transform(words_of("line"), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, token)))
+    tokens = F.sort_array(F.array_distinct(F.transform(words_of("line"), token)))
     size = F.size("tokens")
     spare = F.floor(size.cast("bigint") * (threshold.denominator - threshold.numerator) / threshold.denominator)
     prefix = F.transform(F.slice("tokens", 1, spare.cast("int") + 1), lambda own: own.bitwiseAND(2**31 - 1).cast("int"))
     return lines.select(F.struct("doc_key", "line_no").alias("place"), tokens.alias("tokens")).select(
         "place",
         F.struct(F.xxhash64("tokens").alias("high"), F.hash("tokens").alias("low")).alias("digest"),
-        F.struct(size.alias("size"), prefix.alias("prefix"), _parity(0), _parity(1)).alias("sketch"),
+        size.alias("size"),
+        prefix.alias("prefix"),
+        _parity("1L").alias("parity"),
+        F.when(size > _SHORT_LINE_WORDS, _parity("shiftright(token, 6) & 1L")).alias("half_parity"),
     )
 
 
@@ -70,6 +76,5 @@ def _counter(word_hash: Column, counters: int) -> Column:
     return word_hash.bitwiseAND(counters - 1).cast("int")
 
 
-def _parity(half: int) -> Column:
-    flip = f"shiftleft(shiftright(token, 6) & 1 ^ {half}, int(token & 63))"
-    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})").alias(f"parity{half}")
+def _parity(flips: str) -> Column:
+    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({flips}, int(token & 63L)))")
