@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from tickloom.llm import ragged
 from tickloom.llm.repeats.buckets import repeated_spans
 from tickloom.llm.repeats.triage import COPY, CROWDED, FRAGMENT_KEY, SHARED, triage
-from tickloom.llm.scratch import store, store_for_join
+from tickloom.llm.scratch import store
 from tickloom.operators.grouped import map_groups
 
 _DOCUMENT_KEY = ["doc_id", "version"]
-_BYTES_PER_SPAN = 48
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, bucket_size: int = 16) -> DataFrame:
@@ -39,7 +38,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_size: int = 16) ->
     schema = "doc_id bigint, version bigint, removed array<struct<start int, end int>>"
     merged = map_groups(spans, _DOCUMENT_KEY, ["start"], _merge_spans, schema)
     return (
-        texts.join(store_for_join(merged, _BYTES_PER_SPAN * F.size("removed")), _DOCUMENT_KEY, "left")
+        texts.join(_per_document(merged), _DOCUMENT_KEY, "left")
         .withColumns({"removed": F.coalesce("removed", F.array()), "n_bytes": F.length("bytes")})
         .select("doc_id", F.col("n_bytes").cast("bigint"), "removed", _bytes_outside("removed").alias("kept"))
     )
@@ -73,7 +72,7 @@ def _with_bytes(snippets: DataFrame, fragments: DataFrame) -> DataFrame:
     wanted = F.sort_array(F.collect_set(F.struct("start", "length", "fate", "bucket"))).alias("wanted")
     requests = snippets.repartition(*FRAGMENT_KEY).groupBy(*FRAGMENT_KEY).agg(wanted)
     return (
-        fragments.join(store_for_join(requests, _BYTES_PER_SPAN * F.size("wanted")), list(FRAGMENT_KEY))
+        fragments.join(_per_document(requests), list(FRAGMENT_KEY))
         .select(*FRAGMENT_KEY, F.inline(F.arrays_zip("wanted", _substrings(F.col("wanted")).alias("bytes"))))
         .selectExpr(*_DOCUMENT_KEY, "offset + wanted.start AS offset", "bytes", "wanted.fate", "wanted.bucket")
         # Copies of a row may have been cut at different lengths; the longest snippet begins with the others.
@@ -82,6 +81,11 @@ def _with_bytes(snippets: DataFrame, fragments: DataFrame) -> DataFrame:
     )
 
 
+def _per_document(facts: DataFrame) -> DataFrame:
+    """Store one side of a join. It has a row for most documents, so it is shuffled at every size, never broadcast."""
+    return store(facts)[0].hint("merge")
+
+
 def _merge_spans(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.Table]:
     """Join the spans of each document, given in order of start, wherever they overlap or touch."""
     document = ragged.owners(bounds) << 32
