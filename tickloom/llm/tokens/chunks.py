@@ -5,16 +5,20 @@ therefore be cut there into *chunks*, a word with its leading white space, that
 """
 
 import os
-from itertools import filterfalse, islice
+from collections.abc import Sequence
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickloom.llm.texts import Texts, byte_strings
 
 # Every white space character beyond ASCII has one of these as the last byte but one of its UTF-8 form.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_CODED_AT_ONCE = 256
+_LONGEST_REMEMBERED = 48
 
 
 def read_definition(file: str, folder: str | None = None) -> str:
@@ -26,17 +30,17 @@ def read_definition(file: str, folder: str | None = None) -> str:
 
 
 class ChunkCoder:
-    """Turns texts into the concatenated codes of their chunks, remembering up to ``capacity`` chunks.
+    """Turns texts into the concatenated codes of their chunks, remembering about ``capacity`` short chunks.
 
     Sent to executors as a broadcast, a coder keeps its memory from one task to the next.
     """
 
-    capacity = 600_000
+    capacity = 1_200_000
 
     def __init__(self):
         self._known: dict[bytes, bytes] = {}
 
-    def code_chunks(self, chunks: list[str]) -> list[bytes]:
+    def code_chunks(self, chunks: Sequence[str]) -> list[bytes]:
         """The code of each chunk."""
         raise NotImplementedError
 
@@ -44,14 +48,18 @@ class ChunkCoder:
         """For each text, the codes of its chunks one after the other."""
         bounds = _chunk_bounds(texts)
         chunks = byte_strings(texts.data, bounds).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes = Texts(self._recall(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices))
+        return Texts(byte_strings(codes.data, codes.bounds[np.searchsorted(bounds, texts.bounds)]))
+
+    def _recall(self, chunks: np.ndarray) -> pa.Array:
         if len(self._known) > self.capacity:
             # Frequent words are met early, so the older half is the more useful one.
             self._known = dict(islice(self._known.items(), self.capacity // 2))
-        new = list(filterfalse(self._known.__contains__, distinct))
-        self._known.update(zip(new, self.code_chunks(list(map(bytes.decode, new)))))
-        codes = Texts(pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary()).take(chunks.indices))
-        return Texts(byte_strings(codes.data, codes.bounds[np.searchsorted(bounds, texts.bounds)]))
+        codes = pa.array(list(map(self._known.get, chunks)), pa.large_binary())
+        new = chunks[codes.is_null().to_numpy(zero_copy_only=False)]
+        learned = [code for some in batched(map(bytes.decode, new), _CODED_AT_ONCE) for code in self.code_chunks(some)]
+        self._known.update(pair for pair in zip(new, learned) if len(pair[0]) <= _LONGEST_REMEMBERED)
+        return pc.replace_with_mask(codes, codes.is_null(), pa.array(learned, pa.large_binary()))
 
 
 def _chunk_bounds(texts: Texts) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Sequence
 from functools import cached_property
 
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ class IdCoder(ChunkCoder):
         if b"".join(parts) != whole:
             raise ValueError("This tokenizer does not encode words independently of each other")
 
-    def code_chunks(self, chunks: list[str]) -> list[bytes]:
+    def code_chunks(self, chunks: Sequence[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 

@@ -9,6 +9,7 @@ prefix's. One pass over a text thus gives the counts of all its prefixes.
 import json
 import re
 from array import array
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate
 from operator import sub
@@ -95,7 +96,7 @@ class StepCoder(ChunkCoder):
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
 
-    def code_chunks(self, chunks: list[str]) -> list[bytes]:
+    def code_chunks(self, chunks: Sequence[str]) -> list[bytes]:
         return [array("b", map(sub, counts[1:], counts)).tobytes() for counts in map(self._counts, chunks)]
 
     @cached_property
