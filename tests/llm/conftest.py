@@ -33,6 +33,12 @@ def small_sample() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """A folder of realistic tables with enough labels to hold some out."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture
 def needs_python(monkeypatch) -> Callable[[DataFrame], bool]:
     """Tells whether a result, or any table stored on the way to it, runs Python on the executors."""

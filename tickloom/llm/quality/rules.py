@@ -1,6 +1,6 @@
 """Quality rules: bounds on a count, or on the ratio of two counts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +44,7 @@ class Rule:
 TOO_SHORT = Rule("too_short", measures.n_words, least=50)
 REPEATED_PHRASES = Rule("repeated_phrases", measures.n_repeat_words, per=measures.n_words, most=0.5)
 
-STANDARD_RULES = (
+_RULES_OF_FORM = (
     TOO_SHORT,
     REPEATED_PHRASES,
     Rule("repeated_lines", measures.n_dup_lines, per=measures.n_lines, most=0.3, allowance=2),
@@ -53,5 +53,13 @@ STANDARD_RULES = (
     Rule("symbols", measures.n_symbols, per=measures.n_words, most=0.1),
     Rule("digits", measures.n_digits, per=measures.word_chars, most=0.3),
     Rule("shouting", measures.n_capitals, per=measures.word_chars, most=0.4),
-    Rule("abuse", measures.listed_words(_INSULTS), per=measures.n_words, most=0.005, allowance=1),
 )
+
+
+def standard_rules(abusive_words: Iterable[str] = ()) -> tuple[Rule, ...]:
+    """Rules against short, repetitive and noisy texts, and one against English insults and any ``abusive_words``."""
+    insults = measures.listed_words([*_INSULTS, *abusive_words])
+    return (*_RULES_OF_FORM, Rule("abuse", insults, per=measures.n_words, most=0.005, allowance=1))
+
+
+STANDARD_RULES = standard_rules()

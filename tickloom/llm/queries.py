@@ -16,7 +16,7 @@ from tickloom.llm import (
     tokens,
 )
 from tickloom.llm.quality import measures, rules
-from tickloom.llm.tables import load
+from tickloom.llm.tables import has_table, load
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -29,13 +29,21 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     return perspectives.rotate_perspectives(load(spark, folder, "conversations"))
 
 
+def quality_rules(spark: SparkSession, folder: str) -> tuple[quality.Rule, ...]:
+    """The standard rules, with the abusive words that the folder's labels reveal if it has any."""
+    if not has_table(spark, folder, "labels"):
+        return quality.STANDARD_RULES
+    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    return quality.standard_rules(quality.learn_abusive_words(docs, labels))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
     docs = load(spark, folder, "documents")
     report = (measures.n_words, measures.word_chars, measures.n_symbols, measures.n_dup_lines, measures.n_repeat_words)
     too_short = F.col("n_words") < rules.TOO_SHORT.least
     repetitive = F.col("n_repeat_words") > rules.REPEATED_PHRASES.most * F.col("n_words")
-    judged = quality.Cascade.fit(docs).judge(docs, report)
+    judged = quality.Cascade.fit(docs, quality_rules(spark, folder)).judge(docs, report)
     counts = (measure.__name__ for measure in report)
     return judged.select("doc_id", *counts, (too_short | repetitive).alias("base_failed"), "kept")
 
