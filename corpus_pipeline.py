@@ -17,7 +17,7 @@ from tickloom.session import build_session, materialize
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass every quality rule. Null and empty texts are too short."""
-    return quality.Cascade.fit(docs).keep(docs)
+    return quality.Cascade.fit(docs, queries.quality_rules(spark, sf_dir)).keep(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
