@@ -52,6 +52,12 @@ def test_worked_cases(spark):
     )
 
 
+def test_any_ascii_white_space_and_no_other_separates_words(spark):
+    spaces = [" ", "\t", "\v", "\f", "\r", " \t  ", "\N{NO-BREAK SPACE}", "\N{EM SPACE}"]
+    text = "\n".join(space.join("abcde") + space for space in spaces)
+    assert remove_similar_lines(table(spark, [(1, text)])).first().removed_lines == [1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("threshold", ["0.8", "0.55"])
 def test_lines_from_a_tiny_vocabulary(spark, threshold):
     draw = random.Random(1)

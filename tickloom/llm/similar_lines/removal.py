@@ -11,10 +11,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.llm.rows import doc_key, keyed_rows
 from tickloom.llm.scratch import store, store_for_join
 from tickloom.llm.similar_lines.candidates import all_candidates, family_candidates
-from tickloom.llm.similar_lines.sketches import lines_of, sketch_lines, words_of
+from tickloom.llm.similar_lines.sketches import DIGEST, lines_of, sketch_lines, words_of
 from tickloom.session import release
 
 _PLACE_BYTES = 64
@@ -60,13 +61,13 @@ def _distinct_lines(docs: DataFrame, threshold: Fraction) -> tuple[DataFrame, Da
     """The sketch of each line's first occurrence, and the ``place`` of all later ones."""
     occurrences, _ = store(sketch_lines(docs, threshold).withColumn("line_id", F.monotonically_increasing_id()))
     original = F.min(F.struct("place", "line_id")).alias("original")
-    originals = occurrences.groupBy("digest").agg(original, F.count("*").alias("copies")).where("copies > 1")
+    originals = occurrences.groupBy(DIGEST).agg(original, F.count("*").alias("copies")).where("copies > 1")
     copies, _ = store(
-        occurrences.join(store_for_join(originals, F.lit(_PLACE_BYTES)), "digest")
+        occurrences.join(store_for_join(originals, F.lit(_PLACE_BYTES)), DIGEST)
         .where("line_id != original.line_id")
         .selectExpr("line_id", "place", "place != original.place AS is_later")
     )
-    firsts, _ = store(occurrences.drop("digest").join(store_for_join(copies.select("line_id")), "line_id", "left_anti"))
+    firsts, _ = store(occurrences.drop(*DIGEST).join(store_for_join(copies.select("line_id")), "line_id", "left_anti"))
     release(occurrences)
     return firsts, copies.where("is_later").select("place")
 
@@ -83,13 +84,13 @@ def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> Da
         .select("doc_key", F.inline(picked).alias("line_no", "line"))
         .select(F.struct("doc_key", "line_no").alias("place"), "line")
         .distinct()
-        .select("place", F.array_distinct(words_of("line")).alias("words"))
     )
     for end in ("earlier", "later"):
-        candidates = candidates.join(texts.toDF(end, f"{end}_words"), end)
+        candidates = candidates.join(texts.toDF(end, f"{end}_line"), end)
+    pairs = computed_once(candidates, earlier_words=words_of("earlier_line"), later_words=words_of("later_line"))
     shared = F.size(F.array_intersect("earlier_words", "later_words")).cast("bigint")
-    both = F.size("earlier_words").cast("bigint") + F.size("later_words")
-    similar = candidates.where(shared * (threshold.denominator + threshold.numerator) >= both * threshold.numerator)
+    either = F.size(F.array_union("earlier_words", "later_words")).cast("bigint")
+    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
     return store(similar.select("later", "line_id").distinct())[0]
 
 

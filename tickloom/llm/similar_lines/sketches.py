@@ -1,12 +1,16 @@
 """What the filters of the similarity join need to know about each line."""
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.rows import doc_key
 
+DIGEST = ["digest_high", "digest_low"]
+
 _COUNTERS_PER_DOCUMENT = 8
 _MAX_COUNTERS = 1 << 22
 _HASH_BITS = 56
@@ -19,13 +23,15 @@ def lines_of(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def words_of(text: str) -> Column:
-    """The parts of a text between ASCII white space."""
-    return F.array_remove(F.split(text, r"\s"), "")
+def words_of(line: str) -> Column:
+    """The parts of a line between ASCII white space."""
+    # Most lines have only spaces, and splitting at one character needs no regular expression.
+    other_space = reduce(or_, (F.col(line).contains(space) for space in "\t\v\f\r"))
+    return F.array_remove(F.split(line, F.when(other_space, r"\s").otherwise(" ")), "")
 
 
 def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per line with a word: its ``place``, a 96-bit ``digest`` of its set of words, and a sketch of that set.
+    """One row per line with a word: its ``place``, a 96-bit ``DIGEST`` of its set of words, and a sketch of that set.
 
     The sketch is the set's ``size``, its ``prefix`` and its ``parity``. The prefix is so many of the rarest
     words that any two similar lines share one. Each word flips one parity bit, so two lines differ in at
@@ -51,7 +57,8 @@ def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     prefix = F.transform(F.slice("tokens", 1, spare.cast("int") + 1), lambda own: own.bitwiseAND(2**31 - 1).cast("int"))
     return lines.select(F.struct("doc_key", "line_no").alias("place"), tokens.alias("tokens")).select(
         "place",
-        F.struct(F.xxhash64("tokens").alias("high"), F.hash("tokens").alias("low")).alias("digest"),
+        F.xxhash64("tokens").alias("digest_high"),
+        F.hash("tokens").alias("digest_low"),
         size.alias("size"),
         prefix.alias("prefix"),
         _parity("1L").alias("parity"),
@@ -65,7 +72,8 @@ def _commonness(docs: DataFrame, counters: int) -> Column:
     Its size is bounded, so tasks look words up in it instead of joining every word with its count. Words
     that share a counter seem more common than they are; the join is exact under any order of words.
     """
-    hits = docs.select(F.explode(words_of("text")).alias("word")).select(_counter(F.xxhash64("word"), counters))
+    lines = docs.select(F.explode(lines_of("text")).alias("line"))
+    hits = lines.select(F.explode(words_of("line")).alias("word")).select(_counter(F.xxhash64("word"), counters))
     every_counter = docs.sparkSession.range(counters).select(F.col("id").cast("int").alias("counter"))
     counts = every_counter.union(hits).groupBy("counter").count()
     entries = F.sort_array(F.collect_list(F.col("counter") * 128 + F.floor(2 * F.log2("count"))))
