@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.inputs import frame
 from tests.support.models import walk
 from tickloom.operators import routing
+from tickloom.operators.routing import by_joins
 
 SCOPE = ("gateway",)
 
@@ -80,3 +81,13 @@ def test_walks_end_at_a_gateway_that_also_reports(spark):
     edges = frame(spark, "gateway string, node string, parent string", links)
     counted = routing.descendants(edges, SCOPE, routing.large_gateways(edges)).drop("gateway")
     assert_same_rows(counted, [("g", 3), ("a", 1), ("b", 1), ("c", 0), ("d", 0)])
+
+
+@pytest.mark.parametrize("follow", [routing.loops, routing.routes, routing.descendants])
+def test_a_large_mesh_is_not_broadcast_however_well_it_compresses(follow, slicing_spark, monkeypatch, capsys):
+    store = by_joins.materialize_measuring
+    monkeypatch.setattr(by_joins, "materialize_measuring", lambda df, **seen: df.explain() or store(df, **seen))
+    edges = slicing_spark.range(40).selectExpr("'g' AS gateway", "string(id) AS node", "string(id ^ 1) AS parent")
+    follow(edges, SCOPE, routing.large_gateways(edges))
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "HashJoin" not in plans

@@ -30,7 +30,9 @@ def salted_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_b
     """Join one row of ``facts`` per key to ``rows``, of which any share may have the same key.
 
     The rows are salted by the column ``salt_by``, and a fact is copied to just the salts that ask for it.
+    Both joins sort, so they can spill. Left to choose, Spark goes by compressed sizes, and broadcasts millions
+    of repetitive rows to be held whole by every task.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(facts.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

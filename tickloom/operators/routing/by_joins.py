@@ -56,7 +56,7 @@ def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     walks = edges.selectExpr(*scope, "node", "parent AS ahead", "struct(parent AS first_node, 1L AS to_first) AS least")
     stride, remaining = 1, None
     while True:
-        reached = walks.selectExpr(*scope, "ahead AS node").distinct()
+        reached = walks.selectExpr(*scope, "ahead AS node").distinct().hint("merge")
         further = f"struct(far.least.first_node, far.least.to_first + {stride} AS to_first)"
         advanced = _beside_far(walks.join(reached, [*scope, "node"], "left_semi"), walks, scope, "inner").selectExpr(
             *scope, "node", "far.ahead", f"least(least, {further}) AS least", f"{further} < least AS improved"
@@ -77,14 +77,14 @@ def descendants(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     node = [*scope, "node"]
     members = loop_members(edges, scope)
-    trees = edges.join(members, node, "left").selectExpr(
+    trees = edges.join(members.hint("merge"), node, "left").selectExpr(
         *node, "if(node = first_node, NULL, parent) AS ahead", "1L AS size"
     )
     while True:
         below = trees.where("ahead IS NOT NULL").groupBy(*scope, F.col("ahead").alias("node"))
         advanced = (
             _beside_far(trees, trees, scope, "left")
-            .join(below.agg(F.sum("size").alias("below")), node, "left")
+            .join(below.agg(F.sum("size").alias("below")).hint("merge"), node, "left")
             .selectExpr(*node, "far.ahead", "size + zeroifnull(below) AS size")
         )
         advanced, seen = materialize_measuring(advanced, going=F.count("ahead"))
@@ -93,7 +93,8 @@ def descendants(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         if not seen["going"]:
             break
     shared = _beside_far(members.selectExpr(*node, "first_node AS ahead"), trees, scope, "inner").select(*node, "far")
-    return trees.join(shared, node, "left").selectExpr(*node, "coalesce(far.size, size) - 1 AS descendants")
+    sized = trees.join(shared.hint("merge"), node, "left")
+    return sized.selectExpr(*node, "coalesce(far.size, size) - 1 AS descendants")
 
 
 def _beside_far(walks: DataFrame, nodes: DataFrame, scope: Sequence[str], how: str) -> DataFrame:
