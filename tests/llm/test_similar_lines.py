@@ -4,12 +4,14 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, edited, prose, stored_rows, table
 from tests.support.compare import assert_same_rows
 from tickloom.llm import queries
 from tickloom.llm.rows import doc_key
-from tickloom.llm.similar_lines import remove_similar_lines
+from tickloom.llm.similar_lines import candidates, remove_similar_lines, sketches
+from tickloom.session import materialize
 
 
 def cleaned(rows_in_order, threshold: Fraction) -> list[tuple]:
@@ -71,6 +73,30 @@ def test_odd_rows_and_a_family_of_variants(shuffling_spark):
     check(shuffling_spark, [*ODD_ROWS, *variants, *variants[:20], *long_variants], "0.8")
 
 
+def test_founders_are_found_without_fetching_every_member_of_a_family(spark, monkeypatch):
+    template, threshold = " ".join(f"word{number}" for number in range(40)), Fraction(4, 5)
+    docs = table(spark, [(doc_id, f"{template} own{doc_id}") for doc_id in range(100, 0, -1)])
+    lines = materialize(sketches.sketch_lines(docs, threshold).withColumn("line_id", F.monotonically_increasing_id()))
+    fetched, join = [], type(lines).join
+
+    def counting_join(left, right, on, how=None):
+        joined = join(left, right, on, how)
+        if how == "left_semi":
+            fetched.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(lines), "join", counting_join)
+    assert candidates.family_candidates(lines, threshold).select("line_id").distinct().count() == 99
+    assert 0 < sum(fetched) < 10
+
+
+def test_words_that_share_a_token_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_HASH_BITS", 2)
+    draw = random.Random(2)
+    lines = [" ".join(draw.sample("abcdefghijklmnopqrst", draw.randint(1, 18))) for _ in range(200)]
+    check(spark, [(number, "\n".join(lines[number::50])) for number in range(50)], "0.8")
+
+
 def test_empty_table(spark):
     assert remove_similar_lines(table(spark, [])).collect() == []
 

@@ -7,14 +7,18 @@ _SIGN_BIT = -(2**63)
 _LARGEST_ID = 2**63 - 1
 
 
+def doc_order() -> Column:
+    """The id as a number that is never null and sorts as :func:`doc_key` does, apart from ties."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LARGEST_ID))
+
+
 def doc_key() -> Column:
     """Sixteen bytes, never null, that are equal for rows with the same id and text.
 
     They are the id and then a hash of the text, so keys sort by id, with null ids last.
     """
-    doc_id = F.col("doc_id").cast("bigint")
-    rank = F.coalesce(doc_id, F.lit(_LARGEST_ID)).bitwiseXOR(F.lit(_SIGN_BIT))
-    halves = (rank, F.xxhash64(doc_id.isNull(), F.coalesce("text", F.lit(""))))
+    rank = doc_order().bitwiseXOR(F.lit(_SIGN_BIT))
+    halves = (rank, F.xxhash64(F.isnull("doc_id"), F.coalesce("text", F.lit(""))))
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 

@@ -1,6 +1,7 @@
 """Pairs of lines that may be similar, found by the prefix, length, positional and parity filters.
 
-The input is a table of distinct lines with a ``line_id``, the ``place`` where each first occurs and its sketch.
+The input is a table of distinct lines with a ``line_id``, the ``place`` where each first occurs, that document's
+``doc_order`` and the line's sketch.
 The output has the places ``earlier`` and ``later``, and the ``line_id`` of the later line.
 """
 
@@ -25,13 +26,15 @@ def family_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     size_class = F.floor(F.log2("size") + F.col("token") % 8 / 8)
     keyed = lines.withColumn("token", F.explode(F.slice(F.sort_array("prefix"), 1, _FAMILY_KEYS)))
     keyed = keyed.withColumn("family", F.xxhash64("token", size_class))
-    large = keyed.groupBy("family").count().where(F.col("count") >= _LARGE_FAMILY).select("family")
-    members = keyed.join(store_for_join(large), "family", "left_semi")
-    founders = members.groupBy("family").agg(F.min(F.struct("place", "size", "parity", "half_parity")).alias("first"))
+    families = keyed.groupBy("family").agg(F.count("*").alias("members"), F.min("doc_order").alias("doc_order"))
+    large = families.where(F.col("members") >= _LARGE_FAMILY).drop("members")
+    # As a corpus grows, ever more of its families are large, so only their first document's lines are fetched.
+    eldest = keyed.join(store_for_join(large), ["family", "doc_order"], "left_semi")
+    founders = eldest.groupBy("family").agg(F.min(F.struct("place", "size", "parity", "half_parity")).alias("first"))
     return (
         keyed.alias("a")
         .join(store_for_join(founders.select("family", "first.*"), F.lit(_SKETCH_BYTES)).alias("b"), "family")
-        .where((F.col("b.place") < F.col("a.place")) & _sizes_agree(threshold) & _parities_agree(threshold))
+        .where(_parities_agree(threshold) & _sizes_agree(threshold) & (F.col("b.place") < F.col("a.place")))
         .select(F.col("b.place").alias("earlier"), F.col("a.place").alias("later"), "line_id")
         .distinct()
     )
@@ -44,7 +47,7 @@ def all_candidates(lines: DataFrame, matched: DataFrame, threshold: Fraction) ->
     """
     unmatched = _prefix_entries(lines.join(matched, "line_id", "left_anti"))
     settled = _prefix_entries(lines.join(matched, "line_id", "left_semi"))
-    plausible = _sizes_agree(threshold) & _enough_words_follow(threshold) & _parities_agree(threshold)
+    plausible = _parities_agree(threshold) & _sizes_agree(threshold) & _enough_words_follow(threshold)
 
     def pairs(others: DataFrame) -> DataFrame:
         joined = unmatched.alias("a").join(others.alias("b"), "token").where(plausible)
@@ -80,4 +83,7 @@ def _parities_agree(threshold: Fraction) -> Column:
     part, whole = threshold.as_integer_ratio()
     one_half = "zeroifnull(a.half_parity ^ b.half_parity)"
     differing = f"bit_count({one_half}) + bit_count(a.parity ^ b.parity ^ {one_half})"
-    return F.expr(f"{whole + part}L * ({differing}) <= {whole - part}L * (a.size + b.size)")
+    allowed = f"{whole - part}L * (a.size + b.size)"
+    # The first test follows from the second, but is cheaper and already rejects nearly every pair.
+    tests = (f"{whole + part}L * ({bits}) <= {allowed}" for bits in ("bit_count(a.parity ^ b.parity)", differing))
+    return F.expr(" AND ".join(tests))

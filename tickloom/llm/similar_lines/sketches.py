@@ -7,13 +7,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.rows import doc_key
+from tickloom.functions.columns import computed_once
+from tickloom.llm.rows import doc_key, doc_order
 
 DIGEST = ["digest_high", "digest_low"]
 
 _COUNTERS_PER_DOCUMENT = 8
 _MAX_COUNTERS = 1 << 22
-_HASH_BITS = 56
+# A token is a positive 32-bit integer: a word's level of commonness, then part of its hash.
+_LEVELS = 64
+_HASH_BITS = 25
+_OTHER_SPACES = "\t\v\f\r"
 # Beyond so many words, 64 parity bits no longer tell similar lines from unrelated ones.
 _SHORT_LINE_WORDS = 64
 
@@ -25,9 +29,7 @@ def lines_of(text: Column | str) -> Column:
 
 def words_of(line: str) -> Column:
     """The parts of a line between ASCII white space."""
-    # Most lines have only spaces, and splitting at one character needs no regular expression.
-    other_space = reduce(or_, (F.col(line).contains(space) for space in "\t\v\f\r"))
-    return F.array_remove(F.split(line, F.when(other_space, r"\s").otherwise(" ")), "")
+    return F.array_remove(F.split(_spaced(line), " "), "")
 
 
 def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -36,33 +38,39 @@ def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     The sketch is the set's ``size``, its ``prefix`` and its ``parity``. The prefix is so many of the rarest
     words that any two similar lines share one. Each word flips one parity bit, so two lines differ in at
     least as many words as bits. Long lines also have a ``half_parity``, of just half of all possible words.
+    ``doc_order`` is the document's order as a plain number, which is cheaper to aggregate than ``place``.
     """
     counters = min(1 << (docs.count() * _COUNTERS_PER_DOCUMENT).bit_length(), _MAX_COUNTERS)
     lines = (
-        docs.select(doc_key().alias("doc_key"), "text")
-        .select("doc_key", F.posexplode(lines_of("text")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("commonness", _commonness(docs, counters))
+        docs.select(doc_key().alias("doc_key"), doc_order().alias("doc_order"), "text")
+        .select("doc_key", "doc_order", F.posexplode(lines_of(_spaced("text"))).alias("line_no", "line"))
+        .where(F.ltrim("line") != "")
+        .select(F.struct("doc_key", "line_no").alias("place"), "doc_order", "line")
     )
 
-    def token(word: Column) -> Column:
-        word_hash = F.xxhash64(word)
-        commonness = F.shiftleft(F.get("commonness", _counter(word_hash, counters)).cast("bigint"), _HASH_BITS)
+    def token(word_hash: Column) -> Column:
+        commonness = F.shiftleft(F.get("commonness", _counter(word_hash, counters)), _HASH_BITS)
         # Spark sorts an array much faster if it knows that no element is null.
-        return F.zeroifnull(commonness.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)))
-
-    tokens = F.sort_array(F.array_distinct(F.transform(words_of("line"), token)))
+        return F.zeroifnull(commonness.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS).cast("int")))
+
+    # Spark interprets lambdas step by step, so each word is hashed once and later lambdas see only distinct numbers.
+    parts = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    hashed = computed_once(lines.withColumn("parts", parts), hashes=F.array_remove("parts", F.xxhash64(F.lit(""))))
+    # Right before its only use, the array becomes part of the lambda and is not copied into every row.
+    hashed = hashed.withColumn("commonness", _commonness(docs, counters))
+    # Words that share a token still count separately, so that can only add candidates.
+    ranked = hashed.withColumn("tokens", F.sort_array(F.transform("hashes", token)))
     size = F.size("tokens")
     spare = F.floor(size.cast("bigint") * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    prefix = F.transform(F.slice("tokens", 1, spare.cast("int") + 1), lambda own: own.bitwiseAND(2**31 - 1).cast("int"))
-    return lines.select(F.struct("doc_key", "line_no").alias("place"), tokens.alias("tokens")).select(
+    return ranked.select(
         "place",
-        F.xxhash64("tokens").alias("digest_high"),
+        "doc_order",
+        F.expr("aggregate(hashes, 0L, (digest, word_hash) -> digest ^ word_hash)").alias("digest_high"),
         F.hash("tokens").alias("digest_low"),
         size.alias("size"),
-        prefix.alias("prefix"),
-        _parity("1L").alias("parity"),
-        F.when(size > _SHORT_LINE_WORDS, _parity("shiftright(token, 6) & 1L")).alias("half_parity"),
+        F.slice("tokens", 1, spare.cast("int") + 1).alias("prefix"),
+        _parity("tokens").alias("parity"),
+        F.when(size > _SHORT_LINE_WORDS, _parity("filter(tokens, token -> token & 64 = 0)")).alias("half_parity"),
     )
 
 
@@ -72,17 +80,26 @@ def _commonness(docs: DataFrame, counters: int) -> Column:
     Its size is bounded, so tasks look words up in it instead of joining every word with its count. Words
     that share a counter seem more common than they are; the join is exact under any order of words.
     """
-    lines = docs.select(F.explode(lines_of("text")).alias("line"))
-    hits = lines.select(F.explode(words_of("line")).alias("word")).select(_counter(F.xxhash64("word"), counters))
+    lines = docs.select(F.explode(lines_of(_spaced("text"))).alias("line"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    hits = words.where("word != ''").select(_counter(F.xxhash64("word"), counters))
     every_counter = docs.sparkSession.range(counters).select(F.col("id").cast("int").alias("counter"))
     counts = every_counter.union(hits).groupBy("counter").count()
-    entries = F.sort_array(F.collect_list(F.col("counter") * 128 + F.floor(2 * F.log2("count"))))
-    return counts.agg(F.transform(entries, lambda entry: (entry % 128).cast("tinyint"))).scalar()
+    level = F.least(F.floor(2 * F.log2("count")), F.lit(_LEVELS - 1))
+    entries = F.sort_array(F.collect_list(F.col("counter") * _LEVELS + level))
+    return counts.agg(F.transform(entries, lambda entry: (entry % _LEVELS).cast("tinyint"))).scalar()
+
+
+def _spaced(text: str) -> Column:
+    """The text with only spaces between a line's words, since splitting at one character is much the fastest."""
+    other_space = reduce(or_, (F.col(text).contains(space) for space in _OTHER_SPACES))
+    return F.when(other_space, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(F.col(text))
 
 
 def _counter(word_hash: Column, counters: int) -> Column:
     return word_hash.bitwiseAND(counters - 1).cast("int")
 
 
-def _parity(flips: str) -> Column:
-    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({flips}, int(token & 63L)))")
+def _parity(tokens: str) -> Column:
+    """A shift uses the lowest six bits of a token."""
+    return F.expr(f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))")
