@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import computed_once
 from tickloom.llm import decontamination, near_duplicates, quality, queries, similar_lines
+from tickloom.llm.scratch import store
 from tickloom.llm.tables import load
-from tickloom.session import build_session, materialize
+from tickloom.session import build_session, is_materialized, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass every quality rule. Null and empty texts are too short."""
-    return quality.Cascade.fit(docs, queries.quality_rules(spark, sf_dir)).keep(docs)
+    return _in_small_batches(quality.Cascade.fit(docs, queries.quality_rules(spark, sf_dir)).keep(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark. Null and empty texts contain none."""
-    return decontamination.drop_contaminated(docs, decontamination.split_items(load(spark, sf_dir, "benchmark")))
+    items = decontamination.split_items(load(spark, sf_dir, "benchmark"))
+    return _in_small_batches(decontamination.drop_contaminated(docs, items))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +52,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.packing_layout(docs)
 
 
+def _in_small_batches(filtered: DataFrame) -> DataFrame:
+    """Run a filter now. Under the session's own settings, it would send Python thousands of texts at once."""
+    return store(filtered)[0]
+
+
 STAGES = [
     ("quality_rules", apply_quality_rules),
     ("line_dedup", deduplicate_lines),
@@ -63,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written to the shared folder and read again."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        docs = result if is_materialized(result) else materialize(result)
     return docs
 
 

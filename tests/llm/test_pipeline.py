@@ -1,9 +1,11 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, prose, stored_rows, table
+from tickloom.llm import decontamination, quality
 from tickloom.session import materialize
 
 
@@ -46,3 +48,13 @@ def test_a_corpus_comes_out_packed_and_without_copies_or_test_items(spark, small
     assert len(set(kept)) == len(kept) > len(texts) / 2
     assert not any(item in text for item in items for text in kept)
     assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("filled")).where("filled > 4096").isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.apply_quality_rules, corpus_pipeline.decontaminate])
+def test_filters_get_their_texts_in_small_batches(stage, spark, small_sample, monkeypatch):
+    batch_bytes = F.pandas_udf(lambda texts: texts.str.len() * len(texts), "bigint")
+    long_texts = spark.range(300, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    sizes = long_texts.select(batch_bytes("text").alias("size"))
+    monkeypatch.setattr(quality.Cascade, "keep", lambda *_: sizes)
+    monkeypatch.setattr(decontamination, "drop_contaminated", lambda *_: sizes)
+    assert stage(spark, table(spark, [(1, prose(1))]), small_sample).agg(F.max("size")).first()[0] < 10 << 20

@@ -17,7 +17,7 @@ from tickloom.llm import ragged
 from tickloom.llm.packing.differencing import fit_windows
 from tickloom.llm.scratch import store
 from tickloom.llm.shipping import ship
-from tickloom.llm.texts import Texts, byte_strings, per_text, slices, whole_text
+from tickloom.llm.texts import Texts, byte_strings, per_text, release_freed_memory, slices, whole_text
 from tickloom.llm.tokens.chunks import read_definition
 from tickloom.llm.tokens.encoding import ID_BYTES, IdCoder
 from tickloom.operators.grouped import map_groups, schema_with
@@ -36,6 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_freed_memory()
             for part in slices(batch["text"]):
                 ids = Texts(pc.binary_join_element_wise(coder.value.code(Texts(batch["text"][part])).array, *ending))
                 yield _cut(batch["doc_id"][part], ids, capacity)

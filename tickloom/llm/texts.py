@@ -101,6 +101,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(ragged.run_bounds(blocks).tolist()))
 
 
+def release_freed_memory() -> None:
+    """Return what Arrow and NumPy have freed to the system, or a reused worker would carry it into later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text that is safe to decode: empty if null, with U+FFFD for any bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(as_column(text)), F.lit(""))
@@ -124,6 +130,7 @@ def per_text(kernel: Callable[[pa.Array], object], result: str) -> Callable[[Col
         for texts in batches:
             for part in slices(texts):
                 yield typed(kernel(texts[part]), arrow_type)
+            release_freed_memory()
 
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, spark_type)

@@ -6,7 +6,7 @@ therefore be cut there into *chunks*, a word with its leading white space, that
 
 import os
 from collections.abc import Sequence
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickloom.llm.texts import Texts, byte_strings
+from tickloom.llm.tokens.memory import ChunkMemory
 
 # Every white space character beyond ASCII has one of these as the last byte but one of its UTF-8 form.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -30,15 +31,15 @@ def read_definition(file: str, folder: str | None = None) -> str:
 
 
 class ChunkCoder:
-    """Turns texts into the concatenated codes of their chunks, remembering about ``capacity`` short chunks.
+    """Turns texts into the concatenated codes of their chunks, remembering short ones in about ``capacity`` bytes.
 
     Sent to executors as a broadcast, a coder keeps its memory from one task to the next.
     """
 
-    capacity = 1_200_000
+    capacity = 56 << 20
 
     def __init__(self):
-        self._known: dict[bytes, bytes] = {}
+        self._known = ChunkMemory()
 
     def code_chunks(self, chunks: Sequence[str]) -> list[bytes]:
         """The code of each chunk."""
@@ -48,18 +49,20 @@ class ChunkCoder:
         """For each text, the codes of its chunks one after the other."""
         bounds = _chunk_bounds(texts)
         chunks = byte_strings(texts.data, bounds).dictionary_encode()
-        codes = Texts(self._recall(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices))
+        codes = Texts(self._recall(chunks.dictionary).take(chunks.indices))
         return Texts(byte_strings(codes.data, codes.bounds[np.searchsorted(bounds, texts.bounds)]))
 
-    def _recall(self, chunks: np.ndarray) -> pa.Array:
-        if len(self._known) > self.capacity:
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        if self._known.nbytes > self.capacity:
             # Frequent words are met early, so the older half is the more useful one.
-            self._known = dict(islice(self._known.items(), self.capacity // 2))
-        codes = pa.array(list(map(self._known.get, chunks)), pa.large_binary())
-        new = chunks[codes.is_null().to_numpy(zero_copy_only=False)]
-        learned = [code for some in batched(map(bytes.decode, new), _CODED_AT_ONCE) for code in self.code_chunks(some)]
-        self._known.update(pair for pair in zip(new, learned) if len(pair[0]) <= _LONGEST_REMEMBERED)
-        return pc.replace_with_mask(codes, codes.is_null(), pa.array(learned, pa.large_binary()))
+            self._known.forget_newer_half()
+        codes = self._known.get(chunks)
+        new = chunks.filter(codes.is_null())
+        batches = batched(map(bytes.decode, Texts(new)), _CODED_AT_ONCE)
+        learned = pa.array([code for some in batches for code in self.code_chunks(some)], pa.large_binary())
+        short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+        self._known.add(new.filter(short), learned.filter(short))
+        return pc.replace_with_mask(codes, codes.is_null(), learned)
 
 
 def _chunk_bounds(texts: Texts) -> np.ndarray:

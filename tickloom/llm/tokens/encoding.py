@@ -8,6 +8,7 @@ from functools import cached_property
 from tokenizers import Tokenizer
 
 from tickloom.llm.tokens.chunks import ChunkCoder
+from tickloom.llm.tokens.memory import ChunkMemory
 
 ID_BYTES = 4
 
@@ -29,7 +30,7 @@ class IdCoder(ChunkCoder):
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def __getstate__(self) -> dict:
-        return {"_known": {}, "_definition": self._definition}
+        return {"_known": ChunkMemory(), "_definition": self._definition}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -66,6 +66,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
+def is_materialized(df: DataFrame) -> bool:
+    """Whether ``df`` is itself a table that :func:`materialize` made."""
+    return df in _own_folders
+
+
 def release(table: DataFrame) -> None:
     """Remove a table that :func:`materialize` made and nothing will read again. Any other DataFrame is left alone."""
     if path := _own_folders.pop(table, None):
