@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, edited, prose, stored_rows, table
 from tests.support.compare import assert_same_rows
 from tickloom.llm import queries
 from tickloom.llm.rows import doc_key
-from tickloom.llm.similar_lines import candidates, remove_similar_lines, sketches
+from tickloom.llm.similar_lines import candidates, removal, remove_similar_lines, sketches
 from tickloom.session import materialize
 
 
@@ -90,6 +90,16 @@ def test_founders_are_found_without_fetching_every_member_of_a_family(spark, mon
     assert 0 < sum(fetched) < 10
 
 
+def test_variants_with_rare_words_of_their_own_are_not_expanded_into_all_pairs(spark, monkeypatch):
+    template, variants = " ".join(f"word{number}" for number in range(40)), 600
+    docs = table(spark, [(doc_id, f"{template} a{doc_id} b{doc_id} c{doc_id}") for doc_id in range(variants)])
+    compared, verified = [], removal._verified
+    monkeypatch.setattr(removal, "_verified", lambda pairs, *a: compared.append(pairs.count()) or verified(pairs, *a))
+    result = remove_similar_lines(docs).select("doc_id", "removed_lines")
+    assert_same_rows(result, [(doc_id, [0] if doc_id else []) for doc_id in range(variants)])
+    assert sum(compared) < 10 * variants
+
+
 def test_words_that_share_a_token_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(sketches, "_HASH_BITS", 2)
     draw = random.Random(2)

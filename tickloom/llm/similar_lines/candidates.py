@@ -2,26 +2,54 @@
 
 The input is a table of distinct lines with a ``line_id``, the ``place`` where each first occurs, that document's
 ``doc_order`` and the line's sketch.
-The output has the places ``earlier`` and ``later``, and the ``line_id`` of the later line.
+A pair has the places ``earlier`` and ``later``, and the ``line_id`` of the later line.
 """
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.scratch import store_for_join
+from tickloom.llm.scratch import store, store_for_join
 
 _FAMILY_KEYS = 3
 _LARGE_FAMILY = 16
 _SKETCH_BYTES = 64
+_FIRST_PARTNERS = 4
+_PARTNER_GROWTH = 32
+
+
+def contested_ids(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``line_id`` of each line that passes the filters with any other. The search stops at the first such line."""
+    entries = _prefix_entries(lines)
+    partnered = _plausible(threshold) & (F.col("a.line_id") != F.col("b.line_id"))
+    found = entries.alias("a").join(entries.hint("merge").alias("b"), partnered, "left_semi")
+    return found.select("line_id").distinct()
+
+
+def searches(lines: DataFrame, threshold: Fraction) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Ever wider searches, each of which takes the lines that still have no match and pairs them with earlier lines.
+
+    One match settles a line, so it first meets a few of the lines that share a prefix word with it, and more only
+    if none of those was similar. A line that stays unmatched to the end has met every one that passes the filters.
+    """
+    yield partial(family_candidates, threshold=threshold)
+    counts = _prefix_entries(lines).groupBy("token").agg(F.count("*").alias("crowd"))
+    crowds, measured = store(counts.where(F.col("crowd") > _FIRST_PARTNERS), largest=F.max("crowd"))
+    crowds = store_for_join(crowds)
+    turns = range(_FIRST_PARTNERS)
+    while turns.start < (measured["largest"] or 1):
+        yield partial(_candidates_in_turn, lines=lines, crowds=crowds, turns=turns, threshold=threshold)
+        turns = range(turns.stop, turns.stop * _PARTNER_GROWTH)
 
 
 def family_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each line with the earliest line of about its size under each of a few of its prefix words.
 
-    This finds a match for nearly every variant of a much-copied line, in linear time. Keys that few
-    lines share are left to :func:`all_candidates`.
+    This finds a match for most variants of a much-copied line, in linear time. Keys that few
+    lines share are left to the later :func:`searches`.
     """
     size_class = F.floor(F.log2("size") + F.col("token") % 8 / 8)
     keyed = lines.withColumn("token", F.explode(F.slice(F.sort_array("prefix"), 1, _FAMILY_KEYS)))
@@ -40,32 +68,38 @@ def family_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def all_candidates(lines: DataFrame, matched: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair that passes the filters and whose later line is not among the ``matched`` ids.
+def _candidates_in_turn(
+    unmatched: DataFrame, lines: DataFrame, crowds: DataFrame, turns: range, threshold: Fraction
+) -> DataFrame:
+    """Pair the ``unmatched`` lines with the earlier ``lines``, matched or not, whose turn is among ``turns``.
 
-    Matched lines still count as earlier partners, but are never compared with each other.
+    A hash spreads the lines that share a token over as many turns as there are such lines, the token's ``crowd``.
     """
-    unmatched = _prefix_entries(lines.join(matched, "line_id", "left_anti"))
-    settled = _prefix_entries(lines.join(matched, "line_id", "left_semi"))
-    plausible = _parities_agree(threshold) & _sizes_agree(threshold) & _enough_words_follow(threshold)
 
-    def pairs(others: DataFrame) -> DataFrame:
-        joined = unmatched.alias("a").join(others.alias("b"), "token").where(plausible)
-        return joined.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other"))
+    def entries(of: DataFrame) -> DataFrame:
+        crowded = _prefix_entries(of).join(crowds, "token", "left").fillna({"crowd": 1})
+        return crowded.where(F.col("crowd") > turns.start)
 
-    among_unmatched = pairs(unmatched.hint("merge")).where("one < other")
-    found = among_unmatched.union(pairs(settled.hint("shuffle_hash")).where("one != other")).distinct()
-    for end in ("one", "other"):
-        ends = lines.select(F.col("line_id").alias(end), F.struct("place", "line_id").alias(f"{end}_end"))
-        found = found.join(ends, end)
-    earlier, later = F.least("one_end", "other_end"), F.greatest("one_end", "other_end")
-    ordered = found.select(earlier.place.alias("earlier"), later.place.alias("later"), later.line_id.alias("line_id"))
-    return ordered.join(matched, "line_id", "left_anti")
+    # A line is equally early under all its tokens, so they mostly yield the same pairs.
+    turn = F.floor(F.shiftrightunsigned(F.xxhash64("place"), 32) / 2**32 * F.col("crowd"))
+    partners = entries(lines).where(turn.between(turns.start, turns.stop - 1))
+    return (
+        entries(unmatched)
+        .alias("a")
+        .join(partners.hint("merge").alias("b"), _plausible(threshold) & (F.col("b.place") < F.col("a.place")))
+        .select(F.col("b.place").alias("earlier"), F.col("a.place").alias("later"), "a.line_id")
+        .distinct()
+    )
 
 
 def _prefix_entries(lines: DataFrame) -> DataFrame:
     entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    return entries.selectExpr("token", "line_id", "size", "size - position AS remaining", "parity", "half_parity")
+    return entries.withColumn("remaining", F.col("size") - F.col("position")).drop("prefix", "position")
+
+
+def _plausible(threshold: Fraction) -> Column:
+    same_token = F.col("a.token") == F.col("b.token")
+    return same_token & _parities_agree(threshold) & _sizes_agree(threshold) & _enough_words_follow(threshold)
 
 
 def _sizes_agree(threshold: Fraction) -> Column:

@@ -1,8 +1,8 @@
 """Removing every line that is similar to an earlier one, by an exact set-similarity join.
 
-Lines with equal sets of words are merged first. The join then runs in two passes: a cheap one that
-settles large families of variants, and a complete one for the lines that still have no match. Only
-sketches are shuffled; the words of a line are fetched when it is part of a candidate pair.
+Copies of a line are merged first, and lines that the filters pair with no other are set aside. The
+rest meet ever more of their possible partners and stop at a match, so a family of variants is never
+expanded into all its pairs. Words are fetched only for these lines; of the others, only sketches are shuffled.
 Everything here is built from Spark's own functions.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import computed_once
 from tickloom.llm.rows import doc_key, keyed_rows
 from tickloom.llm.scratch import store, store_for_join
-from tickloom.llm.similar_lines.candidates import all_candidates, family_candidates
+from tickloom.llm.similar_lines.candidates import contested_ids, searches
 from tickloom.llm.similar_lines.sketches import DIGEST, lines_of, sketch_lines, words_of
 from tickloom.session import release
 
@@ -51,10 +51,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _later_matches(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of every line that has a similar line before it."""
     lines, copies = _distinct_lines(docs, threshold)
-    variants = _verified(family_candidates(lines, threshold), docs, threshold)
-    matched = store_for_join(variants.select("line_id"))
-    others = _verified(all_candidates(lines, matched, threshold), docs, threshold)
-    return copies.union(variants.select("later")).union(others.select("later"))
+    contested, _ = store(lines.join(store_for_join(contested_ids(lines, threshold)), "line_id", "left_semi"))
+    texts = _distinct_words(contested.select("place"), docs)
+    later, unmatched = copies, contested
+    for search in searches(contested, threshold):
+        matched = store_for_join(_verified(search(unmatched), texts, threshold))
+        later = later.union(contested.join(matched, "line_id", "left_semi").select("place"))
+        unmatched = unmatched.join(matched, "line_id", "left_anti")
+    release(texts)
+    return later
 
 
 def _distinct_lines(docs: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
@@ -72,26 +77,29 @@ def _distinct_lines(docs: DataFrame, threshold: Fraction) -> tuple[DataFrame, Da
     return firsts, copies.where("is_later").select("place")
 
 
-def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``later`` place and ``line_id`` of the candidates whose words really are similar, each once."""
-    candidates, _ = store(candidates)
-    wanted = _by_document(candidates.select(F.explode(F.array("earlier", "later")).alias("place")))
+def _distinct_words(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``line`` at each ``place``, as its distinct words with one space between them."""
     picked = F.transform("line_nos", lambda number: F.struct(number, F.get("lines", number)))
-    texts, _ = store(
+    words = F.concat_ws(" ", F.array_distinct(words_of("line")))
+    return store(
         docs.select(doc_key().alias("doc_key"), "text")
-        .join(wanted, "doc_key")
+        .join(_by_document(places), "doc_key")
         .withColumn("lines", lines_of("text"))
         .select("doc_key", F.inline(picked).alias("line_no", "line"))
-        .select(F.struct("doc_key", "line_no").alias("place"), "line")
+        .select(F.struct("doc_key", "line_no").alias("place"), words.alias("line"))
         .distinct()
-    )
+    )[0]
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``line_id`` of the candidates whose words really are similar, each once."""
     for end in ("earlier", "later"):
         candidates = candidates.join(texts.toDF(end, f"{end}_line"), end)
-    pairs = computed_once(candidates, earlier_words=words_of("earlier_line"), later_words=words_of("later_line"))
-    shared = F.size(F.array_intersect("earlier_words", "later_words")).cast("bigint")
-    either = F.size(F.array_union("earlier_words", "later_words")).cast("bigint")
-    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
-    return store(similar.select("later", "line_id").distinct())[0]
+    pairs = computed_once(candidates, words=F.split(F.concat_ws(" ", "earlier_line", "later_line"), " "))
+    # The shared words are those that the two lines have together, less the distinct ones.
+    together, either = F.size("words").cast("bigint"), F.size(F.array_distinct("words")).cast("bigint")
+    part, whole = threshold.as_integer_ratio()
+    return pairs.where(together * whole >= either * (whole + part)).select("line_id").distinct()
 
 
 def _by_document(places: DataFrame) -> DataFrame:
