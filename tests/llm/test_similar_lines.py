@@ -100,6 +100,21 @@ def test_variants_with_rare_words_of_their_own_are_not_expanded_into_all_pairs(s
     assert sum(compared) < 10 * variants
 
 
+def test_sketches_of_unrelated_lines_are_written_once(spark, monkeypatch):
+    docs = table(spark, [(doc_id, " ".join(f"{letter}{doc_id}" for letter in "abcdefgh")) for doc_id in range(50)])
+    written, store = [], removal.store
+
+    def counting_store(df):
+        stored, measured = store(df)
+        if "prefix" in df.columns:
+            written.append(measured["rows"])
+        return stored, measured
+
+    monkeypatch.setattr(removal, "store", counting_store)
+    assert remove_similar_lines(docs).where(F.size("removed_lines") > 0).isEmpty()
+    assert sum(written) == 50
+
+
 def test_words_that_share_a_token_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(sketches, "_HASH_BITS", 2)
     draw = random.Random(2)

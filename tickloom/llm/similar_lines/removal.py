@@ -50,8 +50,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _later_matches(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of every line that has a similar line before it."""
-    lines, copies = _distinct_lines(docs, threshold)
+    occurrences, _ = store(sketch_lines(docs, threshold).withColumn("line_id", F.monotonically_increasing_id()))
+    lines, copies = _distinct_lines(occurrences)
     contested, _ = store(lines.join(store_for_join(contested_ids(lines, threshold)), "line_id", "left_semi"))
+    release(occurrences)
     texts = _distinct_words(contested.select("place"), docs)
     later, unmatched = copies, contested
     for search in searches(contested, threshold):
@@ -62,9 +64,8 @@ def _later_matches(docs: DataFrame, threshold: Fraction) -> DataFrame:
     return later
 
 
-def _distinct_lines(docs: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+def _distinct_lines(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketch of each line's first occurrence, and the ``place`` of all later ones."""
-    occurrences, _ = store(sketch_lines(docs, threshold).withColumn("line_id", F.monotonically_increasing_id()))
     original = F.min(F.struct("place", "line_id")).alias("original")
     originals = occurrences.groupBy(DIGEST).agg(original, F.count("*").alias("copies")).where("copies > 1")
     copies, _ = store(
@@ -72,8 +73,7 @@ def _distinct_lines(docs: DataFrame, threshold: Fraction) -> tuple[DataFrame, Da
         .where("line_id != original.line_id")
         .selectExpr("line_id", "place", "place != original.place AS is_later")
     )
-    firsts, _ = store(occurrences.drop(*DIGEST).join(store_for_join(copies.select("line_id")), "line_id", "left_anti"))
-    release(occurrences)
+    firsts = occurrences.drop(*DIGEST).join(store_for_join(copies.select("line_id")), "line_id", "left_anti")
     return firsts, copies.where("is_later").select("place")
 
 

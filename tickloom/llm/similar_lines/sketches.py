@@ -33,7 +33,7 @@ def words_of(line: str) -> Column:
 
 
 def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per line with a word: its ``place``, a 96-bit ``DIGEST`` of its set of words, and a sketch of that set.
+    """One row per line with a word: its ``place``, a 96-bit ``DIGEST`` of its distinct words, and a sketch of them.
 
     The sketch is the set's ``size``, its ``prefix`` and its ``parity``. The prefix is so many of the rarest
     words that any two similar lines share one. Each word flips one parity bit, so two lines differ in at
@@ -41,8 +41,9 @@ def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     ``doc_order`` is the document's order as a plain number, which is cheaper to aggregate than ``place``.
     """
     counters = min(1 << (docs.count() * _COUNTERS_PER_DOCUMENT).bit_length(), _MAX_COUNTERS)
+    # As a plain column, the key could hash the whole text again for each of its lines.
     lines = (
-        docs.select(doc_key().alias("doc_key"), doc_order().alias("doc_order"), "text")
+        computed_once(docs.select("doc_id", "text"), doc_key=doc_key(), doc_order=doc_order())
         .select("doc_key", "doc_order", F.posexplode(lines_of(_spaced("text"))).alias("line_no", "line"))
         .where(F.ltrim("line") != "")
         .select(F.struct("doc_key", "line_no").alias("place"), "doc_order", "line")
@@ -65,7 +66,7 @@ def sketch_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     return ranked.select(
         "place",
         "doc_order",
-        F.expr("aggregate(hashes, 0L, (digest, word_hash) -> digest ^ word_hash)").alias("digest_high"),
+        F.xxhash64("hashes").alias("digest_high"),
         F.hash("tokens").alias("digest_low"),
         size.alias("size"),
         F.slice("tokens", 1, spare.cast("int") + 1).alias("prefix"),
